@@ -16,13 +16,19 @@ from tilth.functions.years import year_set
 class PanelFit:
     """A fitted panel. A unit's level is the mean of its outcomes less ``explained()``.
 
-    The year effects can be compared only if ``linked``: if shared units connect all the years.
+    Two years' effects can be compared only if shared units link them, directly or through other
+    years. ``first_linked`` gives each year the earliest that it is linked with.
     """
 
     year_effects: dict[int, float]
     slopes: dict[str, float]
     mean_level: float
-    linked: bool
+    first_linked: dict[int, int]
+
+    @property
+    def all_linked(self) -> bool:
+        """Whether every year can be compared with every other."""
+        return len(set(self.first_linked.values())) == 1
 
     def explained(self) -> Column:
         """A row's year effect plus what its covariates add; null in a year that was not fitted."""
@@ -66,7 +72,7 @@ def fit_panel(
     variables = [*covariates, outcome]
     moments = _yearly_moments(panel, unit, variables, span)
     if not moments:
-        return PanelFit({}, dict.fromkeys(covariates, 0.0), 0.0, linked=False)
+        return PanelFit({}, dict.fromkeys(covariates, 0.0), 0.0, {})
     years = [row.year for row in moments]
     overlaps = np.array([row.overlaps for row in moments])[:, np.subtract(years, span.first)]
     deviations = np.array([row.deviations for row in moments])
@@ -78,9 +84,10 @@ def fit_panel(
     # Summed over the units: their mean year indicators, then their mean variables.
     unit_means = np.append(np.diag(overlaps), np.sum([row.means for row in moments], axis=0))
     mean_level = (unit_means[-1] - unit_means[:-1] @ solution) / np.trace(overlaps)
+    linked = np.linalg.matrix_power(overlaps > 0, len(years))
     return PanelFit(
         year_effects=dict(zip(years, solution[: len(years)].tolist(), strict=True)),
         slopes=dict(zip(covariates, solution[len(years) :].tolist(), strict=True)),
         mean_level=float(mean_level),
-        linked=bool(np.linalg.matrix_power(overlaps > 0, len(years)).all()),
+        first_linked={year: years[linked[place].argmax()] for place, year in enumerate(years)},
     )

@@ -49,13 +49,14 @@ def find_copies(cover: DataFrame, tillage: DataFrame) -> DataFrame:
     no file's rows are gathered and no two files are compared with each other.
     """
     files = _file_digests(both_practices(cover, tillage), ["practice", "source_file"])
-    originals = files.groupBy("practice", "row_count", "digest").agg(
-        F.min_by("source_file", F.struct(*EXPORT)).alias("original_file")
-    )
+    export = F.struct(*EXPORT)
+    alike = files.groupBy("practice", "row_count", "digest")
+    originals = alike.agg(F.min(export).alias("original"))
+    original_file = F.col("original.source_file").alias("original_file")
     return (
         natural_join(files, originals, "inner")
-        .where(~F.equal_null("source_file", "original_file"))
-        .select("practice", "source_file", "original_file", "row_count")
+        .where(export != F.col("original"))
+        .select("practice", "source_file", original_file, "row_count")
     )
 
 

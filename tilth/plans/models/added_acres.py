@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tilth import domain
 from tilth.functions.aggregates import known_sum, none_missing
+from tilth.functions.columns import look_up
 from tilth.functions.labels import is_conservation
 from tilth.operators.fixed_effects import fit_panel
 from tilth.plans.audits.versions import mark_newest
@@ -65,6 +66,7 @@ def _own_estimates(panel: DataFrame) -> DataFrame:
     baseline = F.when(~funded, unexplained)
     funded_acres = known_sum(mapped, funded)
     funded_level = F.try_divide(known_sum(mapped * unexplained, funded), funded_acres)
+    comparable = none_missing("first_linked") & (F.min("first_linked") == F.max("first_linked"))
     # The variance of ``points`` for a variance of 1 in each year's share.
     uncertainty = F.try_divide(known_sum(mapped**2, funded), funded_acres**2) + F.try_divide(
         F.lit(1), F.count(baseline)
@@ -74,7 +76,7 @@ def _own_estimates(panel: DataFrame) -> DataFrame:
         F.coalesce(F.max("amount"), F.lit(0.0)).alias("cost_share_amount"),
         known_sum("practice_acres", funded).alias("observed_acres"),
         funded_acres.alias("mapped_acres"),
-        F.when(none_missing(unexplained), funded_level - F.avg(baseline)).alias("points"),
+        F.when(comparable, funded_level - F.avg(baseline)).alias("points"),
         uncertainty.alias("uncertainty"),
         (F.var_pop(baseline) * F.count(baseline)).alias("squared_errors"),
         F.greatest(F.count(baseline) - 1, F.lit(0)).alias("freedom"),
@@ -92,8 +94,11 @@ def estimate_added_acres(cover: DataFrame, tillage: DataFrame, log: DataFrame) -
     panel = cut_lineage(_panel(cover, tillage, log))
     unfunded = panel.where(~F.col("funded"))
     fit = fit_panel(unfunded, "huc8", "share_percent", domain.MAPPED_YEARS, ["conservation"])
-    unexplained = F.when(F.lit(fit.linked), F.col("share_percent") - fit.explained())
-    watersheds = _own_estimates(panel.withColumn("unexplained", unexplained))
+    fitted = {
+        "unexplained": F.col("share_percent") - fit.explained(),
+        "first_linked": look_up(fit.first_linked, "year", "int"),
+    }
+    watersheds = _own_estimates(panel.withColumns(fitted))
     yearly_variance = F.try_divide(F.sum("squared_errors"), F.sum("freedom"))
     pooled = watersheds.agg(F.avg("points"), yearly_variance)
     mean_points, noise = (F.lit(value).cast("double") for value in pooled.first())

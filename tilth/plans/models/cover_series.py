@@ -45,10 +45,11 @@ def adjusted_yearly_means(shares: DataFrame) -> DataFrame:
     """
     shares = cut_lineage(shares.select("huc8", "year", "share_percent"))
     fit = fit_panel(shares, "huc8", "share_percent", domain.MAPPED_YEARS)
+    adjusted = F.when(F.lit(fit.all_linked), fit.explained() + fit.mean_level)
     return (
         shares.groupBy("year")
         .agg(F.count("*").alias("watersheds"), F.avg("share_percent").alias("raw_mean"))
-        .withColumn("adjusted_mean", F.when(F.lit(fit.linked), fit.explained() + fit.mean_level))
+        .withColumn("adjusted_mean", adjusted)
     )
 
 

@@ -25,13 +25,13 @@ def usable_rows(rows: DataFrame) -> DataFrame:
 
 
 def yearly_shares(rows: DataFrame, in_practice: Column) -> DataFrame:
-    """Per watershed and year: ``mapped_acres``, ``practice_acres`` and their ``share_percent``."""
+    """Per watershed and year: ``practice_acres``, ``mapped_acres`` and their ``share_percent``."""
     return (
         usable_rows(rows)
         .groupBy("huc8", "year")
         .agg(
-            F.sum("area_acres").alias("mapped_acres"),
             known_sum("area_acres", in_practice).alias("practice_acres"),
+            F.sum("area_acres").alias("mapped_acres"),
         )
         .withColumn("share_percent", percent_of("practice_acres", "mapped_acres"))
     )

@@ -1,6 +1,7 @@
 """CSV files that share one header, read and written with Spark's own CSV source."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilth import domain
 from tilth.functions.csv_text import missing_as_null, trim_padding
@@ -19,13 +20,21 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _RECORDS_PER_FILE = 2_000_000
 
 
+def _without_blank_lines(text: DataFrame) -> DataFrame:
+    """Spark skips an empty line, but takes a line of spaces for a record with one field."""
+    first, *others = (text[place] for place in range(len(text.columns)))
+    return text.where(~F.rtrim(first).eqNullSafe("") | F.coalesce(*others, F.lit(None)).isNotNull())
+
+
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, into the table's declared types.
 
     Fields are trimmed; empty, "NA" and unreadable ones are null. Undeclared columns are left out.
     Files whose headers differ fail the job instead of having their columns swapped.
     """
-    text = spark.read.csv(path, multiLine=True, enforceSchema=table.by_position, **_DIALECT)
+    # With a tab as the null value, a quoted empty field stays text and does not look absent.
+    reader = spark.read.options(multiLine=True, nullValue="\t", **_DIALECT)
+    text = _without_blank_lines(reader.csv(path, enforceSchema=table.by_position))
     if table.by_position:
         text = rename_by_position(text, list(table.columns))
     else:
