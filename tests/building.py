@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.domain import CONSERVATION, CONVENTIONAL, REDUCED
+from tilth.domain import CONSERVATION, CONVENTIONAL, CROPS, REDUCED
 from tilth.sources import schemas
 from tilth.sources.schemas import Table
 
@@ -92,7 +92,7 @@ _CODES = (
     [None, "7080205", "7080205.0", "7.080205E6", "07080205 ", "07080205\n", "", "NA", "٠٧٠٨٠٢٠٥"],
 )
 _NAMES = (["Alder", "Birch"], [None, "alder", "Aldér", 'Ash, "Upper"\nFork', "back\\slash"])
-_CROPS = (["Corn", "Bean", "Small Grain", "Other"], [None, "corn", " Corn", "NA", "", "\uffee", "😀"])
+_CROPS = (CROPS, [None, "corn", " Corn", "NA", "", "\uffee", "😀"])
 _COVERS = (
     ["Cover Crop", "No Cover Crop"],
     [None, "cover crop", "Cover  Crop", "Cover\xa0Crop", "No Cover", "É a.`b`", "é a.`b`", " "],

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests.comparing import assert_rows
 from tilth.operators import headers, ordering, reshape
-from tilth.operators.joins import natural_join
+from tilth.operators.joins import narrow_to_keys, natural_join
 from tilth.session import default_settings
 
 
@@ -59,6 +59,13 @@ def test_tables_without_a_shared_column_are_not_joined(spark):
         natural_join(spark.range(2), spark.range(2).toDF("other"), "inner")
 
 
+@pytest.mark.parametrize(("most_keys", "expected"), [(2, [None, 1, 1]), (1, [None, 1, 1, 2])])
+def test_narrowing_keeps_every_match_and_gives_up_on_too_many_keys(spark, most_keys, expected):
+    rows = spark.createDataFrame([(None,), (1,), (1,), (2,)], "key int")
+    keys = spark.createDataFrame([(None,), (1,), (1,)], "key int")
+    assert_rows(narrow_to_keys(rows, keys, most_keys), [(key,) for key in expected])
+
+
 def test_stacking_matches_names_and_keeps_repeats(spark):
     upper = spark.createDataFrame([("07", 1)], "code string, year int")
     lower = spark.createDataFrame([(2.5, "07")], "acres double, code string")

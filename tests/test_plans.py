@@ -75,10 +75,10 @@ def test_the_compared_years_reach_both_scans(spark, sample_dir):
     assert "GreaterThanOrEqual(applied_year,2012)" in plan
 
 
-def test_the_wide_report_reads_no_number_text(spark, sample_dir):
-    cover, tillage = read_tables(spark, sample_dir, *schemas.INPUTS[:2])
-    tillage_report = watershed.tillage_report(watershed.tillage_cells(tillage))
-    plan = plan_of(wide.watershed_wide_report(watershed.cover_crop_report(cover), tillage_report))
+def test_the_wide_report_takes_three_shuffles_and_reads_no_number_text(spark, sample_dir):
+    tables = read_tables(spark, sample_dir, schemas.WATERSHED_COVER, schemas.WATERSHED_TILLAGE)
+    plan = plan_of(wide.fresh_watershed_wide_report(*tables))
+    assert plan.count("Exchange") == 3
     assert not re.search("lod_map_acres|pct_of_row_crop_acres|Join", plan)
 
 

@@ -55,7 +55,8 @@ def level_rank(label: ColumnOrName, levels: Iterable[str]) -> Column:
 
 def leading_words(text: ColumnOrName, count: int) -> Column:
     """The first words of a text split at single spaces; null if it has fewer."""
-    return F.when(F.size(F.split(text, " ")) >= count, F.substring_index(text, " ", count))
+    has_enough = F.substring_index(text, " ", count - 1) != as_column(text)
+    return F.when(has_enough, F.substring_index(text, " ", count))
 
 
 def join_words(*parts: ColumnOrName) -> Column:

@@ -26,9 +26,9 @@ def first_number(text: ColumnOrName, usual_suffix: str | None = None) -> Column:
     searched = F.replace(found, F.lit(",")).try_cast("double")
     if usual_suffix is None:
         return searched
-    # A digit comes first and no letter second, which rules out "NaN" and hexadecimal "0x1p3".
-    starts_plainly = F.substring(text, 1, 1).between("0", "9") & (F.substring(text, 2, 1) <= "9")
-    is_plain = text.endswith(usual_suffix) & starts_plainly & ~text.contains(",")
+    # A cast also reads "NaN" and "0x1p3", so a digit must come first (":" sorts right after "9").
+    is_decimal = text.between("0", ":") & ~text.startswith("0x") & ~text.startswith("0X")
+    is_plain = text.endswith(usual_suffix) & is_decimal & ~text.contains(",")
     plain = F.substring_index(text, usual_suffix, 1).try_cast("double")
     return F.coalesce(F.when(is_plain, plain), searched)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.aggregates import known_sum, strict_mean, strict_sum
 from tilth.functions.labels import is_cover_crop
-from tilth.operators.joins import join_on, natural_join
+from tilth.operators.joins import join_on, narrow_to_keys, natural_join
 from tilth.operators.ordering import with_predecessor
 from tilth.plans.measures import both_practices
 from tilth.plans.reports.watershed import cover_crop_figures, report_rows
@@ -136,7 +136,8 @@ def find_revisions(tillage: DataFrame) -> DataFrame:
         F.col("previous.source_file").alias("previous_file"),
         F.inline(sides),
     )
-    cells = placed.groupBy(*exports.columns, *cell).agg(strict_sum("area_acres").alias("acres"))
+    revised = narrow_to_keys(placed, comparisons.select(*_WATERSHED_YEAR))
+    cells = revised.groupBy(*exports.columns, *cell).agg(strict_sum("area_acres").alias("acres"))
     keys = [*_WATERSHED_YEAR, "new_file", "new_at", *cell, "previous_file"]
     is_new = F.col("is_new")
     return (

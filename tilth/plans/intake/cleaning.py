@@ -10,6 +10,7 @@ from tilth.functions.aggregates import known_sum
 from tilth.functions.codes import is_code, repair_code
 from tilth.functions.labels import report_crop, residue_class
 from tilth.functions.numbers import amount_from_percent, parse_millions, parse_percent
+from tilth.operators.joins import narrow_to_keys
 from tilth.operators.reshape import stack
 from tilth.plans.measures import (
     MEASURES,
@@ -102,8 +103,10 @@ def estimate_missing_areas(tillage: DataFrame) -> DataFrame:
         parse_millions("lod_map_acres"), parse_percent("pct_of_row_crop_acres")
     )
     all_estimated = F.count("estimate") == F.count_if(missing)
+    rows = tillage.withColumn("crop", report_crop("crop"))
     return (
-        tillage.withColumns({"crop": report_crop("crop"), "estimate": F.when(missing, implied)})
+        narrow_to_keys(rows, rows.where(missing).select(keys))
+        .withColumn("estimate", F.when(missing, implied))
         .groupBy(*keys)
         .agg(
             F.count_if(missing).alias("missing_rows"),

@@ -45,7 +45,7 @@ def build_reports(
     cover, tillage, district_cover, district_tillage, state_cover, state_tillage = inputs
 
     output = ReportWriter(spark, out_dir, publish_dir, input_stamp(spark, data_dir))
-    cells = output.table("watershed_tillage_cells", watershed.tillage_cells(tillage))
+    cells = output.store_table("watershed_tillage_cells", watershed.tillage_cells(tillage))
     summaries = state.cover_crop_summary(state_cover), state.tillage_summary(state_tillage)
     reports = {
         writer.COVER_CROP: watershed.cover_crop_report(cover),
@@ -55,11 +55,9 @@ def build_reports(
         writer.TILLAGE_ROLLUP: state.tillage_rollup(district_tillage),
         writer.STATE_WIDE: wide.state_wide_report(*summaries),
     }
-    stored = {report: output.store(report, rows) for report, rows in reports.items()}
+    stored = output.store_all(reports)
     side_by_side = wide.watershed_wide_report(stored[writer.COVER_CROP], stored[writer.TILLAGE])
     stored[writer.WATERSHED_WIDE] = output.store(writer.WATERSHED_WIDE, side_by_side)
-    for report in (writer.SOURCE_CLASSES, writer.STATE_WIDE):
-        output.publish(report, stored[report])
     return stored
 
 

@@ -42,10 +42,13 @@ def tillage_from_files(
     output = ReportWriter(spark, out_dir, publish_dir)
     with delivery_folder(spark, data_dir) as folder:
         rows = export_rows(read_exports(spark, folder, domain.TILLAGE))
-        cells = output.table("watershed_tillage_cells", watershed.tillage_cells(rows))
-    output.publish(writer.SOURCE_CLASSES, watershed.source_class_report(cells))
-    output.store(writer.HIGH_RESIDUE, watershed.high_residue_report(cells))
-    return output.store(writer.TILLAGE, watershed.tillage_report(cells))
+        cells = output.store_table("watershed_tillage_cells", watershed.tillage_cells(rows))
+    reports = {
+        writer.TILLAGE: watershed.tillage_report(cells),
+        writer.SOURCE_CLASSES: watershed.source_class_report(cells),
+        writer.HIGH_RESIDUE: watershed.high_residue_report(cells),
+    }
+    return output.store_all(reports)[writer.TILLAGE]
 
 
 def watershed_cover_crop(
@@ -61,9 +64,8 @@ def watershed_tillage_original(
 ) -> DataFrame:
     """Publish tillage acres by watershed, crop and year in the source's own classes."""
     cells = watershed.tillage_cells(read_table(spark, data_dir, WATERSHED_TILLAGE))
-    output = ReportWriter(spark, out_dir, publish_dir)
-    stored = output.table(writer.SOURCE_CLASSES.name, watershed.source_class_report(cells))
-    return output.publish(writer.SOURCE_CLASSES, stored)
+    report = watershed.source_class_report(cells)
+    return ReportWriter(spark, out_dir, publish_dir).store(writer.SOURCE_CLASSES, report)
 
 
 def watershed_tillage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,9 +95,7 @@ def watershed_practices_wide(
 ) -> DataFrame:
     """Store the main report: cover crop beside each tillage class by watershed, year and crop."""
     cover, tillage = read_tables(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE)
-    cover_report = watershed.cover_crop_report(cover)
-    tillage_report = watershed.tillage_report(watershed.tillage_cells(tillage))
-    report = wide.watershed_wide_report(cover_report, tillage_report)
+    report = wide.fresh_watershed_wide_report(cover, tillage)
     return ReportWriter(spark, out_dir).store(writer.WATERSHED_WIDE, report)
 
 
@@ -149,8 +149,7 @@ def state_practices_wide(
     report = wide.state_wide_report(
         state_cover_crop_summary(spark, data_dir), state_tillage_summary(spark, data_dir)
     )
-    output = ReportWriter(spark, out_dir, publish_dir)
-    return output.publish(writer.STATE_WIDE, output.store(writer.STATE_WIDE, report))
+    return ReportWriter(spark, out_dir, publish_dir).store(writer.STATE_WIDE, report)
 
 
 def reconcile_state_percent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tilth.functions.numbers import parse_millions
 from tilth.operators.headers import select_range
 from tilth.operators.joins import natural_join
 from tilth.operators.reshape import spread, stack
+from tilth.plans.reports import watershed
 
 COVER_COLUMN = "acres_cover_crop"
 CLASS_COLUMNS = tuple(f"acres_{name}_tillage" for name in domain.RESIDUE_CLASSES)
@@ -47,6 +48,14 @@ def watershed_wide_report(cover_report: DataFrame, tillage_report: DataFrame) ->
     return spread_classes(stack([cover, tillage]), keys, "label", "acres", columns)
 
 
+def fresh_watershed_wide_report(cover: DataFrame, tillage: DataFrame) -> DataFrame:
+    """The same from the stacked rows, by way of both reports, which are not stored."""
+    # Partitioned like the cover report, the cells are merged and spread without another shuffle.
+    cells = watershed.tillage_cells(tillage).repartition("huc8", "year", "crop")
+    reports = watershed.cover_crop_report(cover), watershed.tillage_report(cells)
+    return watershed_wide_report(*reports)
+
+
 def district_wide_report(cover: DataFrame, tillage: DataFrame) -> DataFrame:
     """The district exports side by side, for every district and year in either."""
     keys = ["crd_name", "year"]

@@ -1,26 +1,37 @@
 """The stored reports: their names, their row order, and how they are written."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth import domain
 from tilth.folders import Folder
 from tilth.operators.ordering import sort_rows
+from tilth.session import run_together
 from tilth.sources.sinks import publish, published_path, read_back
-from tilth.workspace import new_folder, output_path
+from tilth.workspace import new_folder
 
 _STAMP_FILE = "_BUILT_FROM"
+# A typed copy up to this size is sorted by one task into one CSV file.
+_ONE_FILE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
 class Report:
-    """A stored report. With ``by_residue``, classes sort by residue level instead of alphabet."""
+    """A stored report, with the column that serves as its control total.
+
+    With ``by_residue``, classes sort by residue level instead of alphabet. Its CSV copy is ``kept``
+    in the output folder, ``published`` in the shared destination, or both.
+    """
 
     name: str
     order: tuple[str, ...]
     acres_column: str
     by_residue: bool = False
+    kept: bool = True
+    published: bool = False
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """The rows in the report's publishing order."""
@@ -30,7 +41,11 @@ class Report:
 
 COVER_CROP = Report("watershed_cover_crop", ("id_huc8", "year", "crop"), "cover_crop_acres")
 SOURCE_CLASSES = Report(
-    "watershed_tillage_original", ("huc8", "crop", "tillage_method", "year"), "area_acres"
+    "watershed_tillage_original",
+    ("huc8", "crop", "tillage_method", "year"),
+    "area_acres",
+    kept=False,
+    published=True,
 )
 TILLAGE = Report(
     "watershed_tillage",
@@ -44,7 +59,7 @@ WATERSHED_WIDE = Report(
 )
 COVER_ROLLUP = Report("state_cover_crop_rollup", ("year",), "cover_crop_acres")
 TILLAGE_ROLLUP = Report("state_tillage_rollup", ("year", "tillage_method"), "tillage_acres")
-STATE_WIDE = Report("state_practices_wide", ("year",), "acres_conservation_tillage")
+STATE_WIDE = Report("state_practices_wide", ("year",), "acres_conservation_tillage", published=True)
 
 
 class ReportWriter:
@@ -64,24 +79,29 @@ class ReportWriter:
         stamp: str | None = None,
     ):
         self._spark = spark
-        self._out_dir = out_dir or new_folder(spark)
-        self._publish_dir = publish_dir or output_path(spark, self._out_dir, "published")
+        self._out = Folder(spark, out_dir or new_folder(spark))
+        self._publish_dir = publish_dir or self._out.child("published")
         self._stamp = stamp
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows as a typed table, and return the stored rows."""
-        return read_back(rows, self._write(rows, self._out_dir, name, "parquet"))
+    def store_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows as a typed table only, and return the stored rows."""
+        return read_back(rows, self._write(rows, self._out.path, name, "parquet"))
 
     def store(self, report: Report, rows: DataFrame) -> DataFrame:
-        """Store a report as a typed table and as CSV, and return the stored rows."""
-        stored = self.table(report.name, rows)
-        self._write(report.in_order(stored), self._out_dir, report.name, "csv")
+        """Write every copy of a report, and return the stored rows."""
+        stored = self.store_table(report.name, rows)
+        is_small = self._out.size(f"{report.name}.parquet") <= _ONE_FILE_BYTES
+        ordered = report.in_order(stored.coalesce(1) if is_small else stored)
+        if report.kept:
+            self._write(ordered, self._out.path, report.name, "csv")
+        if report.published:
+            self._write(ordered, self._publish_dir, report.name, "csv")
         return stored
 
-    def publish(self, report: Report, stored: DataFrame) -> DataFrame:
-        """Put a stored report in the shared destination as CSV, and return it."""
-        self._write(report.in_order(stored), self._publish_dir, report.name, "csv")
-        return stored
+    def store_all(self, reports: Mapping[Report, DataFrame]) -> dict[Report, DataFrame]:
+        """Store reports that do not depend on each other, all at once."""
+        writes = (partial(self.store, report, rows) for report, rows in reports.items())
+        return dict(zip(reports, run_together(self._spark, *writes), strict=True))
 
     def _write(self, rows: DataFrame, folder: str, name: str, file_format: str) -> str:
         copy = Folder(self._spark, published_path(folder, name, file_format))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tilth.folders import Folder
+from tilth.session import default_settings
 from tilth.sources.csv_files import write_csv
 
 
@@ -30,7 +31,10 @@ def write_apart(
     is in exactly one of them. A value without rows gets an empty table.
     """
     writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
+    # With a file open for each value, a task need not sort its rows by value first.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(values) + 1)}
+    with default_settings(rows.sparkSession, open_files):
+        writer.parquet(path, mode="overwrite")
     folder, shape = Folder(rows.sparkSession, path), rows.drop(column).limit(0)
     tables = {}
     for value in values:
