@@ -11,12 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.domain import CONSERVATION, CONVENTIONAL, CROPS, REDUCED
+from tilth.domain import CONSERVATION, CONVENTIONAL, CROPS, MULCH_TILL, NO_TILL, REDUCED
 from tilth.sources import schemas
 from tilth.sources.schemas import Table
 
-NO_TILL = "No Till (>50% Residue)"
-MULCH_TILL = "Reduced Tillage (30-50% Residue)"
 TILLAGE_HEADER = (
     "Huc8,Huc8 Name,Crop,Tillage Method,Year,Area Acres,LOD Map Acres,Pct of Row Crop Acres"
 )

@@ -5,9 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import NO_TILL, frame
+from tests.building import frame
 from tests.comparing import assert_matches_sql, assert_rows, connect
-from tilth.domain import CONVENTIONAL, MAPPED_YEARS, RESIDUE_CLASSES
+from tilth.domain import CONVENTIONAL, MAPPED_YEARS, NO_TILL, RESIDUE_CLASSES
 from tilth.operators.clustering import k_means
 from tilth.operators.huber import fit_huber
 from tilth.operators.raking import rake

@@ -9,8 +9,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.building import MULCH_TILL, NO_TILL
-from tilth.domain import CONSERVATION, CONVENTIONAL, MAPPED_YEARS, REDUCED, YearSpan
+from tilth.domain import (
+    CONSERVATION,
+    CONVENTIONAL,
+    MAPPED_YEARS,
+    MULCH_TILL,
+    NO_TILL,
+    REDUCED,
+    YearSpan,
+)
 from tilth.functions import aggregates, codes, labels, numbers, years
 from tilth.functions.columns import look_up
 

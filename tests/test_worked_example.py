@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import MULCH_TILL, NO_TILL, TILLAGE_HEADER, write_files
+from tests.building import TILLAGE_HEADER, write_files
 from tests.comparing import assert_rows
-from tilth.domain import CONSERVATION, CONVENTIONAL, REDUCED
+from tilth.domain import CONSERVATION, CONVENTIONAL, MULCH_TILL, NO_TILL, REDUCED
 from tilth.plans.reports import jobs
 
 COVER_HEADER = TILLAGE_HEADER.replace("Tillage Method", "Winter Cover")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tilth.plans.analysis import jobs as analysis
 from tilth.plans.audits import jobs as audits
+from tilth.plans.corrections import jobs as corrections
 from tilth.plans.intake import jobs as intake
 from tilth.plans.models import jobs as models
 from tilth.plans.reports import jobs as reports
@@ -17,7 +18,7 @@ from tilth.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
 
-JOB_MODULES = (reports, intake, audits, upkeep, streams, analysis, models, views)
+JOB_MODULES = (reports, intake, audits, corrections, upkeep, streams, analysis, models, views)
 
 
 def jobs_in(module: ModuleType) -> dict[str, Job]:

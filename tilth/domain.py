@@ -47,8 +47,10 @@ REDUCED = "Reduced Tillage (15-30% Residue)"
 CONSERVATION = "Conservation Tillage (>30% Residue)"
 RESIDUE_CLASSES = {"conventional": CONVENTIONAL, "reduced": REDUCED, "conservation": CONSERVATION}
 
-# What a source label contains when it leaves over 30% residue ("30-50%", ">50%"). The reports
-# ask for the percent sign; the model input does not.
+# The two source labels for over 30% residue, and what such labels are known by. The reports ask
+# for the percent sign; the model input does not.
+MULCH_TILL = "Reduced Tillage (30-50% Residue)"
+NO_TILL = "No Till (>50% Residue)"
 CONSERVATION_MARK = "50%"
 HIGH_RESIDUE_MARK = "50"
 

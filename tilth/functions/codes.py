@@ -8,7 +8,7 @@ from tilth.functions.columns import ColumnOrName, as_column
 from tilth.functions.numbers import matches_whole
 
 # A code after a spreadsheet has taken it for a number: digits, fraction, exponent.
-_NUMERAL = r"\A(\d+)(?:\.(\d+))?(?:[eE]([-+]?\d+))?\z"
+_NUMERAL = r"\A(\d+(?:\.\d+)?)(?:[eE][-+]?\d+)?\z"
 
 
 def is_code(code: ColumnOrName, digits: int = domain.WATERSHED_DIGITS) -> Column:
@@ -30,15 +30,12 @@ def repair_code(code: ColumnOrName, digits: int = domain.WATERSHED_DIGITS) -> Co
     """The full code behind one that was read as a number; null if there is none.
 
     ``7010203``, ``7010203.0`` and ``7.010203E6`` all give ``07010203``, and a sound code stays.
-    The value must be whole and have all its digits or one fewer. It is worked out on the text,
-    because a cast would round a long fraction into a valid code.
+    The exact value must be whole and have all its digits or one fewer.
     """
     code = as_column(code)
-    whole, fraction, exponent = (F.regexp_extract(code, _NUMERAL, group) for group in (1, 2, 3))
-    from_first_digit = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    significant = F.rtrim(from_first_digit, F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
-    whole_digits = shift + F.length(from_first_digit) - F.length(fraction)
-    fits = whole_digits.between(digits - 1, digits) & F.length(significant).between(1, whole_digits)
-    restored = F.lpad(F.rpad(significant, whole_digits.cast("int"), "0"), digits, "0")
-    return F.when(is_code(code, digits), code).when(fits, restored)
+    mantissa = F.replace(F.regexp_extract(code, _NUMERAL, 1), F.lit("."))
+    # With this few significant digits, the cast cannot round a fraction into a whole number.
+    is_short = F.length(F.trim(mantissa, F.lit("0"))).between(1, digits)
+    value = code.try_cast("double")
+    fits = is_short & (value == F.rint(value)) & value.between(10 ** (digits - 2), 10**digits - 1)
+    return F.when(is_code(code, digits), code).when(fits, F.lpad(id_as_text(value), digits, "0"))

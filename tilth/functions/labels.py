@@ -1,7 +1,7 @@
 """Recoding crop and class labels. Matching is exact: case and white space matter."""
 
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -81,3 +81,12 @@ def acres_column_name(label: ColumnOrName) -> Column:
 def spelling_key(label: ColumnOrName) -> Column:
     """What the spellings of one label share: its ASCII letters and digits, in lower case."""
     return F.lower(F.regexp_replace(label, "[^A-Za-z0-9]", ""))
+
+
+def respell(label: ColumnOrName, known: Sequence[str]) -> Column:
+    """The known label that this one is a spelling of, or else the label itself."""
+    spellings = F.map_from_arrays(
+        F.array(*[spelling_key(F.lit(text)) for text in known]), F.lit(list(known))
+    )
+    variant_of = F.try_element_at(spellings, spelling_key(label))
+    return F.coalesce(restrict_to(label, known), variant_of, label)

@@ -1,12 +1,13 @@
-"""Checks that the figures of the watershed exports agree with each other."""
+"""Checks that the figures of the exports are usable and agree with each other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth import domain
 from tilth.functions.aggregates import most_frequent, sum_where
+from tilth.functions.labels import is_cover_crop
 from tilth.functions.numbers import parse_millions, percent_of
-from tilth.plans.measures import both_practices, measure_watershed_rows
+from tilth.plans.measures import both_practices, measure_district_rows, measure_watershed_rows
 
 
 def unsteady_croplands(cover: DataFrame, tillage: DataFrame) -> DataFrame:
@@ -74,3 +75,26 @@ def area_balance(cover: DataFrame, tillage: DataFrame, tolerance: float = 0.1) -
         )
         .withColumns({"ratio": ratio, "status": status})
     )
+
+
+def district_faults(cover: DataFrame, tillage: DataFrame) -> DataFrame:
+    """The districts that blank or distort a state figure, by year and class, with their faults.
+
+    One missing value blanks the figure for the whole state, and one number given in thousands
+    counts a thousand times over.
+    """
+    rows = F.count("*")
+    in_thousands = F.col("area_acres").endswith("K") | F.col("lod_map_acres").endswith("K")
+    faults = {
+        "missing_areas": rows - F.count("acres"),
+        "missing_croplands": rows - F.count("cropland_acres"),
+        "missing_percents": rows - F.count("reported_percent"),
+        "rows_in_thousands": F.count_if(in_thousands),
+    }
+    measured = map(measure_district_rows, (cover.where(is_cover_crop()), tillage))
+    return (
+        both_practices(*measured)
+        .groupBy("practice", "year", "class_label", "crd_name")
+        .agg(rows.alias("row_count"), *[count.alias(name) for name, count in faults.items()])
+        .where(F.greatest(*faults) > 0)
+    )

@@ -1,9 +1,15 @@
-"""Audits of the stacked watershed exports."""
+"""Audits of the exports behind the reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.plans.audits import coverage, figures, names, versions
-from tilth.sources.schemas import COST_SHARE, WATERSHED_COVER, WATERSHED_TILLAGE
+from tilth.sources.schemas import (
+    COST_SHARE,
+    DISTRICT_COVER,
+    DISTRICT_TILLAGE,
+    WATERSHED_COVER,
+    WATERSHED_TILLAGE,
+)
 from tilth.sources.tables import read_table, read_tables
 
 
@@ -41,6 +47,11 @@ def cover_tillage_area_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.area_balance(*_watershed_tables(spark, data_dir))
 
 
+def district_fault_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the districts whose missing or mis-scaled values blank or inflate a state figure."""
+    return figures.district_faults(*read_tables(spark, data_dir, DISTRICT_COVER, DISTRICT_TILLAGE))
+
+
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling of a label with its usual form, as exact matching splits variants."""
     return names.label_spellings(*_watershed_tables(spark, data_dir))

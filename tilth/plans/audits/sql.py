@@ -6,6 +6,7 @@ from tilth.plans.sql_terms import (
     FUNDS_COVER_CROP,
     REPORT_CROP,
     REPORTED_PERCENT,
+    number,
     percent,
     rounded,
     same,
@@ -102,6 +103,22 @@ FROM {BOTH_PRACTICES}
 WHERE huc8 IS NOT NULL AND year IS NOT NULL AND area_acres > 0 GROUP BY 1, 2
 """
 
+DISTRICT_FAULT_AUDIT = f"""
+SELECT practice, year, class_label, crd_name, count(*) AS row_count,
+    count(*) FILTER (WHERE {number("area_acres")} IS NULL) AS missing_areas,
+    count(*) FILTER (WHERE {CROPLAND} IS NULL) AS missing_croplands,
+    count(*) FILTER (WHERE {REPORTED_PERCENT} IS NULL) AS missing_percents,
+    count(*) FILTER (WHERE area_acres LIKE '%K' OR lod_map_acres LIKE '%K') AS rows_in_thousands
+FROM (
+    SELECT *, 'cover' AS practice, winter_cover AS class_label,
+        pct_of_crop_acres AS pct_of_row_crop_acres
+    FROM district_cover_rows WHERE winter_cover = 'Cover Crop'
+    UNION ALL BY NAME
+    SELECT *, 'tillage' AS practice, tillage_method AS class_label FROM district_tillage_rows
+) GROUP BY 1, 2, 3, 4
+HAVING missing_areas + missing_croplands + missing_percents + rows_in_thousands > 0
+"""
+
 LABEL_AUDIT = f"""
 WITH labels(practice, column_name, label, area_acres) AS (
     SELECT practice, 'crop', crop, area_acres FROM {BOTH_PRACTICES}

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tilth.functions.aggregates import known_sum, strict_mean, strict_sum
 from tilth.functions.labels import is_cover_crop
-from tilth.operators.joins import join_on, narrow_to_keys, natural_join
+from tilth.operators.joins import narrow_to_keys, natural_join
 from tilth.operators.ordering import with_predecessor
+from tilth.plans.editions import WATERSHED_YEAR, exports_of, mark_newest
 from tilth.plans.measures import both_practices
 from tilth.plans.reports.watershed import cover_crop_figures, report_rows
 from tilth.sources.schemas import EXPORT
 
-_WATERSHED_YEAR = ("huc8", "year")
 # A row's two hashes are summed in lanes this wide, which leaves room for 2**42 rows in a file.
 _LANE_BITS = 21
 # Sums of the same areas in another order differ by far less than this fraction.
@@ -60,22 +60,6 @@ def find_copies(cover: DataFrame, tillage: DataFrame) -> DataFrame:
     )
 
 
-def mark_newest(rows: DataFrame, all_rows: DataFrame) -> DataFrame:
-    """The rows with ``is_newest``: whether theirs is the last export of their watershed and year.
-
-    Which export is the last is decided over ``all_rows``. Rows without a code or year are dropped.
-    """
-    exports = all_rows.select(*_WATERSHED_YEAR, *EXPORT).dropna().distinct()
-    newest = exports.groupBy(*_WATERSHED_YEAR).agg(F.max(F.struct(*EXPORT)).alias("newest"))
-    marked = join_on(rows, newest, _WATERSHED_YEAR, "inner")
-    return marked.select(*rows.columns, (F.struct(*EXPORT) == F.col("newest")).alias("is_newest"))
-
-
-def newest_rows(rows: DataFrame) -> DataFrame:
-    """The rows of the last export of each watershed and year."""
-    return mark_newest(rows, rows).where("is_newest").drop("is_newest")
-
-
 def newest_cover_crop(cover: DataFrame) -> DataFrame:
     """The cover-crop report from each watershed-year's last export alone.
 
@@ -83,7 +67,7 @@ def newest_cover_crop(cover: DataFrame) -> DataFrame:
     """
     per_export = (
         report_rows(cover.where(is_cover_crop()))
-        .groupBy(*_WATERSHED_YEAR, "crop", *EXPORT)
+        .groupBy(*WATERSHED_YEAR, "crop", *EXPORT)
         .agg(
             strict_sum("acres").alias("acres"),
             strict_mean("cropland_acres").alias("cropland_acres"),
@@ -92,7 +76,7 @@ def newest_cover_crop(cover: DataFrame) -> DataFrame:
     )
     is_newest = F.col("is_newest")
     return (
-        mark_newest(per_export, cover)
+        mark_newest(per_export, exports_of(cover))
         .groupBy(F.col("huc8").alias("id_huc8"), "year", "crop")
         .agg(
             F.bool_or(is_newest).alias("in_newest"),
@@ -123,22 +107,21 @@ def find_revisions(tillage: DataFrame) -> DataFrame:
     comparisons that it takes part in, where old and new meet in one grouping.
     """
     cell = ("crop", "tillage_method")
-    placed = tillage.dropna(subset=_WATERSHED_YEAR)
-    exports = placed.select(*_WATERSHED_YEAR, *EXPORT).distinct()
+    exports = exports_of(tillage)
     sides = F.array(
         F.struct("previous.exported_at", "previous.source_file", F.lit(False).alias("is_new")),
         F.struct("exported_at", "source_file", F.lit(True).alias("is_new")),
     )
-    comparisons = with_predecessor(exports, _WATERSHED_YEAR, EXPORT).select(
-        *_WATERSHED_YEAR,
+    comparisons = with_predecessor(exports, WATERSHED_YEAR, EXPORT).select(
+        *WATERSHED_YEAR,
         F.col("source_file").alias("new_file"),
         F.col("exported_at").alias("new_at"),
         F.col("previous.source_file").alias("previous_file"),
         F.inline(sides),
     )
-    revised = narrow_to_keys(placed, comparisons.select(*_WATERSHED_YEAR))
+    revised = narrow_to_keys(tillage, comparisons.select(*WATERSHED_YEAR))
     cells = revised.groupBy(*exports.columns, *cell).agg(strict_sum("area_acres").alias("acres"))
-    keys = [*_WATERSHED_YEAR, "new_file", "new_at", *cell, "previous_file"]
+    keys = [*WATERSHED_YEAR, "new_file", "new_at", *cell, "previous_file"]
     is_new = F.col("is_new")
     return (
         cells.join(comparisons, exports.columns)

@@ -18,7 +18,7 @@ from tilth.functions.aggregates import known_sum, none_missing
 from tilth.functions.columns import look_up
 from tilth.functions.labels import is_conservation
 from tilth.operators.fixed_effects import fit_panel
-from tilth.plans.audits.versions import mark_newest
+from tilth.plans.editions import exports_of, mark_newest
 from tilth.plans.funding import cover_crop_funding, current_records
 from tilth.plans.panels import cover_shares, usable_rows, yearly_shares
 from tilth.sources.schemas import EXPORT
@@ -32,7 +32,7 @@ def _newest_shares(cover: DataFrame) -> DataFrame:
         .groupBy("huc8", "year", "winter_cover", *EXPORT)
         .agg(F.sum("area_acres").alias("area_acres"))
     )
-    return cover_shares(mark_newest(per_export, cover).where("is_newest"))
+    return cover_shares(mark_newest(per_export, exports_of(cover)).where("is_newest"))
 
 
 def _panel(cover: DataFrame, tillage: DataFrame, log: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilth import domain
 from tilth.operators.ordering import number_rows
-from tilth.plans.reports import basins, full_run, state, watershed, wide, writer
+from tilth.plans.reports import basins, comparison, full_run, state, watershed, wide, writer
 from tilth.plans.reports.writer import ReportWriter
 from tilth.sources.csv_files import write_csv
 from tilth.sources.deliveries import delivery_folder, read_exports
@@ -102,7 +102,12 @@ def watershed_practices_wide(
 def cost_share_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set observed cover-crop acres beside cost share by watershed and year, for 2012 to 2017."""
     cover, cost_share = read_tables(spark, data_dir, WATERSHED_COVER, COST_SHARE)
-    return watershed.compare_with_cost_share(cover, cost_share)
+    return comparison.compare_with_cost_share(cover, cost_share)
+
+
+def cost_share_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bin observed acres against cost share, to plot the comparison however many points it has."""
+    return comparison.scatter_bins(cost_share_comparison(spark, data_dir))
 
 
 def basin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,24 @@ def _acres_of(label: str) -> str:
     return strict_sum("acres", f"label IS NOT DISTINCT FROM {label}")
 
 
+def wide_report(cover: str, tillage: str) -> str:
+    """The wide watershed report over these cover and tillage rows."""
+    return f"""
+SELECT huc8 AS id_huc8, year, {REPORT_CROP} AS crop,
+    {_acres_of("'Cover Crop'")} AS acres_cover_crop,
+    {_acres_of(CONSERVATION)} AS acres_conservation_tillage,
+    {_acres_of(CONVENTIONAL)} AS acres_conventional_tillage,
+    {_acres_of("NULL")} AS acres_na,
+    {_acres_of(REDUCED)} AS acres_reduced_tillage
+FROM (
+    SELECT huc8, year, crop, winter_cover AS label, area_acres AS acres
+    FROM {cover} WHERE winter_cover = 'Cover Crop'
+    UNION ALL
+    SELECT huc8, year, crop, {RESIDUE_CLASS}, area_acres FROM {tillage}
+) GROUP BY 1, 2, 3
+"""
+
+
 COVER_CROP_FROM_FILES = _cover_crop(DELIVERED_COVER)
 TILLAGE_FROM_FILES = _tillage(DELIVERED_TILLAGE)
 WATERSHED_COVER_CROP = _cover_crop("watershed_cover_rows")
@@ -107,20 +125,7 @@ FROM ({TILLAGE_CELLS})
 WHERE crop IN ('Corn', 'Bean') AND contains(tillage_method, '50') GROUP BY 1, 2, 3
 """
 
-WATERSHED_PRACTICES_WIDE = f"""
-SELECT huc8 AS id_huc8, year, {REPORT_CROP} AS crop,
-    {_acres_of("'Cover Crop'")} AS acres_cover_crop,
-    {_acres_of(CONSERVATION)} AS acres_conservation_tillage,
-    {_acres_of(CONVENTIONAL)} AS acres_conventional_tillage,
-    {_acres_of("NULL")} AS acres_na,
-    {_acres_of(REDUCED)} AS acres_reduced_tillage
-FROM (
-    SELECT huc8, year, crop, winter_cover AS label, area_acres AS acres
-    FROM watershed_cover_rows WHERE winter_cover = 'Cover Crop'
-    UNION ALL
-    SELECT huc8, year, crop, {RESIDUE_CLASS}, area_acres FROM watershed_tillage_rows
-) GROUP BY 1, 2, 3
-"""
+WATERSHED_PRACTICES_WIDE = wide_report("watershed_cover_rows", "watershed_tillage_rows")
 
 OBSERVED_ACRES = f"""
 SELECT huc8 AS id_huc8, year, {strict_sum("area_acres")} AS observed_acres
@@ -141,6 +146,13 @@ LEFT JOIN ({FUNDED_AMOUNTS}) AS funded ON {same("observed", "funded", "id_huc8",
 WHERE observed.year BETWEEN 2012 AND 2017
 """
 
+COST_SHARE_SCATTER = f"""
+SELECT if(round(observed, 6) < 1, 0, 2 ** floor(log2(round(observed, 6)))) AS observed_from,
+    if(round(funded, 6) < 1, 0, 2 ** floor(log2(round(funded, 6)))) AS funded_from,
+    count(*) AS watershed_years, avg(observed) AS mean_observed, avg(funded) AS mean_funded
+FROM ({COST_SHARE_COMPARISON}) AS points(id_huc8, year, observed, funded) GROUP BY 1, 2
+"""
+
 BASIN_ROLLUP = f"""
 SELECT level, left(huc8, level) AS unit_code, year,
     count(*) FILTER (WHERE complete) AS watersheds,

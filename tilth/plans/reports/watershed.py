@@ -14,8 +14,6 @@ from tilth.functions.aggregates import strict_sum
 from tilth.functions.labels import is_cover_crop, report_crop, residue_class
 from tilth.functions.numbers import percent_of, round_half_even
 from tilth.operators.areas import area_totals
-from tilth.operators.joins import natural_join
-from tilth.plans.funding import cover_crop_funding
 from tilth.plans.measures import measure_watershed_rows
 
 TILLAGE_CELL = ("huc8", "year", "tillage_method", "crop")
@@ -109,32 +107,3 @@ def high_residue_report(
         F.col("reported_percent").alias("pct_of_row_crop_acres"),
         percent_of("acres", "cropland_acres").alias("pct_of_row_crop_acres_estimated"),
     )
-
-
-def observed_acres(cover: DataFrame) -> DataFrame:
-    """Cover-crop acres over all crops by ``id_huc8`` and ``year``, as ``observed_acres``."""
-    return (
-        cover.where(is_cover_crop())
-        .groupBy(F.col("huc8").alias("id_huc8"), "year")
-        .agg(strict_sum("area_acres").alias("observed_acres"))
-    )
-
-
-def funded_amounts(cost_share: DataFrame) -> DataFrame:
-    """Cover-crop cost share by ``id_huc8`` and ``year``, as ``amount``. Every row counts."""
-    funding = cover_crop_funding(cost_share)
-    return funding.groupBy("id_huc8", "year").agg(strict_sum("amount").alias("amount"))
-
-
-def compare_with_cost_share(
-    cover: DataFrame, cost_share: DataFrame, years: domain.YearSpan = domain.COMPARED_YEARS
-) -> DataFrame:
-    """Each observed watershed-year's cover-crop acres beside its cost share, if it had any."""
-    # Spark does not carry a filter across a null-safe outer join, so both sides get it.
-    compared = F.col("year").between(*years)
-    both = natural_join(
-        observed_acres(cover).where(compared), funded_amounts(cost_share).where(compared), "left"
-    )
-    return both.withColumnsRenamed(
-        {"observed_acres": "cover_crop_huc8_observed", "amount": "cover_crop_huc8_cost_share"}
-    )

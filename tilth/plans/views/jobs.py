@@ -12,7 +12,7 @@ from tilth.operators.joins import natural_join
 from tilth.operators.reshape import stack
 from tilth.plans.funding import by_watershed
 from tilth.plans.measures import MEASURES, measure_district_rows, with_class_label
-from tilth.plans.reports import watershed, wide, writer
+from tilth.plans.reports import comparison, watershed, wide, writer
 from tilth.sources.csv_files import read_csv, write_csv
 from tilth.sources.deliveries import delivery_folder, read_exports
 from tilth.sources.exports import export_rows
@@ -237,12 +237,12 @@ def implied_district_acres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observed_cover_acres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total cover-crop acres by watershed and year: the observed side of the comparison."""
-    return watershed.observed_acres(read_table(spark, data_dir, WATERSHED_COVER))
+    return comparison.observed_acres(read_table(spark, data_dir, WATERSHED_COVER))
 
 
 def funded_cover_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total cover-crop cost share by watershed and year: the funded side of the comparison."""
-    return watershed.funded_amounts(read_table(spark, data_dir, COST_SHARE))
+    return comparison.funded_amounts(read_table(spark, data_dir, COST_SHARE))
 
 
 def observed_or_funded(spark: SparkSession, data_dir: str) -> DataFrame:

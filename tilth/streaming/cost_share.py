@@ -10,7 +10,7 @@ from tilth import domain
 from tilth.functions.aggregates import strict_sum
 from tilth.operators.reshape import stack
 from tilth.plans.funding import cover_crop_funding
-from tilth.plans.reports.watershed import observed_acres
+from tilth.plans.reports.comparison import observed_acres
 from tilth.plans.upkeep.cost_share import CURRENT_RECORDS, upsert_records
 from tilth.sources.store import REMOVED, KeyedTable, Store
 from tilth.streaming.runner import keep_current
