@@ -1,19 +1,22 @@
 """Jobs that keep a store or a run folder: repeating, resuming and updating them."""
 
-from datetime import datetime
+import os
+from datetime import date, datetime
 from itertools import count, permutations
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import awkward_tables, frame, write_tables
+from tests.building import add_file, awkward_tables, frame, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 from tilth.plans.reports import sql as reports_sql
 from tilth.plans.reports import writer
 from tilth.plans.reports.jobs import run_all_reports
 from tilth.plans.upkeep import jobs, sql, tillage_report
 from tilth.plans.upkeep.cost_share import CURRENT_RECORDS, apply_log, upsert_records
+from tilth.sources.periods import Periods, with_file_time
 from tilth.sources.schemas import COST_SHARE, WATERSHED_TILLAGE
 from tilth.sources.store import Store
 from tilth.sources.tables import read_table
@@ -143,7 +146,7 @@ def test_monthly_loads_resume_and_need_no_older_rows(spark, awkward_dir, tmp_pat
         tillage_report.load_new_months(Store(spark, str(tmp_path)), tillage, months_per_commit=1)
 
     store = Store(spark, str(tmp_path))
-    assert tillage_report.loaded_months(store) == ["2019-03"]
+    assert tillage_report.loaded_months(store) == [date(2019, 3, 1)]
     later = tillage.where("exported_at >= TIMESTAMP_NTZ '2019-04-01'")
     tillage_report.load_new_months(store, later, months_per_commit=1)
     version = store.version
@@ -159,3 +162,16 @@ def test_a_loaded_month_between_two_new_ones_is_not_added_again(spark, tmp_path)
     tillage_report.load_new_months(store, frame(spark, WATERSHED_TILLAGE, rows[1:2]))
     tillage_report.load_new_months(store, frame(spark, WATERSHED_TILLAGE, rows))
     assert_rows(store.read(tillage_report.TILLAGE_REPORT).select("tillage_acres"), [(300,)])
+
+
+def test_files_older_than_a_period_are_not_opened_for_it(spark, tmp_path):
+    for year in (2016, 2017):
+        add_file(tmp_path, WATERSHED_TILLAGE, [{"year": year}])
+    older = min(tmp_path.glob("*/*.parquet"))
+    os.utime(older, (86_400, 86_400))
+    tillage = with_file_time(read_table(spark, str(tmp_path), WATERSHED_TILLAGE))
+    periods = Periods(tillage, F.col("year"))
+    assert periods.row_counts == {2016: 1, 2017: 1}
+    # Corrupted on purpose, so that opening it would fail.
+    older.write_text("not Parquet")
+    assert_rows(periods.rows_of([2017]).select("year"), [(2017,)])

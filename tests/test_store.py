@@ -28,7 +28,9 @@ def test_a_new_store_is_empty(spark, tmp_path):
     assert store.read(NOTES).isEmpty()
 
 
-def test_rows_replace_all_that_their_key_had(spark, tmp_path, notes):
+@pytest.mark.parametrize("cheap_bytes", [0, 2**20])
+def test_rows_replace_all_that_their_key_had(spark, tmp_path, notes, monkeypatch, cheap_bytes):
+    monkeypatch.setattr("tilth.sources.store._CHEAP_SHUFFLE_BYTES", cheap_bytes)
     store = Store(spark, str(tmp_path))
     store.write(NOTES, notes((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
     before = store.read(NOTES)

@@ -1,7 +1,6 @@
 """Ways to name a column and to hand small Python values to a plan."""
 
 import json
-from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,9 +27,3 @@ def look_up(values: dict[int, object], key: ColumnOrName, value_type: str) -> Co
     entries = [{"key": entry_key, "value": value} for entry_key, value in values.items()]
     table = constant(entries, f"array<struct<key: bigint, value: {value_type}>>")
     return F.try_element_at(F.map_from_entries(table), as_column(key).cast("bigint"))
-
-
-def between_times(time: ColumnOrName, first: datetime, last: datetime) -> Column:
-    """Whether a time without a zone lies in a range, ends included, whatever the session's zone."""
-    ends = (F.lit(end.isoformat()).cast("timestamp_ntz") for end in (first, last))
-    return as_column(time).between(*ends)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.columns import look_up
 
-# A fit is done when a reweighting step would move its predictions by less than this.
+# A fit is done when a step would move its predictions by less than this, or rounding stalls it.
 _TOLERANCE = 1e-10
 _MOST_PASSES = 200
 # Losses within this fraction of each other cannot be told apart in floating point.
@@ -35,6 +35,7 @@ class _Search:
     def __init__(self, size: int):
         self.trials = [np.zeros(size)]
         self._blend = 0.1
+        self._loss = self._slope = np.inf
 
     def advance(self, outcomes: list[Row]) -> bool:
         """Move to the best trial and propose the next ones. True, with it alone, if it is final."""
@@ -48,7 +49,10 @@ class _Search:
             self._blend = min(self._blend * (0.2 if blended.loss <= reweighted.loss else 4), 0.5)
         curvatures = (inliers + outliers, inliers + self._blend * outliers, inliers)
         steps = [np.linalg.lstsq(curvature, pull)[0] for curvature in curvatures]
-        done = steps[0] @ pull <= _TOLERANCE**2 * (inliers[0, 0] + outliers[0, 0])
+        slope = np.linalg.norm(pull)
+        stalled = best.loss >= self._loss * (1 - _SAME_LOSS) and slope >= self._slope
+        done = stalled or steps[0] @ pull <= _TOLERANCE**2 * (inliers[0, 0] + outliers[0, 0])
+        self._loss, self._slope = min(self._loss, best.loss), min(self._slope, slope)
         self.trials = [point] if done else [point + step for step in steps]
         return bool(done)
 

@@ -13,17 +13,20 @@ _TOLERANCE = 1e-11
 _MOST_PASSES = 200
 
 
-def _newton_step(excess: np.ndarray, couplings: Sequence[float]) -> np.ndarray:
-    """The change of the log factors that removes the columns' excess, holding the first fixed.
+def _newton_step(sums: list[float], target: np.ndarray, couplings: list[float]) -> np.ndarray:
+    """The change of the log factors that takes the column sums to their target.
 
     A long step is shortened to the logarithm of its length, which makes every step an improvement
     (Bach 2010, "Self-concordant analysis for logistic regression").
     """
-    links = np.zeros((len(excess), len(excess)))
+    links = np.zeros((len(target), len(target)))
     links[np.triu_indices_from(links, 1)] = couplings
     links += links.T
     curvature = np.diag(links.sum(axis=1)) - links
-    step = np.append(0.0, np.linalg.solve(curvature[1:, 1:], -excess[1:]))
+    # Only ratios of factors matter. The largest column stays fixed, as it can absorb rounding.
+    free = np.arange(len(target)) != target.argmax()
+    step = np.zeros(len(target))
+    step[free] = np.linalg.solve(curvature[np.ix_(free, free)], (target - sums)[free])
     length = np.ptp(step)
     return step * np.log1p(length) / length if length else step
 
@@ -58,7 +61,7 @@ def rake(
             if not np.allclose(sums, target, rtol=_TOLERANCE, atol=0):
                 settled = False
                 # Plain proportional fitting is the better step while the factors are far off.
-                step = _newton_step(sums - target, links) if pass_no else np.log(target / sums)
+                step = _newton_step(sums, target, links) if pass_no else np.log(target / sums)
                 log_factors[key] += step
         if settled:
             return result

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.columns import between_times
 from tilth.operators.reshape import stack
 from tilth.plans.funding import current_records
+from tilth.sources.periods import Periods
 from tilth.sources.schemas import COST_SHARE
 from tilth.sources.store import KeyedTable, Store
 
@@ -28,13 +28,10 @@ def apply_log(store: Store, log: DataFrame, years_per_batch: int = 5) -> None:
     Each commit notes how many rows its period had. A period is skipped while that number holds,
     so a restart resumes where it stopped and a late row has only its own period applied again.
     """
-    recorded_at = F.col("recorded_at")
-    first_year = F.floor(F.year(recorded_at) / years_per_batch) * years_per_batch
-    periods = log.groupBy(first_year).agg(F.min(recorded_at), F.max(recorded_at), F.count("*"))
-    applied = store.progress or {}
-    for year, first, last, row_count in sorted(periods.collect()):
-        period = f"{year}-{year + years_per_batch - 1}"
-        if applied.get(period) != row_count:
-            upsert_records(store, log.where(between_times(recorded_at, first, last)))
-            applied = {**applied, period: row_count}
-            store.commit(applied)
+    periods = Periods(log, F.floor(F.year("recorded_at") / years_per_batch) * years_per_batch)
+    applied = dict(store.progress or [])
+    for first_year, row_count in periods.row_counts.items():
+        if applied.get(first_year) != row_count:
+            upsert_records(store, periods.rows_of([first_year]))
+            applied[first_year] = row_count
+            store.commit(sorted(applied.items()))

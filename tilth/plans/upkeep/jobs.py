@@ -6,6 +6,7 @@ from tilth import domain
 from tilth.plans.upkeep import cost_share, tillage_report, tillage_rows
 from tilth.sources.deliveries import delivered_files, delivery_folder, read_exports
 from tilth.sources.exports import export_rows
+from tilth.sources.periods import with_file_time
 from tilth.sources.schemas import COST_SHARE, WATERSHED_TILLAGE
 from tilth.sources.store import Store
 from tilth.sources.tables import read_table
@@ -28,7 +29,7 @@ def merge_new_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
 def cost_share_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of current cost-share records as new, resent and corrected rows come in."""
     store = Store(spark, output_path(spark, out_dir, "current_cost_share"))
-    cost_share.apply_log(store, read_table(spark, data_dir, COST_SHARE))
+    cost_share.apply_log(store, with_file_time(read_table(spark, data_dir, COST_SHARE)))
     return store.read(cost_share.CURRENT_RECORDS)
 
 
@@ -37,5 +38,6 @@ def incremental_tillage_refresh(
 ) -> DataFrame:
     """Refresh the stored three-class tillage report with the months that it does not have yet."""
     store = Store(spark, output_path(spark, out_dir, "monthly_tillage"))
-    tillage_report.load_new_months(store, read_table(spark, data_dir, WATERSHED_TILLAGE))
+    tillage = with_file_time(read_table(spark, data_dir, WATERSHED_TILLAGE))
+    tillage_report.load_new_months(store, tillage)
     return store.read(tillage_report.TILLAGE_REPORT)

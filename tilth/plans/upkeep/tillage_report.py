@@ -4,16 +4,17 @@ Beside the report, the store keeps every source-class cell with the number of ro
 is enough to merge new rows into its sums and mean, so older exports are never read again.
 """
 
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.aggregates import strict_sum
-from tilth.functions.columns import between_times
 from tilth.operators.reshape import stack
 from tilth.plans.measures import MEASURES
 from tilth.plans.reports.watershed import TILLAGE_CELL, report_rows, tillage_report
+from tilth.sources.periods import Periods
 from tilth.sources.store import KeyedTable, Store
 
 # The measures are plain sums here, the cropland too. All classes of a watershed, year and crop
@@ -46,9 +47,9 @@ TILLAGE_REPORT = KeyedTable(
 )
 
 
-def loaded_months(store: Store) -> list[str]:
-    """The months of ``exported_at``, as ``YYYY-MM``, whose rows the stored report includes."""
-    return store.progress or []
+def loaded_months(store: Store) -> list[date]:
+    """The months of ``exported_at``, by their first days, whose rows the report includes."""
+    return [date.fromisoformat(month) for month in store.progress or []]
 
 
 def _add_rows(store: Store, tillage: DataFrame) -> None:
@@ -67,15 +68,8 @@ def load_new_months(store: Store, tillage: DataFrame, months_per_commit: int = 1
     A month is loaded once and whole, so pass its rows only when it is complete. A backlog is
     worked off ``months_per_commit`` at a time, which is the most that a stop can lose.
     """
-    exported_at = F.col("exported_at")
-    month = F.trunc(exported_at.cast("date"), "month")
-    months = tillage.groupBy(month.alias("start")).agg(
-        F.min(exported_at).alias("first"), F.max(exported_at).alias("last")
-    )
-    found = {row.start.isoformat()[:7]: row for row in months.collect()}
-    for names in batched(sorted(found.keys() - loaded_months(store)), months_per_commit):
-        # The range reaches the scan; the list leaves out loaded months that lie inside it.
-        in_range = between_times(exported_at, found[names[0]].first, found[names[-1]].last)
-        listed = month.isin([found[name].start for name in names])
-        _add_rows(store, tillage.where(in_range & listed))
-        store.commit(sorted([*loaded_months(store), *names]))
+    months = Periods(tillage, F.trunc(F.col("exported_at").cast("date"), "month"))
+    pending = [month for month in months.row_counts if month not in loaded_months(store)]
+    for batch in batched(pending, months_per_commit):
+        _add_rows(store, months.rows_of(batch))
+        store.commit(sorted(month.isoformat() for month in (*loaded_months(store), *batch)))

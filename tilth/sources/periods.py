@@ -1,0 +1,33 @@
+"""Reading a growing table one period at a time."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+class Periods:
+    """A table's rows by period, such as the month of export. ``row_counts`` lists them in order.
+
+    Spark cannot use Parquet statistics on times without a zone. So the listing, which reads only
+    the time column, notes the oldest file of each period, and older files are then never opened.
+    """
+
+    def __init__(self, rows: DataFrame, period: Column):
+        self._rows = rows
+        self._period = period
+        self._file_time = F.col("file_time") if "file_time" in rows.columns else F.lit(0)
+        listing = sorted(rows.groupBy(period).agg(F.count("*"), F.min(self._file_time)).collect())
+        self.row_counts = {name: count for name, count, _ in listing}
+        self._oldest_files = {name: file_time for name, _, file_time in listing}
+
+    def rows_of(self, names: Sequence) -> DataFrame:
+        """The rows of these periods."""
+        oldest = min(self._oldest_files[name] for name in names)
+        wanted = (self._file_time >= oldest) & self._period.isin(*names)
+        return self._rows.where(wanted).drop("file_time")
+
+
+def with_file_time(rows: DataFrame) -> DataFrame:
+    """Rows straight from files with the ``file_time`` that lets ``Periods`` skip older files."""
+    return rows.withColumn("file_time", F.unix_micros("_metadata.file_modification_time"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.folders import Folder
-from tilth.operators.joins import join_on, natural_join
+from tilth.operators.joins import join_on, narrow_to_keys, natural_join
 from tilth.operators.reshape import stack
 from tilth.sources.schemas import Table
 
@@ -22,7 +22,10 @@ from tilth.sources.schemas import Table
 REMOVED = "_removed"
 
 _COMMITS = "_commits"
+# Beyond this many parts, they are folded together to keep reading fast.
 _MOST_PARTS = 12
+# A larger table is thinned out before it is joined with the keys that a batch asks for.
+_CHEAP_SHUFFLE_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -97,6 +100,8 @@ class Store:
         ]
         rows = stack(layers)
         if matching is not None:
+            if parts and self._folder.size(parts[0]) > _CHEAP_SHUFFLE_BYTES:
+                rows = narrow_to_keys(rows, matching)
             rows = natural_join(rows, matching, "semi")
         if table.keys and len(layers) > 1:
             rewritten = stack(layers[1:]).groupBy(*table.keys).agg(F.max("_layer").alias("_top"))
