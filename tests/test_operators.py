@@ -83,14 +83,14 @@ def test_spreading_leaves_absent_cells_null(spark):
         [(1, "a", 1.0), (1, "b", 2.0), (None, "b", 3.0), (2, "unlisted", 4.0)],
         "key int, name string, value double",
     )
-    wide = reshape.spread(cells, ["key"], "name", "value", ["a", "b"])
+    wide = reshape.spread(cells, ["key"], "name", "value", {"first": "a", "second": "b"})
     assert_rows(wide, [(1, 1, 2), (None, None, 3), (2, None, None)])
 
 
 def test_two_rows_for_one_cell_fail_even_if_one_is_null(spark):
     cells = spark.createDataFrame([(7, "a", 1.0), (7, "a", None)], "key int, name string, v double")
     with pytest.raises(PySparkException, match='more than one row for a at {"key":7}'):
-        reshape.spread(cells, ["key"], "name", "v", ["a"]).collect()
+        reshape.spread(cells, ["key"], "name", "v", {"a": "a"}).collect()
 
 
 def test_too_many_column_names_fail_instead_of_being_cut(spark):

@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import uuid
 from datetime import datetime
 from pathlib import Path
 
@@ -12,15 +13,21 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
 from tests.building import TILLAGE_HEADER, frame, write_files, write_tables
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tilth.plans.intake.files import find_faults
 from tilth.plans.intake.jobs import export_file_inventory
+from tilth.plans.upkeep.jobs import merge_new_exports
+from tilth.plans.upkeep.sql import MERGE_NEW_EXPORTS
+from tilth.session import default_settings
 from tilth.sources import sinks
+from tilth.sources.archive import can_unpack_into, unpack_archive
 from tilth.sources.csv_files import read_csv, write_csv
-from tilth.sources.deliveries import delivered_files, delivery_folder, read_exports
+from tilth.sources.deliveries import delivered_exports, delivered_files, read_exports
 from tilth.sources.exports import export_rows
 from tilth.sources.schemas import COST_SHARE, DISTRICT_TILLAGE, EXPORT_FILES, STATE_COVER
 from tilth.sources.tables import read_table
+from tilth.streaming.jobs import stream_export_ingest
+from tilth.streaming.sql import STREAM_EXPORT_INGEST
 
 CSV_TEXT = st.text('ab0 \t,"\\\n\r#é\ufeff\x00\x0b\u2028', max_size=6)
 
@@ -62,6 +69,12 @@ def test_a_spreadsheet_export_is_trimmed_and_typed(spark, tmp_path):
     assert_rows(rows, expected)
 
 
+def test_further_columns_may_have_any_header(spark, tmp_path):
+    text = '"",Crd Name,Pct. `of` total,Crd_Name\n1,North,5,second\n'
+    data_dir = write_files(tmp_path, {"district_tillage_rows.csv": text})
+    assert_rows(read_table(spark, data_dir, DISTRICT_TILLAGE), [("North",)])
+
+
 def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
     files = {"a.csv": "Year,Crd Name\n1,x\n", "b.csv": "Crd Name,Year\n2,3\n"}
     folder = write_files(tmp_path, files)
@@ -147,26 +160,46 @@ def test_the_inventory_of_a_folder_shows_empty_and_ignored_files(spark, tmp_path
 
 
 def test_file_times_are_read_in_utc(spark, tmp_path):
-    folder = write_files(tmp_path / "export_files", {"full": TILLAGE_HEADER, "empty": ""})
-    for file in Path(folder).iterdir():
-        os.utime(file, (86_400, 86_400))
+    folder = write_files(tmp_path / "export_files", {"a.csv": TILLAGE_HEADER})
+    os.utime(Path(folder, "a.csv"), (86_400, 86_400))
     times = delivered_files(spark, str(tmp_path)).select("modified_at")
-    assert_rows(times, [(datetime(1970, 1, 2),)] * 2)
+    assert_rows(times, [(datetime(1970, 1, 2),)])
 
 
-def test_an_archive_is_unpacked_inside_its_own_folder_and_cleared_away(spark, tmp_path):
+def test_an_archive_is_unpacked_byte_for_byte_and_only_inside_the_folder(spark, tmp_path):
     files = [{"file_path": name, "file_text": "é\r\n"} for name in ("a/b.csv", "../escape.csv")]
-    with delivery_folder(spark, write_tables(tmp_path, {"export_files": files})) as folder:
-        assert Path(folder, "a/b.csv").read_bytes() == "é\r\n".encode()
-        assert not Path(folder, "../escape.csv").exists()
-    assert not Path(folder).exists()
+    unpack_archive(frame(spark, EXPORT_FILES, files), str(tmp_path / "delivery"))
+    assert (tmp_path / "delivery/a/b.csv").read_bytes() == "é\r\n".encode()
+    assert [entry.name for entry in tmp_path.iterdir()] == ["delivery"]
+
 
+def test_unpacked_files_are_cleared_away_and_delivered_ones_are_kept(spark, tmp_path):
+    def files_left(data_dir):
+        with delivered_exports(spark, data_dir, "cover") as exports:
+            paths = [Path(uri.removeprefix("file://")) for uri in exports.inputFiles()]
+        return [path.exists() for path in paths]
 
-def test_a_real_delivery_folder_is_used_in_place_and_kept(spark, tmp_path):
-    delivery = write_files(tmp_path / "export_files", DELIVERY)
-    with delivery_folder(spark, str(tmp_path)) as folder:
-        assert folder == delivery
-    assert all(Path(delivery, name).exists() for name in DELIVERY)
+    archived = [{"file_path": name, "file_text": text} for name, text in DELIVERY.items()]
+    assert files_left(write_tables(tmp_path / "archived", {"export_files": archived})) == [False]
+    write_files(tmp_path / "delivered/export_files", DELIVERY)
+    assert files_left(str(tmp_path / "delivered")) == [True]
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(merge_new_exports, MERGE_NEW_EXPORTS), (stream_export_ingest, STREAM_EXPORT_INGEST)],
+    ids=["batch", "stream"],
+)
+def test_jobs_run_on_a_file_system_that_only_hadoop_knows(
+    spark, awkward_dir, tmp_path, monkeypatch, job, statement
+):
+    cluster = f"c{uuid.uuid4().hex}"
+    mount = {f"fs.viewfs.mounttable.{cluster}.link./shared": tmp_path.as_uri()}
+    shared = f"viewfs://{cluster}/shared"
+    monkeypatch.setattr("tilth.workspace.shared_folder", lambda spark: shared)
+    with default_settings(spark, mount):
+        assert not can_unpack_into(spark, shared)
+        assert_matches_sql(job(spark, awkward_dir), statement, awkward_dir)
 
 
 def test_publishing_replaces_one_table_and_leaves_the_others(spark, tmp_path):

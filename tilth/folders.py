@@ -30,8 +30,8 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._file_system.exists(self._locate(name))
 
-    def has_folder(self, name: str) -> bool:
-        """Whether the folder holds a subfolder of this name."""
+    def has_folder(self, name: str = "") -> bool:
+        """Whether there is a subfolder of this name or, without one, a folder at this path."""
         return self._file_system.isDirectory(self._locate(name))
 
     def names(self, subfolder: str = "") -> list[str]:

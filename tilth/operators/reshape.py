@@ -1,6 +1,6 @@
 """Stacking tables and turning long tables into wide ones."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,11 +24,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(
-    cells: DataFrame, keys: Sequence[str], name: str, value: str, columns: Sequence[str]
+    cells: DataFrame, keys: Sequence[str], label: str, value: str, columns: Mapping[str, str | None]
 ) -> DataFrame:
-    """One row per key, with each cell's ``value`` in the column that its ``name`` gives.
+    """One row per key. ``columns`` names each new column and the label whose ``value`` it takes.
 
-    An absent cell is null and a cell of an unlisted column is ignored. Two rows for one cell fail
+    An absent cell is null and a cell with an unlisted label is ignored. Two rows for one cell fail
     the job, where a plain pivot would keep one of them without a word.
     """
     if not columns:
@@ -36,7 +36,7 @@ def spread(
     place = F.to_json(F.struct(*keys))
 
     def cell(column: str) -> Column:
-        belongs = F.col(name) == column
+        belongs = F.col(label).eqNullSafe(columns[column])
         clash = F.raise_error(F.concat(F.lit(f"more than one row for {column} at "), place))
         only_value = F.max(F.when(belongs, F.col(value)))
         return F.when(F.count_if(belongs) > 1, clash).otherwise(only_value).alias(column)

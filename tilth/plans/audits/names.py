@@ -1,13 +1,15 @@
 """How labels and watershed names are spelled across the exports."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth import domain
 from tilth.functions.aggregates import known_sum, most_frequent
 from tilth.functions.columns import constant
 from tilth.functions.labels import spelling_key
+from tilth.operators.joins import natural_join
 from tilth.plans.measures import CLASS_COLUMNS, both_practices
+from tilth.workspace import cut_lineage
 
 
 def label_spellings(cover: DataFrame, tillage: DataFrame) -> DataFrame:
@@ -22,13 +24,16 @@ def label_spellings(cover: DataFrame, tillage: DataFrame) -> DataFrame:
     )
     class_column = constant(CLASS_COLUMNS, "map<string, string>")[F.col("practice")]
     labels = F.create_map(F.lit("crop"), "crop", class_column, "class_label")
-    variants = Window.partitionBy("practice", "column_name", spelling_key("label"))
-    return (
+    spellings = cut_lineage(
         pairs.select("practice", F.explode(labels).alias("column_name", "label"), "rows", "acres")
         .groupBy("practice", "column_name", "label")
         .agg(F.sum("rows").alias("row_count"), known_sum("acres").alias("known_acres"))
-        .withColumn("usual_label", most_frequent("label", "row_count").over(variants))
+        .withColumn("spelling", spelling_key("label"))
     )
+    usual = spellings.groupBy("practice", "column_name", "spelling").agg(
+        most_frequent("label", "row_count").alias("usual_label")
+    )
+    return natural_join(spellings, usual, "inner").drop("spelling")
 
 
 def directory(cover: DataFrame, tillage: DataFrame) -> DataFrame:

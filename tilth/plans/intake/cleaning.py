@@ -18,8 +18,7 @@ from tilth.plans.measures import (
     measure_watershed_rows,
     with_class_label,
 )
-
-_CODE_DIGITS = {"huc8": domain.WATERSHED_DIGITS, "huc12_code": domain.SUBWATERSHED_DIGITS}
+from tilth.sources.schemas import CODE_DIGITS
 
 
 def clean_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -48,7 +47,7 @@ def code_repairs(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def repairs(name: str, rows: DataFrame, column: str) -> DataFrame:
         codes = rows.groupBy(F.col(column).alias("raw_code")).agg(F.count("*").alias("row_count"))
-        repaired = repair_code("raw_code", _CODE_DIGITS[column])
+        repaired = repair_code("raw_code", CODE_DIGITS[column])
         return codes.where(F.col("raw_code").isNotNull()).withColumns(
             {"source_table": F.lit(name), "repaired_code": repaired}
         )
@@ -58,7 +57,7 @@ def code_repairs(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(
         repairs(name, rows, column)
         for name, rows in tables.items()
-        for column in _CODE_DIGITS
+        for column in CODE_DIGITS
         if column in rows.columns
     ).select(
         "source_table",

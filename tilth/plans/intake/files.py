@@ -1,33 +1,28 @@
 """Checking delivered files and their records before they are used."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth import domain
 from tilth.functions.csv_text import field_text
 from tilth.functions.numbers import DECIMAL_PATTERN, YEAR_PATTERN, matches_whole
-from tilth.sources.deliveries import export_practice
+from tilth.sources.deliveries import is_export
 from tilth.sources.exports import expected_headers, header_names, split_files, text_records
 
 
 def take_inventory(files: DataFrame) -> DataFrame:
     """A row per file. For an export: its practice, header, missing columns and record count."""
+    practices = domain.EXPORT_NAME_MARKS
     practice = F.col("practice")
-
-    def of_exports(value: Column) -> Column:
-        return F.when(practice.isNotNull(), value)
-
     expected = F.coalesce(
-        *[
-            F.when(practice == name, F.lit(expected_headers(name)))
-            for name in domain.EXPORT_NAME_MARKS
-        ]
+        *[F.when(practice == name, F.lit(expected_headers(name))) for name in practices]
     )
+    by_name = F.coalesce(*[F.when(is_export(name), name) for name in practices])
     return (
-        files.withColumn("practice", export_practice(F.col("file_path")))
-        .withColumn("file_text", of_exports(F.col("file_text")))
+        files.withColumn("practice", by_name)
+        .withColumn("file_text", F.when(practice.isNotNull(), F.col("file_text")))
         .transform(split_files)
-        .withColumn("names", of_exports(header_names("header")))
+        .withColumn("names", F.when(practice.isNotNull(), header_names("header")))
         .select(
             "file_path",
             "practice",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tilth.plans.intake import cleaning, files, widening
 from tilth.session import default_settings
 from tilth.sources.csv_files import read_csv, write_csv
-from tilth.sources.deliveries import delivered_files, delivery_folder, read_exports
+from tilth.sources.deliveries import delivered_exports, delivered_files
 from tilth.sources.exports import export_rows
 from tilth.sources.schemas import (
     COST_SHARE,
@@ -39,9 +39,9 @@ def export_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the records of all delivered exports as one typed table, matched by column name."""
-    with delivery_folder(spark, data_dir) as folder:
-        rows = export_rows(read_exports(spark, folder))
-        return write_table(rows, output_path(spark, out_dir, "stacked_exports.parquet"))
+    path = output_path(spark, out_dir, "stacked_exports.parquet")
+    with delivered_exports(spark, data_dir) as exports:
+        return write_table(export_rows(exports), path)
 
 
 def quarantine_export_records(
@@ -49,8 +49,8 @@ def quarantine_export_records(
 ) -> DataFrame:
     """Store malformed and sound export records apart, and list the malformed with their reason."""
     path = output_path(spark, out_dir, "export_records.parquet")
-    with delivery_folder(spark, data_dir) as folder:
-        faulty = _quarantine(files.find_faults(read_exports(spark, folder)), "reason", path)
+    with delivered_exports(spark, data_dir) as exports:
+        faulty = _quarantine(files.find_faults(exports), "reason", path)
     return faulty.drop("header", "fields")
 
 

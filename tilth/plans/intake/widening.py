@@ -21,4 +21,5 @@ def cover_class_cells(cover: DataFrame) -> DataFrame:
 
 def wide_cover_table(cells: DataFrame) -> DataFrame:
     """A row per watershed, year and crop, with a column per name in the cells, in name order."""
-    return spread(cells, _KEYS, "column_name", "acres", column_names_in(cells, "column_name"))
+    columns = {name: name for name in column_names_in(cells, "column_name")}
+    return spread(cells, _KEYS, "column_name", "acres", columns)

@@ -7,7 +7,7 @@ from tilth.operators.ordering import number_rows
 from tilth.plans.reports import basins, comparison, full_run, state, watershed, wide, writer
 from tilth.plans.reports.writer import ReportWriter
 from tilth.sources.csv_files import write_csv
-from tilth.sources.deliveries import delivery_folder, read_exports
+from tilth.sources.deliveries import delivered_exports
 from tilth.sources.exports import export_rows
 from tilth.sources.schemas import (
     COST_SHARE,
@@ -26,8 +26,8 @@ def cover_crop_from_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Turn the delivered cover-crop exports into the stored cover-crop report."""
-    with delivery_folder(spark, data_dir) as folder:
-        report = watershed.cover_crop_report(export_rows(read_exports(spark, folder, domain.COVER)))
+    with delivered_exports(spark, data_dir, domain.COVER) as exports:
+        report = watershed.cover_crop_report(export_rows(exports))
         return ReportWriter(spark, out_dir).store(writer.COVER_CROP, report)
 
 
@@ -40,8 +40,8 @@ def tillage_from_files(
     the model input.
     """
     output = ReportWriter(spark, out_dir, publish_dir)
-    with delivery_folder(spark, data_dir) as folder:
-        rows = export_rows(read_exports(spark, folder, domain.TILLAGE))
+    with delivered_exports(spark, data_dir, domain.TILLAGE) as exports:
+        rows = export_rows(exports)
         cells = output.store_table("watershed_tillage_cells", watershed.tillage_cells(rows))
     reports = {
         writer.TILLAGE: watershed.tillage_report(cells),

@@ -4,35 +4,22 @@ Cover crop is treated as one more class and spread with the others. That takes o
 a pivot and a full join would take three. A cell without rows is null, never zero.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth import domain
 from tilth.functions.aggregates import strict_sum
-from tilth.functions.labels import acres_column_name, is_cover_crop, residue_class
+from tilth.functions.labels import is_cover_crop, residue_class
 from tilth.functions.numbers import parse_millions
 from tilth.operators.headers import select_range
 from tilth.operators.joins import natural_join
 from tilth.operators.reshape import spread, stack
 from tilth.plans.reports import watershed
 
-COVER_COLUMN = "acres_cover_crop"
-CLASS_COLUMNS = tuple(f"acres_{name}_tillage" for name in domain.RESIDUE_CLASSES)
-# Tillage labels that belong to no class share the last column.
-TILLAGE_COLUMNS = (*CLASS_COLUMNS, "acres_na")
-
-
-def spread_classes(
-    report: DataFrame, keys: Sequence[str], label: str, acres: str, columns: Sequence[str]
-) -> DataFrame:
-    """A report's acres in a column per class. Two rows for one key and class fail the job."""
-    # Naming the known classes as constants spares every row the string work.
-    known = (*domain.RESIDUE_CLASSES.values(), domain.COVER_CROP)
-    names = [F.when(F.col(label) == text, acres_column_name(F.lit(text))) for text in known]
-    named = report.withColumn("column_name", F.coalesce(*names, acres_column_name(label)))
-    return spread(named, keys, "column_name", acres, columns)
+# The wide columns with the label that each takes. Tillage of no class has a null label.
+COVER_COLUMN = {"acres_cover_crop": domain.COVER_CROP}
+CLASS_COLUMNS = {f"acres_{name}_tillage": label for name, label in domain.RESIDUE_CLASSES.items()}
+TILLAGE_COLUMNS = CLASS_COLUMNS | {"acres_na": None}
 
 
 def watershed_wide_report(cover_report: DataFrame, tillage_report: DataFrame) -> DataFrame:
@@ -44,8 +31,8 @@ def watershed_wide_report(cover_report: DataFrame, tillage_report: DataFrame) ->
     tillage = select_range(tillage_report, "id_huc8", "tillage_acres").withColumnsRenamed(
         {"tillage_method": "label", "tillage_acres": "acres"}
     )
-    columns = [COVER_COLUMN, *sorted(TILLAGE_COLUMNS)]
-    return spread_classes(stack([cover, tillage]), keys, "label", "acres", columns)
+    columns = COVER_COLUMN | dict(sorted(TILLAGE_COLUMNS.items()))
+    return spread(stack([cover, tillage]), keys, "label", "acres", columns)
 
 
 def fresh_watershed_wide_report(cover: DataFrame, tillage: DataFrame) -> DataFrame:
@@ -67,7 +54,7 @@ def district_wide_report(cover: DataFrame, tillage: DataFrame) -> DataFrame:
         ]
     )
     totals = labelled.groupBy(*keys, "label").agg(strict_sum("acres").alias("acres"))
-    return spread_classes(totals, keys, "label", "acres", [COVER_COLUMN, *TILLAGE_COLUMNS])
+    return spread(totals, keys, "label", "acres", COVER_COLUMN | TILLAGE_COLUMNS)
 
 
 def state_wide_report(cover_summary: DataFrame, tillage_summary: DataFrame) -> DataFrame:
@@ -75,7 +62,5 @@ def state_wide_report(cover_summary: DataFrame, tillage_summary: DataFrame) -> D
 
     This one is a join: the cover summary is not grouped, so a year published twice shows twice.
     """
-    tillage = spread_classes(
-        tillage_summary, ["year"], "tillage_method", "acres_tillage", CLASS_COLUMNS
-    )
-    return natural_join(cover_summary.select("year", COVER_COLUMN), tillage, "full")
+    tillage = spread(tillage_summary, ["year"], "tillage_method", "acres_tillage", CLASS_COLUMNS)
+    return natural_join(cover_summary.select("year", *COVER_COLUMN), tillage, "full")

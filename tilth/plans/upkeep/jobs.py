@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilth import domain
 from tilth.plans.upkeep import cost_share, tillage_report, tillage_rows
-from tilth.sources.deliveries import delivered_files, delivery_folder, read_exports
+from tilth.sources.deliveries import delivered_exports, delivered_files
 from tilth.sources.exports import export_rows
 from tilth.sources.periods import with_file_time
 from tilth.sources.schemas import COST_SHARE, WATERSHED_TILLAGE
@@ -17,11 +17,9 @@ def merge_new_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge delivered tillage files into the stored rows, replacing whole watershed-years."""
     store = Store(spark, output_path(spark, out_dir, "merged_tillage"))
     tillage_rows.seed_store(store, read_table(spark, data_dir, WATERSHED_TILLAGE))
-    with delivery_folder(spark, data_dir) as folder:
-        accepted = tillage_rows.accept_records(
-            export_rows(read_exports(spark, folder, domain.TILLAGE)),
-            output_path(spark, out_dir, "delivered_tillage_records.parquet"),
-        )
+    path = output_path(spark, out_dir, "delivered_tillage_records.parquet")
+    with delivered_exports(spark, data_dir, domain.TILLAGE) as exports:
+        accepted = tillage_rows.accept_records(export_rows(exports), path)
         tillage_rows.merge_records(store, accepted, delivered_files(spark, data_dir))
     return tillage_rows.describe_store(store)
 

@@ -9,12 +9,12 @@ from tilth.functions.aggregates import strict_mean
 from tilth.operators.areas import roll_up
 from tilth.operators.headers import rename_by_position, select_range
 from tilth.operators.joins import natural_join
-from tilth.operators.reshape import stack
+from tilth.operators.reshape import spread, stack
 from tilth.plans.funding import by_watershed
 from tilth.plans.measures import MEASURES, measure_district_rows, with_class_label
 from tilth.plans.reports import comparison, watershed, wide, writer
 from tilth.sources.csv_files import read_csv, write_csv
-from tilth.sources.deliveries import delivery_folder, read_exports
+from tilth.sources.deliveries import delivered_exports
 from tilth.sources.exports import export_rows
 from tilth.sources.schemas import (
     COST_SHARE,
@@ -34,16 +34,16 @@ from tilth.workspace import new_folder, output_path
 
 def chosen_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the names and sizes of the files that the jobs open: all exports with content."""
-    with delivery_folder(spark, data_dir) as folder:
+    with delivered_exports(spark, data_dir) as exports:
         size = F.octet_length("file_text").cast("bigint").alias("bytes")
-        chosen = read_exports(spark, folder).select("file_path", size)
+        chosen = exports.select("file_path", size)
         return write_table(chosen, output_path(spark, out_dir, "chosen_exports.parquet"))
 
 
 def delivered_tillage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the delivered tillage records as they are read, each file under its own header."""
-    with delivery_folder(spark, data_dir) as folder:
-        rows = export_rows(read_exports(spark, folder, domain.TILLAGE)).drop("winter_cover")
+    with delivered_exports(spark, data_dir, domain.TILLAGE) as exports:
+        rows = export_rows(exports).drop("winter_cover")
         return write_table(rows, output_path(spark, out_dir, "delivered_tillage.parquet"))
 
 
@@ -103,7 +103,7 @@ def cost_share_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def record_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each record's number as text, to quote to the other office, with its logged rows."""
     log = read_table(spark, data_dir, COST_SHARE)
     logged = log.groupBy("record_id").agg(F.count("*").alias("row_count"))
@@ -294,7 +294,7 @@ def tillage_report_acres(spark: SparkSession, data_dir: str) -> DataFrame:
 def tillage_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the tillage report's acres into a column per class, without cover crop."""
     acres, keys = tillage_report_acres(spark, data_dir), ["id_huc8", "year", "crop"]
-    return wide.spread_classes(acres, keys, "tillage_method", "tillage_acres", wide.TILLAGE_COLUMNS)
+    return spread(acres, keys, "tillage_method", "tillage_acres", wide.TILLAGE_COLUMNS)
 
 
 def cover_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:

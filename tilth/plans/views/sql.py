@@ -64,7 +64,7 @@ SELECT record_id, practice_name AS practice, left(huc12_code, 8) AS id_huc8, app
 FROM cost_share_records
 """
 
-RECORD_REFERENCES = """
+RECORD_NUMBERS = """
 SELECT CAST(record_id AS VARCHAR) AS record_id, count(*) AS row_count
 FROM cost_share_records GROUP BY 1
 """

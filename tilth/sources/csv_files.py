@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth import domain
+from tilth.folders import Folder
 from tilth.functions.csv_text import missing_as_null, trim_padding
 from tilth.operators.headers import normalize_headers, rename_by_position
 from tilth.sources.schemas import Table
@@ -21,9 +22,18 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _RECORDS_PER_FILE = 2_000_000
 
 
+def _bind_columns(text: DataFrame, table: Table) -> DataFrame:
+    """Give the columns the table's names. Further ones, whatever their headers, are numbered."""
+    if table.by_position:
+        return rename_by_position(text, list(table.columns))
+    names = normalize_headers(text).columns
+    declared = {names.index(name): name for name in table.columns if name in names}
+    return text.toDF(*[declared.get(place, f"_{place}") for place in range(len(names))])
+
+
 def _without_blank_lines(text: DataFrame) -> DataFrame:
     """Spark skips an empty line, but takes a line of spaces for a record with one field."""
-    first, *others = (text[place] for place in range(len(text.columns)))
+    first, *others = text.columns
     return text.where(~F.rtrim(first).eqNullSafe("") | F.coalesce(*others, F.lit(None)).isNotNull())
 
 
@@ -35,12 +45,9 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """
     # With a tab as the null value, a quoted empty field stays text and does not look absent.
     reader = spark.read.options(multiLine=True, nullValue="\t", **_DIALECT)
-    text = _without_blank_lines(reader.csv(path, enforceSchema=table.by_position))
-    if table.by_position:
-        text = rename_by_position(text, list(table.columns))
-    else:
-        text = normalize_headers(text)
-    return text.select(
+    compare_headers = not table.by_position and Folder(spark, path).has_folder()
+    text = _bind_columns(reader.csv(path, enforceSchema=not compare_headers), table)
+    return _without_blank_lines(text).select(
         *[
             missing_as_null(trim_padding(name)).try_cast(data_type).alias(name)
             for name, data_type in table.columns.items()

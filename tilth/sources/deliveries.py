@@ -1,152 +1,121 @@
-"""Finding and loading the files of a delivery.
+"""Finding and loading the files of a delivery, as ``file_path``, ``modified_at``, ``file_text``.
 
 A delivery is a folder of CSV exports, mixed with summaries, notes and backups. In a data folder
 it is either the subfolder ``export_files`` or an archive table of that name with a row per file.
 """
 
 import posixpath
-import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth import domain
 from tilth.folders import Folder
+from tilth.operators.reshape import stack
 from tilth.session import default_settings
+from tilth.sources.archive import archived_path, can_unpack_into, unpack_archive
 from tilth.sources.schemas import EXPORT_FILES
-from tilth.sources.tables import ARRIVAL_OPTIONS, read_table
+from tilth.sources.tables import ARRIVAL_OPTIONS, read_table, stream_table
 from tilth.workspace import scratch_folder
 
-# Spark does not list names that begin with "." or "_" and cannot open those with a colon. An
-# archived file with such a name is unpacked under this prefix, percent-encoded.
-_ESCAPED = "escaped~"
-_NEEDS_ESCAPING = rf"(\A|/)([._/]|\z)|[:\x00]|\._COPYING_\z|\A{_ESCAPED}"
+# The lookup is recursive so that a subfolder such as "year=2020" is not taken for a partition.
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+}
 
 
-def export_practice(file_path: Column) -> Column:
-    """The practice that a file exports, going by its name; null for any other file."""
-    marks = domain.EXPORT_NAME_MARKS.items()
-    practice = F.coalesce(*[F.when(file_path.contains(mark), name) for name, mark in marks])
-    return F.when(~file_path.contains("/"), practice)
+def _name_marks(practice: str | None) -> list[str]:
+    return [mark for name, mark in domain.EXPORT_NAME_MARKS.items() if practice in (name, None)]
+
+
+def is_export(practice: str | None = None) -> Column:
+    """Whether ``file_path`` is that of an export of this practice, or of either."""
+    file_path = F.col("file_path")
+    return file_path.rlike("|".join(_name_marks(practice))) & ~file_path.contains("/")
 
 
 def _as_files(scan: DataFrame, root: str) -> DataFrame:
-    """A scan of whole files in the shape of the archive table."""
-    stored_path = F.substr("path", F.length(F.lit(root)) + 2)
-    unescaped = F.try_url_decode(F.substr(stored_path, F.lit(len(_ESCAPED) + 1)))
-    file_path = F.coalesce(F.when(stored_path.startswith(_ESCAPED), unescaped), stored_path)
     return scan.select(
-        file_path.alias("file_path"),
+        archived_path(F.substr("path", F.lit(len(root) + 2))).alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("file_text"),
     )
 
 
-def _arrow_uri(uri: str) -> str:
-    """A folder's address as Arrow's file systems know it."""
-    return uri.removeprefix("file:").replace("s3a://", "s3://", 1)
-
-
-def _empty_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files without any content, which a scan leaves out and an inventory must show."""
-    file_system, path = pyarrow.fs.FileSystem.from_uri(_arrow_uri(root))
-    empty = [
-        (posixpath.relpath(file.path, path), file.mtime.replace(tzinfo=None), "")
-        for file in file_system.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
-        if file.size == 0 and not file.base_name.startswith((".", "_"))
-    ]
-    return spark.createDataFrame(empty, EXPORT_FILES.ddl)
-
-
 def read_exports(
     spark: SparkSession, folder: str, practice: str | None = None, *, streaming: bool = False
 ) -> DataFrame:
-    """The exports of one practice, or of both, that lie directly in a folder: a row per file.
+    """The exports of one practice, or of both, that lie directly in a folder.
 
     Files are chosen from the listing, so others are never opened. With ``streaming``, each file
     comes once, as it arrives.
     """
     root = Folder(spark, folder).uri()
-    marks = [domain.EXPORT_NAME_MARKS[practice]] if practice else domain.EXPORT_NAME_MARKS.values()
     reader = spark.readStream.options(**ARRIVAL_OPTIONS) if streaming else spark.read
-    # The lookup is recursive so that a subfolder such as "year=2020" is not taken for a partition.
-    scan = reader.load(
-        folder,
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        pathGlobFilter=f"*{{{','.join(marks)}}}*",
-        recursiveFileLookup=True,
-    )
+    names = f"*{{{','.join(_name_marks(practice))}}}*"
+    scan = reader.load(folder, pathGlobFilter=names, **_WHOLE_FILES)
     at_top = F.regexp_count("_metadata.file_path", F.lit("/")) == root.count("/") + 1
-    return _as_files(scan.where(at_top), root).where(~F.col("file_path").contains("/"))
+    return _as_files(scan.where(at_top), root).where(is_export(practice))
 
 
-def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file of the data folder's delivery: ``file_path``, ``modified_at``, ``file_text``."""
-    data = Folder(spark, data_dir)
-    if not data.has_folder(EXPORT_FILES.name):
-        return read_table(spark, data_dir, EXPORT_FILES)
-    folder = data.child(EXPORT_FILES.name)
-    scan = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file in or below a folder. An empty one, which a scan leaves out, has no time."""
     root = Folder(spark, folder).uri()
-    return _as_files(scan, root).unionByName(_empty_files(spark, root))
+    scan = spark.read.load(folder, **_WHOLE_FILES)
+    files = _as_files(scan, root)
+    paths = (unquote(urlsplit(uri).path) for uri in scan.inputFiles())
+    listed = spark.createDataFrame(
+        [(posixpath.relpath(path, urlsplit(root).path), "") for path in paths],
+        "file_path string, file_text string",
+    )
+    return stack([files, listed.join(files, "file_path", "anti")])
+
 
+def _delivery_folder(spark: SparkSession, data_dir: str) -> str | None:
+    data = Folder(spark, data_dir)
+    return data.child(EXPORT_FILES.name) if data.has_folder(EXPORT_FILES.name) else None
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write the files of an archive table into a folder, from the executors.
 
-    Each file is moved into place once it is whole, so a lost or repeated task does no harm.
-    """
-    uri = _arrow_uri(Folder(archive.sparkSession, folder).uri())
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        file_system.create_dir(root)
-        draft = posixpath.join(root, f".{uuid.uuid4().hex}")
-        for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
-                path = posixpath.join(root, name)
-                if "/" in name:
-                    file_system.create_dir(posixpath.dirname(path))
-                with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_py())
-                file_system.move(draft, path)
-            yield batch.select(["name"])
+def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file of the data folder's delivery."""
+    folder = _delivery_folder(spark, data_dir)
+    return read_all_files(spark, folder) if folder else read_table(spark, data_dir, EXPORT_FILES)
 
-    file_path = F.col("file_path")
-    encoded = F.replace(F.url_encode(file_path), F.lit("."), F.lit("%2E"))
-    escaped = F.concat(F.lit(_ESCAPED), encoded)
-    files = archive.select(
-        F.when(file_path.rlike(_NEEDS_ESCAPING), escaped).otherwise(file_path).alias("name"),
-        F.col("file_text").cast("binary").alias("content"),
-    )
-    files.mapInArrow(write_files, "name string").write.save(format="noop", mode="append")
+
+def _small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Left alone, Spark gives a reading task some thirty files and a listing task a single one."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
 
 
 @contextmanager
-def delivery_folder(
-    spark: SparkSession, data_dir: str, unpack_to: str | None = None
-) -> Iterator[str]:
-    """The data folder's delivery as a folder, with the session tuned for many small files.
+def delivered_exports(
+    spark: SparkSession, data_dir: str, practice: str | None = None, *, inbox: str | None = None
+) -> Iterator[DataFrame]:
+    """The exports of the data folder's delivery, to be used before the block ends.
+
+    An archive is unpacked into a scratch folder and then read like any delivery. On a file system
+    that it cannot be unpacked on, its rows are taken as they are.
 
-    An archive is unpacked into ``unpack_to``, or else into a folder that lasts for the block.
+    With an ``inbox``, the exports come as a stream. A stream knows files by their paths, so an
+    archive is then unpacked into that same folder each time.
     """
-    data = Folder(spark, data_dir)
-    # Left alone, Spark gives a reading task some thirty files and a listing task a single one.
-    small_files = {
-        "spark.sql.files.openCostInBytes": "128k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-    }
-    with default_settings(spark, small_files), ExitStack() as cleanup:
-        if data.has_folder(EXPORT_FILES.name):
-            yield data.child(EXPORT_FILES.name)
-        else:
-            folder = unpack_to or cleanup.enter_context(scratch_folder(spark))
+    streaming = inbox is not None
+    with default_settings(spark, _small_file_settings(spark)), ExitStack() as cleanup:
+        folder = _delivery_folder(spark, data_dir)
+        if folder is None:
+            folder = inbox or cleanup.enter_context(scratch_folder(spark))
+            if not can_unpack_into(spark, folder):
+                load = stream_table if streaming else read_table
+                yield load(spark, data_dir, EXPORT_FILES).where(is_export(practice))
+                return
             unpack_archive(read_table(spark, data_dir, EXPORT_FILES), folder)
-            yield folder
+        yield read_exports(spark, folder, practice, streaming=streaming)

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from tilth import domain
+
 
 @dataclass(frozen=True)
 class Table:
@@ -23,6 +25,8 @@ class Table:
 
 # An export is the rows that share these two columns. Sorting by them puts the newest last.
 EXPORT = ("exported_at", "source_file")
+# The columns that hold hydrologic unit codes, with the length of a sound one.
+CODE_DIGITS = {"huc8": domain.WATERSHED_DIGITS, "huc12_code": domain.SUBWATERSHED_DIGITS}
 
 
 def _watershed_columns(class_column: str) -> dict[str, str]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth.folders import Folder
 from tilth.functions.codes import id_as_text
 from tilth.sources.csv_files import read_csv
-from tilth.sources.schemas import Table
+from tilth.sources.schemas import CODE_DIGITS, Table
 
 # How files are picked up as a stream. Spark would pass over a file that is a week older than the
 # newest one; here none is too late. The size of a batch bounds the work that a stop can lose.
@@ -31,7 +31,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     for name, data_type in table.columns.items():
         if found.get(name) == data_type:
             columns.append(name)
-        elif found.get(name) == "double" and name.startswith("huc"):
+        elif found.get(name) == "double" and name in CODE_DIGITS:
             columns.append(id_as_text(name).alias(name))
         elif name in found:
             columns.append(rows[name].cast(data_type))

@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.functions.aggregates import known_sum
-from tilth.sources.deliveries import read_exports
 from tilth.sources.exports import EXPORT_ROWS, export_rows
 from tilth.streaming.runner import stream_writer
 
 
-def start(
-    spark: SparkSession, delivery: str, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Watch a delivery folder. Spark's file sink appends each file's records exactly once."""
-    rows = export_rows(read_exports(spark, delivery, streaming=True))
+def start(exports: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Follow a stream of export files. Spark's file sink appends their records exactly once."""
     path = posixpath.join(folder, EXPORT_ROWS.name)
-    return stream_writer(rows, folder, every).start(path, format="parquet")
+    return stream_writer(export_rows(exports), folder, every).start(path, format="parquet")
 
 
 def stored_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.sources.deliveries import delivery_folder
+from tilth.sources.deliveries import delivered_exports
 from tilth.sources.schemas import COST_SHARE, WATERSHED_COVER, WATERSHED_TILLAGE
 from tilth.sources.store import Store
 from tilth.sources.tables import read_table, stream_table
@@ -17,9 +17,8 @@ def stream_export_ingest(
 ) -> DataFrame:
     """Append the records of each newly delivered export to a stored table, exactly once."""
     folder = output_path(spark, out_dir, "stream_export_ingest")
-    # The stream knows files by their paths, so an archive is always unpacked in the same place.
-    with delivery_folder(spark, data_dir, posixpath.join(folder, "inbox")) as delivery:
-        ingest.start(spark, delivery, folder).awaitTermination()
+    with delivered_exports(spark, data_dir, inbox=posixpath.join(folder, "inbox")) as exports:
+        ingest.start(exports, folder).awaitTermination()
     return ingest.describe_rows(ingest.stored_rows(spark, folder))
 
 
