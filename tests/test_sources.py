@@ -57,13 +57,13 @@ def test_amounts_and_times_survive_a_csv_round_trip_exactly(spark, tmp_path, val
     assert sorted(tuple(row.values()) for row in found) == sorted(values)
 
 
-def test_a_spreadsheet_export_is_trimmed_and_typed(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_spreadsheet_export_is_trimmed_and_typed(spark, tmp_path, multi_line):
     text = (
         '\ufeff"Crd Name",Note, Year \r\n'
         '" North ",x, 2017\r\n\r\n   \r\n"",y,NA\r\nSouth,z,soon\r\nWest\r\nEast,,2018,surplus\r\n'
     )
-    data_dir = write_files(tmp_path, {"district_tillage_rows.csv": text})
-    rows = read_table(spark, data_dir, DISTRICT_TILLAGE)
+    rows = read_csv(spark, write_files(tmp_path, {"a.csv": text}), DISTRICT_TILLAGE, multi_line)
     assert rows.dtypes == [("year", "int"), ("crd_name", "string")]
     expected = [(2017, "North"), (None, None), (None, "South"), (None, "West"), (2018, "East")]
     assert_rows(rows, expected)

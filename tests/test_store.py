@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tilth.sources.store import REMOVED, KeyedTable, Store
@@ -37,6 +38,7 @@ def test_rows_replace_all_that_their_key_had(spark, tmp_path, notes, monkeypatch
     store.write(NOTES, notes((1, "f"), (3, None), (None, "g"), (None, "g")))
     assert_rows(store.read(NOTES), [(1, "f"), (2, "c"), (None, "g"), (None, "g")])
     assert_rows(store.read(NOTES, matching=notes((1, ""), (3, "")).select("key")), [(1, "f")])
+    assert_rows(store.summarise(NOTES, [], [F.count("*").alias("n")]), [(1, 1), (2, 1), (None, 2)])
     assert before.count() == 5
 
 

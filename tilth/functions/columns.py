@@ -16,8 +16,8 @@ def as_column(column: ColumnOrName) -> Column:
 def constant(value: list | dict, data_type: str) -> Column:
     """A small nested value, such as fitted coefficients by year, as one literal.
 
-    Spark passes nested literals to generated code by reference, so a plan that is run again
-    with other values is not compiled again.
+    Spark keeps nested literals out of its generated code, so a plan that is run again with other
+    values is not compiled again.
     """
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 

@@ -2,7 +2,7 @@
 
 One run of Spark ML's k-means can end in a poor local optimum, and its start depends on how the
 rows are partitioned. Here the start is the best of many on a coarse grid of counts, so the passes
-over the points begin near the optimum and give the same clusters on any cluster.
+over the points begin near the optimum and give the same result however rows lie.
 """
 
 from collections.abc import Sequence
@@ -84,6 +84,7 @@ def k_means(
 
     position = F.array(*coordinates)
     ends = F.min(position).alias("lowest"), F.max(position).alias("highest")
+    # Each pass tests the assignment before it against its own means, so that one is returned.
     previous, previous_count = F.lit(-1), 0
     for _ in range(_MOST_PASSES):
         current = _nearest(centres, coordinates)

@@ -39,23 +39,29 @@ class _Search:
 
     def advance(self, outcomes: list[Row]) -> bool:
         """Move to the best trial and propose the next ones. True, with it alone, if it is final."""
-        least = min(outcome.loss for outcome in outcomes)
-        lowest = [outcome for outcome in outcomes if outcome.loss <= least * (1 + _SAME_LOSS)]
-        best = min(lowest, key=lambda outcome: np.linalg.norm(outcome.pull))
+        best = self._choose(outcomes)
         point, pull = self.trials[best.trial], np.array(best.pull)
         inliers, outliers = (np.reshape(sums, (len(pull), -1)) for sums in (best.near, best.far))
-        if len(outcomes) > 1:
-            reweighted, blended, _ = sorted(outcomes, key=lambda outcome: outcome.trial)
-            self._blend = min(self._blend * (0.2 if blended.loss <= reweighted.loss else 4), 0.5)
         curvatures = (inliers + outliers, inliers + self._blend * outliers, inliers)
         steps = [np.linalg.lstsq(curvature, pull)[0] for curvature in curvatures]
+
         slope = np.linalg.norm(pull)
         stalled = best.loss >= self._loss * (1 - _SAME_LOSS) and slope >= self._slope
-        done = stalled or steps[0] @ pull <= _TOLERANCE**2 * (inliers[0, 0] + outliers[0, 0])
         self._loss, self._slope = min(self._loss, best.loss), min(self._slope, slope)
+        mean_squared_move = steps[0] @ pull / curvatures[0][0, 0]
+        done = stalled or mean_squared_move <= _TOLERANCE**2
         self.trials = [point] if done else [point + step for step in steps]
         return bool(done)
 
+    def _choose(self, outcomes: list[Row]) -> Row:
+        """The trial with the least loss, then the least slope. The blend leans to what worked."""
+        if len(outcomes) > 1:
+            reweighted, blended, _ = sorted(outcomes, key=lambda outcome: outcome.trial)
+            self._blend = min(self._blend * (0.2 if blended.loss <= reweighted.loss else 4), 0.5)
+        least = min(outcome.loss for outcome in outcomes)
+        lowest = [outcome for outcome in outcomes if outcome.loss <= least * (1 + _SAME_LOSS)]
+        return min(lowest, key=lambda outcome: np.linalg.norm(outcome.pull))
+
 
 def _loss_and_slopes(features: Sequence[str], threshold: float) -> list[Column]:
     """Aggregates of ``residual``: the loss, its downhill gradient, and two parts of curvature."""

@@ -60,8 +60,5 @@ def merge_records(store: Store, accepted: DataFrame, files: DataFrame) -> None:
 def describe_store(store: Store) -> DataFrame:
     """Per stored watershed and year: the delivered file it came from, its rows and its acres."""
     delivered_file = F.when(F.col("delivered"), F.col("source_file")).alias("delivered_file")
-    return (
-        store.read(TILLAGE_ROWS)
-        .groupBy(*_KEYS, delivered_file)
-        .agg(F.count("*").alias("row_count"), known_sum("area_acres").alias("known_acres"))
-    )
+    totals = [F.count("*").alias("row_count"), known_sum("area_acres").alias("known_acres")]
+    return store.summarise(TILLAGE_ROWS, [delivered_file], totals)

@@ -37,14 +37,16 @@ def _without_blank_lines(text: DataFrame) -> DataFrame:
     return text.where(~F.rtrim(first).eqNullSafe("") | F.coalesce(*others, F.lit(None)).isNotNull())
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table, multi_line: bool = True) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, into the table's declared types.
 
     Fields are trimmed; empty, "NA" and unreadable ones are null. Undeclared columns are left out.
     Files whose headers differ fail the job instead of having their columns swapped.
+
+    If no field holds a line break, turn ``multi_line`` off, so that many tasks share a large file.
     """
     # With a tab as the null value, a quoted empty field stays text and does not look absent.
-    reader = spark.read.options(multiLine=True, nullValue="\t", **_DIALECT)
+    reader = spark.read.options(multiLine=multi_line, nullValue="\t", **_DIALECT)
     compare_headers = not table.by_position and Folder(spark, path).has_folder()
     text = _bind_columns(reader.csv(path, enforceSchema=not compare_headers), table)
     return _without_blank_lines(text).select(

@@ -10,11 +10,12 @@ import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.folders import Folder
 from tilth.operators.joins import join_on, narrow_to_keys, natural_join
+from tilth.operators.ordering import greatest_per_key
 from tilth.operators.reshape import stack
 from tilth.sources.schemas import Table
 
@@ -35,6 +36,10 @@ class KeyedTable(Table):
     keys: tuple[str, ...] = ()
 
 
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(REMOVED)).drop(REMOVED)
+
+
 class Store:
     """The tables of one job in one folder, as of the last commit plus this object's own writes.
 
@@ -55,15 +60,23 @@ class Store:
 
         With ``matching``, only the rows that agree with one of its rows in all its columns.
         """
-        rows = self._newest(table, self._parts.get(table.name, []), matching)
-        return rows.where(~F.col(REMOVED)).drop(REMOVED)
+        return _live(self._newest(table, self._parts.get(table.name, []), matching))
+
+    def summarise(self, table: KeyedTable, shared: list[Column], totals: list[Column]) -> DataFrame:
+        """A row per key with values ``shared`` by all its current rows, and ``totals`` over them.
+
+        Each part is totalled before anything is shuffled, which grouping ``read`` would not do.
+        """
+        rows = stack(self._layers(table, self._parts.get(table.name, [])))
+        per_part = rows.groupBy(*table.keys, "_layer", REMOVED, *shared).agg(*totals)
+        return _live(greatest_per_key(per_part, table.keys, ["_layer"])).drop("_layer")
 
     def write(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
         """Write rows, which others see after ``commit``, and return them as stored."""
         part = self._write_part(table, rows)
         parts = [*self._parts.get(table.name, []), part]
         self._parts[table.name] = self._folded(table, parts) if len(parts) > _MOST_PARTS else parts
-        return self._read_part(table, part).where(~F.col(REMOVED)).drop(REMOVED)
+        return _live(self._read_part(table, part))
 
     def commit(self, progress: Any = None) -> None:
         """Put all writes in force at once, together with a JSON note of the job's progress."""
@@ -90,14 +103,18 @@ class Store:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(self._folder.child(part))
 
+    def _layers(self, table: KeyedTable, parts: list[str]) -> list[DataFrame]:
+        """The rows of each part with its place in ``_layer``; one empty layer without parts."""
+        return [
+            self._read_part(table, part).withColumn("_layer", F.lit(layer))
+            for layer, part in enumerate(parts or [None])
+        ]
+
     def _newest(
         self, table: KeyedTable, parts: list[str], matching: DataFrame | None = None
     ) -> DataFrame:
         """Each key's rows from the last part that has the key, removals included."""
-        layers = [
-            self._read_part(table, part).withColumn("_layer", F.lit(layer))
-            for layer, part in enumerate(parts or [None])
-        ]
+        layers = self._layers(table, parts)
         rows = stack(layers)
         if matching is not None:
             if parts and self._folder.size(parts[0]) > _CHEAP_SHUFFLE_BYTES:
@@ -114,4 +131,4 @@ class Store:
         first, *changes = map(self._folder.size, parts)
         kept = parts[:1] if sum(changes) < first else []
         rows = self._newest(table, parts[len(kept) :])
-        return [*kept, self._write_part(table, rows if kept else rows.where(~F.col(REMOVED)))]
+        return [*kept, self._write_part(table, rows if kept else _live(rows))]
