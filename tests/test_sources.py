@@ -12,7 +12,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
-from tests.building import TILLAGE_HEADER, frame, write_files, write_tables
+from tests.building import TILLAGE_HEADER, awkward_tables, frame, write_files, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 from tilth.plans.intake.files import find_faults
 from tilth.plans.intake.jobs import export_file_inventory
@@ -122,6 +122,21 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert_rows(export_rows(files).select("huc8_name", "year"), [(name, 2017)])
 
 
+@pytest.mark.parametrize("lines_per_piece", [1, 7])
+def test_files_read_in_pieces_give_the_same_records(spark, tmp_path, monkeypatch, lines_per_piece):
+    texts = [file["file_text"] for file in awkward_tables()["export_files"]]
+    texts.append('\n\n"Huc8\n",Year\n' + '"a\n\nb,\n""c""\n",2017\n' * 300)
+    write_files(tmp_path, {f"{n} +%41_Tillage_Full": text for n, text in enumerate(texts)})
+    whole = find_faults(read_exports(spark, str(tmp_path))).collect()
+
+    monkeypatch.setattr("tilth.sources.deliveries._WHOLE_FILE_BYTES", 4500)
+    monkeypatch.setattr("tilth.sources.large_files._LINES_PER_PIECE", lines_per_piece)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        exports = read_exports(spark, str(tmp_path))
+    assert 0 < exports.where("records_before IS NULL").count() < len(texts) < exports.count()
+    assert_rows(find_faults(exports), whole)
+
+
 def test_a_stray_quote_does_not_swallow_later_records(spark):
     files = frame(spark, EXPORT_FILES, [{"file_text": 'Crop,Year\n8" rows,2016\n6" rows,2017'}])
     assert_rows(export_rows(files).select("crop", "year"), [('8" rows', 2016), ('6" rows', 2017)])

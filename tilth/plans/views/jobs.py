@@ -33,10 +33,9 @@ from tilth.workspace import new_folder, output_path
 
 
 def chosen_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the names and sizes of the files that the jobs open: all exports with content."""
+    """Store the names of the files that the jobs open: all exports with content."""
     with delivered_exports(spark, data_dir) as exports:
-        size = F.octet_length("file_text").cast("bigint").alias("bytes")
-        chosen = exports.select("file_path", size)
+        chosen = exports.select("file_path").distinct()
         return write_table(chosen, output_path(spark, out_dir, "chosen_exports.parquet"))
 
 

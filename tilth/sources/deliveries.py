@@ -17,6 +17,7 @@ from tilth.folders import Folder
 from tilth.operators.reshape import stack
 from tilth.session import default_settings
 from tilth.sources.archive import archived_path, can_unpack_into, unpack_archive
+from tilth.sources.large_files import in_pieces
 from tilth.sources.schemas import EXPORT_FILES
 from tilth.sources.tables import ARRIVAL_OPTIONS, read_table, stream_table
 from tilth.workspace import scratch_folder
@@ -27,6 +28,9 @@ _WHOLE_FILES = {
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
     "recursiveFileLookup": True,
 }
+_LINES = {"format": "text", "lineSep": "\n", "recursiveFileLookup": True}
+# A larger export is read by many tasks.
+_WHOLE_FILE_BYTES = 16 * 2**20
 
 
 def _name_marks(practice: str | None) -> list[str]:
@@ -39,28 +43,41 @@ def is_export(practice: str | None = None) -> Column:
     return file_path.rlike("|".join(_name_marks(practice))) & ~file_path.contains("/")
 
 
-def _as_files(scan: DataFrame, root: str) -> DataFrame:
+def _with_file(scan: DataFrame, root: str, *columns: Column) -> DataFrame:
+    """Columns of a scan of the folder ``root``, after ``file_path`` and ``modified_at``."""
+    address = F.col("_metadata.file_path")
+    below_root = F.split(address, "/", root.count("/") + 2)[root.count("/") + 1]
+    file_path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+    modified_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
     return scan.select(
-        archived_path(F.substr("path", F.lit(len(root) + 2))).alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("file_text"),
+        archived_path(file_path).alias("file_path"), modified_at.alias("modified_at"), *columns
     )
 
 
+def _as_files(scan: DataFrame, root: str) -> DataFrame:
+    return _with_file(scan, root, F.col("content").cast("string").alias("file_text"))
+
+
 def read_exports(
     spark: SparkSession, folder: str, practice: str | None = None, *, streaming: bool = False
 ) -> DataFrame:
     """The exports of one practice, or of both, that lie directly in a folder.
 
-    Files are chosen from the listing, so others are never opened. With ``streaming``, each file
-    comes once, as it arrives.
+    Files are chosen from the listing, so others are never opened, and a large one comes in pieces.
+    With ``streaming``, each file comes whole and once, as it arrives.
     """
     root = Folder(spark, folder).uri()
-    reader = spark.readStream.options(**ARRIVAL_OPTIONS) if streaming else spark.read
     names = f"*{{{','.join(_name_marks(practice))}}}*"
-    scan = reader.load(folder, pathGlobFilter=names, **_WHOLE_FILES)
     at_top = F.regexp_count("_metadata.file_path", F.lit("/")) == root.count("/") + 1
-    return _as_files(scan.where(at_top), root).where(is_export(practice))
+    is_large = F.col("_metadata.file_size") > _WHOLE_FILE_BYTES
+    reader = spark.readStream.options(**ARRIVAL_OPTIONS) if streaming else spark.read
+    scan = reader.load(folder, pathGlobFilter=names, **_WHOLE_FILES).where(at_top)
+    if streaming or scan.where(is_large).isEmpty():
+        return _as_files(scan, root).where(is_export(practice))
+    large = spark.read.load(folder, pathGlobFilter=names, **_LINES).where(at_top & is_large)
+    block_start = F.col("_metadata.file_block_start").alias("block_start")
+    pieces = in_pieces(_with_file(large, root, block_start, F.col("value").alias("text")))
+    return stack([_as_files(scan.where(~is_large), root), pieces]).where(is_export(practice))
 
 
 def read_all_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,10 +68,11 @@ def text_records(files: DataFrame) -> DataFrame:
     )
     places = {header.lower(): F.array_position("names", header) - 1 for header in HEADERS}
     # The outer form keeps Spark from splitting each text again just to test it for records.
-    records = named.withColumns(places).select(
-        "file_path", "header", *COLUMNS, F.posexplode_outer("records").alias("index", "fields")
-    )
+    each_record = F.posexplode_outer("records").alias("index", "fields")
+    records = named.withColumns(places).select("*", each_record)
     record_no = F.col("index").cast("bigint") + 1
+    if "records_before" in files.columns:
+        record_no += F.coalesce("records_before", F.lit(0))
     return (
         records.where(F.col("fields").isNotNull())
         .withColumns({name: F.get("fields", name) for name in COLUMNS})

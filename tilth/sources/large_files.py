@@ -1,0 +1,64 @@
+"""Cutting a CSV file that is too large for one task into pieces that each read like a small file.
+
+Many tasks read the file's lines. A cut must not fall inside a quoted field that spans lines, and
+it does not if the number of quotes before it is even. Only counts are compared along a file, so
+no task ever holds more than a piece of its text.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tilth.functions.csv_text import split_records
+from tilth.workspace import cut_lineage
+
+_FILE = ["file_path", "modified_at"]
+# A prime, so that the cuts do not all miss when every record has the same number of lines.
+_LINES_PER_PIECE = 10_007
+
+
+def _joined_text(order: str) -> Column:
+    """Aggregate: the group's texts in order, as lines of one text."""
+    in_order = F.sort_array(F.collect_list(F.struct(order, "text")))
+    return F.array_join(in_order["text"], "\n").alias("text")
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """The lines gathered into texts of whole records, in the order of their ``piece_no``."""
+    place = F.struct("block_start", F.floor(F.col("line_no") / _LINES_PER_PIECE)).alias("place")
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+    runs = cut_lineage(numbered.groupBy(*_FILE, place).agg(_joined_text("line_no")))
+
+    so_far = Window.partitionBy(_FILE).orderBy("place")
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    # A run that starts inside a quoted field stays with the run before it.
+    piece_numbers = (
+        runs.select(*_FILE, "place", quotes.alias("quotes"))
+        .withColumn("starts_piece", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0)
+        .withColumn("piece_no", F.count_if("starts_piece").over(so_far))
+    )
+    pieces = runs.join(piece_numbers, [*_FILE, "place"]).groupBy(*_FILE, "piece_no")
+    return cut_lineage(pieces.agg(_joined_text("place")))
+
+
+def in_pieces(lines: DataFrame) -> DataFrame:
+    """Turn lines (``text``, and the ``block_start`` of their split) into pieces of their files.
+
+    Each piece's ``file_text`` begins with the file's header, and ``records_before`` counts the
+    file's records in the pieces before it.
+    """
+    pieces = _whole_records(lines)
+    in_order = Window.partitionBy(_FILE).orderBy("piece_no")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        pieces.withColumn("records", split_records("text"))
+        .withColumns({"size": F.size("records"), "top": F.get("records", 0)})
+        .drop("text", "records")
+        .withColumns(
+            {
+                "header": F.first("top", ignorenulls=True).over(earlier),
+                "records_before": F.greatest(F.sum("size").over(earlier) - 1, F.lit(0)),
+            }
+        )
+    )
+    text = F.concat_ws("\n", "header", "text").alias("file_text")
+    return pieces.join(starts, [*_FILE, "piece_no"]).select(*_FILE, text, "records_before")
