@@ -11,6 +11,7 @@ from tilth.operators.joins import join_on
 from tilth.plans.reports import state, watershed, wide
 from tilth.session import default_settings
 from tilth.sources import schemas
+from tilth.sources.exports import export_rows
 from tilth.sources.tables import read_table, read_tables
 
 # Jobs that only declare a plan, with how often it may scan a table and shuffle.
@@ -82,6 +83,15 @@ def test_the_wide_report_takes_three_shuffles_and_reads_no_number_text(spark, sa
     assert not re.search("lod_map_acres|pct_of_row_crop_acres|Join", plan)
 
 
+def test_exports_are_read_by_compiled_code_without_a_shuffle(spark, sample_dir, capsys):
+    rows = export_rows(read_table(spark, sample_dir, schemas.EXPORT_FILES))
+    assert not re.search("Exchange|Python", plan_of(rows))
+    rows.explain("codegen")
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # A longer method is only interpreted, which makes reading three times as slow.
+    assert max(map(int, method_sizes)) <= 8000
+
+
 def test_composing_reports_starts_no_spark_job(spark, sample_dir):
     cover, tillage, _, districts, *published = read_tables(spark, sample_dir, *schemas.INPUTS[:6])
     tracker = spark.sparkContext.statusTracker()
