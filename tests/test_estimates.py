@@ -234,7 +234,7 @@ def test_added_acres_recover_a_planted_effect(spark):
         frame(spark, WATERSHED_TILLAGE, tillage),
         frame(spark, COST_SHARE, log),
     )
-    basis = {None: "never_funded", 2005: "other_watersheds"}
+    basis = {None: "no_funded_years", 2005: "other_watersheds"}
     expected = [
         (code, 20 * (2019 - start) if start else 0, basis.get(start, "own_history"))
         for code, start in starts.items()
@@ -253,7 +253,7 @@ def test_added_acres_are_unknown_if_no_unfunded_watershed_links_the_years(spark)
     rows = [{"year": 2014}, {"year": 2015}, {"huc8": "10230003", "year": 2015}]
     cover, tillage = frame(spark, WATERSHED_COVER, rows), frame(spark, WATERSHED_TILLAGE, [])
     estimates = estimate_added_acres(cover, tillage, frame(spark, COST_SHARE, [{}]))
-    expected = [("07080205", None, "unknown"), ("10230003", 0, "never_funded")]
+    expected = [("07080205", None, "unknown"), ("10230003", 0, "no_funded_years")]
     assert_rows(estimates.select("huc8", "added_acres", "basis"), expected)
 
 

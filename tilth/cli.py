@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,5 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif not (options.data and options.out):
         parser.error("a job needs --data and --out")
     else:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("tilth").setLevel(logging.INFO)
         spark = build_session(options.master)
         run_job(spark, options.job, options.data, options.out, options.publish).show(truncate=40)

@@ -89,7 +89,7 @@ def estimate_added_acres(cover: DataFrame, tillage: DataFrame, log: DataFrame) -
     ``observed_acres`` splits into ``baseline_acres`` and ``added_acres``. ``basis`` says where the
     estimate comes from: 'own_history', with a ``standard_error`` from the year-to-year noise;
     'other_watersheds', their mean effect, if there is no unfunded year to compare with;
-    'never_funded'; or 'unknown', with null acres, if there is no comparison at all.
+    'no_funded_years'; or 'unknown', with null acres, if there is no comparison at all.
     """
     panel = cut_lineage(_panel(cover, tillage, log))
     unfunded = panel.where(~F.col("funded"))
@@ -105,7 +105,7 @@ def estimate_added_acres(cover: DataFrame, tillage: DataFrame, log: DataFrame) -
 
     mapped, observed, points = F.col("mapped_acres"), F.col("observed_acres"), F.col("points")
     basis = (
-        F.when(F.col("funded_years") == 0, "never_funded")
+        F.when(F.col("funded_years") == 0, "no_funded_years")
         .when(points.isNotNull(), "own_history")
         .when(mean_points.isNotNull(), "other_watersheds")
         .otherwise("unknown")

@@ -1,5 +1,6 @@
 """The stored reports: their names, their row order, and how they are written."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -13,6 +14,8 @@ from tilth.session import run_together
 from tilth.sources.sinks import publish, published_path, read_back
 from tilth.workspace import new_folder
 
+_log = logging.getLogger(__name__)
+
 _STAMP_FILE = "_BUILT_FROM"
 # A typed copy up to this size is sorted by one task into one CSV file.
 _ONE_FILE_BYTES = 2**20
@@ -105,8 +108,11 @@ class ReportWriter:
 
     def _write(self, rows: DataFrame, folder: str, name: str, file_format: str) -> str:
         copy = Folder(self._spark, published_path(folder, name, file_format))
-        if self._stamp is None or copy.read_text(_STAMP_FILE) != self._stamp:
-            publish(rows, folder, name, file_format)
-            if self._stamp is not None:
-                copy.create_text(_STAMP_FILE, self._stamp)
+        if self._stamp and copy.read_text(_STAMP_FILE) == self._stamp:
+            _log.info("%s is up to date", copy.path)
+            return copy.path
+        publish(rows, folder, name, file_format)
+        if self._stamp:
+            copy.create_text(_STAMP_FILE, self._stamp)
+        _log.info("wrote %s", copy.path)
         return copy.path

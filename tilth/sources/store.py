@@ -6,6 +6,7 @@ committing is never read. A store has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -19,6 +20,8 @@ from tilth.operators.ordering import greatest_per_key
 from tilth.operators.reshape import stack
 from tilth.sources.schemas import Table
 
+_log = logging.getLogger(__name__)
+
 # A row written with this column true stands for its key having no rows any more.
 REMOVED = "_removed"
 
@@ -83,6 +86,7 @@ class Store:
         state = {"version": self.version + 1, "progress": progress, "parts": self._parts}
         self._folder.create_text(f"{_COMMITS}/{self.version + 1:012}.json", json.dumps(state))
         self.version, self.progress = self.version + 1, progress
+        _log.info("committed version %d of %s", self.version, self._folder.path)
 
     def unused_parts(self, table: KeyedTable) -> list[str]:
         """The table's folders that are not in force. They can go while no job uses the store."""
