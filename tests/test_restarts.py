@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import add_file, awkward_tables, frame, write_tables
+from tests.building import add_file, awkward_tables, frame, write_files, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 from tilth.plans.reports import sql as reports_sql
 from tilth.plans.reports import writer
@@ -118,6 +118,13 @@ def test_deliveries_replace_whole_watershed_years_unless_they_are_older(spark, t
     assert_rows(rejected.select("huc8", "area_acres"), [(None, 9)])
 
 
+def test_of_two_files_in_a_folder_the_one_modified_last_is_merged(spark, tmp_path):
+    files = dict.fromkeys(["a_Tillage_Full.csv", "z_Tillage_Full.csv"], "Huc8,Year\n01,2017")
+    os.utime(Path(write_files(tmp_path / "export_files", files), max(files)), (86_400, 86_400))
+    merged = jobs.merge_new_exports(spark, write_tables(tmp_path, {"watershed_tillage_rows": []}))
+    assert_rows(merged, [("01", 2017, "a_Tillage_Full.csv", 1, 0)])
+
+
 def test_the_order_of_batches_does_not_change_the_current_record(spark, tmp_path):
     first = {"recorded_at": datetime(2015, 1, 1), "applied_amount_total": 99.0}
     tied = {"recorded_at": datetime(2016, 1, 1), "applied_amount_total": None}
@@ -164,6 +171,14 @@ def test_a_loaded_month_between_two_new_ones_is_not_added_again(spark, tmp_path)
     assert_rows(store.read(tillage_report.TILLAGE_REPORT).select("tillage_acres"), [(300,)])
 
 
+def test_a_late_export_of_a_loaded_month_is_added_once(spark, tmp_path):
+    on_time, late = {"source_file": "a.csv"}, {"source_file": "b.csv", "area_acres": 5.0}
+    store = Store(spark, str(tmp_path))
+    for rows in ([on_time], [on_time, late], [late]):
+        tillage_report.load_new_months(store, frame(spark, WATERSHED_TILLAGE, rows))
+    assert_rows(store.read(tillage_report.TILLAGE_REPORT).select("tillage_acres"), [(105,)])
+
+
 def test_files_older_than_a_period_are_not_opened_for_it(spark, tmp_path):
     for year in (2016, 2017):
         add_file(tmp_path, WATERSHED_TILLAGE, [{"year": year}])

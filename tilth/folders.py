@@ -26,6 +26,10 @@ class Folder:
         """The folder's absolute path with its scheme, spelled as Spark spells it."""
         return self._file_system.makeQualified(self._locate()).toString()
 
+    def absolute_path(self) -> str:
+        """The same without the scheme and host."""
+        return self._file_system.makeQualified(self._locate()).toUri().getPath()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._file_system.exists(self._locate(name))

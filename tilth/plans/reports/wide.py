@@ -18,8 +18,8 @@ from tilth.plans.reports import watershed
 
 # The wide columns with the label that each takes. Tillage of no class has a null label.
 COVER_COLUMN = {"acres_cover_crop": domain.COVER_CROP}
-CLASS_COLUMNS = {f"acres_{name}_tillage": label for name, label in domain.RESIDUE_CLASSES.items()}
-TILLAGE_COLUMNS = CLASS_COLUMNS | {"acres_na": None}
+RESIDUE_COLUMNS = {f"acres_{name}_tillage": label for name, label in domain.RESIDUE_CLASSES.items()}
+TILLAGE_COLUMNS = RESIDUE_COLUMNS | {"acres_na": None}
 
 
 def watershed_wide_report(cover_report: DataFrame, tillage_report: DataFrame) -> DataFrame:
@@ -62,5 +62,5 @@ def state_wide_report(cover_summary: DataFrame, tillage_summary: DataFrame) -> D
 
     This one is a join: the cover summary is not grouped, so a year published twice shows twice.
     """
-    tillage = spread(tillage_summary, ["year"], "tillage_method", "acres_tillage", CLASS_COLUMNS)
+    tillage = spread(tillage_summary, ["year"], "tillage_method", "acres_tillage", RESIDUE_COLUMNS)
     return natural_join(cover_summary.select("year", *COVER_COLUMN), tillage, "full")

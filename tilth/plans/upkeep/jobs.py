@@ -20,7 +20,8 @@ def merge_new_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = output_path(spark, out_dir, "delivered_tillage_records.parquet")
     with delivered_exports(spark, data_dir, domain.TILLAGE) as exports:
         accepted = tillage_rows.accept_records(export_rows(exports), path)
-        tillage_rows.merge_records(store, accepted, delivered_files(spark, data_dir))
+        files = delivered_files(spark, data_dir, need_empty=False)
+        tillage_rows.merge_records(store, accepted, files)
     return tillage_rows.describe_store(store)
 
 

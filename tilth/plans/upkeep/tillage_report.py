@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.aggregates import strict_sum
+from tilth.operators.joins import natural_join
 from tilth.operators.reshape import stack
 from tilth.plans.measures import MEASURES
 from tilth.plans.reports.watershed import TILLAGE_CELL, report_rows, tillage_report
 from tilth.sources.periods import Periods
+from tilth.sources.schemas import EXPORT
 from tilth.sources.store import KeyedTable, Store
 
 # The measures are plain sums here, the cropland too. All classes of a watershed, year and crop
@@ -45,31 +47,41 @@ TILLAGE_REPORT = KeyedTable(
     },
     keys=("id_huc8", "year", "crop"),
 )
+LOADED_EXPORTS = KeyedTable(
+    "loaded_exports", {"exported_at": "timestamp_ntz", "source_file": "string"}
+)
 
 
 def loaded_months(store: Store) -> list[date]:
     """The months of ``exported_at``, by their first days, whose rows the report includes."""
-    return [date.fromisoformat(month) for month in store.progress or []]
+    return [date.fromisoformat(month) for month in sorted(store.progress or {})]
 
 
 def _add_rows(store: Store, tillage: DataFrame) -> None:
-    """Write the cell sums and report rows that these tillage rows change."""
+    """Write the cell sums and report rows that these exports change, and note them as loaded."""
     fresh = report_rows(tillage).withColumn("row_count", F.lit(1)).select(*CELL_SUMS.columns)
     held = store.read(CELL_SUMS, matching=fresh.select(*CELL_SUMS.keys).distinct())
     totals = [strict_sum(name).alias(name) for name in ("row_count", *MEASURES)]
     sums = store.write(CELL_SUMS, stack([fresh, held]).groupBy(*TILLAGE_CELL).agg(*totals))
     cells = sums.withColumn("cropland_acres", F.col("cropland_acres") / F.col("row_count"))
     store.write(TILLAGE_REPORT, tillage_report(cells))
+    store.write(LOADED_EXPORTS, tillage.select(*EXPORT).distinct())
 
 
 def load_new_months(store: Store, tillage: DataFrame, months_per_commit: int = 12) -> None:
-    """Add the rows of the months that are not loaded yet, oldest first.
+    """Add the months that are not loaded yet, oldest first. Pass each month with all its rows.
 
-    A month is loaded once and whole, so pass its rows only when it is complete. A backlog is
-    worked off ``months_per_commit`` at a time, which is the most that a stop can lose.
+    Each commit notes how many rows its months had. If a late export changes that number, the month
+    is visited again for the exports that it lacked. A backlog is worked off ``months_per_commit``
+    at a time, which is the most that a stop can lose.
     """
     months = Periods(tillage, F.trunc(F.col("exported_at").cast("date"), "month"))
-    pending = [month for month in months.row_counts if month not in loaded_months(store)]
+    loaded = store.progress or {}
+    pending = [month for month, rows in months.row_counts.items() if loaded.get(str(month)) != rows]
     for batch in batched(pending, months_per_commit):
-        _add_rows(store, months.rows_of(batch))
-        store.commit(sorted(month.isoformat() for month in (*loaded_months(store), *batch)))
+        rows = months.rows_of(batch)
+        if any(str(month) in loaded for month in batch):
+            rows = natural_join(rows, store.read(LOADED_EXPORTS), "anti")
+        _add_rows(store, rows)
+        loaded = loaded | {str(month): months.row_counts[month] for month in batch}
+        store.commit(loaded)

@@ -80,17 +80,15 @@ def read_exports(
     return stack([_as_files(scan.where(~is_large), root), pieces]).where(is_export(practice))
 
 
-def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in or below a folder. An empty one, which a scan leaves out, has no time."""
-    root = Folder(spark, folder).uri()
-    scan = spark.read.load(folder, **_WHOLE_FILES)
-    files = _as_files(scan, root)
+def _empty_files(scan: DataFrame, folder: Folder) -> DataFrame:
+    """The files that a scan lists but leaves out because they are empty. They have no time."""
+    root = folder.absolute_path()
     paths = (unquote(urlsplit(uri).path) for uri in scan.inputFiles())
-    listed = spark.createDataFrame(
-        [(posixpath.relpath(path, urlsplit(root).path), "") for path in paths],
+    listed = scan.sparkSession.createDataFrame(
+        [(posixpath.relpath(path, root), "") for path in paths],
         "file_path string, file_text string",
     )
-    return stack([files, listed.join(files, "file_path", "anti")])
+    return listed.join(_with_file(scan, folder.uri()), "file_path", "anti")
 
 
 def _delivery_folder(spark: SparkSession, data_dir: str) -> str | None:
@@ -98,10 +96,14 @@ def _delivery_folder(spark: SparkSession, data_dir: str) -> str | None:
     return data.child(EXPORT_FILES.name) if data.has_folder(EXPORT_FILES.name) else None
 
 
-def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file of the data folder's delivery."""
-    folder = _delivery_folder(spark, data_dir)
-    return read_all_files(spark, folder) if folder else read_table(spark, data_dir, EXPORT_FILES)
+def delivered_files(spark: SparkSession, data_dir: str, need_empty: bool = True) -> DataFrame:
+    """Every file of the data folder's delivery. Finding a folder's empty files takes extra work."""
+    path = _delivery_folder(spark, data_dir)
+    if path is None:
+        return read_table(spark, data_dir, EXPORT_FILES)
+    scan, folder = spark.read.load(path, **_WHOLE_FILES), Folder(spark, path)
+    files = _as_files(scan, folder.uri())
+    return stack([files, _empty_files(scan, folder)]) if need_empty else files
 
 
 def _small_file_settings(spark: SparkSession) -> dict[str, str]:
