@@ -212,15 +212,17 @@ def test_a_forecast_without_anything_to_learn_from_repeats_the_last_share(spark)
     assert_rows(cover_series.forecast_shares(shares), [("a", 2015, 5, 3, 3)])
 
 
-def test_added_acres_recover_a_planted_effect(spark):
+def planted_effect(spark, watersheds: int, noise: float, spread: float) -> pd.DataFrame:
+    """Estimates beside the truth, where cost share adds two points, give or take ``spread``."""
     dice = np.random.default_rng(0)
-    starts = {f"070000{number:02}": [None, 2009, 2014, 2005][number % 4] for number in range(40)}
-    cover, tillage, log = [], [], []
-    for number, (code, start) in enumerate(starts.items()):
+    cover, tillage, log, truth = [], [], [], []
+    for number in range(watersheds):
+        code, start = f"07{number:06}", [None, 2009, 2014, 2005][number % 4]
+        effect = dice.normal(2, spread)
         for year in MAPPED_YEARS.years:
             place, no_till = {"huc8": code, "year": year}, dice.uniform(20, 60)
-            effect = 2.0 if start and year >= start else 0.0
-            share = number / 4 + (year - 2005) ** 2 / 20 + no_till / 10 + effect
+            share = dice.normal(20 + number % 9 + (year - 2005) ** 2 / 20 + no_till / 10, noise)
+            share += effect if start and year >= start else 0
             for file in ("first.csv", "its_copy.csv"):
                 exported = {**place, "source_file": file}
                 cover.append({**exported, "area_acres": share * 10})
@@ -228,24 +230,33 @@ def test_added_acres_recover_a_planted_effect(spark):
             tillage.append({**place, "tillage_method": NO_TILL, "area_acres": no_till})
             tillage.append({**place, "tillage_method": CONVENTIONAL, "area_acres": 100 - no_till})
         log.append({"record_id": number, "huc12_code": f"{code}0101", "applied_year": start})
-
+        truth.append(effect * 10 * (2019 - start) if start else 0)
     estimates = estimate_added_acres(
         frame(spark, WATERSHED_COVER, cover),
         frame(spark, WATERSHED_TILLAGE, tillage),
         frame(spark, COST_SHARE, log),
     )
-    basis = {None: "no_funded_years", 2005: "other_watersheds"}
-    expected = [
-        (code, 20 * (2019 - start) if start else 0, basis.get(start, "own_history"))
-        for code, start in starts.items()
-    ]
-    assert_rows(estimates.select("huc8", "added_acres", "basis"), expected)
+    return estimates.orderBy("huc8").toPandas().assign(true_acres=truth)
+
+
+def test_added_acres_recover_a_planted_effect(spark):
+    rows = planted_effect(spark, watersheds=40, noise=0, spread=0)
+    np.testing.assert_allclose(rows.added_acres, rows.true_acres, rtol=1e-9)
+    kinds = ["no_funded_years", "own_history", "own_history", "other_watersheds"]
+    assert rows.basis.tolist() == kinds * 10
+
+
+def test_two_standard_errors_cover_the_added_acres_about_19_times_in_20(spark):
+    rows = planted_effect(spark, watersheds=600, noise=2, spread=1).query("funded_years > 0")
+    covered = (rows.added_acres - rows.true_acres).abs() <= 2 * rows.standard_error
+    assert 0.9 <= covered.mean() <= 0.99
+    assert rows.added_acres.sum() == pytest.approx(rows.true_acres.sum(), rel=0.15)
 
 
 def test_observed_acres_split_into_baseline_and_added_ones(spark, sample_dir):
     rows = jobs.cost_share_adoption_effect(spark, sample_dir).toPandas()
     assert rows.huc8.is_unique and (rows.baseline_acres >= 0).all()
-    assert (rows.standard_error > 0).equals(rows.basis == "own_history")
+    assert (rows.standard_error > 0).equals(rows.funded_years > 0)
     np.testing.assert_allclose(rows.baseline_acres + rows.added_acres, rows.observed_acres)
 
 

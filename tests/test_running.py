@@ -19,6 +19,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
         assert f"  {name} " in listing and job.__doc__.splitlines()[0] in listing
 
 
+def test_the_readme_describes_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+    assert [name for name in JOBS if f"- `{name}`: " not in readme] == []
+
+
 @pytest.mark.parametrize("arguments", [["no_such_job"], ["panel_gaps", "--data", "somewhere"]])
 def test_a_wrong_command_line_is_refused(arguments):
     with pytest.raises(SystemExit, match="2"):

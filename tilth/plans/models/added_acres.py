@@ -83,13 +83,35 @@ def _own_estimates(panel: DataFrame) -> DataFrame:
     )
 
 
+def _pooled_estimates(watersheds: DataFrame) -> DataFrame:
+    """Add each watershed's ``effect`` in points and its ``error``; null if none has ``points``.
+
+    One watershed's few years say little, so its own estimate is drawn toward the mean of all, the
+    more so the noisier it is against the true spread between watersheds (empirical Bayes).
+    """
+    yearly_noise = F.coalesce(F.try_divide(F.sum("squared_errors"), F.sum("freedom")), F.lit(0.0))
+    mean_uncertainty = F.avg(F.when(F.col("points").isNotNull(), F.col("uncertainty")))
+    true_spread = F.greatest(F.var_pop("points") - yearly_noise * mean_uncertainty, F.lit(0.0))
+    overall = watersheds.agg(F.avg("points"), yearly_noise, true_spread).first()
+    mean, noise, spread = (F.lit(value).cast("double") for value in overall)
+
+    reliability = F.try_divide(spread, spread + noise * F.col("uncertainty"))
+    weight = F.coalesce(F.when(F.col("points").isNotNull(), reliability), F.lit(0.0))
+    return watersheds.withColumns(
+        {
+            "effect": mean + weight * (F.coalesce("points", mean) - mean),
+            "error": F.when(mean.isNotNull(), F.sqrt((1 - weight) * spread)),
+        }
+    )
+
+
 def estimate_added_acres(cover: DataFrame, tillage: DataFrame, log: DataFrame) -> DataFrame:
     """A row per mapped watershed, with acres summed over its years from the first cost share on.
 
-    ``observed_acres`` splits into ``baseline_acres`` and ``added_acres``. ``basis`` says where the
-    estimate comes from: 'own_history', with a ``standard_error`` from the year-to-year noise;
-    'other_watersheds', their mean effect, if there is no unfunded year to compare with;
-    'no_funded_years'; or 'unknown', with null acres, if there is no comparison at all.
+    ``observed_acres`` splits into ``baseline_acres`` and ``added_acres``. ``basis`` says what the
+    estimate rests on: the watershed's 'own_history'; only 'other_watersheds', if it has no
+    unfunded year to compare with; 'no_funded_years'; or 'unknown', with null acres, if there is
+    no comparison at all. ``standard_error`` takes the mean effect over all watersheds as known.
     """
     panel = cut_lineage(_panel(cover, tillage, log))
     unfunded = panel.where(~F.col("funded"))
@@ -98,21 +120,17 @@ def estimate_added_acres(cover: DataFrame, tillage: DataFrame, log: DataFrame) -
         "unexplained": F.col("share_percent") - fit.explained(),
         "first_linked": look_up(fit.first_linked, "year", "int"),
     }
-    watersheds = _own_estimates(panel.withColumns(fitted))
-    yearly_variance = F.try_divide(F.sum("squared_errors"), F.sum("freedom"))
-    pooled = watersheds.agg(F.avg("points"), yearly_variance)
-    mean_points, noise = (F.lit(value).cast("double") for value in pooled.first())
+    watersheds = _pooled_estimates(_own_estimates(panel.withColumns(fitted)))
 
-    mapped, observed, points = F.col("mapped_acres"), F.col("observed_acres"), F.col("points")
+    mapped, observed = F.col("mapped_acres"), F.col("observed_acres")
     basis = (
         F.when(F.col("funded_years") == 0, "no_funded_years")
-        .when(points.isNotNull(), "own_history")
-        .when(mean_points.isNotNull(), "other_watersheds")
+        .when(F.col("points").isNotNull(), "own_history")
+        .when(F.col("effect").isNotNull(), "other_watersheds")
         .otherwise("unknown")
     )
-    without_funding = observed - mapped * F.coalesce(points, mean_points, F.lit(0.0)) / 100
+    without_funding = observed - mapped * F.coalesce("effect", F.lit(0.0)) / 100
     baseline = F.when(basis != "unknown", F.least(F.greatest(without_funding, F.lit(0.0)), mapped))
-    error = F.when(points.isNotNull(), mapped * F.sqrt(noise * F.col("uncertainty")) / 100)
     return watersheds.select(
         "huc8",
         "first_funded_year",
@@ -121,6 +139,6 @@ def estimate_added_acres(cover: DataFrame, tillage: DataFrame, log: DataFrame) -
         observed,
         baseline.alias("baseline_acres"),
         (observed - baseline).alias("added_acres"),
-        error.alias("standard_error"),
+        (mapped * F.col("error") / 100).alias("standard_error"),
         basis.alias("basis"),
     )

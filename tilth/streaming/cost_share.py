@@ -36,11 +36,11 @@ def _compared(rows: DataFrame) -> DataFrame:
 
 
 def _apply(observed: DataFrame, store: Store, batch: DataFrame) -> None:
-    """Upsert a batch, and total afresh the groups that a changed record left or entered.
+    """Upsert a batch, and rewrite the groups that a changed record left or entered.
 
-    Subtracting the old amounts instead would let rounding errors build up over the batches.
+    They are totalled afresh, as subtracting old amounts would let rounding errors build up.
     """
-    before = store.read(CURRENT_RECORDS)
+    before = store.read(CURRENT_RECORDS, matching=batch.select("record_id").distinct())
     changed = upsert_records(store, batch)
     replaced = before.join(changed, "record_id", "semi")
     touched = _compared(cover_crop_funding(stack([replaced, changed]))).select(_GROUP).distinct()
