@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilth import domain
 from tilth.plans.upkeep import cost_share, tillage_report, tillage_rows
+from tilth.session import run_together
 from tilth.sources.deliveries import delivered_exports, delivered_files
 from tilth.sources.exports import export_rows
 from tilth.sources.periods import with_file_time
@@ -16,12 +17,17 @@ from tilth.workspace import output_path
 def merge_new_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge delivered tillage files into the stored rows, replacing whole watershed-years."""
     store = Store(spark, output_path(spark, out_dir, "merged_tillage"))
-    tillage_rows.seed_store(store, read_table(spark, data_dir, WATERSHED_TILLAGE))
-    path = output_path(spark, out_dir, "delivered_tillage_records.parquet")
-    with delivered_exports(spark, data_dir, domain.TILLAGE) as exports:
-        accepted = tillage_rows.accept_records(export_rows(exports), path)
-        files = delivered_files(spark, data_dir, need_empty=False)
-        tillage_rows.merge_records(store, accepted, files)
+
+    def seed() -> None:
+        tillage_rows.seed_store(store, read_table(spark, data_dir, WATERSHED_TILLAGE))
+
+    def accept() -> DataFrame:
+        path = output_path(spark, out_dir, "delivered_tillage_records.parquet")
+        with delivered_exports(spark, data_dir, domain.TILLAGE) as exports:
+            return tillage_rows.accept_records(export_rows(exports), path)
+
+    _, accepted = run_together(spark, seed, accept)
+    tillage_rows.merge_records(store, accepted, delivered_files(spark, data_dir, need_empty=False))
     return tillage_rows.describe_store(store)
 
 
