@@ -5,6 +5,7 @@ is enough to merge new rows into its sums and mean, so older exports are never r
 """
 
 from datetime import date
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from tilth.operators.joins import natural_join
 from tilth.operators.reshape import stack
 from tilth.plans.measures import MEASURES
 from tilth.plans.reports.watershed import TILLAGE_CELL, report_rows, tillage_report
+from tilth.session import run_together
 from tilth.sources.periods import Periods
 from tilth.sources.schemas import EXPORT
 from tilth.sources.store import KeyedTable, Store
@@ -58,14 +60,13 @@ def loaded_months(store: Store) -> list[date]:
 
 
 def _add_rows(store: Store, tillage: DataFrame) -> None:
-    """Write the cell sums and report rows that these exports change, and note them as loaded."""
+    """Write the cell sums and report rows that these tillage rows change."""
     fresh = report_rows(tillage).withColumn("row_count", F.lit(1)).select(*CELL_SUMS.columns)
     held = store.read(CELL_SUMS, matching=fresh.select(*CELL_SUMS.keys).distinct())
     totals = [strict_sum(name).alias(name) for name in ("row_count", *MEASURES)]
     sums = store.write(CELL_SUMS, stack([fresh, held]).groupBy(*TILLAGE_CELL).agg(*totals))
     cells = sums.withColumn("cropland_acres", F.col("cropland_acres") / F.col("row_count"))
     store.write(TILLAGE_REPORT, tillage_report(cells))
-    store.write(LOADED_EXPORTS, tillage.select(*EXPORT).distinct())
 
 
 def load_new_months(store: Store, tillage: DataFrame, months_per_commit: int = 12) -> None:
@@ -82,6 +83,7 @@ def load_new_months(store: Store, tillage: DataFrame, months_per_commit: int = 1
         rows = months.rows_of(batch)
         if any(str(month) in loaded for month in batch):
             rows = natural_join(rows, store.read(LOADED_EXPORTS), "anti")
-        _add_rows(store, rows)
+        note_exports = partial(store.write, LOADED_EXPORTS, rows.select(*EXPORT).distinct())
+        run_together(rows.sparkSession, partial(_add_rows, store, rows), note_exports)
         loaded = loaded | {str(month): months.row_counts[month] for month in batch}
         store.commit(loaded)
