@@ -1,6 +1,7 @@
 """Every job with an exact result gives what its SQL statement gives in DuckDB."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,11 +17,27 @@ def _statement(name: str) -> str | None:
 EXACT_JOBS = [name for name in JOBS if _statement(name)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, several running at once, each in a session of its own."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(JOBS[name](spark.newSession(), data_dir), _statement(name), data_dir)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_agrees_with_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), _statement(name), data_dir)
+def test_job_agrees_with_its_sql(comparisons, tables, name):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT_JOBS])
