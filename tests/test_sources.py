@@ -20,12 +20,13 @@ from tilth.plans.upkeep.jobs import merge_new_exports
 from tilth.plans.upkeep.sql import MERGE_NEW_EXPORTS
 from tilth.session import default_settings
 from tilth.sources import sinks
-from tilth.sources.archive import can_unpack_into, unpack_archive
+from tilth.sources.archive import unpack_archive
 from tilth.sources.csv_files import read_csv, write_csv
 from tilth.sources.deliveries import delivered_exports, delivered_files, read_exports
 from tilth.sources.exports import export_rows
 from tilth.sources.schemas import COST_SHARE, DISTRICT_TILLAGE, EXPORT_FILES, STATE_COVER
 from tilth.sources.tables import read_table
+from tilth.sources.task_files import TaskFolder
 from tilth.streaming.jobs import stream_export_ingest
 from tilth.streaming.sql import STREAM_EXPORT_INGEST
 
@@ -213,7 +214,7 @@ def test_jobs_run_on_a_file_system_that_only_hadoop_knows(
     shared = f"viewfs://{cluster}/shared"
     monkeypatch.setattr("tilth.workspace.shared_folder", lambda spark: shared)
     with default_settings(spark, mount):
-        assert not can_unpack_into(spark, shared)
+        assert not TaskFolder.of(spark, shared).is_supported()
         assert_matches_sql(job(spark, awkward_dir), statement, awkward_dir)
 
 

@@ -30,6 +30,10 @@ class Folder:
         """The same without the scheme and host."""
         return self._file_system.makeQualified(self._locate()).toUri().getPath()
 
+    def make(self) -> None:
+        """Make the folder, and those above it, unless it exists."""
+        self._file_system.mkdirs(self._locate())
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._file_system.exists(self._locate(name))

@@ -1,15 +1,12 @@
 """Unpacking a delivery that is kept as an archive table, with a row per file."""
 
-import posixpath
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.folders import Folder
+from tilth.sources.task_files import TaskFolder
 
 # Spark does not list names that begin with "." or "_" and cannot open those with a colon, and
 # ".." would lead out of the folder. Such a path is unpacked under this prefix, percent-encoded.
@@ -29,38 +26,15 @@ def archived_path(unpacked_path: Column) -> Column:
     return F.coalesce(F.when(unpacked_path.startswith(_ESCAPED), decoded), unpacked_path)
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return Folder(spark, folder).uri().removeprefix("file:").replace("s3a://", "s3://", 1)
-
-
-def can_unpack_into(spark: SparkSession, folder: str) -> bool:
-    """Whether Arrow, which writes the files, supports the folder's file system."""
-    try:
-        pyarrow.fs.FileSystem.from_uri(_arrow_uri(spark, folder))
-    except (pa.ArrowException, OSError):
-        return False
-    return True
-
-
 def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write the files of an archive table into a folder, from the executors.
-
-    Each file is moved into place once it is whole, so a lost or repeated task does no harm.
-    """
-    uri = _arrow_uri(archive.sparkSession, folder)
+    """Write the files of an archive table into a folder, from the executors."""
+    target = TaskFolder.of(archive.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        file_system.create_dir(root)
-        draft = posixpath.join(root, f".{uuid.uuid4().hex}")
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
-                path = posixpath.join(root, name)
-                if "/" in name:
-                    file_system.create_dir(posixpath.dirname(path))
-                with file_system.open_output_stream(draft, compression=None) as stream:
+                with target.create(name) as stream:
                     stream.write(content.as_py())
-                file_system.move(draft, path)
             yield batch.select(["name"])
 
     files = archive.select(

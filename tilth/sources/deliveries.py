@@ -16,10 +16,11 @@ from tilth import domain
 from tilth.folders import Folder
 from tilth.operators.reshape import stack
 from tilth.session import default_settings
-from tilth.sources.archive import archived_path, can_unpack_into, unpack_archive
+from tilth.sources.archive import archived_path, unpack_archive
 from tilth.sources.large_files import in_pieces
 from tilth.sources.schemas import EXPORT_FILES
 from tilth.sources.tables import ARRIVAL_OPTIONS, read_table, stream_table
+from tilth.sources.task_files import TaskFolder
 from tilth.workspace import scratch_folder
 
 # The lookup is recursive so that a subfolder such as "year=2020" is not taken for a partition.
@@ -132,7 +133,7 @@ def delivered_exports(
         folder = _delivery_folder(spark, data_dir)
         if folder is None:
             folder = inbox or cleanup.enter_context(scratch_folder(spark))
-            if not can_unpack_into(spark, folder):
+            if not TaskFolder.of(spark, folder).is_supported():
                 load = stream_table if streaming else read_table
                 yield load(spark, data_dir, EXPORT_FILES).where(is_export(practice))
                 return

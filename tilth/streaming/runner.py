@@ -10,12 +10,13 @@ from tilth.session import default_settings
 from tilth.sources.store import Store
 
 # State never expires here, so it is kept on the executors' disks instead of in their heaps.
-_STATE_SETTINGS = {
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
 
@@ -53,6 +54,6 @@ def keep_current(
         else:
             raise RuntimeError(f"the checkpoint in {folder} is older than the tables beside it")
 
-    with default_settings(spark, _STATE_SETTINGS):
+    with default_settings(spark, STATE_SETTINGS):
         writer = stream_writer(rows, folder, every).outputMode("update")
         return writer.foreachBatch(apply_once).start()
