@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tilth.sources.schemas import INPUTS
-
 _DUCKDB_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -26,13 +24,11 @@ _ROUNDED = {
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each input table that the folder has."""
+    """A DuckDB connection with a view for each Parquet table of the folder."""
     connection = duckdb.connect()
-    for table in INPUTS:
-        path = Path(data_dir, f"{table.name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {table.name} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
