@@ -1,6 +1,12 @@
 """The results of the corpus jobs that SQL can state, for DuckDB. The tests compare the two."""
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_WHITE_SPACE = r"\x20\x09-\x0D"
+_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_ITEMS = """
+    SELECT row_number() OVER () AS row_no, coalesce(item_id::VARCHAR, '') AS item, text
+    FROM benchmark
+"""
 _DOCUMENTS = """
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text FROM documents
 """
@@ -10,9 +16,24 @@ def _lower(text: str) -> str:
     return f"translate({text}, '{_UPPER}', '{_LOWER}')"
 
 
-EXACT_DUPLICATES = rf"""
+def _words(rows: str, pattern: str) -> str:
+    """A row for each ``word`` of each text, with its ``word_no`` and the text's ``n_words``."""
+    return f"""(
+        SELECT * EXCLUDE (text, words), len(words) AS n_words, unnest(words) AS word,
+            generate_subscripts(words, 1) AS word_no
+        FROM (SELECT *, regexp_extract_all({_lower("text")}, '{pattern}') AS words FROM ({rows}))
+    )"""
+
+
+def _next_words(count: str, text_key: str = "row_no") -> str:
+    return f"""string_agg(word, ' ') OVER (
+        PARTITION BY {text_key} ORDER BY word_no ROWS BETWEEN CURRENT ROW AND {count} - 1 FOLLOWING
+    )"""
+
+
+EXACT_DUPLICATES = f"""
 WITH texts AS (
-    SELECT *, regexp_replace(text, '[\x20\x09-\x0D]', '', 'g') AS content FROM ({_DOCUMENTS})
+    SELECT *, regexp_replace(text, '[{_WHITE_SPACE}]', '', 'g') AS content FROM ({_DOCUMENTS})
 )
 SELECT doc_id,
     first_value(doc_id) OVER by_merit AS keep_id,
@@ -23,15 +44,11 @@ FROM texts
 WINDOW by_merit AS (PARTITION BY content ORDER BY length(text) DESC, doc_id NULLS LAST)
 """
 
-NEAR_DUPLICATES = rf"""
-WITH RECURSIVE split AS MATERIALIZED (
-    SELECT row_no, doc_id, regexp_extract_all({_lower("text")}, '[^\x20\x09-\x0D]+') AS words
-    FROM ({_DOCUMENTS})
-), shingles AS MATERIALIZED (
-    SELECT DISTINCT row_no, unnest(list_transform(
-        range(1, greatest(len(words) - 4, 1) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
-    )) AS shingle
-    FROM split WHERE len(words) > 0
+NEAR_DUPLICATES = f"""
+WITH RECURSIVE texts AS MATERIALIZED ({_DOCUMENTS}), shingles AS MATERIALIZED (
+    SELECT DISTINCT row_no, {_next_words("5")} AS shingle
+    FROM {_words("FROM texts", f"[^{_WHITE_SPACE}]+")}
+    QUALIFY word_no <= greatest(n_words - 4, 1)
 ), sizes AS MATERIALIZED (
     SELECT row_no, count(*) AS size FROM shingles GROUP BY row_no
 ), links AS MATERIALIZED (
@@ -41,23 +58,25 @@ WITH RECURSIVE split AS MATERIALIZED (
     ) JOIN sizes a ON a.row_no = source JOIN sizes b ON b.row_no = target
     WHERE 100 * common >= 85 * (a.size + b.size - common)
 ), reached(row_no, other_id) AS (
-    SELECT row_no, doc_id FROM split
+    SELECT row_no, doc_id FROM texts
     UNION
     SELECT target, other_id FROM reached JOIN links ON source = row_no
 )
 SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id,
     doc_id IS NOT DISTINCT FROM component_id AS kept
-FROM split LEFT JOIN sizes USING (row_no)
+FROM texts LEFT JOIN sizes USING (row_no)
 JOIN (SELECT row_no, min(other_id) AS component_id FROM reached GROUP BY row_no) USING (row_no)
 """
 
-COMMON_LINES = rf"""
+_LINE_KEY = _lower(f"regexp_replace(line, '^[{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+$', '', 'g')")
+
+COMMON_LINES = f"""
 WITH texts AS MATERIALIZED (
     SELECT *, dense_rank() OVER (ORDER BY doc_id, text) AS document,
         string_split(text, chr(10)) AS parts
     FROM ({_DOCUMENTS})
 ), lines AS MATERIALIZED (
-    SELECT *, {_lower(r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')")} AS key
+    SELECT *, {_LINE_KEY} AS key
     FROM (
         SELECT row_no, doc_id, document, unnest(parts) AS line,
             generate_subscripts(parts, 1) AS line_no
@@ -75,33 +94,28 @@ FROM lines LEFT JOIN common USING (key)
 GROUP BY row_no, doc_id
 """
 
-_WORDS = rf"regexp_extract_all({_lower('text')}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
-
 BENCHMARK_OVERLAP = f"""
-WITH split AS MATERIALIZED (
-    SELECT row_no, doc_id, {_WORDS} AS words FROM ({_DOCUMENTS})
-), passages AS MATERIALIZED (
-    SELECT DISTINCT item, least(len(words), 10) AS width, unnest(list_transform(
-        range(1, greatest(len(words) - 9, 1) + 1), lambda i: array_to_string(words[i:i + 9], ' ')
-    )) AS passage
-    FROM (SELECT coalesce(item_id::VARCHAR, '') AS item, {_WORDS} AS words FROM benchmark)
-    WHERE len(words) > 0
+WITH texts AS MATERIALIZED ({_DOCUMENTS}), words AS MATERIALIZED {_words("FROM texts", _WORD)},
+passages AS MATERIALIZED (
+    SELECT DISTINCT item, least(n_words, 10) AS width, {_next_words("10")} AS passage
+    FROM {_words(_ITEMS, _WORD)}
+    QUALIFY word_no <= greatest(n_words - 9, 1)
 ), candidates AS (
-    SELECT row_no, unnest(range(1, len(words) - width + 2)) AS start, unnest(list_transform(
-        range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' ')
-    )) AS passage
-    FROM split, (SELECT DISTINCT width FROM passages)
+    SELECT row_no, word_no, {_next_words("width", "row_no, width")} AS passage
+    FROM words, (SELECT DISTINCT width FROM passages)
 ), found AS (
-    SELECT row_no, count(DISTINCT word_no) AS n_hit, list_sort(list(DISTINCT item)) AS items
+    SELECT row_no, count(DISTINCT hit_no) AS n_hit, list_sort(list(DISTINCT item)) AS items
     FROM (
-        SELECT row_no, item, unnest(range(start, start + width)) AS word_no
+        SELECT row_no, item, unnest(range(word_no, word_no + width)) AS hit_no
         FROM candidates JOIN passages USING (passage)
     )
     GROUP BY row_no
 )
-SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+SELECT doc_id, coalesce(n_words, 0) AS n_words, coalesce(n_hit, 0) AS n_hit,
     coalesce(len(items), 0) AS n_items,
     sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
-    found.row_no IS NOT NULL AS contaminated
-FROM split LEFT JOIN found USING (row_no)
+    items IS NOT NULL AS contaminated
+FROM texts
+LEFT JOIN (SELECT DISTINCT row_no, n_words FROM words) USING (row_no)
+LEFT JOIN found USING (row_no)
 """
