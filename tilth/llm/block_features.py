@@ -15,7 +15,7 @@ _HINT_WORDS = {
     "notice": r"cookies?|consent|gdpr|notices?|alert|modal|popup|overlay|paywall|disclaimer",
     "advert": r"ads?|adv|advert\w*|ad(?:sense|slot|box|unit)|sponsor\w*|promo\w*|banner",
     "form": r"forms?|search\w*|login|signup|subscri\w+|newsletter",
-    "comment": r"comment(?:s|list)?|cmts?|repl(?:y|ies)|respon(?:d|ses?)|discuss\w*|thread|reviews?",
+    "comment": r"comment(?:s|list)?|cmts?|reply|replies|respon(?:d|ses?)|discuss\w*|thread|reviews",
     "meta": r"share|sharing|social|byline|meta|author|tags",
     "content": r"article\w*|\w*content|main\w*|post|entry|story\w*|body|text|prose",
 }
@@ -114,9 +114,9 @@ def block_features(page: Page) -> list[tuple[list[str], list[str]]]:
     if not page.blocks:
         return []
     marks, title_no = ancestry(page), headline(page)
-    outside_frame = [block for block in page.blocks[title_no:] if marks[block.element][1] != "frame"]
-    paragraphs = (block for block in outside_frame if block.element.tag == "p")
-    longest = max(outside_frame or page.blocks, key=_prose)
+    unframed = [block for block in page.blocks[title_no:] if marks[block.element][1] != "frame"]
+    paragraphs = (block for block in unframed if block.element.tag == "p")
+    longest = max(unframed or page.blocks, key=_prose)
     lead = (longest if title_no is None else next(paragraphs, longest)).element
     title = lead if title_no is None else page.blocks[title_no].element
     with_lead, with_title = _common_depths(page, lead), _common_depths(page, title)

@@ -143,7 +143,7 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
 
 
 def extract(pages: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The pages with the main text of their whole ``html`` as ``text``, in place of any such column.
+    """The pages with the main text of their whole ``html`` as ``text``, which replaces any other.
 
     The text is empty if the page is null or has none. No row is shuffled, added or dropped.
     """

@@ -93,7 +93,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place the documents' tokens in as few sequences of 1,024 as can be, cutting only long ones."""
+    """Place the documents' tokens in the fewest sequences of 1,024, cutting only long ones."""
     documents = read_corpus_table(spark, data_dir, "documents")
     encoder = Encoder.named(TOKENIZER_FILE, PACKED_END_ID)
     pieces = packing.cut_pieces(documents, encoder, SEQUENCE_TOKENS)
