@@ -127,6 +127,10 @@ class LanguageModel:
         return predict_language(text)
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _inverse_frequencies(texts: DataFrame, n_texts: int) -> np.ndarray:
     """Each bucket's smoothed IDF. A task counts its own texts before anything is shuffled."""
 
@@ -173,7 +177,7 @@ def train(
     The IDF comes from all those rows. The weights and the temperature are fitted on a sample of
     about ``examples_per_language`` distinct texts of each language, chosen by their hashes.
     """
-    texts = labelled.select("text", "lang").dropna().where(F.col("text").rlike(r"\p{L}"))
+    texts = labelled.select("text", F.col("lang").cast("string")).dropna().where(_has_letter())
     counts = dict(texts.groupBy("lang").count().limit(_MOST_LANGUAGES + 1).collect())
     if len(counts) > _MOST_LANGUAGES:
         raise ValueError(f"a model holds at most {_MOST_LANGUAGES} languages")
@@ -207,6 +211,6 @@ def keep_identified(
     Texts without letters always go. A model that knows no language rejects no others.
     """
     if not model.languages:
-        return documents.where(F.col("text").rlike(r"\p{L}"))
+        return documents.where(_has_letter())
     score = model.column(documents.sparkSession, F.col("text"))["score"]
     return documents.where(score >= max(min_score, sys.float_info.min))

@@ -158,20 +158,20 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 
 def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Enough links to join all the tile's classes that have a pair of like sets."""
-    sets, classes = tile["shingles"].combine_chunks(), tile["component"].to_numpy().copy()
+    """Link each class to the least that it can reach, whatever the order of the tile's rows."""
+    sets, before = tile["shingles"].combine_chunks(), tile["component"].to_numpy()
     bounds = offsets_of(sets.value_lengths())
     sizes, shingles = np.diff(bounds), sets.flatten().dictionary_encode().indices.to_numpy()
-    names, counts = np.unique(classes, return_counts=True)
-    links = []
-    for centre in np.flatnonzero(classes != names[counts.argmax()]):
+    names, counts = np.unique(before, return_counts=True)
+    classes = before.copy()
+    for centre in np.flatnonzero(before != names[counts.argmax()]):
         in_centre = np.zeros(shingles.max() + 1, bool)
         in_centre[shingles[bounds[centre] : bounds[centre + 1]]] = True
         common = np.add.reduceat(in_centre.take(shingles), bounds[:-1], dtype=np.int64)
         alike = np.unique(classes[similarity.holds(common, sizes, sizes[centre])])
-        links += [(alike[0], other) for other in alike[1:]]
         classes[np.isin(classes, alike)] = alike[0]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["component", "other"])
+    links = np.unique(np.stack([before, classes])[:, before != classes], axis=1)
+    return pa.table({"component": links[0], "other": links[1]})
 
 
 def _remaining_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
