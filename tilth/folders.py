@@ -2,9 +2,15 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# The subfolder to which a table is moved when a new one takes its place.
+REPLACED = ".replaced"
+
 
 class Folder:
     """A local, HDFS or object-store folder, for markers and listings. Spark moves the data."""
@@ -50,6 +56,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith("."))
 
+    def matching_files(self, pattern: str) -> list[str]:
+        """The names of the files, hidden or not, that match a wildcard pattern."""
+        entries = self._file_system.globStatus(self._locate(pattern)) or []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all the files under a subfolder."""
         return self._file_system.getContentSummary(self._locate(name)).getLength()
@@ -74,3 +85,32 @@ class Folder:
             stream.close()
         if self.has(name) or not self._file_system.rename(draft, self._locate(name)):
             raise FileExistsError(self.child(name))
+
+    def _move(self, source, target) -> None:
+        self._file_system.mkdirs(target.getParent())
+        if not self._file_system.rename(source, target):
+            raise OSError(f"cannot move {source} to {target}")
+
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """A free path to write to. What is written there is this folder when the block ends.
+
+        The old content stays in place until then, and stays for good if the block fails. Afterwards
+        it lies in ``.replaced`` beside the folder, from where it can be restored or cleared away.
+        """
+        current = self._file_system.makeQualified(self._locate())
+        if not self._file_system.exists(current):
+            yield self.path
+            return
+        version = f"{current.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft = self._hadoop_path(current.getParent(), f".{version}")
+        previous = self._hadoop_path(current.getParent(), f"{REPLACED}/{version}")
+        try:
+            yield draft.toString()
+            self._move(current, previous)
+            self._move(draft, current)
+        except BaseException:
+            if not self._file_system.exists(current):
+                self._move(previous, current)
+            self._file_system.delete(draft, True)
+            raise

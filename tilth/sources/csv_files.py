@@ -37,8 +37,10 @@ def _without_blank_lines(text: DataFrame) -> DataFrame:
     return text.where(~F.rtrim(first).eqNullSafe("") | F.coalesce(*others, F.lit(None)).isNotNull())
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, multi_line: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, into the table's declared types.
+def read_csv(
+    spark: SparkSession, path: str | list[str], table: Table, multi_line: bool = True
+) -> DataFrame:
+    """Read a CSV file, or a list or folder of files with one header, into the declared types.
 
     Fields are trimmed; empty, "NA" and unreadable ones are null. Undeclared columns are left out.
     Files whose headers differ fail the job instead of having their columns swapped.
@@ -47,7 +49,8 @@ def read_csv(spark: SparkSession, path: str, table: Table, multi_line: bool = Tr
     """
     # With a tab as the null value, a quoted empty field stays text and does not look absent.
     reader = spark.read.options(multiLine=multi_line, nullValue="\t", **_DIALECT)
-    compare_headers = not table.by_position and Folder(spark, path).has_folder()
+    has_several = len(path) > 1 if isinstance(path, list) else Folder(spark, path).has_folder()
+    compare_headers = has_several and not table.by_position
     text = _bind_columns(reader.csv(path, enforceSchema=not compare_headers), table)
     return _without_blank_lines(text).select(
         *[
@@ -61,9 +64,11 @@ def read_csv(spark: SparkSession, path: str, table: Table, multi_line: bool = Tr
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder with the rows as CSV files, each with a header and "NA" for null.
 
-    Sorted rows come back in order when the files are read in name order.
+    Sorted rows come back in order when the files are read in name order. If the write fails, the
+    old files stay.
     """
     writer = rows.write.options(
         maxRecordsPerFile=_RECORDS_PER_FILE, timestampNTZFormat=_TIME_FORMAT, **_DIALECT
     )
-    writer.csv(path, mode="overwrite", nullValue=domain.MISSING_TEXT, lineSep="\n")
+    with Folder(rows.sparkSession, path).replacement() as draft:
+        writer.csv(draft, nullValue=domain.MISSING_TEXT, lineSep="\n")

@@ -1,4 +1,7 @@
-"""Writing typed tables and publishing them by name."""
+"""Writing typed tables and publishing them by name.
+
+A table takes the place of an older one only once it is whole, so a failed write loses nothing.
+"""
 
 import posixpath
 import re
@@ -18,7 +21,8 @@ def read_back(rows: DataFrame, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at the path, and return the stored rows."""
-    rows.write.parquet(path, mode="overwrite")
+    with Folder(rows.sparkSession, path).replacement() as draft:
+        rows.write.parquet(draft)
     return read_back(rows, path)
 
 
@@ -30,12 +34,11 @@ def write_apart(
     The tables lie in ``path/COLUMN=VALUE`` and come from one pass and one commit, so each row
     is in exactly one of them. A value without rows gets an empty table.
     """
-    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "static")
+    folder, shape = Folder(rows.sparkSession, path), rows.drop(column).limit(0)
     # With a file open for each value, a task need not sort its rows by value first.
     open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(values) + 1)}
-    with default_settings(rows.sparkSession, open_files):
-        writer.parquet(path, mode="overwrite")
-    folder, shape = Folder(rows.sparkSession, path), rows.drop(column).limit(0)
+    with default_settings(rows.sparkSession, open_files), folder.replacement() as draft:
+        rows.write.partitionBy(column).parquet(draft)
     tables = {}
     for value in values:
         name = f"{column}={value}"
@@ -57,5 +60,6 @@ def publish(rows: DataFrame, destination: str, name: str, file_format: str = "cs
     if file_format == "csv":
         write_csv(rows, path)
     else:
-        rows.write.save(path, format=file_format, mode="overwrite")
+        with Folder(rows.sparkSession, path).replacement() as draft:
+            rows.write.save(draft, format=file_format)
     return path
