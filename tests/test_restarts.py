@@ -15,8 +15,8 @@ from tilth.plans.reports import sql as reports_sql
 from tilth.plans.reports import writer
 from tilth.plans.reports.jobs import run_all_reports
 from tilth.plans.upkeep import jobs, sql, tillage_report
-from tilth.plans.upkeep.cost_share import CURRENT_RECORDS, apply_log, upsert_records
-from tilth.sources.periods import Periods, with_file_time
+from tilth.plans.upkeep.cost_share import CURRENT_RECORDS, upsert_records
+from tilth.plans.upkeep.tillage_rows import REJECTED_RECORDS
 from tilth.sources.schemas import COST_SHARE, WATERSHED_TILLAGE
 from tilth.sources.store import Store
 from tilth.sources.tables import read_table
@@ -106,16 +106,17 @@ def test_deliveries_replace_whole_watershed_years_unless_they_are_older(spark, t
         tables = {"watershed_tillage_rows": stored, "export_files": [file]}
         return jobs.merge_new_exports(spark, write_tables(tmp_path / "data", tables), str(tmp_path))
 
-    deliver(2, "01,2017,5")
-    merged = deliver(1, "01,2017,7", "02,2017,NA", "NA,2017,9")
+    deliver(2, "01,2017,5", "03,NA,4")
+    for _ in range(2):
+        merged = deliver(1, "01,2017,7", "02,2017,NA", "NA,2017,9")
     expected = [
         ("01", 2016, None, 2, 200),
         ("01", 2017, "2_Tillage_Full.csv", 1, 5),
         ("02", 2017, "1_Tillage_Full.csv", 1, 0),
     ]
     assert_rows(merged, expected)
-    rejected = spark.read.parquet(f"{tmp_path}/delivered_tillage_records.parquet/verdict=rejected")
-    assert_rows(rejected.select("huc8", "area_acres"), [(None, 9)])
+    rejected = Store(spark, f"{tmp_path}/merged_tillage").read(REJECTED_RECORDS)
+    assert_rows(rejected.select("huc8", "area_acres"), [(None, 9), ("03", 4)])
 
 
 def test_of_two_files_in_a_folder_the_one_modified_last_is_merged(spark, tmp_path):
@@ -137,17 +138,24 @@ def test_the_order_of_batches_does_not_change_the_current_record(spark, tmp_path
     assert upsert_records(store, frame(spark, COST_SHARE, [first, winner])).isEmpty()
 
 
-def test_a_late_row_has_only_its_own_period_applied_again(spark, tmp_path):
-    log = [{"record_id": year, "recorded_at": datetime(year, 1, 1)} for year in (2006, 2011, 2016)]
+def test_a_late_row_with_a_narrower_id_replaces_nothing(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    apply_log(store, frame(spark, COST_SHARE, log))
-    apply_log(store, frame(spark, COST_SHARE, [*log, {"recorded_at": datetime(2007, 1, 1)}]))
-    assert store.version == 4
-    assert store.read(CURRENT_RECORDS).count() == 4
+    for year in (2018, 2010):
+        batch = frame(spark, COST_SHARE, [{"recorded_at": datetime(year, 1, 1)}])
+        upsert_records(store, batch.withColumn("record_id", F.col("record_id").cast("int")))
+    assert_rows(store.read(CURRENT_RECORDS).select(F.year("recorded_at")), [(2018,)])
+
+
+def test_two_logs_of_equal_size_both_land(spark, tmp_path):
+    for record_id, year in ((1, 2016), (2, 2018)):
+        log = [{"record_id": record_id, "recorded_at": datetime(year, 1, 1)}]
+        data_dir = write_tables(tmp_path / str(year), {COST_SHARE.name: log})
+        stored = jobs.cost_share_upsert(spark, data_dir, str(tmp_path))
+    assert_rows(stored.select("record_id"), [(1,), (2,)])
 
 
 def test_monthly_loads_resume_and_need_no_older_rows(spark, awkward_dir, tmp_path):
-    tillage = read_table(spark, awkward_dir, WATERSHED_TILLAGE)
+    tillage = read_table(spark, awkward_dir, WATERSHED_TILLAGE).withColumn("input_file", F.lit("a"))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         stop_at_commit(patch, 2)
         tillage_report.load_new_months(Store(spark, str(tmp_path)), tillage, months_per_commit=1)
@@ -163,30 +171,45 @@ def test_monthly_loads_resume_and_need_no_older_rows(spark, awkward_dir, tmp_pat
     assert_matches_sql(report, sql.INCREMENTAL_TILLAGE_REFRESH, awkward_dir)
 
 
-def test_a_loaded_month_between_two_new_ones_is_not_added_again(spark, tmp_path):
+@pytest.fixture
+def refresh(spark, tmp_path):
+    def refreshed_acres(folder, *rows):
+        """The report's acres after a refresh from a folder, whose table these rows replace."""
+        if rows:
+            write_tables(tmp_path / folder, {WATERSHED_TILLAGE.name: rows})
+        report = jobs.incremental_tillage_refresh(spark, str(tmp_path / folder), str(tmp_path))
+        return [row.tillage_acres for row in report.collect()]
+
+    return refreshed_acres
+
+
+def test_a_loaded_month_between_two_new_ones_is_not_added_again(refresh):
     rows = [{"exported_at": datetime(2020, month, 1)} for month in (1, 2, 3)]
-    store = Store(spark, str(tmp_path))
-    tillage_report.load_new_months(store, frame(spark, WATERSHED_TILLAGE, rows[1:2]))
-    tillage_report.load_new_months(store, frame(spark, WATERSHED_TILLAGE, rows))
-    assert_rows(store.read(tillage_report.TILLAGE_REPORT).select("tillage_acres"), [(300,)])
+    assert refresh("data", rows[1]) == [100]
+    assert refresh("data", *rows) == [300]
 
 
-def test_a_late_export_of_a_loaded_month_is_added_once(spark, tmp_path):
+def test_a_late_export_of_a_loaded_month_is_added_once(refresh):
     on_time, late = {"source_file": "a.csv"}, {"source_file": "b.csv", "area_acres": 5.0}
-    store = Store(spark, str(tmp_path))
-    for rows in ([on_time], [on_time, late], [late]):
-        tillage_report.load_new_months(store, frame(spark, WATERSHED_TILLAGE, rows))
-    assert_rows(store.read(tillage_report.TILLAGE_REPORT).select("tillage_acres"), [(105,)])
-
-
-def test_files_older_than_a_period_are_not_opened_for_it(spark, tmp_path):
-    for year in (2016, 2017):
-        add_file(tmp_path, WATERSHED_TILLAGE, [{"year": year}])
-    older = min(tmp_path.glob("*/*.parquet"))
-    os.utime(older, (86_400, 86_400))
-    tillage = with_file_time(read_table(spark, str(tmp_path), WATERSHED_TILLAGE))
-    periods = Periods(tillage, F.col("year"))
-    assert periods.row_counts == {2016: 1, 2017: 1}
-    # Corrupted on purpose, so that opening it would fail.
-    older.write_text("not Parquet")
-    assert_rows(periods.rows_of([2017]).select("year"), [(2017,)])
+    assert refresh("first", on_time) == [100]
+    assert refresh("second", late) == refresh("both", on_time, late) == [105]
+
+
+def test_an_export_may_come_in_several_files_and_none_is_opened_twice(refresh, tmp_path):
+    add_file(tmp_path / "data", WATERSHED_TILLAGE, [{}])
+    assert refresh("data") == [100]
+    (loaded,) = tmp_path.glob("data/*/*.parquet")
+    before = loaded.stat()
+    # Corrupted on purpose, with its size and time kept, so that opening it would fail.
+    loaded.write_bytes(bytes(before.st_size))
+    os.utime(loaded, ns=(before.st_atime_ns, before.st_mtime_ns))
+    add_file(tmp_path / "data", WATERSHED_TILLAGE, [{"area_acres": 5.0}])
+    assert refresh("data") == refresh("data") == [105]
+    add_file(tmp_path / "data", WATERSHED_TILLAGE, [{"area_acres": 5.0}])
+    assert refresh("data") == [110]
+
+
+def test_other_rows_for_a_loaded_export_in_the_same_file_are_refused(refresh):
+    refresh("data", {})
+    with pytest.raises(ValueError, match="loaded exports have changed"):
+        refresh("data", {}, {"area_acres": 5.0})

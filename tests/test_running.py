@@ -6,8 +6,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from tests.building import TILLAGE_HEADER, write_files
+from tests.comparing import assert_rows
 from tilth import cli, workspace
 from tilth.catalog import JOBS
+from tilth.domain import NO_TILL
 from tilth.session import default_settings
 
 
@@ -24,7 +27,14 @@ def test_the_readme_describes_every_job():
     assert [name for name in JOBS if f"- `{name}`: " not in readme] == []
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job"], ["panel_gaps", "--data", "somewhere"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["no_such_job"],
+        ["panel_gaps", "--data", "somewhere"],
+        ["panel_gaps", "--input", "no_such_table=somewhere", "--out", "somewhere"],
+    ],
+)
 def test_a_wrong_command_line_is_refused(arguments):
     with pytest.raises(SystemExit, match="2"):
         cli.main(arguments)
@@ -47,6 +57,31 @@ def test_a_job_run_from_the_command_line_leaves_its_result(
     assert spark.conf.get("spark.sql.session.timeZone") == session_zone
 
 
+def test_the_command_line_leads_from_an_export_folder_to_the_main_report(spark, tmp_path):
+    # These files are made up.
+    cover_header = TILLAGE_HEADER.replace("Tillage Method", "Winter Cover")
+    files = {
+        "inbox/a CoverCrop_Full.csv": f"{cover_header}\n07080205,,Corn,Cover Crop,2015,30,1M,1%",
+        "inbox/a Tillage_Full.csv": f"{TILLAGE_HEADER}\n07080205,,Corn,{NO_TILL},2015,70,1M,1%",
+        "other project/log.csv": (
+            "practiceName,huc12Code,appliedYear,appliedAmountTotal\nCover Crop,070802050101,2015,9"
+        ),
+    }
+    write_files(tmp_path, files)
+    out = f"{tmp_path}/out"
+    for job in ("cover_crop_from_files", "tillage_from_files"):
+        cli.main([job, "--input", f"export_files={tmp_path}/inbox", "--out", out])
+    cli.main(["watershed_practices_wide", "--data", out, "--out", out])
+    (written,) = Path(out, "watershed_practices_wide.csv").glob("part-*")
+    assert written.read_text().splitlines()[1:] == ["07080205,2015,Corn,30.0,70.0,NA,NA,NA"]
+
+    report = f"watershed_cover_crop={out}/watershed_cover_crop.csv"
+    log = f"cost_share_records={tmp_path}/other project/log.csv"
+    cli.main(["cost_share_comparison", "--input", report, "--input", log, "--out", out])
+    compared = spark.read.parquet(f"{out}/cost_share_comparison.parquet")
+    assert_rows(compared, [("07080205", 2015, 30, 9)])
+
+
 def test_default_settings_yield_to_the_user_and_are_undone(spark):
     chosen, open_key = "spark.sql.shuffle.partitions", "spark.sql.pivotMaxValues"
     with default_settings(spark, {chosen: "1", open_key: "5"}):

@@ -12,20 +12,21 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
-from tests.building import TILLAGE_HEADER, awkward_tables, frame, write_files, write_tables
+from tests.building import TILLAGE_HEADER, frame, write_files, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 from tilth.plans.intake.files import find_faults
 from tilth.plans.intake.jobs import export_file_inventory
 from tilth.plans.upkeep.jobs import merge_new_exports
 from tilth.plans.upkeep.sql import MERGE_NEW_EXPORTS
+from tilth.plans.views.jobs import chosen_exports
 from tilth.session import default_settings
 from tilth.sources import sinks
 from tilth.sources.archive import unpack_archive
 from tilth.sources.csv_files import read_csv, write_csv
-from tilth.sources.deliveries import delivered_exports, delivered_files, read_exports
+from tilth.sources.deliveries import delivered_exports, export_times, read_exports
 from tilth.sources.exports import export_rows
 from tilth.sources.schemas import COST_SHARE, DISTRICT_TILLAGE, EXPORT_FILES, STATE_COVER
-from tilth.sources.tables import read_table
+from tilth.sources.tables import Inputs, read_table
 from tilth.sources.task_files import TaskFolder
 from tilth.streaming.jobs import stream_export_ingest
 from tilth.streaming.sql import STREAM_EXPORT_INGEST
@@ -90,6 +91,14 @@ def test_a_state_summary_must_have_three_columns(spark, tmp_path, header):
         read_table(spark, data_dir, STATE_COVER)
 
 
+def test_a_plain_csv_file_under_its_own_name_is_read_by_several_tasks(spark, tmp_path):
+    write_files(tmp_path, {"Iowa 2005.txt": "Year,Crd Name\n" + "2017,North\n" * 1_000_000})
+    paths = {DISTRICT_TILLAGE.name: f"{tmp_path}/Iowa 2005.txt"}
+    rows = read_table(spark, Inputs(paths=paths, plain_csv=paths.keys()), DISTRICT_TILLAGE)
+    assert rows.rdd.getNumPartitions() > 1
+    assert_rows(rows.groupBy(*rows.columns).count(), [(2017, "North", 1_000_000)])
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="cost_share_records.parquet"):
         read_table(spark, str(tmp_path), COST_SHARE)
@@ -123,19 +132,23 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert_rows(export_rows(files).select("huc8_name", "year"), [(name, 2017)])
 
 
-@pytest.mark.parametrize("lines_per_piece", [1, 7])
-def test_files_read_in_pieces_give_the_same_records(spark, tmp_path, monkeypatch, lines_per_piece):
-    texts = [file["file_text"] for file in awkward_tables()["export_files"]]
-    texts.append('\n\n"Huc8\n",Year\n' + '"a\n\nb,\n""c""\n",2017\n' * 300)
-    write_files(tmp_path, {f"{n} +%41_Tillage_Full": text for n, text in enumerate(texts)})
-    whole = find_faults(read_exports(spark, str(tmp_path))).collect()
+@pytest.mark.parametrize("mebibytes", [15, 19])
+def test_a_large_file_with_a_stray_quote_gives_exactly_its_records(spark, tmp_path, mebibytes):
+    record = f'"two\nlines {"x" * 80}",1\n'
+    count = mebibytes * 2**20 // len(record)
+    write_files(tmp_path, {"a_Tillage_Full.csv": 'Crop,Area Acres\n8" rows,1\n' + record * count})
+    rows = export_rows(read_exports(spark, str(tmp_path)))
+    assert_rows(rows.selectExpr("count(*)", "sum(area_acres)"), [(count + 1, count + 1)])
+
 
-    monkeypatch.setattr("tilth.sources.deliveries._WHOLE_FILE_BYTES", 4500)
-    monkeypatch.setattr("tilth.sources.large_files._LINES_PER_PIECE", lines_per_piece)
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        exports = read_exports(spark, str(tmp_path))
-    assert 0 < exports.where("records_before IS NULL").count() < len(texts) < exports.count()
-    assert_rows(find_faults(exports), whole)
+def test_only_an_export_that_is_too_large_to_read_fails_the_inventory(spark, tmp_path):
+    files = {"a_Tillage_Full.csv": "Huc8\n01\n", "backup.zip": "x" * 500}
+    write_files(tmp_path / "export_files", files)
+    with default_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        assert len(export_file_inventory(spark, str(tmp_path)).collect()) == 2
+        write_files(tmp_path / "export_files", {"b_Tillage_Full.csv": "x" * 500})
+        with pytest.raises(Py4JJavaError, match="b_Tillage_Full.csv"):
+            export_file_inventory(spark, str(tmp_path)).collect()
 
 
 def test_a_stray_quote_does_not_swallow_later_records(spark):
@@ -175,10 +188,42 @@ def test_the_inventory_of_a_folder_shows_empty_and_ignored_files(spark, tmp_path
     assert_rows(inventory.select("file_path", "practice", "record_count"), expected)
 
 
+def test_the_inventory_of_a_folder_keeps_odd_and_hidden_names(spark, tmp_path):
+    files = {"é +%41_Tillage_Full": "Huc8\n01\n", "_notes.txt": "x", "a b/c+d%20.txt": ""}
+    write_files(tmp_path / "a b/export_files", files)
+    inventory = export_file_inventory(spark, str(tmp_path / "a b"))
+    assert_rows(inventory.select("file_path", "record_count"), zip(files, (1, None, None)))
+
+
+@pytest.mark.parametrize("job", [export_file_inventory, chosen_exports, stream_export_ingest])
+def test_an_export_that_spark_would_pass_over_is_named(spark, tmp_path, job):
+    write_files(tmp_path / "export_files", {**DELIVERY, "_a_Tillage_Full.csv": "Huc8\n01\n"})
+    with pytest.raises(ValueError, match="rename .*_a_Tillage_Full.csv"):
+        job(spark, str(tmp_path))
+
+
+def test_the_chosen_exports_come_with_their_sizes(spark, tmp_path):
+    write_files(tmp_path / "export_files", DELIVERY)
+    expected = [("a Tillage_Full (1).csv.bak", 8), ("b_CoverCrop_Full.csv", 8)]
+    assert_rows(chosen_exports(spark, str(tmp_path)), expected)
+
+
+def test_only_wanted_files_that_an_inbox_lacks_are_unpacked(spark, tmp_path):
+    def unpack(*names):
+        archived = [{"file_path": name, "file_text": "Huc8"} for name in names]
+        data_dir = write_tables(tmp_path / "data", {"export_files": archived})
+        with delivered_exports(spark, data_dir, "cover", inbox=f"{tmp_path}/inbox"):
+            return {path.name: path.stat().st_ino for path in (tmp_path / "inbox").iterdir()}
+
+    first = unpack("a CoverCrop_Full", "a Tillage_Full", "notes")
+    second = unpack("a CoverCrop_Full", "b CoverCrop_Full")
+    assert first.items() < second.items() and len(second) == 2
+
+
 def test_file_times_are_read_in_utc(spark, tmp_path):
-    folder = write_files(tmp_path / "export_files", {"a.csv": TILLAGE_HEADER})
-    os.utime(Path(folder, "a.csv"), (86_400, 86_400))
-    times = delivered_files(spark, str(tmp_path)).select("modified_at")
+    folder = write_files(tmp_path / "export_files", {"Tillage_Full": TILLAGE_HEADER})
+    os.utime(Path(folder, "Tillage_Full"), (86_400, 86_400))
+    times = export_times(spark, str(tmp_path), "tillage").select("modified_at")
     assert_rows(times, [(datetime(1970, 1, 2),)])
 
 
@@ -226,6 +271,23 @@ def test_publishing_replaces_one_table_and_leaves_the_others(spark, tmp_path):
     assert spark.read.parquet(other).count() == 3
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_a_failed_write_leaves_the_published_table_as_it_was(spark, tmp_path, file_format):
+    def published(path):
+        return spark.read.load(path, file_format, "id bigint", header=True)
+
+    path = sinks.publish(spark.range(2), str(tmp_path), "report", file_format)
+    failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('made to fail')) AS id")
+    with pytest.raises(Exception, match="made to fail"):
+        sinks.publish(failing, str(tmp_path), "report", file_format)
+    assert_rows(published(path), [(0,), (1,)])
+
+    sinks.publish(spark.range(1), str(tmp_path), "report", file_format)
+    assert_rows(published(path), [(0,)])
+    (previous,) = (tmp_path / ".replaced").iterdir()
+    assert_rows(published(str(previous)), [(0,), (1,)])
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/../b", "/etc"])
 def test_a_published_name_cannot_reach_outside_the_destination(spark, tmp_path, name):
     with pytest.raises(ValueError, match="table's name"):

@@ -3,12 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
+from tilth.session import default_settings
 from tilth.sources.store import REMOVED, KeyedTable, Store
 
-NOTES = KeyedTable("notes", {"key": "int", "note": "string"}, keys=("key",))
+NOTES = KeyedTable("notes", {"key": "int", "note": "string"}, keys=("key",), sorted_by="key")
 LOG = KeyedTable("log", NOTES.columns)
 
 
@@ -29,9 +31,7 @@ def test_a_new_store_is_empty(spark, tmp_path):
     assert store.read(NOTES).isEmpty()
 
 
-@pytest.mark.parametrize("cheap_bytes", [0, 2**20])
-def test_rows_replace_all_that_their_key_had(spark, tmp_path, notes, monkeypatch, cheap_bytes):
-    monkeypatch.setattr("tilth.sources.store._CHEAP_SHUFFLE_BYTES", cheap_bytes)
+def test_rows_replace_all_that_their_key_had(spark, tmp_path, notes):
     store = Store(spark, str(tmp_path))
     store.write(NOTES, notes((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
     before = store.read(NOTES)
@@ -42,6 +42,35 @@ def test_rows_replace_all_that_their_key_had(spark, tmp_path, notes, monkeypatch
     assert before.count() == 5
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the Parquet scans of a plan hand on."""
+    with default_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plain = rows.select("*")
+        plain.collect()
+    leaves = plain._jdf.queryExecution().executedPlan().collectLeaves()
+    count = leaves.size()
+    scans = filter(lambda leaf: "parquet" in leaf.nodeName(), map(leaves.apply, range(count)))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.mark.parametrize("size", [100_000, 1_000_000])
+def test_a_lookup_reads_a_few_pages_however_large_the_table_is(spark, tmp_path, notes, size):
+    store = Store(spark, str(tmp_path))
+    store.write(NOTES, spark.range(size).selectExpr(f"id * 7919 % {size} AS key", "'old' AS note"))
+    store.write(NOTES, notes((5, "new"), (None, "no key"), (6, "other")))
+    keys = spark.createDataFrame([5, 40_000, size - 1, size, None], "bigint").toDF("key")
+    found = store.read(NOTES, matching=keys)
+    assert_rows(found, [(5, "new"), (40_000, "old"), (size - 1, "old"), (None, "no key")])
+    assert rows_scanned(found) < 5000
+
+
+def test_a_lookup_of_many_scattered_keys_finds_them_all(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.write(NOTES, spark.range(50_000).selectExpr("id AS key", "'' AS note"))
+    found = store.read(NOTES, matching=spark.range(-70, 60_000, 7).toDF("key"))
+    assert_rows(found.select("key"), zip(range(0, 50_000, 7)))
+
+
 def test_writes_to_several_tables_appear_together_or_not_at_all(spark, tmp_path, notes):
     stopped = Store(spark, str(tmp_path))
     stopped.write(NOTES, notes((1, "lost")))

@@ -4,29 +4,34 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.catalog import JOB_MODULES, JOBS, jobs_in
 from tilth.session import build_session
+from tilth.sources import schemas
 from tilth.sources.sinks import publish, read_back
+from tilth.sources.tables import DataDir, Inputs
+
+_TABLES = [table.name for table in (*schemas.INPUTS, schemas.COVER_REPORT, schemas.TILLAGE_REPORT)]
 
 
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
 
-def job_listing() -> str:
+def job_listing(modules: Sequence[ModuleType] = JOB_MODULES) -> str:
     """Every job with its purpose, by subject."""
     lines = []
-    for module in JOB_MODULES:
+    for module in modules:
         lines += ["", _summary(module)]
         lines += [f"  {name:<30}{_summary(job)}" for name, job in jobs_in(module).items()]
     return "\n".join(lines[1:])
 
 
 def run_job(
-    spark: SparkSession, name: str, data_dir: str, out_dir: str, publish_dir: str | None = None
+    spark: SparkSession, name: str, data_dir: DataDir, out_dir: str, publish_dir: str | None = None
 ) -> DataFrame:
     """Run a job by name. The result of one that stores nothing itself goes to ``NAME.parquet``."""
     job = JOBS[name]
@@ -36,11 +41,34 @@ def run_job(
     return result if folders else read_back(result, publish(result, out_dir, name, "parquet"))
 
 
+def _named_path(argument: str) -> tuple[str, str]:
+    table, _, path = argument.partition("=")
+    if table not in _TABLES or not path:
+        raise argparse.ArgumentTypeError(f"give TABLE=PATH with one of {', '.join(_TABLES)}")
+    return table, path
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Read the command line, run the job and show the first rows of its result."""
     parser = argparse.ArgumentParser(prog="tilth", description=__doc__)
     parser.add_argument("job", help="the job to run, or 'list' to see them all")
     parser.add_argument("--data", help="the folder with the input tables")
+    parser.add_argument(
+        "--input",
+        action="append",
+        type=_named_path,
+        default=[],
+        metavar="TABLE=PATH",
+        help="take this table from its own path (may be repeated)",
+    )
+    parser.add_argument(
+        "--plain-csv",
+        action="append",
+        choices=_TABLES,
+        default=[],
+        metavar="TABLE",
+        help="no field of this CSV table holds a line break, so it can be split (may be repeated)",
+    )
     parser.add_argument("--out", help="the folder for results and stored tables")
     parser.add_argument("--publish", help="the shared destination (default: OUT/published)")
     parser.add_argument("--master", help="the Spark master (default: as spark-submit sets it)")
@@ -49,10 +77,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(job_listing())
     elif options.job not in JOBS:
         parser.error(f"there is no job {options.job!r}; 'list' shows them all")
-    elif not (options.data and options.out):
-        parser.error("a job needs --data and --out")
+    elif not ((options.data or options.input) and options.out):
+        parser.error("a job needs --data or --input, and --out")
     else:
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger("tilth").setLevel(logging.INFO)
         spark = build_session(options.master)
-        run_job(spark, options.job, options.data, options.out, options.publish).show(truncate=40)
+        inputs = Inputs(options.data, dict(options.input), options.plain_csv)
+        run_job(spark, options.job, inputs, options.out, options.publish).show(truncate=40)

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.workspace import cut_lineage
-
 _KINDS = ("inner", "left", "full", "semi", "anti")
 
 
@@ -31,16 +29,3 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 def natural_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Join on every column name that the two tables share."""
     return join_on(left, right, [name for name in left.columns if name in right.columns], how)
-
-
-def narrow_to_keys(rows: DataFrame, keys: DataFrame, most_keys: int = 2_000_000) -> DataFrame:
-    """Thin the rows out, ahead of a shuffle, to about those that match a row of ``keys``.
-
-    No matching row is lost, but others may stay, so an exact join or filter has to follow. The
-    keys are counted and then broadcast as eight-byte hashes; beyond ``most_keys`` all rows stay.
-    """
-    key_hash = F.xxhash64(*keys.columns)
-    hashes = cut_lineage(keys.select(key_hash.alias("_key_hash")).distinct())
-    if hashes.count() > most_keys:
-        return rows
-    return rows.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "semi")

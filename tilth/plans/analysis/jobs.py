@@ -5,64 +5,64 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth.plans.analysis import cost_share, cover, crops, tillage
 from tilth.plans.panels import cover_shares
 from tilth.sources.schemas import COST_SHARE, WATERSHED_COVER, WATERSHED_TILLAGE
-from tilth.sources.tables import read_table, read_tables
+from tilth.sources.tables import DataDir, read_table, read_tables
 
 
-def _shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def _shares(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return cover_shares(read_table(spark, data_dir, WATERSHED_COVER))
 
 
-def cover_crop_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_crop_yearly_change(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Track each watershed's cover-crop share from year to year, with a three-year mean."""
     return cover.yearly_change(_shares(spark, data_dir))
 
 
-def top_adopting_watersheds(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_adopting_watersheds(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rank the ten watersheds with the highest cover-crop share in each region and year."""
     return cover.top_adopters(_shares(spark, data_dir))
 
 
-def cover_share_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_share_outliers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Flag cover-crop shares far from a watershed's usual level, as likely mapping errors."""
     return cover.outlying_years(_shares(spark, data_dir))
 
 
-def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_share_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Summarise how cover-crop shares are spread over the watersheds of each region and year."""
     return cover.share_quantiles(_shares(spark, data_dir))
 
 
-def practice_adoption_by_crop(spark: SparkSession, data_dir: str) -> DataFrame:
+def practice_adoption_by_crop(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare how much of each crop is under cover crops and in conservation tillage."""
     return crops.adoption_by_crop(*read_tables(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE))
 
 
-def dominant_tillage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_tillage_transitions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count how watersheds move between leading tillage classes from one year to the next."""
     return tillage.class_transitions(read_table(spark, data_dir, WATERSHED_TILLAGE))
 
 
-def conservation_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def conservation_streaks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find each watershed's longest run of years with mostly conservation tillage."""
     return tillage.longest_streaks(read_table(spark, data_dir, WATERSHED_TILLAGE))
 
 
-def high_residue_model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_residue_model_grid(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give a model a gap-free yearly series of high-residue tillage for every watershed."""
     return tillage.high_residue_grid(read_table(spark, data_dir, WATERSHED_TILLAGE))
 
 
-def cost_share_by_practice(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_share_by_practice(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Total the current cost-share records by watershed, practice and year, and over the years."""
     return cost_share.totals_by_practice(read_table(spark, data_dir, COST_SHARE))
 
 
-def approx_funded_subwatersheds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_funded_subwatersheds(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate how many subwatersheds each subsidised practice reached, per year and so far."""
     return cost_share.subwatersheds_reached(read_table(spark, data_dir, COST_SHARE))
 
 
-def cost_share_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_share_before_after(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare cover-crop shares around a first cost share with those of watersheds never funded."""
     log = read_table(spark, data_dir, COST_SHARE)
     return cost_share.shares_around_first_funding(_shares(spark, data_dir), log)

@@ -10,63 +10,63 @@ from tilth.sources.schemas import (
     WATERSHED_COVER,
     WATERSHED_TILLAGE,
 )
-from tilth.sources.tables import read_table, read_tables
+from tilth.sources.tables import DataDir, read_table, read_tables
 
 
-def _watershed_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _watershed_tables(spark: SparkSession, data_dir: DataDir) -> list[DataFrame]:
     return read_tables(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE)
 
 
-def duplicate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_exports(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find files that are plain copies of an earlier one, and so have their acres counted twice."""
     return versions.find_copies(*_watershed_tables(spark, data_dir))
 
 
-def latest_export_cover_crop(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_export_cover_crop(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Report cover crop from the newest exports alone, with the acres that stacking adds."""
     return versions.newest_cover_crop(read_table(spark, data_dir, WATERSHED_COVER))
 
 
-def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_revisions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show what each tillage export added, removed or changed against the one before it."""
     return versions.find_revisions(read_table(spark, data_dir, WATERSHED_TILLAGE))
 
 
-def cropland_denominator_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cropland_denominator_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find watersheds whose cropland is not one positive figure, as every percent rests on it."""
     return figures.unsteady_croplands(*_watershed_tables(spark, data_dir))
 
 
-def reported_percent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_percent_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check, file by file, that reported percents agree with area and cropland."""
     return figures.percent_gaps(*_watershed_tables(spark, data_dir))
 
 
-def cover_tillage_area_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_tillage_area_balance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check that the cover and tillage maps account for about the same land."""
     return figures.area_balance(*_watershed_tables(spark, data_dir))
 
 
-def district_fault_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_fault_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Name the districts whose missing or mis-scaled values blank or inflate a state figure."""
     return figures.district_faults(*read_tables(spark, data_dir, DISTRICT_COVER, DISTRICT_TILLAGE))
 
 
-def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every spelling of a label with its usual form, as exact matching splits variants."""
     return names.label_spellings(*_watershed_tables(spark, data_dir))
 
 
-def watershed_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def watershed_directory(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each watershed code one name and its coverage, to label the reports with."""
     return names.directory(*_watershed_tables(spark, data_dir))
 
 
-def panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the runs of years for which a watershed's cover or tillage export must be ordered."""
     return coverage.missing_years(*_watershed_tables(spark, data_dir))
 
 
-def cost_share_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_share_unmatched(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Account for the cost share that the comparison with observed acres leaves out."""
     return coverage.unmatched_cost_share(*read_tables(spark, data_dir, WATERSHED_COVER, COST_SHARE))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.aggregates import known_sum, strict_mean, strict_sum
 from tilth.functions.labels import is_cover_crop
-from tilth.operators.joins import narrow_to_keys, natural_join
+from tilth.operators.joins import natural_join
 from tilth.operators.ordering import with_predecessor
 from tilth.plans.editions import WATERSHED_YEAR, exports_of, mark_newest
 from tilth.plans.measures import both_practices
@@ -119,8 +119,7 @@ def find_revisions(tillage: DataFrame) -> DataFrame:
         F.col("previous.source_file").alias("previous_file"),
         F.inline(sides),
     )
-    revised = narrow_to_keys(tillage, comparisons.select(*WATERSHED_YEAR))
-    cells = revised.groupBy(*exports.columns, *cell).agg(strict_sum("area_acres").alias("acres"))
+    cells = tillage.groupBy(*exports.columns, *cell).agg(strict_sum("area_acres").alias("acres"))
     keys = [*WATERSHED_YEAR, "new_file", "new_at", *cell, "previous_file"]
     is_new = F.col("is_new")
     return (

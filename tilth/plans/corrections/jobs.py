@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth.plans.corrections.rows import corrected_wide_report, count_corrections
 from tilth.plans.reports.writer import WATERSHED_WIDE, ReportWriter
 from tilth.sources.schemas import WATERSHED_COVER, WATERSHED_TILLAGE
-from tilth.sources.tables import read_tables
+from tilth.sources.tables import DataDir, read_tables
 
 _CORRECTED_WIDE = replace(WATERSHED_WIDE, name="corrected_practices_wide")
 
 
 def corrected_practices_wide(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Store the main report with values corrected and no watershed-year counted twice."""
     cover, tillage = read_tables(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE)
@@ -21,6 +21,6 @@ def corrected_practices_wide(
     return ReportWriter(spark, out_dir).store(_CORRECTED_WIDE, report)
 
 
-def correction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the rows and acres that each kind of correction touches."""
     return count_corrections(*read_tables(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE))

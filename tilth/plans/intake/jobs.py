@@ -17,11 +17,11 @@ from tilth.sources.schemas import (
     Table,
 )
 from tilth.sources.sinks import write_apart, write_table
-from tilth.sources.tables import read_table
+from tilth.sources.tables import DataDir, read_table
 from tilth.workspace import output_path
 
 
-def _by_name(spark: SparkSession, data_dir: str, *tables: Table) -> dict[str, DataFrame]:
+def _by_name(spark: SparkSession, data_dir: DataDir, *tables: Table) -> dict[str, DataFrame]:
     return {table.name: read_table(spark, data_dir, table) for table in tables}
 
 
@@ -32,12 +32,14 @@ def _quarantine(checked: DataFrame, reason: str, path: str) -> DataFrame:
     return write_apart(judged, path, "verdict", ["quarantine", "clean"])["quarantine"]
 
 
-def export_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_file_inventory(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the delivered files, with each export's header, missing columns and record count."""
     return files.take_inventory(delivered_files(spark, data_dir))
 
 
-def stack_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stack_export_files(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
+) -> DataFrame:
     """Store the records of all delivered exports as one typed table, matched by column name."""
     path = output_path(spark, out_dir, "stacked_exports.parquet")
     with delivered_exports(spark, data_dir) as exports:
@@ -45,7 +47,7 @@ def stack_export_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def quarantine_export_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Store malformed and sound export records apart, and list the malformed with their reason."""
     path = output_path(spark, out_dir, "export_records.parquet")
@@ -55,7 +57,7 @@ def quarantine_export_records(
 
 
 def clean_numeric_columns(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Store all watershed and district rows as one table of plain numbers, measured in acres."""
     tables = _by_name(
@@ -65,14 +67,14 @@ def clean_numeric_columns(
     return write_table(cleaning.clean_numbers(tables), path)
 
 
-def repair_watershed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_watershed_codes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Map codes that were damaged by being read as numbers back to their full digit strings."""
     tables = _by_name(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE, COST_SHARE)
     return cleaning.code_repairs(tables)
 
 
 def validate_tillage_rows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Store failing and passing tillage rows apart, and list the failing with their reasons."""
     checked = cleaning.check_tillage_rows(read_table(spark, data_dir, WATERSHED_TILLAGE))
@@ -90,12 +92,12 @@ def validate_tillage_rows(
     )
 
 
-def fill_missing_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_areas(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rescue the tillage totals that a missing area blanks, from that row's reported percent."""
     return cleaning.estimate_missing_areas(read_table(spark, data_dir, WATERSHED_TILLAGE))
 
 
-def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_round_trip(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Hand the cost-share records on as CSV, and return them as the next job will read them."""
     path = output_path(spark, out_dir, "cost_share_handoff.csv")
     write_csv(read_table(spark, data_dir, COST_SHARE), path)
@@ -103,7 +105,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def widen_cover_classes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Store winter-cover acres with a column per label, and list the cells and their conflicts."""
     cells = widening.cover_class_cells(read_table(spark, data_dir, WATERSHED_COVER))

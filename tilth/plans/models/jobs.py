@@ -11,61 +11,61 @@ from tilth.sources.schemas import (
     WATERSHED_COVER,
     WATERSHED_TILLAGE,
 )
-from tilth.sources.tables import read_table, read_tables
+from tilth.sources.tables import DataDir, read_table, read_tables
 
 
-def _shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def _shares(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return cover_shares(read_table(spark, data_dir, WATERSHED_COVER))
 
 
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def _profiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return tillage_profiles(read_table(spark, data_dir, WATERSHED_TILLAGE))
 
 
-def balance_district_tillage(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_district_tillage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Adjust district tillage acres to the state's published class mix, keeping their totals."""
     districts, published = read_tables(spark, data_dir, DISTRICT_TILLAGE, STATE_TILLAGE)
     return balancing.balance_to_published(districts, published)
 
 
-def cover_crop_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_crop_trends(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fit a straight-line trend to every watershed's cover-crop share."""
     return cover_series.linear_trends(_shares(spark, data_dir))
 
 
-def watershed_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def watershed_year_effects(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give a yearly cover-crop series that is not bent by watersheds entering and leaving."""
     return cover_series.adjusted_yearly_means(_shares(spark, data_dir))
 
 
-def forecast_cover_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_cover_share(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Forecast each watershed's cover-crop share a year ahead, tested on the last five years."""
     return cover_series.forecast_shares(_shares(spark, data_dir))
 
 
-def cost_share_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_share_regression(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure how closely cover-crop acres follow cost share, at once and up to three years on."""
     cover, log = read_tables(spark, data_dir, WATERSHED_COVER, COST_SHARE)
     return cost_share_fits.lagged_regressions(cover, log)
 
 
-def robust_cost_share_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_cost_share_fit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the cover-crop acres to expect from cost share, by a fit that resists outliers."""
     cover, log = read_tables(spark, data_dir, WATERSHED_COVER, COST_SHARE)
     return cost_share_fits.robust_expected_acres(cover, log)
 
 
-def cost_share_adoption_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_share_adoption_effect(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate the cover-crop acres that cost share added in each watershed."""
     tables = read_tables(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE, COST_SHARE)
     return added_acres.estimate_added_acres(*tables)
 
 
-def similar_watersheds(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_watersheds(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find each watershed's five nearest peers by tillage mix, for comparison."""
     return profiles.find_peers(_profiles(spark, data_dir))
 
 
-def cluster_tillage_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_tillage_profiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group watersheds into four kinds by their tillage mix."""
     return profiles.cluster_profiles(_profiles(spark, data_dir))

@@ -14,12 +14,15 @@ _COST_SHARE = "cover_crop_huc8_cost_share"
 
 
 def observed_acres(cover: DataFrame) -> DataFrame:
-    """Cover-crop acres over all crops by ``id_huc8`` and ``year``, as ``observed_acres``."""
-    return (
-        cover.where(is_cover_crop())
-        .groupBy(F.col("huc8").alias("id_huc8"), "year")
-        .agg(strict_sum("area_acres").alias("observed_acres"))
-    )
+    """Cover-crop acres over all crops by ``id_huc8`` and ``year``, as ``observed_acres``.
+
+    It takes the stacked cover rows or the cover-crop report.
+    """
+    if "cover_crop_acres" not in cover.columns:
+        report_names = {"huc8": "id_huc8", "area_acres": "cover_crop_acres"}
+        cover = cover.where(is_cover_crop()).withColumnsRenamed(report_names)
+    observed = strict_sum("cover_crop_acres").alias("observed_acres")
+    return cover.groupBy("id_huc8", "year").agg(observed)
 
 
 def funded_amounts(cost_share: DataFrame) -> DataFrame:

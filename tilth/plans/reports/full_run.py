@@ -9,7 +9,7 @@ from tilth.operators.reshape import stack
 from tilth.plans.reports import state, watershed, wide, writer
 from tilth.plans.reports.writer import Report, ReportWriter
 from tilth.sources import schemas
-from tilth.sources.tables import read_tables, table_path
+from tilth.sources.tables import DataDir, read_tables, table_path
 
 _INPUTS = (
     schemas.WATERSHED_COVER,
@@ -22,7 +22,7 @@ _INPUTS = (
 _UNUSED_COLUMNS = ("huc8_name", *schemas.EXPORT)
 
 
-def input_stamp(spark: SparkSession, data_dir: str) -> str:
+def input_stamp(spark: SparkSession, data_dir: DataDir) -> str:
     """A text that changes with the library's version or any input file's name, size or time."""
     paths = [table_path(spark, data_dir, table) for table in _INPUTS]
     listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
@@ -31,7 +31,7 @@ def input_stamp(spark: SparkSession, data_dir: str) -> str:
 
 
 def build_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None, publish_dir: str | None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None, publish_dir: str | None
 ) -> dict[Report, DataFrame]:
     """Store and publish the seven reports, and return the stored copy of each.
 

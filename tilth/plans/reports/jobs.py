@@ -1,5 +1,7 @@
 """Reports by watershed, district and state."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth import domain
@@ -11,19 +13,36 @@ from tilth.sources.deliveries import delivered_exports
 from tilth.sources.exports import export_rows
 from tilth.sources.schemas import (
     COST_SHARE,
+    COVER_REPORT,
     DISTRICT_COVER,
     DISTRICT_TILLAGE,
     STATE_COVER,
     STATE_TILLAGE,
+    TILLAGE_REPORT,
     WATERSHED_COVER,
     WATERSHED_TILLAGE,
+    Table,
 )
-from tilth.sources.tables import read_table, read_tables
+from tilth.sources.tables import DataDir, as_inputs, find_table, read_table, read_tables
 from tilth.workspace import output_path
 
 
+def _report(
+    spark: SparkSession,
+    data_dir: DataDir,
+    report: Table,
+    stacked: Table,
+    build: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The stored report if it is named or is all there is, and else one built from stacked rows."""
+    is_alone = not find_table(spark, data_dir, stacked) and find_table(spark, data_dir, report)
+    if report.name in as_inputs(data_dir).paths or is_alone:
+        return read_table(spark, data_dir, report)
+    return build(read_table(spark, data_dir, stacked))
+
+
 def cover_crop_from_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Turn the delivered cover-crop exports into the stored cover-crop report."""
     with delivered_exports(spark, data_dir, domain.COVER) as exports:
@@ -32,7 +51,10 @@ def cover_crop_from_files(
 
 
 def tillage_from_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, publish_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    publish_dir: str | None = None,
 ) -> DataFrame:
     """Turn the delivered tillage exports into the stored three-class report.
 
@@ -52,7 +74,7 @@ def tillage_from_files(
 
 
 def watershed_cover_crop(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Store cover-crop acres and their percent of cropland by watershed, year and crop."""
     report = watershed.cover_crop_report(read_table(spark, data_dir, WATERSHED_COVER))
@@ -60,7 +82,10 @@ def watershed_cover_crop(
 
 
 def watershed_tillage_original(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, publish_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    publish_dir: str | None = None,
 ) -> DataFrame:
     """Publish tillage acres by watershed, crop and year in the source's own classes."""
     cells = watershed.tillage_cells(read_table(spark, data_dir, WATERSHED_TILLAGE))
@@ -68,14 +93,16 @@ def watershed_tillage_original(
     return ReportWriter(spark, out_dir, publish_dir).store(writer.SOURCE_CLASSES, report)
 
 
-def watershed_tillage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def watershed_tillage(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
+) -> DataFrame:
     """Store tillage acres and percents in three residue classes by watershed, year and crop."""
     cells = watershed.tillage_cells(read_table(spark, data_dir, WATERSHED_TILLAGE))
     return ReportWriter(spark, out_dir).store(writer.TILLAGE, watershed.tillage_report(cells))
 
 
 def sorted_tillage_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Write the tillage acres as CSV in publishing order, with the rows numbered from 1."""
     acres = watershed.tillage_acres(read_table(spark, data_dir, WATERSHED_TILLAGE))
@@ -84,45 +111,52 @@ def sorted_tillage_report(
     return numbered
 
 
-def high_residue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_residue_share(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the percent of cropland in high-residue tillage on corn and beans, as model input."""
     cells = watershed.tillage_cells(read_table(spark, data_dir, WATERSHED_TILLAGE))
     return watershed.high_residue_report(cells)
 
 
 def watershed_practices_wide(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the main report: cover crop beside each tillage class by watershed, year and crop."""
-    cover, tillage = read_tables(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE)
-    report = wide.fresh_watershed_wide_report(cover, tillage)
+    """Store the main report: cover crop beside each tillage class by watershed, year and crop.
+
+    Either side may come from the report that an earlier job stored, instead of from stacked rows.
+    """
+    cover = _report(spark, data_dir, COVER_REPORT, WATERSHED_COVER, watershed.cover_crop_report)
+    tillage = _report(spark, data_dir, TILLAGE_REPORT, WATERSHED_TILLAGE, wide.tillage_to_spread)
+    report = wide.watershed_wide_report(cover, tillage)
     return ReportWriter(spark, out_dir).store(writer.WATERSHED_WIDE, report)
 
 
-def cost_share_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set observed cover-crop acres beside cost share by watershed and year, for 2012 to 2017."""
-    cover, cost_share = read_tables(spark, data_dir, WATERSHED_COVER, COST_SHARE)
-    return comparison.compare_with_cost_share(cover, cost_share)
+def cost_share_comparison(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Set observed cover-crop acres beside cost share by watershed and year, for 2012 to 2017.
+
+    The acres may come from the stored cover-crop report, instead of from stacked rows.
+    """
+    cover = _report(spark, data_dir, COVER_REPORT, WATERSHED_COVER, lambda rows: rows)
+    return comparison.compare_with_cost_share(cover, read_table(spark, data_dir, COST_SHARE))
 
 
-def cost_share_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_share_scatter(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Bin observed acres against cost share, to plot the comparison however many points it has."""
     return comparison.scatter_bins(cost_share_comparison(spark, data_dir))
 
 
-def basin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def basin_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Roll watershed cover crop up to basins, subregions and regions."""
     return basins.roll_up_to_basins(read_table(spark, data_dir, WATERSHED_COVER))
 
 
-def district_practices_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_practices_wide(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Set cover-crop acres beside those of each tillage class by district and year."""
     cover, tillage = read_tables(spark, data_dir, DISTRICT_COVER, DISTRICT_TILLAGE)
     return wide.district_wide_report(cover, tillage)
 
 
 def state_cover_crop_rollup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Store district cover crop rolled up to the state, from areas and from reported percents."""
     report = state.cover_crop_rollup(read_table(spark, data_dir, DISTRICT_COVER))
@@ -130,25 +164,28 @@ def state_cover_crop_rollup(
 
 
 def state_tillage_rollup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Store district tillage rolled up to the state, from areas and from reported percents."""
     report = state.tillage_rollup(read_table(spark, data_dir, DISTRICT_TILLAGE))
     return ReportWriter(spark, out_dir).store(writer.TILLAGE_ROLLUP, report)
 
 
-def state_cover_crop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_cover_crop_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turn the state's published cover-crop percents into acres."""
     return state.cover_crop_summary(read_table(spark, data_dir, STATE_COVER))
 
 
-def state_tillage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_tillage_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turn the state's published tillage percents into acres in three residue classes."""
     return state.tillage_summary(read_table(spark, data_dir, STATE_TILLAGE))
 
 
 def state_practices_wide(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, publish_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    publish_dir: str | None = None,
 ) -> DataFrame:
     """Store and publish the state report: cover crop beside each tillage class by year."""
     report = wide.state_wide_report(
@@ -157,7 +194,7 @@ def state_practices_wide(
     return ReportWriter(spark, out_dir, publish_dir).store(writer.STATE_WIDE, report)
 
 
-def reconcile_state_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_state_percent(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check that the percents rolled up from the districts agree with the published ones."""
     cover, tillage = read_tables(spark, data_dir, DISTRICT_COVER, DISTRICT_TILLAGE)
     rollups = state.cover_crop_rollup(cover), state.tillage_rollup(tillage)
@@ -165,7 +202,10 @@ def reconcile_state_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_all_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, publish_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    publish_dir: str | None = None,
 ) -> DataFrame:
     """Build and publish all seven stored reports, and list their row counts and acres.
 

@@ -35,12 +35,16 @@ def watershed_wide_report(cover_report: DataFrame, tillage_report: DataFrame) ->
     return spread(stack([cover, tillage]), keys, "label", "acres", columns)
 
 
-def fresh_watershed_wide_report(cover: DataFrame, tillage: DataFrame) -> DataFrame:
-    """The same from the stacked rows, by way of both reports, which are not stored."""
+def tillage_to_spread(tillage: DataFrame) -> DataFrame:
+    """The tillage report of stacked rows, for the wide report when it is not stored on its own."""
     # Partitioned like the cover report, the cells are merged and spread without another shuffle.
     cells = watershed.tillage_cells(tillage).repartition("huc8", "year", "crop")
-    reports = watershed.cover_crop_report(cover), watershed.tillage_report(cells)
-    return watershed_wide_report(*reports)
+    return watershed.tillage_report(cells)
+
+
+def fresh_watershed_wide_report(cover: DataFrame, tillage: DataFrame) -> DataFrame:
+    """The wide report from the stacked rows, by way of both reports, which are not stored."""
+    return watershed_wide_report(watershed.cover_crop_report(cover), tillage_to_spread(tillage))
 
 
 def district_wide_report(cover: DataFrame, tillage: DataFrame) -> DataFrame:

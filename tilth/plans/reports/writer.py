@@ -17,8 +17,6 @@ from tilth.workspace import new_folder
 _log = logging.getLogger(__name__)
 
 _STAMP_FILE = "_BUILT_FROM"
-# A typed copy up to this size is sorted by one task into one CSV file.
-_ONE_FILE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -93,8 +91,7 @@ class ReportWriter:
     def store(self, report: Report, rows: DataFrame) -> DataFrame:
         """Write every copy of a report, and return the stored rows."""
         stored = self.store_table(report.name, rows)
-        is_small = self._out.size(f"{report.name}.parquet") <= _ONE_FILE_BYTES
-        ordered = report.in_order(stored.coalesce(1) if is_small else stored)
+        ordered = report.in_order(stored)
         if report.kept:
             self._write(ordered, self._out.path, report.name, "csv")
         if report.published:

@@ -5,33 +5,34 @@ from pyspark.sql import functions as F
 
 from tilth.operators.reshape import stack
 from tilth.plans.funding import current_records
-from tilth.sources.periods import Periods
 from tilth.sources.schemas import COST_SHARE
 from tilth.sources.store import KeyedTable, Store
 
-CURRENT_RECORDS = KeyedTable("current_records", COST_SHARE.columns, keys=("record_id",))
+CURRENT_RECORDS = KeyedTable(
+    "current_records", COST_SHARE.columns, keys=("record_id",), sorted_by="record_id"
+)
 
 
-def upsert_records(store: Store, batch: DataFrame) -> DataFrame:
+def held_records(store: Store, batch: DataFrame) -> DataFrame:
+    """The stored rows of the records that a batch names."""
+    return store.read(CURRENT_RECORDS, matching=batch.select("record_id"))
+
+
+def upsert_records(store: Store, batch: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """Write the records that a batch adds or corrects, and return them. The caller commits.
 
-    A stored row stays unless the batch has a later one, so resent and late rows write nothing.
+    A stored row stays unless the batch has a later one, so resent and late rows write nothing. A
+    caller that has read the batch's ``held_records`` can pass them in.
     """
-    held = store.read(CURRENT_RECORDS, matching=batch.select("record_id").distinct())
-    contest = stack([batch.withColumn("held", F.lit(False)), held.withColumn("held", F.lit(True))])
+    held = held_records(store, batch) if held is None else held
+    offered = batch.select(*COST_SHARE.columns, F.lit(False).alias("held"))
+    contest = stack([offered, held.withColumn("held", F.lit(True))])
     return store.write(CURRENT_RECORDS, current_records(contest).where(~F.col("held")))
 
 
 def apply_log(store: Store, log: DataFrame, years_per_batch: int = 5) -> None:
-    """Catch up with a log that only grows, one period of ``recorded_at`` at a time.
-
-    Each commit notes how many rows its period had. A period is skipped while that number holds,
-    so a restart resumes where it stopped and a late row has only its own period applied again.
-    """
-    periods = Periods(log, F.floor(F.year("recorded_at") / years_per_batch) * years_per_batch)
-    applied = dict(store.progress or [])
-    for first_year, row_count in periods.row_counts.items():
-        if applied.get(first_year) != row_count:
-            upsert_records(store, periods.rows_of([first_year]))
-            applied[first_year] = row_count
-            store.commit(sorted(applied.items()))
+    """Upsert all rows of a log, with a commit for each period of ``recorded_at``."""
+    period = F.floor(F.year("recorded_at") / years_per_batch)
+    for (number,) in log.select(period.alias("period")).distinct().orderBy("period").collect():
+        upsert_records(store, log.where(period.eqNullSafe(number)))
+        store.commit()

@@ -5,44 +5,47 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth import domain
 from tilth.plans.upkeep import cost_share, tillage_report, tillage_rows
 from tilth.session import run_together
-from tilth.sources.deliveries import delivered_exports, delivered_files
+from tilth.sources.arrivals import catch_up
+from tilth.sources.deliveries import delivered_exports, export_times
 from tilth.sources.exports import export_rows
-from tilth.sources.periods import with_file_time
 from tilth.sources.schemas import COST_SHARE, WATERSHED_TILLAGE
+from tilth.sources.sinks import write_table
 from tilth.sources.store import Store
-from tilth.sources.tables import read_table
-from tilth.workspace import output_path
+from tilth.sources.tables import DataDir, read_table
+from tilth.workspace import output_path, scratch_folder
 
 
-def merge_new_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_new_exports(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
+) -> DataFrame:
     """Merge delivered tillage files into the stored rows, replacing whole watershed-years."""
     store = Store(spark, output_path(spark, out_dir, "merged_tillage"))
-
-    def seed() -> None:
-        tillage_rows.seed_store(store, read_table(spark, data_dir, WATERSHED_TILLAGE))
-
-    def accept() -> DataFrame:
-        path = output_path(spark, out_dir, "delivered_tillage_records.parquet")
-        with delivered_exports(spark, data_dir, domain.TILLAGE) as exports:
-            return tillage_rows.accept_records(export_rows(exports), path)
-
-    _, accepted = run_together(spark, seed, accept)
-    tillage_rows.merge_records(store, accepted, delivered_files(spark, data_dir, need_empty=False))
+    with (
+        scratch_folder(spark) as scratch,
+        delivered_exports(spark, data_dir, domain.TILLAGE) as exports,
+    ):
+        _, records = run_together(
+            spark,
+            lambda: tillage_rows.seed_store(store, read_table(spark, data_dir, WATERSHED_TILLAGE)),
+            lambda: write_table(export_rows(exports), f"{scratch}/records"),
+        )
+        tillage_rows.merge_records(store, records, export_times(spark, data_dir, domain.TILLAGE))
     return tillage_rows.describe_store(store)
 
 
-def cost_share_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cost_share_upsert(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
+) -> DataFrame:
     """Keep a table of current cost-share records as new, resent and corrected rows come in."""
     store = Store(spark, output_path(spark, out_dir, "current_cost_share"))
-    cost_share.apply_log(store, with_file_time(read_table(spark, data_dir, COST_SHARE)))
+    catch_up(spark, data_dir, COST_SHARE, store, cost_share.apply_log)
     return store.read(cost_share.CURRENT_RECORDS)
 
 
 def incremental_tillage_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Refresh the stored three-class tillage report with the months that it does not have yet."""
     store = Store(spark, output_path(spark, out_dir, "monthly_tillage"))
-    tillage = with_file_time(read_table(spark, data_dir, WATERSHED_TILLAGE))
-    tillage_report.load_new_months(store, tillage)
+    catch_up(spark, data_dir, WATERSHED_TILLAGE, store, tillage_report.load_new_months)
     return store.read(tillage_report.TILLAGE_REPORT)

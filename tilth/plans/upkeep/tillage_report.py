@@ -8,18 +8,18 @@ from datetime import date
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.aggregates import strict_sum
-from tilth.operators.joins import natural_join
+from tilth.operators.joins import join_on, natural_join
 from tilth.operators.reshape import stack
 from tilth.plans.measures import MEASURES
 from tilth.plans.reports.watershed import TILLAGE_CELL, report_rows, tillage_report
 from tilth.session import run_together
-from tilth.sources.periods import Periods
 from tilth.sources.schemas import EXPORT
 from tilth.sources.store import KeyedTable, Store
+from tilth.workspace import cut_lineage
 
 # The measures are plain sums here, the cropland too. All classes of a watershed, year and crop
 # are replaced together, because each of their report rows may draw on several.
@@ -34,6 +34,7 @@ CELL_SUMS = KeyedTable(
         **dict.fromkeys(MEASURES, "double"),
     },
     keys=("huc8", "year", "crop"),
+    sorted_by="huc8",
 )
 TILLAGE_REPORT = KeyedTable(
     "tillage_report",
@@ -49,41 +50,79 @@ TILLAGE_REPORT = KeyedTable(
     },
     keys=("id_huc8", "year", "crop"),
 )
-LOADED_EXPORTS = KeyedTable(
-    "loaded_exports", {"exported_at": "timestamp_ntz", "source_file": "string"}
+# A portion is the rows that one input file has of one export, known by a digest of those rows.
+LOADED_PORTIONS = KeyedTable(
+    "loaded_portions",
+    {
+        "month": "date",
+        "exported_at": "timestamp_ntz",
+        "source_file": "string",
+        "input_file": "string",
+        "digest": "decimal(38, 0)",
+    },
+    sorted_by="month",
 )
+_PORTION = (*EXPORT, "input_file")
 
 
 def loaded_months(store: Store) -> list[date]:
     """The months of ``exported_at``, by their first days, whose rows the report includes."""
-    return [date.fromisoformat(month) for month in sorted(store.progress or {})]
+    return [date.fromisoformat(month) for month in store.progress or []]
 
 
 def _add_rows(store: Store, tillage: DataFrame) -> None:
     """Write the cell sums and report rows that these tillage rows change."""
     fresh = report_rows(tillage).withColumn("row_count", F.lit(1)).select(*CELL_SUMS.columns)
-    held = store.read(CELL_SUMS, matching=fresh.select(*CELL_SUMS.keys).distinct())
+    held = store.read(CELL_SUMS, matching=fresh.select(*CELL_SUMS.keys))
     totals = [strict_sum(name).alias(name) for name in ("row_count", *MEASURES)]
     sums = store.write(CELL_SUMS, stack([fresh, held]).groupBy(*TILLAGE_CELL).agg(*totals))
     cells = sums.withColumn("cropland_acres", F.col("cropland_acres") / F.col("row_count"))
     store.write(TILLAGE_REPORT, tillage_report(cells))
 
 
+def _month() -> Column:
+    return F.trunc(F.col("exported_at").cast("date"), "month")
+
+
+def _portions(store: Store, tillage: DataFrame) -> DataFrame:
+    """The rows' portions. Each ``is_loaded`` already, ``has_changed`` since then, or is new."""
+    row_hash = F.xxhash64(*tillage.drop("input_file").columns).cast("decimal(20, 0)")
+    by_portion = tillage.groupBy(_month().alias("month"), *_PORTION)
+    offered = cut_lineage(by_portion.agg(F.sum(row_hash).alias("digest")))
+    loaded = store.read(LOADED_PORTIONS, matching=offered.select("month", *EXPORT)).select(
+        *EXPORT, F.col("input_file").alias("loaded_file"), F.col("digest").alias("loaded_digest")
+    )
+    name, loaded_name = (F.substring_index(file, "/", -1) for file in ("input_file", "loaded_file"))
+    is_loaded = F.count_if((name == loaded_name) & (F.col("digest") == F.col("loaded_digest"))) > 0
+    in_same_file = F.count_if(F.col("input_file") == F.col("loaded_file")) > 0
+    compared = join_on(offered, loaded, EXPORT, "left").groupBy(*offered.columns)
+    return compared.agg(
+        is_loaded.alias("is_loaded"), (in_same_file & ~is_loaded).alias("has_changed")
+    )
+
+
 def load_new_months(store: Store, tillage: DataFrame, months_per_commit: int = 12) -> None:
-    """Add the months that are not loaded yet, oldest first. Pass each month with all its rows.
+    """Add the rows that the report lacks, oldest months first. They come with ``input_file``.
+
+    An export may be spread over files and runs. Its rows in a file are passed over only if the
+    same rows were loaded from a file of that name, so a file may be moved, or rewritten with
+    further exports. It is an error if it is rewritten with other rows for a loaded export.
 
-    Each commit notes how many rows its months had. If a late export changes that number, the month
-    is visited again for the exports that it lacked. A backlog is worked off ``months_per_commit``
-    at a time, which is the most that a stop can lose.
+    A backlog is worked off ``months_per_commit`` at a time, which is the most that a stop can lose.
     """
-    months = Periods(tillage, F.trunc(F.col("exported_at").cast("date"), "month"))
-    loaded = store.progress or {}
-    pending = [month for month, rows in months.row_counts.items() if loaded.get(str(month)) != rows]
+    portions = cut_lineage(_portions(store, tillage))
+    changed_file = F.max(F.when(F.col("has_changed"), F.col("input_file"))).alias("changed_file")
+    months = portions.groupBy("month", "is_loaded").agg(changed_file).collect()
+    if changed := {each.changed_file for each in months} - {None}:
+        raise ValueError(f"loaded exports have changed in {sorted(changed)}; start a new store")
+    if any(each.is_loaded for each in months):
+        tillage = natural_join(tillage, portions.where("is_loaded").select(*_PORTION), "anti")
+    pending = sorted(each.month for each in months if not each.is_loaded)
     for batch in batched(pending, months_per_commit):
-        rows = months.rows_of(batch)
-        if any(str(month) in loaded for month in batch):
-            rows = natural_join(rows, store.read(LOADED_EXPORTS), "anti")
-        note_exports = partial(store.write, LOADED_EXPORTS, rows.select(*EXPORT).distinct())
-        run_together(rows.sparkSession, partial(_add_rows, store, rows), note_exports)
-        loaded = loaded | {str(month): months.row_counts[month] for month in batch}
-        store.commit(loaded)
+        new_portions = portions.where(F.col("month").isin(*batch) & ~F.col("is_loaded"))
+        run_together(
+            tillage.sparkSession,
+            partial(_add_rows, store, tillage.where(_month().isin(*batch))),
+            partial(store.write, LOADED_PORTIONS, new_portions),
+        )
+        store.commit(sorted({*(store.progress or []), *map(str, batch)}))

@@ -7,8 +7,7 @@ from tilth.functions.aggregates import known_sum
 from tilth.operators.joins import natural_join
 from tilth.operators.ordering import greatest_per_key
 from tilth.operators.reshape import stack
-from tilth.sources.schemas import WATERSHED_TILLAGE
-from tilth.sources.sinks import write_apart
+from tilth.sources.schemas import EXPORT, WATERSHED_TILLAGE
 from tilth.sources.store import KeyedTable, Store
 
 _KEYS = ("huc8", "year")
@@ -17,6 +16,15 @@ _KEYS = ("huc8", "year")
 TILLAGE_ROWS = KeyedTable(
     "tillage_rows", {**WATERSHED_TILLAGE.columns, "delivered": "boolean"}, keys=_KEYS
 )
+# The delivered file that each watershed-year came from.
+HOLDERS = KeyedTable(
+    "holders",
+    {name: WATERSHED_TILLAGE.columns[name] for name in (*_KEYS, *EXPORT)},
+    keys=_KEYS,
+    sorted_by="huc8",
+)
+# The delivered records without a code or year, which cannot say what they replace.
+REJECTED_RECORDS = KeyedTable("rejected_records", WATERSHED_TILLAGE.columns, keys=EXPORT)
 
 
 def seed_store(store: Store, tillage: DataFrame) -> None:
@@ -26,34 +34,27 @@ def seed_store(store: Store, tillage: DataFrame) -> None:
         store.commit()
 
 
-def accept_records(records: DataFrame, path: str) -> DataFrame:
-    """Write ``verdict=accepted`` and ``verdict=rejected`` under the path, and return the first.
-
-    A record without a code or year is rejected, since it cannot say what it replaces.
-    """
-    placed = F.col("huc8").isNotNull() & F.col("year").isNotNull()
-    judged = records.withColumn("verdict", F.when(placed, "accepted").otherwise("rejected"))
-    return write_apart(judged, path, "verdict", ["accepted", "rejected"])["accepted"]
-
-
-def merge_records(store: Store, accepted: DataFrame, files: DataFrame) -> None:
+def merge_records(store: Store, records: DataFrame, times: DataFrame) -> None:
     """Replace each delivered watershed-year with its records in the newest file, in one commit.
 
-    ``files`` gives each ``file_path`` its ``modified_at``. Files merged earlier compete too, so a
-    repeated delivery, or an older one that comes late, changes nothing.
+    ``times`` gives each ``file_path`` its ``modified_at``. Files merged earlier compete too, so a
+    repeated delivery, or an older one that comes late, changes nothing. The same commit keeps each
+    file's rejected records. The records are read several times; pass in stored ones.
     """
-    delivered = accepted.withColumnRenamed("file_path", "source_file")
-    times = files.select(
-        F.col("file_path").alias("source_file"), F.col("modified_at").alias("exported_at")
-    )
+    records = records.withColumnRenamed("file_path", "source_file")
+    times = times.toDF("source_file", "exported_at")
+    is_placed = F.col("huc8").isNotNull() & F.col("year").isNotNull()
+    delivered = records.where(is_placed)
     offers = delivered.select(*_KEYS, "source_file").distinct().join(times, "source_file")
-    holders = store.read(TILLAGE_ROWS).where("delivered").select(*offers.columns).distinct()
+    holders = store.read(HOLDERS, matching=delivered.select(*_KEYS))
     contest = stack(
         [offers.withColumn("held", F.lit(False)), holders.withColumn("held", F.lit(True))]
     )
-    winners = greatest_per_key(contest, _KEYS, ["exported_at", "source_file", "held"])
-    replacements = natural_join(delivered, winners.where(~F.col("held")), "inner")
+    newest = greatest_per_key(contest, _KEYS, [*EXPORT, "held"])
+    winners = store.write(HOLDERS, newest.where(~F.col("held")))
+    replacements = natural_join(delivered, winners, "inner")
     store.write(TILLAGE_ROWS, replacements.withColumn("delivered", F.lit(True)))
+    store.write(REJECTED_RECORDS, records.where(~is_placed).join(times, "source_file"))
     store.commit()
 
 

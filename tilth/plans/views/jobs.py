@@ -26,20 +26,22 @@ from tilth.sources.schemas import (
     Table,
 )
 from tilth.sources.sinks import publish, read_back, write_table
-from tilth.sources.tables import read_table, read_tables
+from tilth.sources.tables import DataDir, read_table, read_tables
 from tilth.workspace import new_folder, output_path
 
 # Files in and out
 
 
-def chosen_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the names of the files that the jobs open: all exports with content."""
+def chosen_exports(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Store the names and sizes of the files that the jobs open: all exports with content."""
     with delivered_exports(spark, data_dir) as exports:
-        chosen = exports.select("file_path").distinct()
+        chosen = exports.select("file_path", "file_bytes")
         return write_table(chosen, output_path(spark, out_dir, "chosen_exports.parquet"))
 
 
-def delivered_tillage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def delivered_tillage(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
+) -> DataFrame:
     """Store the delivered tillage records as they are read, each file under its own header."""
     with delivered_exports(spark, data_dir, domain.TILLAGE) as exports:
         rows = export_rows(exports).drop("winter_cover")
@@ -47,7 +49,7 @@ def delivered_tillage(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def district_rows_as_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Write district tillage as plain numbers in CSV for a spreadsheet, and read it back."""
     table = Table(
@@ -62,7 +64,7 @@ def district_rows_as_csv(
 
 
 def published_model_input(
-    spark: SparkSession, data_dir: str, publish_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, publish_dir: str | None = None
 ) -> DataFrame:
     """Publish the high-residue model input as a typed table in the shared destination."""
     report = watershed.high_residue_report(source_class_cells(spark, data_dir))
@@ -73,69 +75,69 @@ def published_model_input(
 # The rows that go into a report
 
 
-def cover_crop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_crop_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the cover rows that count as cover crop."""
     return read_table(spark, data_dir, WATERSHED_COVER).where(labels.is_cover_crop())
 
 
-def corn_and_bean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def corn_and_bean_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the tillage rows of the crops that the model input covers."""
     tillage = read_table(spark, data_dir, WATERSHED_TILLAGE)
     return tillage.where(F.col("crop").isin(*domain.MODEL_CROPS))
 
 
-def cover_crop_cost_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_crop_cost_share(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the cost-share rows whose practice is some kind of cover crop."""
     return read_table(spark, data_dir, COST_SHARE).where(labels.funds_cover_crop())
 
 
-def compared_cost_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def compared_cost_share(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the cost-share rows of the years that are compared with observed acres."""
     log = read_table(spark, data_dir, COST_SHARE)
     return log.where(F.col("applied_year").between(*domain.COMPARED_YEARS))
 
 
-def cost_share_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_share_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each cost-share row under the watershed, year and amount that the reports use."""
     return by_watershed(read_table(spark, data_dir, COST_SHARE)).select(
         "record_id", F.col("practice_name").alias("practice"), "id_huc8", "year", "amount"
     )
 
 
-def record_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_numbers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each record's number as text, to quote to the other office, with its logged rows."""
     log = read_table(spark, data_dir, COST_SHARE)
     logged = log.groupBy("record_id").agg(F.count("*").alias("row_count"))
     return logged.withColumn("record_id", codes.id_as_text("record_id"))
 
 
-def tillage_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def tillage_provenance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show which export each tillage row of a watershed and year came from."""
     return read_table(spark, data_dir, WATERSHED_TILLAGE).select("huc8", "year", *EXPORT)
 
 
-def tillage_as_exported(spark: SparkSession, data_dir: str) -> DataFrame:
+def tillage_as_exported(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the tillage rows with only the columns that the exports themselves have."""
     return read_table(spark, data_dir, WATERSHED_TILLAGE).drop(*EXPORT)
 
 
-def districts_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def districts_with_state(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tag the district cover rows with their state, to stack them with those of other states."""
     return read_table(spark, data_dir, DISTRICT_COVER).withColumn("state", F.lit(domain.STATE))
 
 
-def all_district_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_district_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stack both district exports by column name, with nulls where one lacks a column."""
     return stack(read_tables(spark, data_dir, DISTRICT_COVER, DISTRICT_TILLAGE))
 
 
-def all_watershed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_watershed_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stack both watershed tables, with the class of each under one column name."""
     tables = read_tables(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE)
     return stack(rows.transform(with_class_label) for rows in tables)
 
 
-def districts_in_plain_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def districts_in_plain_words(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the district tillage export under column names that say what each holds."""
     names = ["year", "class_label", "district", "area_millions", "cropland_millions", "percent"]
     return rename_by_position(read_table(spark, data_dir, DISTRICT_TILLAGE), names)
@@ -149,50 +151,50 @@ def _crosswalk(rows: DataFrame, column: str, outcome: Column) -> DataFrame:
     return rows.groupBy(column).agg(F.count("*").alias("row_count")).select("*", outcome)
 
 
-def crop_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def crop_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each crop label with the crop that the reports show for it."""
     crop = labels.report_crop("crop").alias("report_crop")
     return _crosswalk(read_table(spark, data_dir, WATERSHED_TILLAGE), "crop", crop)
 
 
-def merged_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_labels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each tillage label with what it becomes when the conservation labels are merged."""
     merged = labels.merge_conservation("tillage_method").alias("merged_label")
     return _crosswalk(read_table(spark, data_dir, WATERSHED_TILLAGE), "tillage_method", merged)
 
 
-def label_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_classes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each tillage label with its residue class, which is null if it belongs to none."""
     level = labels.residue_class().alias("residue_class")
     return _crosswalk(read_table(spark, data_dir, WATERSHED_TILLAGE), "tillage_method", level)
 
 
-def practice_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+def practice_kinds(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each cost-share practice with whether it counts as a cover crop."""
     counts = labels.funds_cover_crop().alias("is_cover_crop")
     return _crosswalk(read_table(spark, data_dir, COST_SHARE), "practice_name", counts)
 
 
-def short_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_labels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each tillage label with the two words that it would be known by in a wide table."""
     short = labels.leading_words("tillage_method", 2).alias("short_label")
     return _crosswalk(read_table(spark, data_dir, WATERSHED_TILLAGE), "tillage_method", short)
 
 
-def cover_headings(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_headings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each winter-cover label with the heading that its acres get in a printed table."""
     words = labels.leading_words("winter_cover", 2)
     heading = labels.join_words(F.lit("Acres"), words).alias("heading")
     return _crosswalk(read_table(spark, data_dir, WATERSHED_COVER), "winter_cover", heading)
 
 
-def watershed_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def watershed_file_names(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each watershed name with a form without spaces, for naming files and sheets."""
     name = labels.underscored("huc8_name").alias("file_name")
     return _crosswalk(read_table(spark, data_dir, WATERSHED_COVER), "huc8_name", name)
 
 
-def subwatershed_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+def subwatershed_parents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each subwatershed code in the cost share with the watershed that it is counted in."""
     parent = codes.enclosing_unit("huc12_code").alias("id_huc8")
     return _crosswalk(read_table(spark, data_dir, COST_SHARE), "huc12_code", parent)
@@ -201,31 +203,31 @@ def subwatershed_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 # The arithmetic on each row
 
 
-def measured_cover_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def measured_cover_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each cover row as the reports see it: its numbers read and its crop regrouped."""
     measured = watershed.report_rows(read_table(spark, data_dir, WATERSHED_COVER))
     return measured.select("huc8", "year", "crop", "winter_cover", *MEASURES)
 
 
-def recomputed_percents(spark: SparkSession, data_dir: str) -> DataFrame:
+def recomputed_percents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Set each cover row's reported percent beside the one that its acres give."""
     percent = numbers.percent_of("acres", "cropland_acres")
     return measured_cover_rows(spark, data_dir).withColumn("recomputed_percent", percent)
 
 
-def rounded_percents(spark: SparkSession, data_dir: str) -> DataFrame:
+def rounded_percents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each cover row's recomputed percent as the reports would round it."""
     rounded = numbers.round_half_even("recomputed_percent")
     return recomputed_percents(spark, data_dir).withColumn("rounded_percent", rounded)
 
 
-def district_rows_in_acres(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_rows_in_acres(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each district cover row in acres instead of millions of acres."""
     measured = measure_district_rows(read_table(spark, data_dir, DISTRICT_COVER))
     return measured.select("crd_name", "year", "crop", "winter_cover", *MEASURES)
 
 
-def implied_district_acres(spark: SparkSession, data_dir: str) -> DataFrame:
+def implied_district_acres(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Set each district cover row's acres beside those that its reported percent implies."""
     implied = numbers.amount_from_percent("cropland_acres", "reported_percent")
     return district_rows_in_acres(spark, data_dir).withColumn("implied_acres", implied)
@@ -234,74 +236,74 @@ def implied_district_acres(spark: SparkSession, data_dir: str) -> DataFrame:
 # Totals on the way to a report
 
 
-def observed_cover_acres(spark: SparkSession, data_dir: str) -> DataFrame:
+def observed_cover_acres(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Total cover-crop acres by watershed and year: the observed side of the comparison."""
     return comparison.observed_acres(read_table(spark, data_dir, WATERSHED_COVER))
 
 
-def funded_cover_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def funded_cover_amounts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Total cover-crop cost share by watershed and year: the funded side of the comparison."""
     return comparison.funded_amounts(read_table(spark, data_dir, COST_SHARE))
 
 
-def observed_or_funded(spark: SparkSession, data_dir: str) -> DataFrame:
+def observed_or_funded(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Join both sides of the comparison over all years, keeping what has no partner."""
     observed, funded = observed_cover_acres(spark, data_dir), funded_cover_amounts(spark, data_dir)
     return natural_join(observed, funded, "full")
 
 
-def mean_croplands(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_croplands(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Average the cropland figure that the tillage rows repeat, by watershed and year."""
     cropland = strict_mean(numbers.parse_millions("lod_map_acres")).alias("cropland_acres")
     tillage = read_table(spark, data_dir, WATERSHED_TILLAGE)
     return tillage.groupBy(F.col("huc8").alias("id_huc8"), "year").agg(cropland)
 
 
-def observed_with_cropland(spark: SparkSession, data_dir: str) -> DataFrame:
+def observed_with_cropland(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Set observed cover-crop acres beside the cropland that the tillage map gives, if any."""
     observed, croplands = observed_cover_acres(spark, data_dir), mean_croplands(spark, data_dir)
     return natural_join(observed, croplands, "left")
 
 
-def source_class_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_class_cells(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Total acres, cropland and percent by watershed, year, source class and crop."""
     return watershed.tillage_cells(read_table(spark, data_dir, WATERSHED_TILLAGE))
 
 
-def high_residue_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_residue_cells(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the source-class totals that count as high residue, on every crop."""
     high_residue = F.col("tillage_method").contains(domain.HIGH_RESIDUE_MARK)
     return source_class_cells(spark, data_dir).where(high_residue)
 
 
-def residue_class_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def residue_class_cells(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Regroup the source-class totals by residue class, before any rounding."""
     return watershed.merge_classes(source_class_cells(spark, data_dir))
 
 
-def state_winter_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_winter_cover(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Roll every winter-cover class up from the districts, not only cover crop."""
     return roll_up(district_rows_in_acres(spark, data_dir), ["year", "winter_cover"], "crd_name")
 
 
-def tillage_report_acres(spark: SparkSession, data_dir: str) -> DataFrame:
+def tillage_report_acres(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the part of the tillage report that goes into the wide report."""
     report = watershed.tillage_report(source_class_cells(spark, data_dir))
     return select_range(report, "id_huc8", "tillage_acres")
 
 
-def tillage_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+def tillage_side_by_side(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Spread the tillage report's acres into a column per class, without cover crop."""
     acres, keys = tillage_report_acres(spark, data_dir), ["id_huc8", "year", "crop"]
     return spread(acres, keys, "tillage_method", "tillage_acres", wide.TILLAGE_COLUMNS)
 
 
-def cover_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_report_preview(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the cover-crop report in publishing order, without storing it."""
     report = watershed.cover_crop_report(read_table(spark, data_dir, WATERSHED_COVER))
     return writer.COVER_CROP.in_order(report)
 
 
-def tillage_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def tillage_report_preview(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the tillage report in publishing order, classes by residue, without storing it."""
     return writer.TILLAGE.in_order(watershed.tillage_report(source_class_cells(spark, data_dir)))

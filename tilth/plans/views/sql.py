@@ -32,7 +32,7 @@ def _two_words(label: str) -> str:
 
 
 CHOSEN_EXPORTS = """
-SELECT file_path FROM export_files
+SELECT file_path, strlen(file_text) AS file_bytes FROM export_files
 WHERE regexp_matches(file_path, 'CoverCrop_Full|Tillage_Full') AND NOT contains(file_path, '/')
     AND file_text <> ''
 """

@@ -4,10 +4,8 @@ A delivery is a folder of CSV exports, mixed with summaries, notes and backups.
 it is either the subfolder ``export_files`` or an archive table of that name with a row per file.
 """
 
-import posixpath
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +15,8 @@ from tilth.folders import Folder
 from tilth.operators.reshape import stack
 from tilth.session import default_settings
 from tilth.sources.archive import archived_path, unpack_archive
-from tilth.sources.large_files import in_pieces
 from tilth.sources.schemas import EXPORT_FILES
-from tilth.sources.tables import ARRIVAL_OPTIONS, read_table, stream_table
+from tilth.sources.tables import ARRIVAL_OPTIONS, DataDir, as_inputs, read_table, stream_table
 from tilth.sources.task_files import TaskFolder
 from tilth.workspace import scratch_folder
 
@@ -29,9 +26,6 @@ _WHOLE_FILES = {
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
     "recursiveFileLookup": True,
 }
-_LINES = {"format": "text", "lineSep": "\n", "recursiveFileLookup": True}
-# A larger export is read by many tasks.
-_WHOLE_FILE_BYTES = 16 * 2**20
 
 
 def _name_marks(practice: str | None) -> list[str]:
@@ -44,67 +38,84 @@ def is_export(practice: str | None = None) -> Column:
     return file_path.rlike("|".join(_name_marks(practice))) & ~file_path.contains("/")
 
 
-def _with_file(scan: DataFrame, root: str, *columns: Column) -> DataFrame:
-    """Columns of a scan of the folder ``root``, after ``file_path`` and ``modified_at``."""
-    address = F.col("_metadata.file_path")
-    below_root = F.split(address, "/", root.count("/") + 2)[root.count("/") + 1]
-    file_path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+def _name_pattern(practice: str | None) -> str:
+    return f"*{{{','.join(_name_marks(practice))}}}*"
+
+
+def _path_below(folder: Folder, address: Column) -> Column:
+    """The path within a folder of the file at a URI."""
+    depth = folder.absolute_path().count("/") + 1
+    path = F.regexp_replace(address, "^[^/]*(//[^/]*)?", "")
+    below = F.split(path, "/", depth + 1)[depth]
+    return archived_path(F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))))
+
+
+def _as_files(scan: DataFrame, folder: Folder) -> DataFrame:
     modified_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
     return scan.select(
-        archived_path(file_path).alias("file_path"), modified_at.alias("modified_at"), *columns
+        _path_below(folder, F.col("_metadata.file_path")).alias("file_path"),
+        modified_at.alias("modified_at"),
+        F.col("content").cast("string").alias("file_text"),
+        F.col("length").alias("file_bytes"),
     )
 
 
-def _as_files(scan: DataFrame, root: str) -> DataFrame:
-    return _with_file(scan, root, F.col("content").cast("string").alias("file_text"))
-
-
 def read_exports(
-    spark: SparkSession, folder: str, practice: str | None = None, *, streaming: bool = False
+    spark: SparkSession, path: str, practice: str | None = None, *, streaming: bool = False
 ) -> DataFrame:
-    """The exports of one practice, or of both, that lie directly in a folder.
+    """The exports of one practice, or of both, that lie directly in a folder, with ``file_bytes``.
 
-    Files are chosen from the listing, so others are never opened, and a large one comes in pieces.
-    With ``streaming``, each file comes whole and once, as it arrives.
+    Files are chosen from the listing, so others are never opened. Each is read whole by one task,
+    and one beyond ``spark.sql.sources.binaryFile.maxLength`` fails the job. So does an export whose
+    name begins with "_" or ".", which Spark would pass over without a word. With ``streaming``,
+    each file comes once, as it arrives.
     """
-    root = Folder(spark, folder).uri()
-    names = f"*{{{','.join(_name_marks(practice))}}}*"
-    at_top = F.regexp_count("_metadata.file_path", F.lit("/")) == root.count("/") + 1
-    is_large = F.col("_metadata.file_size") > _WHOLE_FILE_BYTES
+    folder, names = Folder(spark, path), _name_pattern(practice)
+    if hidden := folder.matching_files(f"[_.]{names}"):
+        raise ValueError(f"rename these exports in {path}, as Spark cannot read them: {hidden}")
+    at_top = F.regexp_count("_metadata.file_path", F.lit("/")) == folder.uri().count("/") + 1
     reader = spark.readStream.options(**ARRIVAL_OPTIONS) if streaming else spark.read
-    scan = reader.load(folder, pathGlobFilter=names, **_WHOLE_FILES).where(at_top)
-    if streaming or scan.where(is_large).isEmpty():
-        return _as_files(scan, root).where(is_export(practice))
-    large = spark.read.load(folder, pathGlobFilter=names, **_LINES).where(at_top & is_large)
-    block_start = F.col("_metadata.file_block_start").alias("block_start")
-    pieces = in_pieces(_with_file(large, root, block_start, F.col("value").alias("text")))
-    return stack([_as_files(scan.where(~is_large), root), pieces]).where(is_export(practice))
-
-
-def _empty_files(scan: DataFrame, folder: Folder) -> DataFrame:
-    """The files that a scan lists but leaves out because they are empty. They have no time."""
-    root = folder.absolute_path()
-    paths = (unquote(urlsplit(uri).path) for uri in scan.inputFiles())
-    listed = scan.sparkSession.createDataFrame(
-        [(posixpath.relpath(path, root), "") for path in paths],
-        "file_path string, file_text string",
-    )
-    return listed.join(_with_file(scan, folder.uri()), "file_path", "anti")
+    scan = reader.load(path, pathGlobFilter=names, **_WHOLE_FILES).where(at_top)
+    return _as_files(scan, folder).where(is_export(practice))
+
 
+def _listed_paths(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` of each file that Spark lists in a folder. A scan leaves out empty ones.
+
+    The listing becomes a table within the JVM, where it already is.
+    """
+    addresses = spark.read.load(path, **_WHOLE_FILES)._jdf.inputFiles()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(addresses)
+    rows = DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark)
+    return rows.select(_path_below(Folder(spark, path), F.col("value")).alias("file_path"))
 
-def _delivery_folder(spark: SparkSession, data_dir: str) -> str | None:
-    data = Folder(spark, data_dir)
-    return data.child(EXPORT_FILES.name) if data.has_folder(EXPORT_FILES.name) else None
 
+def _delivery_folder(spark: SparkSession, data_dir: DataDir) -> str | None:
+    inputs = as_inputs(data_dir)
+    if path := inputs.paths.get(EXPORT_FILES.name):
+        return None if path.rstrip("/").endswith(".parquet") else path
+    if inputs.folder and Folder(spark, inputs.folder).has_folder(EXPORT_FILES.name):
+        return Folder(spark, inputs.folder).child(EXPORT_FILES.name)
+    return None
 
-def delivered_files(spark: SparkSession, data_dir: str, need_empty: bool = True) -> DataFrame:
-    """Every file of the data folder's delivery. Finding a folder's empty files takes extra work."""
+
+def delivered_files(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Every file of the delivery. In a folder only exports are opened, and others have no text."""
     path = _delivery_folder(spark, data_dir)
     if path is None:
         return read_table(spark, data_dir, EXPORT_FILES)
-    scan, folder = spark.read.load(path, **_WHOLE_FILES), Folder(spark, path)
-    files = _as_files(scan, folder.uri())
-    return stack([files, _empty_files(scan, folder)]) if need_empty else files
+    exports = read_exports(spark, path)
+    hidden = spark.createDataFrame(Folder(spark, path).matching_files("[_.]*"), "string")
+    others = _listed_paths(spark, path).union(hidden).join(exports, "file_path", "anti")
+    return stack([exports, others.withColumn("file_text", F.lit(""))])
+
+
+def export_times(spark: SparkSession, data_dir: DataDir, practice: str) -> DataFrame:
+    """The ``file_path`` and ``modified_at`` of the delivered exports. No export is opened."""
+    path = _delivery_folder(spark, data_dir)
+    files = read_exports(spark, path, practice) if path else delivered_files(spark, data_dir)
+    return files.where(is_export(practice)).select("file_path", "modified_at")
 
 
 def _small_file_settings(spark: SparkSession) -> dict[str, str]:
@@ -116,26 +127,35 @@ def _small_file_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def _unpack_new(exports: DataFrame, folder: str) -> None:
+    """Unpack those exports of an archive that the folder does not hold yet."""
+    spark = exports.sparkSession
+    Folder(spark, folder).make()
+    unpack_archive(exports.join(_listed_paths(spark, folder), "file_path", "anti"), folder)
+
+
 @contextmanager
 def delivered_exports(
-    spark: SparkSession, data_dir: str, practice: str | None = None, *, inbox: str | None = None
+    spark: SparkSession, data_dir: DataDir, practice: str | None = None, *, inbox: str | None = None
 ) -> Iterator[DataFrame]:
-    """The exports of the data folder's delivery, to be used before the block ends.
+    """The exports of the delivery, to be used before the block ends.
 
-    An archive is unpacked into a scratch folder and then read like any delivery. On a file system
-    that it cannot be unpacked on, its rows are taken as they are.
+    Those of an archive are unpacked into a scratch folder and then read like any delivery. On a
+    file system that they cannot be unpacked on, its rows are taken as they are.
 
-    With an ``inbox``, the exports come as a stream. A stream knows files by their paths, so an
-    archive is then unpacked into that same folder each time.
+    With an ``inbox``, the exports come as a stream. A stream knows files by their paths, so each
+    run adds an archive's new exports to that same folder.
     """
     streaming = inbox is not None
     with default_settings(spark, _small_file_settings(spark)), ExitStack() as cleanup:
         folder = _delivery_folder(spark, data_dir)
         if folder is None:
             folder = inbox or cleanup.enter_context(scratch_folder(spark))
+            wanted = is_export(practice) & (F.col("file_text") != "")
             if not TaskFolder.of(spark, folder).is_supported():
                 load = stream_table if streaming else read_table
-                yield load(spark, data_dir, EXPORT_FILES).where(is_export(practice))
+                exports = load(spark, data_dir, EXPORT_FILES).where(wanted)
+                yield exports.withColumn("file_bytes", F.octet_length("file_text").cast("bigint"))
                 return
-            unpack_archive(read_table(spark, data_dir, EXPORT_FILES), folder)
+            _unpack_new(read_table(spark, data_dir, EXPORT_FILES).where(wanted), folder)
         yield read_exports(spark, folder, practice, streaming=streaming)

@@ -71,8 +71,6 @@ def text_records(files: DataFrame) -> DataFrame:
     each_record = F.posexplode_outer("records").alias("index", "fields")
     records = named.withColumns(places).select("*", each_record)
     record_no = F.col("index").cast("bigint") + 1
-    if "records_before" in files.columns:
-        record_no += F.coalesce("records_before", F.lit(0))
     return (
         records.where(F.col("fields").isNotNull())
         .withColumns({name: F.get("fields", name) for name in COLUMNS})

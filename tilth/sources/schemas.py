@@ -94,6 +94,21 @@ EXPORT_FILES = Table(
     "export_files",
     {"file_path": "string", "modified_at": "timestamp_ntz", "file_text": "string"},
 )
+# The two stored watershed reports, from which later jobs can start.
+COVER_REPORT = Table(
+    "watershed_cover_crop",
+    {"id_huc8": "string", "year": "int", "crop": "string", "cover_crop_acres": "double"},
+)
+TILLAGE_REPORT = Table(
+    "watershed_tillage",
+    {
+        "id_huc8": "string",
+        "year": "int",
+        "tillage_method": "string",
+        "crop": "string",
+        "tillage_acres": "double",
+    },
+)
 
 INPUTS = (
     WATERSHED_COVER,

@@ -3,6 +3,9 @@
 An update writes only the rows that changed, as a new part of the table. A small commit file then
 lists the parts in force and notes how far the job has come. Whatever a stopped job wrote without
 committing is never read. A store has one writer at a time.
+
+A table that batches look rows up in is kept sorted, in small Parquet pages. A lookup hands the
+ranges of its keys to the scan, which skips every page that lies outside them.
 """
 
 import json
@@ -15,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.folders import Folder
-from tilth.operators.joins import join_on, narrow_to_keys, natural_join
+from tilth.operators.joins import join_on, natural_join
 from tilth.operators.ordering import greatest_per_key
 from tilth.operators.reshape import stack
 from tilth.sources.schemas import Table
+from tilth.workspace import cut_lineage
 
 _log = logging.getLogger(__name__)
 
@@ -28,21 +32,43 @@ REMOVED = "_removed"
 _COMMITS = "_commits"
 # Beyond this many parts, they are folded together to keep reading fast.
 _MOST_PARTS = 12
-# A larger table is thinned out before it is joined with the keys that a batch asks for.
-_CHEAP_SHUFFLE_BYTES = 32 * 2**20
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1024}
+_LOOKUP_RANGES = 64
 
 
 @dataclass(frozen=True)
 class KeyedTable(Table):
-    """A stored table. Rows written for a key replace all it had; without keys they are added."""
+    """A stored table. Rows written for a key replace all it had; without keys they are added.
+
+    ``sorted_by`` is the column by which rows are looked up. If there are keys, it is one of them.
+    """
 
     keys: tuple[str, ...] = ()
+    sorted_by: str | None = None
 
 
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(REMOVED)).drop(REMOVED)
 
 
+def _within(column: Column, ranges: list[tuple]) -> Column:
+    """Whether a value lies in one of these sorted ranges, as a binary search."""
+    if len(ranges) < 2:
+        return column.between(*ranges[0]) if ranges else F.lit(False)
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    is_lower = column < upper[0][0]
+    return is_lower & _within(column, lower) | ~is_lower & _within(column, upper)
+
+
+def _covering(keys: DataFrame, name: str) -> Column:
+    """A filter that every value of a column passes: a fixed number of ranges that hug them."""
+    ranged = keys.repartitionByRange(_LOOKUP_RANGES, name).groupBy(F.spark_partition_id())
+    found = ranged.agg(F.min(name), F.max(name), F.bool_or(F.isnull(name))).collect()
+    ranges = sorted((low, high) for _, low, high, _ in found if low is not None)
+    has_null = any(row[-1] for row in found)
+    return _within(F.col(name), ranges) | F.isnull(name) & has_null
+
+
 class Store:
     """The tables of one job in one folder, as of the last commit plus this object's own writes.
 
@@ -98,7 +124,12 @@ class Store:
         part = f"{table.name}/{self.version + 1:012}-{uuid.uuid4().hex}"
         typed = [f"CAST({name} AS {data_type})" for name, data_type in table.columns.items()]
         removed = REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"
-        rows.selectExpr(*typed, removed).write.parquet(self._folder.child(part))
+        rows, options = rows.selectExpr(*typed, removed), {}
+        if table.sorted_by:
+            # The other columns spread a value with very many rows over the ranges of the sort.
+            rows = rows.orderBy(table.sorted_by, *table.keys or table.columns)
+            options = _SMALL_PAGES
+        rows.write.options(**options).parquet(self._folder.child(part))
         return part
 
     def _read_part(self, table: KeyedTable, part: str | None) -> DataFrame:
@@ -119,11 +150,15 @@ class Store:
     ) -> DataFrame:
         """Each key's rows from the last part that has the key, removals included."""
         layers = self._layers(table, parts)
-        rows = stack(layers)
-        if matching is not None:
-            if parts and self._folder.size(parts[0]) > _CHEAP_SHUFFLE_BYTES:
-                rows = narrow_to_keys(rows, matching)
-            rows = natural_join(rows, matching, "semi")
+        if matching is None or not parts:
+            rows = stack(layers)
+        else:
+            typed = [F.col(name).cast(table.columns[name]) for name in matching.columns]
+            wanted = cut_lineage(matching.select(*typed).distinct())
+            if table.sorted_by in wanted.columns:
+                nearby = _covering(wanted, table.sorted_by)
+                layers = [layer.where(nearby) for layer in layers]
+            rows = natural_join(stack(layers), wanted, "semi")
         if table.keys and len(layers) > 1:
             rewritten = stack(layers[1:]).groupBy(*table.keys).agg(F.max("_layer").alias("_top"))
             rows = join_on(rows, rewritten, table.keys, "left")

@@ -1,8 +1,13 @@
-"""Reading the input tables of a data folder.
+"""Finding and reading the input tables.
 
-A table is ``NAME.parquet`` or, failing that, ``NAME.csv``. Either may be one file or a folder.
+In a data folder, a table is ``NAME.parquet`` or, failing that, ``NAME.csv``. Either may be one file
+or a folder. ``Inputs`` lets a table lie anywhere else, under any name.
 """
 
+import re
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.folders import Folder
@@ -15,12 +20,47 @@ from tilth.sources.schemas import CODE_DIGITS, Table
 ARRIVAL_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": 256 * 2**30}
 
 
-def table_path(spark: SparkSession, data_dir: str, table: Table) -> str:
-    """Where the table lies in the data folder."""
-    folder = Folder(spark, data_dir)
-    for name in (f"{table.name}.parquet", f"{table.name}.csv"):
-        if folder.has(name):
-            return folder.child(name)
+@dataclass(frozen=True)
+class Inputs:
+    """Where a job's input lies. Every job takes this in place of a plain data folder.
+
+    ``paths`` gives tables, by name, a path of their own, which is CSV unless it ends in
+    ``.parquet``. The others are looked for in ``folder``. ``plain_csv`` names the tables in which
+    no field holds a line break, so that many tasks can share one of their files.
+    """
+
+    folder: str | None = None
+    paths: Mapping[str, str] = field(default_factory=dict)
+    plain_csv: Collection[str] = ()
+
+
+DataDir = str | Inputs
+
+
+def as_inputs(data_dir: DataDir) -> Inputs:
+    """The inputs themselves, or those that all lie in this folder."""
+    return data_dir if isinstance(data_dir, Inputs) else Inputs(data_dir)
+
+
+def literal_path(path: str) -> str:
+    """The path as Spark must be given it, so that no character acts as a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def find_table(spark: SparkSession, data_dir: DataDir, table: Table) -> str | None:
+    """Where the table lies, or None if it is not among the inputs."""
+    inputs = as_inputs(data_dir)
+    if table.name in inputs.paths or inputs.folder is None:
+        return inputs.paths.get(table.name)
+    folder = Folder(spark, inputs.folder)
+    names = (f"{table.name}.parquet", f"{table.name}.csv")
+    return next((folder.child(name) for name in names if folder.has(name)), None)
+
+
+def table_path(spark: SparkSession, data_dir: DataDir, table: Table) -> str:
+    """Where the table lies. It must be among the inputs."""
+    if path := find_table(spark, data_dir, table):
+        return path.rstrip("/")
     raise FileNotFoundError(f"{data_dir} has neither {table.name}.parquet nor {table.name}.csv")
 
 
@@ -38,24 +78,33 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*columns)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The table's rows. A column that it lacks only fails the jobs that use it."""
+def read_table(
+    spark: SparkSession, data_dir: DataDir, table: Table, files: Sequence[str] = ()
+) -> DataFrame:
+    """The table's rows, or those of some of its files.
+
+    A column that it lacks only fails the jobs that use it.
+    """
     path = table_path(spark, data_dir, table)
-    if path.endswith(".csv"):
-        return read_csv(spark, path, table)
-    return conform(spark.read.parquet(path), table)
+    paths = [literal_path(file) for file in files]
+    if not path.endswith(".parquet"):
+        multi_line = table.name not in as_inputs(data_dir).plain_csv
+        return read_csv(spark, paths or path, table, multi_line)
+    in_folder = {"basePath": path} if paths and Folder(spark, path).has_folder() else {}
+    return conform(spark.read.options(**in_folder).parquet(*paths or [path]), table)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: DataDir, *tables: Table) -> list[DataFrame]:
     """The rows of several tables, in the order asked for."""
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: DataDir, table: Table) -> DataFrame:
     """The rows of a Parquet table as a stream: those it has now, then those of files added."""
-    folder, name = Folder(spark, data_dir), f"{table.name}.parquet"
-    if not folder.has(name):
-        raise FileNotFoundError(folder.child(name))
-    # A stream takes a folder or a pattern, so a table that is one file is named by a pattern.
-    path = folder.child(name if folder.has_folder(name) else f"{{{name}}}")
+    path = table_path(spark, data_dir, table)
+    if not path.endswith(".parquet"):
+        raise ValueError(f"a stream takes Parquet, not {path}")
+    if not Folder(spark, path).has_folder():
+        # A stream takes a folder or a pattern, so a table that is one file is named by a pattern.
+        path = f"{path.removesuffix('.parquet')}{{.parquet}}"
     return spark.readStream.schema(table.ddl).options(**ARRIVAL_OPTIONS).parquet(path)

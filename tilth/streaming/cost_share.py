@@ -11,7 +11,7 @@ from tilth.functions.aggregates import strict_sum
 from tilth.operators.reshape import stack
 from tilth.plans.funding import cover_crop_funding
 from tilth.plans.reports.comparison import observed_acres
-from tilth.plans.upkeep.cost_share import CURRENT_RECORDS, upsert_records
+from tilth.plans.upkeep.cost_share import held_records, upsert_records
 from tilth.sources.store import REMOVED, KeyedTable, Store
 from tilth.streaming.runner import keep_current
 from tilth.workspace import cut_lineage
@@ -29,22 +29,38 @@ COMPARISON = KeyedTable(
     },
     keys=tuple(_GROUP),
 )
+# The current records that count in a group, by group, so that it is totalled without a search.
+MEMBERS = KeyedTable(
+    "compared_records",
+    {"id_huc8": "string", "year": "int", "record_id": "bigint", "amount": "double"},
+    keys=(*_GROUP, "record_id"),
+    sorted_by="id_huc8",
+)
 
 
 def _compared(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("id_huc8").isNotNull() & F.col("year").between(*domain.COMPARED_YEARS))
 
 
+def _as_members(records: DataFrame) -> DataFrame:
+    return _compared(cover_crop_funding(records)).select(*MEMBERS.columns)
+
+
 def _apply(observed: DataFrame, store: Store, batch: DataFrame) -> None:
     """Upsert a batch, and rewrite the groups that a changed record left or entered.
 
     They are totalled afresh, as subtracting old amounts would let rounding errors build up.
     """
-    before = store.read(CURRENT_RECORDS, matching=batch.select("record_id").distinct())
-    changed = upsert_records(store, batch)
-    replaced = before.join(changed, "record_id", "semi")
-    touched = _compared(cover_crop_funding(stack([replaced, changed]))).select(_GROUP).distinct()
-    funding = _compared(cover_crop_funding(store.read(CURRENT_RECORDS)))
+    held = cut_lineage(held_records(store, batch))
+    changed = upsert_records(store, batch, held)
+    entered, before = _as_members(changed), _as_members(held.join(changed, "record_id", "semi"))
+    left = before.join(entered, list(MEMBERS.keys), "anti")
+    moves = cut_lineage(
+        stack([entered.withColumn(REMOVED, F.lit(False)), left.withColumn(REMOVED, F.lit(True))])
+    )
+    store.write(MEMBERS, moves)
+    touched = moves.select(_GROUP).distinct()
+    funding = store.read(MEMBERS, matching=touched)
     totals = funding.groupBy(_GROUP).agg(
         F.count("*").alias("records"), strict_sum("amount").alias("cost_share_amount")
     )

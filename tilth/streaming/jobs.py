@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth.sources.deliveries import delivered_exports
 from tilth.sources.schemas import COST_SHARE, WATERSHED_COVER, WATERSHED_TILLAGE
 from tilth.sources.store import Store
-from tilth.sources.tables import read_table, stream_table
+from tilth.sources.tables import DataDir, read_table, stream_table
 from tilth.streaming import cost_share, cover_crop, ingest, latest_tillage, pairs, quality
 from tilth.workspace import output_path
 
 
 def stream_export_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Append the records of each newly delivered export to a stored table, exactly once."""
     folder = output_path(spark, out_dir, "stream_export_ingest")
@@ -22,7 +22,9 @@ def stream_export_ingest(
     return ingest.describe_rows(ingest.stored_rows(spark, folder))
 
 
-def stream_cover_crop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_cover_crop(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
+) -> DataFrame:
     """Keep the watershed cover-crop report current while export rows stream in."""
     folder = output_path(spark, out_dir, "stream_cover_crop")
     cover_crop.start(stream_table(spark, data_dir, WATERSHED_COVER), folder).awaitTermination()
@@ -30,7 +32,7 @@ def stream_cover_crop(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_latest_tillage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each watershed-year's tillage figures at its newest export, however exports arrive."""
     folder = output_path(spark, out_dir, "stream_latest_tillage")
@@ -40,7 +42,7 @@ def stream_latest_tillage(
 
 
 def stream_cost_share_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Keep cover-crop cost share current beside observed acres as records and corrections come."""
     folder = output_path(spark, out_dir, "stream_cost_share_comparison")
@@ -50,7 +52,7 @@ def stream_cost_share_comparison(
 
 
 def stream_export_quality(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Count, by day of export, the incoming tillage rows that would blank or split figures."""
     folder = output_path(spark, out_dir, "stream_export_quality")
@@ -59,7 +61,7 @@ def stream_export_quality(
 
 
 def stream_export_pairs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Signal when a watershed has cover and tillage exports made within a day of each other."""
     folder = output_path(spark, out_dir, "stream_export_pairs")

@@ -24,6 +24,7 @@ FIGURES = KeyedTable(
         "conservation_acres": "double",
     },
     keys=("huc8", "year"),
+    sorted_by="huc8",
 )
 
 
@@ -37,7 +38,7 @@ def _apply(store: Store, tillage: DataFrame) -> None:
         F.when(is_conservation(), F.col("area_acres")).alias("conservation_acres"),
         F.lit(True).alias("changed"),
     )
-    held = store.read(FIGURES, matching=fresh.select(*FIGURES.keys).distinct())
+    held = store.read(FIGURES, matching=fresh.select(*FIGURES.keys))
     exports = (
         stack([held, fresh])
         .groupBy(*FIGURES.keys, *EXPORT)

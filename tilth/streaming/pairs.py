@@ -10,6 +10,7 @@ from tilth.operators.reshape import stack
 from tilth.plans.measures import both_practices
 from tilth.sources.store import KeyedTable, Store
 from tilth.streaming.runner import keep_current
+from tilth.workspace import cut_lineage
 
 DELIVERIES = KeyedTable(
     "deliveries",
@@ -18,7 +19,9 @@ DELIVERIES = KeyedTable(
         "huc8": "string",
         "source_file": "string",
         "exported_at": "timestamp_ntz",
+        "day": "date",
     },
+    sorted_by="day",
 )
 PAIRS = KeyedTable(
     "export_pairs",
@@ -33,10 +36,16 @@ PAIRS = KeyedTable(
 )
 
 
+def _on_nearby_days(rows: DataFrame) -> DataFrame:
+    """Each row under the day before its own, its own, and the day after."""
+    days = F.array(*[F.date_add("day", offset) for offset in (-1, 0, 1)])
+    return rows.withColumn("day", F.explode(days))
+
+
 def _side(deliveries: DataFrame, practice: str) -> DataFrame:
     return deliveries.where(F.col("practice") == practice).select(
         "huc8",
-        F.col("exported_at").cast("date").alias("day"),
+        "day",
         F.col("source_file").alias(f"{practice}_file"),
         F.col("exported_at").alias(f"{practice}_exported_at"),
     )
@@ -44,8 +53,7 @@ def _side(deliveries: DataFrame, practice: str) -> DataFrame:
 
 def _pairs(cover_from: DataFrame, tillage_from: DataFrame) -> DataFrame:
     """Pair deliveries through their calendar days, so only those of adjacent days ever meet."""
-    nearby_days = F.explode(F.array(*[F.date_add("day", offset) for offset in (-1, 0, 1)]))
-    cover = _side(cover_from, domain.COVER).withColumn("day", nearby_days)
+    cover = _on_nearby_days(_side(cover_from, domain.COVER))
     gap = F.col("tillage_exported_at") - F.col("cover_exported_at")
     return (
         cover.join(_side(tillage_from, domain.TILLAGE), ["huc8", "day"])
@@ -56,8 +64,10 @@ def _pairs(cover_from: DataFrame, tillage_from: DataFrame) -> DataFrame:
 
 def _apply(store: Store, batch: DataFrame) -> None:
     """Append the pairs of which at least one delivery is new; all others are stored already."""
-    known = store.read(DELIVERIES)
-    new = store.write(DELIVERIES, natural_join(batch.distinct(), known, "anti"))
+    arrived = cut_lineage(batch.distinct())
+    nearby = _on_nearby_days(arrived.select("huc8", "day"))
+    known = cut_lineage(store.read(DELIVERIES, matching=nearby))
+    new = store.write(DELIVERIES, natural_join(arrived, known, "anti"))
     store.write(PAIRS, stack([_pairs(new, stack([known, new])), _pairs(known, new)]))
 
 
@@ -70,4 +80,5 @@ def start(
     de-duplication would send every row of a very large export to one task.
     """
     rows = both_practices(cover, tillage).where(F.col("huc8").isNotNull())
-    return keep_current(rows.select(*DELIVERIES.columns), folder, _apply, every)
+    dated = rows.withColumn("day", F.col("exported_at").cast("date"))
+    return keep_current(dated.select(*DELIVERIES.columns), folder, _apply, every)

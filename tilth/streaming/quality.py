@@ -8,6 +8,7 @@ from tilth.functions.codes import is_code
 from tilth.functions.numbers import parse_millions
 from tilth.sources.store import KeyedTable, Store
 from tilth.streaming.runner import keep_current
+from tilth.workspace import cut_lineage
 
 _FAULTS = dict.fromkeys(("bad_codes", "missing_areas", "bad_croplands"), "bigint")
 
@@ -15,6 +16,7 @@ BY_FILE = KeyedTable(
     "faults_by_file",
     {"export_day": "date", "source_file": "string", "row_count": "bigint", **_FAULTS},
     keys=("export_day", "source_file"),
+    sorted_by="export_day",
 )
 BY_DAY = KeyedTable(
     "faults_by_day",
@@ -25,7 +27,7 @@ BY_DAY = KeyedTable(
 
 def _apply(store: Store, changed_files: DataFrame) -> None:
     """Store the files whose counts changed, and total their days afresh."""
-    days = store.write(BY_FILE, changed_files).select("export_day").distinct()
+    days = store.write(BY_FILE, cut_lineage(changed_files)).select("export_day")
     totals = [F.sum(name).alias(name) for name in ("row_count", *_FAULTS)]
     files = store.read(BY_FILE, matching=days)
     store.write(BY_DAY, files.groupBy("export_day").agg(F.count("*").alias("files"), *totals))
