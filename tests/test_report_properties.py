@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from tests.building import TILLAGE_HEADER, frame, write_files
 from tests.comparing import assert_rows
 from tilth.domain import CROPS, MULCH_TILL, NO_TILL, RESIDUE_CLASSES, YearSpan
-from tilth.plans.corrections.rows import corrected_wide_report
+from tilth.plans.corrections.rows import corrected_wide_report, count_corrections
 from tilth.plans.reports import comparison, jobs, state, watershed, wide
 from tilth.session import default_settings
 from tilth.sources.deliveries import read_exports
@@ -72,13 +72,12 @@ def test_a_tillage_report_with_a_repeated_row_is_refused(spark):
         wide.watershed_wide_report(cover, report.union(report)).collect()
 
 
-def test_a_report_in_many_files_is_in_order_by_file_name(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_report_in_many_files_is_in_order_by_file_name(spark, sample_dir, tmp_path):
     def records(name):
         files = sorted((tmp_path / f"{name}.csv").glob("*.csv"))
         assert len(files) > 1
         return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
 
-    monkeypatch.setattr("tilth.plans.reports.writer._ONE_FILE_BYTES", 0)
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         jobs.watershed_tillage(spark, sample_dir, str(tmp_path))
         jobs.sorted_tillage_report(spark, sample_dir, str(tmp_path))
@@ -111,3 +110,31 @@ def test_a_damaged_second_export_is_corrected_and_replaces_the_first(spark):
     tillage = frame(spark, WATERSHED_TILLAGE, [{"source_file": "a.csv"}, damaged])
     report = corrected_wide_report(frame(spark, WATERSHED_COVER, []), tillage)
     assert_rows(report, [("07080205", 2015, "Other", None, 8500, None, None, None)])
+
+
+def test_every_kind_of_correction_is_counted_and_the_acres_add_up(spark):
+    # Each of these rows has one value corrupted on purpose. 1% of 1.00M is 10,000 acres.
+    damaged = [
+        {"huc8": "7080205", "area_acres": 1.0},
+        {"year": 15, "area_acres": 2.0},
+        {"crop": " corn", "area_acres": 4.0},
+        {"tillage_method": NO_TILL.upper(), "area_acres": 8.0},
+        {"area_acres": None},
+        {"area_acres": -5.0, "pct_of_row_crop_acres": "2%"},
+    ]
+    older = [{"source_file": "0.csv", "area_acres": acres} for acres in (16.0, 32.0)]
+    unplaced = [{"year": None, "source_file": file} for file in ("0.csv", "z.csv")]
+    cover = frame(spark, WATERSHED_COVER, [])
+    tillage = frame(spark, WATERSHED_TILLAGE, [*damaged, *older, *unplaced])
+    counts = [
+        ("huc8", 1, 1),
+        ("year", 1, 2),
+        ("crop", 1, 4),
+        ("class_label", 1, 8),
+        ("missing_area", 1, 10_000),
+        ("negative_area", 1, 20_000),
+        ("superseded_export", 2, 48),
+    ]
+    assert_rows(count_corrections(cover, tillage).drop("practice"), counts)
+    report = corrected_wide_report(cover, tillage).select("year", "acres_conservation_tillage")
+    assert_rows(report, [(2015, 30_015), (None, 200)])

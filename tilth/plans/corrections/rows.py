@@ -1,4 +1,12 @@
-"""Correcting watershed rows where what was meant is beyond doubt."""
+"""Correcting watershed rows where what was meant is beyond doubt.
+
+- A code that was read as a number is repaired, and a two-digit year is completed.
+- A crop or class gets its usual spelling.
+- A missing or negative area is replaced by what the row's percent of its cropland implies. If that
+  can't be told, the area is missing.
+- Of a watershed-year's exports, only the newest counts. A row without a code or year belongs to no
+  watershed-year, so nothing supersedes it.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +16,12 @@ from tilth.functions.aggregates import known_sum, strict_sum
 from tilth.functions.codes import repair_code
 from tilth.functions.labels import is_cover_crop, report_crop, residue_class, respell
 from tilth.functions.numbers import amount_from_percent, parse_millions, parse_percent
-from tilth.plans.editions import WATERSHED_YEAR, exports_of, mark_newest
+from tilth.operators.joins import join_on
+from tilth.plans.editions import WATERSHED_YEAR, exports_of
 from tilth.plans.measures import both_practices, with_class_label
 from tilth.plans.reports.wide import watershed_wide_report
 from tilth.sources.schemas import EXPORT
+from tilth.workspace import cut_lineage
 
 _CLASS_LABELS = (
     domain.COVER_CROP,
@@ -57,32 +67,51 @@ def _with_corrected_acres(rows: DataFrame) -> DataFrame:
     ).withColumn("acres", F.when(unusable, implied).otherwise(area))
 
 
+def _is_placed() -> Column:
+    return F.col("huc8").isNotNull() & F.col("year").isNotNull()
+
+
 def count_corrections(cover: DataFrame, tillage: DataFrame) -> DataFrame:
-    """Per practice and column, the rows whose value is corrected and the acres they then carry."""
-    values = {**_corrected_places(), **_corrected_labels(), "area_acres": F.col("acres")}
-    return (
+    """Per practice and ``correction``, the rows that it touches and their corrected acres.
+
+    A row counts under every correction that touches it, so also if its export is superseded.
+    """
+    corrected = _corrected_places() | _corrected_labels()
+    touches = {name: ~F.equal_null(value, name) for name, value in corrected.items()}
+    touches |= {"missing_area": F.isnull("area_acres"), "negative_area": F.col("area_acres") < 0}
+    corrections = F.array_compact(F.array(*[F.when(test, name) for name, test in touches.items()]))
+    per_export = (
         _with_corrected_acres(both_practices(cover, tillage))
-        .withColumns({name: ~F.equal_null(value, name) for name, value in values.items()})
-        .groupBy("practice", *values)
+        .withColumns({"corrections": corrections, **_corrected_places()})
+        .groupBy("practice", *WATERSHED_YEAR, F.struct(*EXPORT).alias("export"), "corrections")
         .agg(F.count("*").alias("rows"), F.sum("acres").alias("acres"))
-        .unpivot(["practice", "rows", "acres"], list(values), "column_name", "is_corrected")
-        .where("is_corrected")
-        .groupBy("practice", "column_name")
+    )
+    totals, keys = cut_lineage(per_export), ["practice", *WATERSHED_YEAR]
+    newest = totals.where(_is_placed()).groupBy(keys).agg(F.max("export").alias("newest"))
+    superseded = F.when(F.col("export") < F.col("newest"), "superseded_export")
+    return (
+        join_on(totals, newest, keys, "left")
+        .withColumn("correction", F.explode(F.array_append("corrections", superseded)))
+        .where(F.col("correction").isNotNull())
+        .groupBy("practice", "correction")
         .agg(F.sum("rows").alias("row_count"), known_sum("acres").alias("known_acres"))
     )
 
 
 def _newest_cells(rows: DataFrame, report_class: Column) -> DataFrame:
-    """Corrected acres by watershed, year, class and crop, from the newest exports alone."""
+    """Corrected acres by watershed, year, class and crop, without those of superseded exports."""
+    export = F.when(_is_placed(), F.struct(*EXPORT)).alias("export")
     per_export = (
         _with_corrected_acres(with_class_label(rows))
         .withColumns(_corrected_places() | _corrected_labels())
         .withColumns({"class_label": report_class, "crop": report_crop("crop")})
-        .groupBy(*WATERSHED_YEAR, "class_label", "crop", *EXPORT)
+        .groupBy(*WATERSHED_YEAR, "class_label", "crop", export)
         .agg(strict_sum("acres").alias("acres"))
     )
     exports = exports_of(rows).withColumns(_corrected_places())
-    return mark_newest(per_export, exports).where("is_newest").drop("is_newest", *EXPORT)
+    newest = exports.groupBy(*WATERSHED_YEAR).agg(F.max(F.struct(*EXPORT)).alias("newest"))
+    cells = join_on(per_export, newest, WATERSHED_YEAR, "left")
+    return cells.where(F.equal_null("export", "newest")).drop("export", "newest")
 
 
 def corrected_wide_report(cover: DataFrame, tillage: DataFrame) -> DataFrame:

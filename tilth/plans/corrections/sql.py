@@ -36,23 +36,33 @@ _CORRECTED_ROWS = f"""(
         ON raw_code = given.huc8 AND source_table = 'watershed_' || practice || '_rows'
 )"""
 
-_NEWEST_ROWS = f"""(
-    SELECT *, class_label AS winter_cover, class_label AS tillage_method FROM {_CORRECTED_ROWS}
-    WHERE huc8 IS NOT NULL AND year IS NOT NULL
-    QUALIFY 1 = rank() OVER (
-        PARTITION BY practice, huc8, year ORDER BY exported_at DESC, source_file DESC)
+_RANKED_ROWS = f"""(
+    SELECT *, class_label AS winter_cover, class_label AS tillage_method,
+        huc8 IS NOT NULL AND year IS NOT NULL AND 1 < rank() OVER (
+            PARTITION BY practice, huc8, year ORDER BY exported_at DESC, source_file DESC
+        ) AS is_superseded
+    FROM {_CORRECTED_ROWS}
 )"""
 
 CORRECTED_PRACTICES_WIDE = wide_report(
-    f"(FROM {_NEWEST_ROWS} WHERE practice = 'cover')",
-    f"(FROM {_NEWEST_ROWS} WHERE practice = 'tillage')",
+    f"(FROM {_RANKED_ROWS} WHERE practice = 'cover' AND NOT is_superseded)",
+    f"(FROM {_RANKED_ROWS} WHERE practice = 'tillage' AND NOT is_superseded)",
 )
 
-CORRECTION_COUNTS = " UNION ALL ".join(
+_TOUCHED = {
+    name: f"{name} IS DISTINCT FROM given.{name}"
+    for name in ("huc8", "year", "crop", "class_label")
+} | {
+    "missing_area": "given.area_acres IS NULL",
+    "negative_area": "given.area_acres < 0",
+    "superseded_export": "is_superseded",
+}
+
+CORRECTION_COUNTS = f"WITH ranked AS MATERIALIZED {_RANKED_ROWS}" + " UNION ALL ".join(
     f"""
-    SELECT practice, '{name}' AS column_name, count(*) AS row_count,
+    SELECT practice, '{name}' AS correction, count(*) AS row_count,
         coalesce(sum(area_acres), 0) AS known_acres
-    FROM {_CORRECTED_ROWS} WHERE {name} IS DISTINCT FROM given.{name} GROUP BY practice
+    FROM ranked WHERE {condition} GROUP BY practice
     """
-    for name in ("huc8", "year", "crop", "class_label", "area_acres")
+    for name, condition in _TOUCHED.items()
 )
