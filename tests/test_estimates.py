@@ -212,17 +212,23 @@ def test_a_forecast_without_anything_to_learn_from_repeats_the_last_share(spark)
     assert_rows(cover_series.forecast_shares(shares), [("a", 2015, 5, 3, 3)])
 
 
-def planted_effect(spark, watersheds: int, noise: float, spread: float) -> pd.DataFrame:
-    """Estimates beside the truth, where cost share adds two points, give or take ``spread``."""
+def planted_effect(
+    spark, watersheds: int, noise: float, spread: float, points: float = 2, drift: float = 0
+) -> pd.DataFrame:
+    """Estimates beside the truth, where cost share adds ``points``, give or take ``spread``.
+
+    Each watershed also has a trend of its own, of about ``drift`` points a year.
+    """
     dice = np.random.default_rng(0)
     cover, tillage, log, truth = [], [], [], []
     for number in range(watersheds):
         code, start = f"07{number:06}", [None, 2009, 2014, 2005][number % 4]
-        effect = dice.normal(2, spread)
+        effect = dice.normal(points, spread)
+        trend = dice.normal(0, drift) if drift else 0
         for year in MAPPED_YEARS.years:
             place, no_till = {"huc8": code, "year": year}, dice.uniform(20, 60)
             share = dice.normal(20 + number % 9 + (year - 2005) ** 2 / 20 + no_till / 10, noise)
-            share += effect if start and year >= start else 0
+            share += trend * (year - 2005) + (effect if start and year >= start else 0)
             for file in ("first.csv", "its_copy.csv"):
                 exported = {**place, "source_file": file}
                 cover.append({**exported, "area_acres": share * 10})
@@ -253,6 +259,21 @@ def test_two_standard_errors_cover_the_added_acres_about_19_times_in_20(spark):
     assert rows.added_acres.sum() == pytest.approx(rows.true_acres.sum(), rel=0.15)
 
 
+def test_a_watersheds_own_trend_does_not_pass_for_an_effect(spark):
+    rows = planted_effect(spark, watersheds=1200, noise=0.5, spread=0, points=0, drift=0.3)
+    rows = rows.query("basis == 'own_history'")
+    assert 0.025 <= (rows.own_added_acres.abs() > 2 * rows.own_standard_error).mean() <= 0.08
+    assert (rows.added_acres.abs() > 2 * rows.standard_error).mean() <= 0.05
+    assert rows.added_acres.abs().sum() < 0.2 * rows.own_added_acres.abs().sum()
+
+
+def test_a_planted_effect_is_recovered_among_such_trends(spark):
+    rows = planted_effect(spark, watersheds=1200, noise=0.5, spread=2, drift=0.3)
+    rows = rows.query("funded_years > 0")
+    assert 0.9 <= ((rows.added_acres - rows.true_acres).abs() <= 2 * rows.standard_error).mean()
+    assert rows.added_acres.sum() == pytest.approx(rows.true_acres.sum(), rel=0.15)
+
+
 def test_observed_acres_split_into_baseline_and_added_ones(spark, sample_dir):
     rows = jobs.cost_share_adoption_effect(spark, sample_dir).toPandas()
     assert rows.huc8.is_unique and (rows.baseline_acres >= 0).all()
@@ -321,3 +342,9 @@ def test_every_cluster_is_used_if_there_are_enough_distinct_points(spark, values
     clustered = k_means(points, ["x"], clusters=4, cell_size=2.0).distinct().collect()
     assert len(clustered) == len(values)
     assert {row.cluster_no for row in clustered} == set(range(min(len(values), 4)))
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("tilth.operators.clustering._MOST_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        k_means(spark.range(50).selectExpr("double(id) AS x"), ["x"], clusters=4, cell_size=2.0)

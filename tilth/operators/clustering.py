@@ -71,7 +71,8 @@ def k_means(
     """The points with a ``cluster_no`` from 0. Every number occurs, given enough distinct points.
 
     One row per occupied grid cell is collected, so choose ``cell_size`` to leave a few thousand
-    cells at most. The points are read several times; pass in stored ones.
+    cells at most. The points are read several times; pass in stored ones. It is an error if the
+    clusters do not settle.
     """
     mean = F.array(*map(F.avg, coordinates)).alias("mean")
     size = F.count("*").alias("size")
@@ -93,6 +94,6 @@ def k_means(
         found = sorted(assigned.groupBy("cluster_no").agg(mean, moved, *ends).collect())
         few_moved = sum(row.moved for row in found) <= _UNSETTLED * counts.sum()
         if few_moved and len(centres) == previous_count:
-            break
+            return points.withColumn("cluster_no", previous)
         previous, previous_count, centres = current, len(found), _next_centres(found, clusters)
-    return points.withColumn("cluster_no", previous)
+    raise ArithmeticError(f"the clusters did not settle in {_MOST_PASSES} passes")

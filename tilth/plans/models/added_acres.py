@@ -8,14 +8,18 @@ would have been, and the observed surplus is put down to the cost share.
 
 That holds if funded watersheds would otherwise have moved in step with the others. Where funding
 went to places that were taking off anyway, the estimate is too high.
+
+A watershed also drifts from its level on its own, and the more so the longer one waits. How far is
+measured on the unfunded years, for every pair of years, so that drift does not pass for an effect.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth import domain
 from tilth.functions.aggregates import known_sum, none_missing
-from tilth.functions.columns import look_up
+from tilth.functions.columns import constant, look_up
 from tilth.functions.labels import is_conservation
 from tilth.operators.fixed_effects import fit_panel
 from tilth.plans.editions import exports_of, mark_newest
@@ -60,47 +64,81 @@ def _panel(cover: DataFrame, tillage: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def _drift(unfunded: DataFrame) -> np.ndarray:
+    """For each pair of mapped years, half the mean squared change in the unexplained share.
+
+    A pair that few watersheds show leans on the other pairs that lie as far apart.
+    """
+    place = (F.col("year") - domain.MAPPED_YEARS.first).alias("place")
+    years = F.collect_list(F.struct(place, "unexplained")).alias("years")
+    series = unfunded.groupBy("huc8").agg(years)
+    pairs = series.withColumn("one", F.explode("years")).withColumn("other", F.explode("years"))
+    change = F.col("one.unexplained") - F.col("other.unexplained")
+    moments = pairs.groupBy("one.place", "other.place").agg(F.sum(change**2 / 2), F.count("*"))
+    places = np.arange(len(domain.MAPPED_YEARS.years))
+    sums, counts = np.zeros((2, len(places), len(places)))
+    for one, other, total, count in moments.collect():
+        sums[one, other], counts[one, other] = total, count
+    gaps = np.abs(places - places[:, None])
+    gap_sums, gap_counts = (np.bincount(gaps.ravel(), each.ravel()) for each in (sums, counts))
+    by_gap = np.maximum.accumulate(gap_sums / np.maximum(gap_counts, 1))
+    return (sums + by_gap[gaps]) / (counts + 1)
+
+
+def _chance_variance(weights: Column, drift: np.ndarray) -> Column:
+    """How much a weighted sum of yearly shares varies by drift alone. The weights add up to 0."""
+    table = constant(drift.tolist(), "array<array<double>>")
+
+    def less_pairs_of(total: Column, one: Column) -> Column:
+        terms = F.transform(weights, lambda other: other.weight * table[one.place][other.place])
+        return total - one.weight * F.aggregate(terms, F.lit(0.0), lambda part, term: part + term)
+
+    return F.greatest(F.aggregate(weights, F.lit(0.0), less_pairs_of), F.lit(0.0))
+
+
 def _own_estimates(panel: DataFrame) -> DataFrame:
-    """Per watershed, its funded acres and by how many ``points`` they lie above its own level."""
+    """Per watershed, its funded acres and by how many ``points`` they lie above its own level.
+
+    ``noise`` is the variance that ``points`` would have without any effect.
+    """
     funded, mapped, unexplained = F.col("funded"), F.col("mapped_acres"), F.col("unexplained")
-    baseline = F.when(~funded, unexplained)
-    funded_acres = known_sum(mapped, funded)
-    funded_level = F.try_divide(known_sum(mapped * unexplained, funded), funded_acres)
-    comparable = none_missing("first_linked") & (F.min("first_linked") == F.max("first_linked"))
-    # The variance of ``points`` for a variance of 1 in each year's share.
-    uncertainty = F.try_divide(known_sum(mapped**2, funded), funded_acres**2) + F.try_divide(
-        F.lit(1), F.count(baseline)
-    )
-    return panel.groupBy("huc8", "first_funded_year").agg(
+    own_years = Window.partitionBy("huc8")
+    funded_part = mapped / F.sum(F.when(funded, mapped)).over(own_years)
+    weight = F.when(funded, funded_part).otherwise(-1 / F.count_if(~funded).over(own_years))
+    place = (F.col("year") - domain.MAPPED_YEARS.first).alias("place")
+    linked = none_missing("first_linked") & (F.min("first_linked") == F.max("first_linked"))
+    comparable = linked & F.bool_or(funded) & F.bool_or(~funded)
+    watersheds = panel.withColumn("weight", weight).groupBy("huc8", "first_funded_year").agg(
         F.count_if(funded).cast("int").alias("funded_years"),
         F.coalesce(F.max("amount"), F.lit(0.0)).alias("cost_share_amount"),
         known_sum("practice_acres", funded).alias("observed_acres"),
-        funded_acres.alias("mapped_acres"),
-        F.when(comparable, funded_level - F.avg(baseline)).alias("points"),
-        uncertainty.alias("uncertainty"),
-        (F.var_pop(baseline) * F.count(baseline)).alias("squared_errors"),
-        F.greatest(F.count(baseline) - 1, F.lit(0)).alias("freedom"),
+        known_sum(mapped, funded).alias("mapped_acres"),
+        F.when(comparable, F.sum(F.col("weight") * unexplained)).alias("points"),
+        F.collect_list(F.struct(place, "weight")).alias("weights"),
     )
+    noise = _chance_variance(F.col("weights"), _drift(panel.where(~funded)))
+    return watersheds.withColumn("noise", F.when(F.col("points").isNotNull(), noise))
 
 
 def _pooled_estimates(watersheds: DataFrame) -> DataFrame:
     """Add each watershed's ``effect`` in points and its ``error``; null if none has ``points``.
 
     One watershed's few years say little, so its own estimate is drawn toward the mean of all, the
-    more so the noisier it is against the true spread between watersheds (empirical Bayes).
+    more so the noisier it is against the true spread between watersheds (empirical Bayes). The
+    mean is itself uncertain, by the noise of both the funded and the never funded watersheds.
     """
-    yearly_noise = F.coalesce(F.try_divide(F.sum("squared_errors"), F.sum("freedom")), F.lit(0.0))
-    mean_uncertainty = F.avg(F.when(F.col("points").isNotNull(), F.col("uncertainty")))
-    true_spread = F.greatest(F.var_pop("points") - yearly_noise * mean_uncertainty, F.lit(0.0))
-    overall = watersheds.agg(F.avg("points"), yearly_noise, true_spread).first()
-    mean, noise, spread = (F.lit(value).cast("double") for value in overall)
-
-    reliability = F.try_divide(spread, spread + noise * F.col("uncertainty"))
-    weight = F.coalesce(F.when(F.col("points").isNotNull(), reliability), F.lit(0.0))
+    true_spread = F.greatest(F.var_pop("points") - F.avg("noise"), F.lit(0.0))
+    never_funded = F.greatest(F.count_if(F.col("funded_years") == 0), F.lit(1))
+    mean_variance = F.try_divide(true_spread + F.avg("noise"), F.count("points"))
+    mean_variance += F.avg("noise") / never_funded
+    overall = watersheds.agg(F.avg("points"), true_spread, mean_variance).first()
+    mean, spread, doubt = (F.lit(value).cast("double") for value in overall)
+
+    weight = F.coalesce(F.try_divide(spread, spread + F.col("noise")), F.lit(0.0))
     return watersheds.withColumns(
         {
             "effect": mean + weight * (F.coalesce("points", mean) - mean),
-            "error": F.when(mean.isNotNull(), F.sqrt((1 - weight) * spread)),
+            "error": F.sqrt((1 - weight) * spread + (1 - weight) ** 2 * doubt),
         }
     )
 
@@ -111,7 +149,10 @@ def estimate_added_acres(cover: DataFrame, tillage: DataFrame, log: DataFrame) -
     ``observed_acres`` splits into ``baseline_acres`` and ``added_acres``. ``basis`` says what the
     estimate rests on: the watershed's 'own_history'; only 'other_watersheds', if it has no
     unfunded year to compare with; 'no_funded_years'; or 'unknown', with null acres, if there is
-    no comparison at all. ``standard_error`` takes the mean effect over all watersheds as known.
+    no comparison at all.
+
+    ``own_added_acres`` and its ``own_standard_error`` come from the watershed's history alone. They
+    are noisier, but are what tests whether this one watershed responded.
     """
     panel = cut_lineage(_panel(cover, tillage, log))
     unfunded = panel.where(~F.col("funded"))
@@ -120,7 +161,7 @@ def estimate_added_acres(cover: DataFrame, tillage: DataFrame, log: DataFrame) -
         "unexplained": F.col("share_percent") - fit.explained(),
         "first_linked": look_up(fit.first_linked, "year", "int"),
     }
-    watersheds = _pooled_estimates(_own_estimates(panel.withColumns(fitted)))
+    watersheds = _pooled_estimates(cut_lineage(_own_estimates(panel.withColumns(fitted))))
 
     mapped, observed = F.col("mapped_acres"), F.col("observed_acres")
     basis = (
@@ -141,4 +182,6 @@ def estimate_added_acres(cover: DataFrame, tillage: DataFrame, log: DataFrame) -
         (observed - baseline).alias("added_acres"),
         (mapped * F.col("error") / 100).alias("standard_error"),
         basis.alias("basis"),
+        (mapped * F.col("points") / 100).alias("own_added_acres"),
+        (mapped * F.sqrt("noise") / 100).alias("own_standard_error"),
     )
