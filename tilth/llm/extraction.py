@@ -20,6 +20,7 @@ from tilth.llm.ftrl import Example, Ftrl
 from tilth.llm.html_blocks import Page, parse_page
 
 OPTIMISER = Ftrl(rate=0.3, smoothing=1.0, l1=0.05, l2=1.0, epochs=4)
+TRAINING_PAGES = 6000
 
 _BETWEEN_BLOCKS = "\n\n"
 # Features are hashed. Each has a weight for each of the four steps between two labels.
@@ -84,14 +85,16 @@ def _examples(batch: pa.RecordBatch) -> Iterator[Example]:
             yield chain.features, partial(chain.gradient, _labels(page, main_text.as_py()))
 
 
-def draw_pages(pages: DataFrame, about: int) -> DataFrame:
+def draw_pages(pages: DataFrame, about: int = TRAINING_PAGES) -> DataFrame:
     """About so many distinct rows, chosen by a hash of their ``html``; all, if there are fewer."""
     available = max(pages.count(), 1)
     drawn = pages.where(F.pmod(F.xxhash64("html"), F.lit(available)) < about)
     return drawn.where(F.isnotnull("html")).distinct()
 
 
-def train(labelled: DataFrame, most_pages: int = 6000, optimiser: Ftrl = OPTIMISER) -> np.ndarray:
+def train(
+    labelled: DataFrame, most_pages: int = TRAINING_PAGES, optimiser: Ftrl = OPTIMISER
+) -> np.ndarray:
     """The field's weights, fitted on a sample of about ``most_pages`` distinct labelled pages.
 
     Rows with a null ``html`` or ``main_text`` are left out. With no rows, no block is ever kept.

@@ -3,13 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.llm import decontamination, exact_dedup, language, line_dedup, packing, token_shards
+from tilth.folders import Folder
+from tilth.llm import (
+    decontamination,
+    exact_dedup,
+    extraction,
+    language,
+    line_dedup,
+    packing,
+    token_shards,
+    warc,
+)
 from tilth.llm.corpus import read_corpus_table, whole_text
 from tilth.llm.minhash import Similarity
 from tilth.llm.near_dedup import near_duplicate_classes
 from tilth.llm.sharding import assign_shards
 from tilth.llm.text import sha256_hex
 from tilth.llm.tokens import Encoder
+from tilth.llm.warc_derivatives import derive_records
 from tilth.workspace import output_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -92,6 +103,36 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def derived_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write metadata and text records for the folder ``archives``, and list what was written."""
+    folder = output_path(spark, out_dir, "derived_archives")
+    responses = warc.read_archives(spark, Folder(spark, data_dir).child("archives"))
+    warc.write_archives(derive_records(responses), folder)
+    return warc.read_archives(spark, folder).select(
+        "warc_file",
+        "record_no",
+        warc.field("WARC-Type").alias("warc_type"),
+        warc.field("WARC-Refers-To").alias("refers_to"),
+        warc.field("WARC-Target-URI").alias("target_uri"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Extract the main text of every page.
+
+    The extractor learns from ``labelled``, or else from the table ``labelled_pages``, or without
+    one from the pages that mark their article up as such.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    if labelled is None and Folder(spark, data_dir).has("labelled_pages.parquet"):
+        labelled = read_corpus_table(spark, data_dir, "labelled_pages")
+    elif labelled is None:
+        labelled = extraction.label_by_markup(extraction.draw_pages(pages.select("html")))
+    extracted = extraction.extract(pages, extraction.train(labelled))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the documents' tokens in the fewest sequences of 1,024, cutting only long ones."""
     documents = read_corpus_table(spark, data_dir, "documents")
