@@ -189,6 +189,11 @@ def test_a_loaded_month_between_two_new_ones_is_not_added_again(refresh):
     assert refresh("data", *rows) == [300]
 
 
+def test_rows_without_a_time_are_loaded_too(refresh):
+    assert refresh("data", {"exported_at": None}) == [100]
+    assert refresh("data", {"exported_at": None}, {}) == [200]
+
+
 def test_a_late_export_of_a_loaded_month_is_added_once(refresh):
     on_time, late = {"source_file": "a.csv"}, {"source_file": "b.csv", "area_acres": 5.0}
     assert refresh("first", on_time) == [100]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.building import write_files
 from tests.comparing import assert_rows
 from tilth.session import default_settings
 from tilth.sources.store import REMOVED, KeyedTable, Store
@@ -88,6 +89,12 @@ def test_writes_to_several_tables_appear_together_or_not_at_all(spark, tmp_path,
     assert len(reader.unused_parts(NOTES)) == 1
 
 
+def test_a_store_in_an_older_format_is_refused(spark, tmp_path):
+    write_files(tmp_path, {"_commits/000000000001.json": '{"version": 1, "parts": {}}'})
+    with pytest.raises(ValueError, match="start a new store"):
+        Store(spark, str(tmp_path))
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit("first")

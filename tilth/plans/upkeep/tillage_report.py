@@ -81,7 +81,8 @@ def _add_rows(store: Store, tillage: DataFrame) -> None:
 
 
 def _month() -> Column:
-    return F.trunc(F.col("exported_at").cast("date"), "month")
+    """The month of a row's export. Rows without a time count under January 1970."""
+    return F.trunc(F.coalesce(F.col("exported_at").cast("date"), F.lit(date(1970, 1, 1))), "month")
 
 
 def _portions(store: Store, tillage: DataFrame) -> DataFrame:

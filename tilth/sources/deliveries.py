@@ -44,7 +44,7 @@ def _name_pattern(practice: str | None) -> str:
 
 def _path_below(folder: Folder, address: Column) -> Column:
     """The path within a folder of the file at a URI."""
-    depth = folder.absolute_path().count("/") + 1
+    depth = folder.absolute_path().rstrip("/").count("/") + 1
     path = F.regexp_replace(address, "^[^/]*(//[^/]*)?", "")
     below = F.split(path, "/", depth + 1)[depth]
     return archived_path(F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))))
@@ -73,7 +73,8 @@ def read_exports(
     folder, names = Folder(spark, path), _name_pattern(practice)
     if hidden := folder.matching_files(f"[_.]{names}"):
         raise ValueError(f"rename these exports in {path}, as Spark cannot read them: {hidden}")
-    at_top = F.regexp_count("_metadata.file_path", F.lit("/")) == folder.uri().count("/") + 1
+    depth = folder.uri().rstrip("/").count("/") + 1
+    at_top = F.regexp_count("_metadata.file_path", F.lit("/")) == depth
     reader = spark.readStream.options(**ARRIVAL_OPTIONS) if streaming else spark.read
     scan = reader.load(path, pathGlobFilter=names, **_WHOLE_FILES).where(at_top)
     return _as_files(scan, folder).where(is_export(practice))

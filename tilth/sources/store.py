@@ -30,6 +30,8 @@ _log = logging.getLogger(__name__)
 REMOVED = "_removed"
 
 _COMMITS = "_commits"
+# Raised whenever jobs come to rely on something that an older store does not hold.
+_FORMAT = 2
 # Beyond this many parts, they are folded together to keep reading fast.
 _MOST_PARTS = 12
 _SMALL_PAGES = {"parquet.page.row.count.limit": 1024}
@@ -80,6 +82,8 @@ class Store:
         self._folder = Folder(spark, path)
         commits = self._folder.names(_COMMITS)
         state = json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
+        if state and state.get("format") != _FORMAT:
+            raise ValueError(f"another version of the library wrote {path}; start a new store")
         self.version: int = state.get("version", 0)
         self.progress: Any = state.get("progress")
         self._parts: dict[str, list[str]] = state.get("parts", {})
@@ -109,9 +113,10 @@ class Store:
 
     def commit(self, progress: Any = None) -> None:
         """Put all writes in force at once, together with a JSON note of the job's progress."""
-        state = {"version": self.version + 1, "progress": progress, "parts": self._parts}
-        self._folder.create_text(f"{_COMMITS}/{self.version + 1:012}.json", json.dumps(state))
-        self.version, self.progress = self.version + 1, progress
+        version = self.version + 1
+        state = {"format": _FORMAT, "version": version, "progress": progress, "parts": self._parts}
+        self._folder.create_text(f"{_COMMITS}/{version:012}.json", json.dumps(state))
+        self.version, self.progress = version, progress
         _log.info("committed version %d of %s", self.version, self._folder.path)
 
     def unused_parts(self, table: KeyedTable) -> list[str]:
