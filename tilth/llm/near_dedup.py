@@ -3,11 +3,11 @@
 Documents with the same set of shingles become one node. In each bucket every node is compared with
 the bucket's centre alone, so a bucket of n nodes gives n - 1 candidate edges.
 
-A star misses two nodes that are like each other but not like the centre. Buckets whose nodes still
+A star misses two nodes that are like each other but not like the centre. Stars whose nodes still
 lie in several classes are therefore finished exactly. Nodes that share too little with other
 classes to be like any of them are set aside. The others are dealt into tiles of bounded size, in
-which each node outside the largest class is the centre of a star in turn. The classes are thus
-those that comparing all pairs of every bucket would give.
+which each node outside the largest class is the centre in turn. So no like pair that shares a
+bucket ends up in two classes, and no bucket is capped.
 """
 
 import numpy as np
@@ -68,11 +68,14 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _spokes(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` but its ``centre``, which is the bucket's least node."""
+    """The edges from each ``node`` to the least node, or ``centre``, of each of its buckets.
+
+    Buckets with the same centre make up one star, so near copies are not handled once per band.
+    """
     members = nodes.select(F.explode("buckets").alias("bucket"), "node")
     sizes = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size"))
-    centres = sizes.where(F.col("size") > 1).drop("size")
-    return join_on(members, centres, ["bucket"], "inner").where(F.col("node") != F.col("centre"))
+    edges = join_on(members, sizes.where(F.col("size") > 1), ["bucket"], "inner")
+    return edges.where(F.col("node") != F.col("centre")).select("node", "centre").distinct()
 
 
 def _full_sets(
@@ -96,8 +99,7 @@ def _full_sets(
 
 def _star_links(spokes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of node and centre whose full sets are alike."""
-    edges = spokes.select("node", "centre").distinct()
-    pairs = edges.join(sets, "node").join(sets.toDF("centre", "centre_shingles"), "centre")
+    pairs = spokes.join(sets, "node").join(sets.toDF("centre", "centre_shingles"), "centre")
     common = F.array_intersect("shingles", "centre_shingles")
     sizes = [F.size(each).cast("bigint") for each in (common, "shingles", "centre_shingles")]
     return pairs.where(similarity.holds(*sizes)).select("node", "centre")
@@ -129,18 +131,18 @@ def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Each member with the ``tiles`` of its bucket in which it meets all nodes of other classes.
+    """Each member with the ``tiles`` of its star in which it meets all nodes of other classes.
 
-    The nodes outside a bucket's largest class fill its first blocks, and that class the others.
+    The nodes outside a star's largest class fill its first blocks, and that class the others.
     A tile is a pair of blocks of which at least one is of the first kind.
     """
     weight = F.least(F.col("n_shingles") + _NODE_WEIGHT, F.lit(_BLOCK_WEIGHT))
-    classes = members.groupBy("bucket", "component").agg(F.sum(weight).alias("weight"))
-    totals = classes.groupBy("bucket").agg(
+    classes = members.groupBy("centre", "component").agg(F.sum(weight).alias("weight"))
+    totals = classes.groupBy("centre").agg(
         F.max(F.struct("weight", "component")).alias("largest"), F.sum("weight").alias("weight")
     )
     blocks = totals.select(
-        "bucket",
+        "centre",
         F.col("largest.component").alias("largest"),
         F.ceil((F.col("weight") - F.col("largest.weight")) / _BLOCK_WEIGHT).alias("n_outer"),
         F.ceil(F.col("largest.weight") / _BLOCK_WEIGHT).alias("n_inner"),
@@ -151,9 +153,9 @@ def _tiles(members: DataFrame) -> DataFrame:
     last_partner = F.when(is_inner, n_outer).otherwise(n_outer + n_inner) - 1
     partners = F.array_remove(F.sequence(F.lit(0), last_partner), block)
     tiles = F.transform(
-        partners, lambda other: F.xxhash64("bucket", F.sort_array(F.array(block, other)))
+        partners, lambda other: F.xxhash64("centre", F.sort_array(F.array(block, other)))
     )
-    mixed = join_on(members, blocks.where(n_outer > 0), ["bucket"], "inner")
+    mixed = join_on(members, blocks.where(n_outer > 0), ["centre"], "inner")
     return mixed.select("node", "component", tiles.alias("tiles"))
 
 
@@ -176,7 +178,7 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 def _remaining_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the classes of the members that no star has joined."""
-    unsettled = cut_lineage(_across_classes(members, "bucket"))
+    unsettled = cut_lineage(_across_classes(members, "centre"))
     tiled = _tiles(cut_lineage(_linkable(unsettled, sets, similarity))).join(sets, "node")
     tiles = tiled.select(F.explode("tiles").alias("tile"), "component", "shingles").groupBy("tile")
     return tiles.applyInArrow(
@@ -189,7 +191,7 @@ def _classify(documents: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     spokes = cut_lineage(_spokes(nodes))
     sets = cut_lineage(_full_sets(documents, nodes, spokes, similarity))
     by_stars = connected_components(_star_links(spokes, sets, similarity))
-    members = _with_component(spokes.drop("centre"), by_stars)
+    members = _with_component(spokes, by_stars)
     joined_later = connected_components(_remaining_links(members, sets, similarity))
     starred = _with_component(nodes.select("set_digest", "document", "node"), by_stars)
     as_nodes = starred.drop("node").withColumnRenamed("component", "node")
