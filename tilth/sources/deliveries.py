@@ -158,5 +158,6 @@ def delivered_exports(
                 exports = load(spark, data_dir, EXPORT_FILES).where(wanted)
                 yield exports.withColumn("file_bytes", F.octet_length("file_text").cast("bigint"))
                 return
-            _unpack_new(read_table(spark, data_dir, EXPORT_FILES).where(wanted), folder)
+            unpack = _unpack_new if streaming else unpack_archive
+            unpack(read_table(spark, data_dir, EXPORT_FILES).where(wanted), folder)
         yield read_exports(spark, folder, practice, streaming=streaming)
