@@ -6,11 +6,14 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilth.session import default_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,3 +64,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark frees each step's shuffle files as soon as that step ends.
+
+    It is for steps that store their results. The executors' disks then hold the shuffles of one
+    step at a time, and not those of the whole job.
+    """
+    return default_settings(spark, _FREE_SHUFFLES)
