@@ -26,14 +26,11 @@ from tilth.llm.batches import Batches, binary_rows, flat_bytes, in_slices, offse
 from tilth.llm.corpus import keyed_texts
 from tilth.llm.feistel import Permutation
 from tilth.llm.tokens import SLICE_BYTES, Encoder
-from tilth.session import default_settings
 from tilth.sources.task_files import TaskFolder
-from tilth.workspace import scratch_folder
+from tilth.workspace import freeing_shuffles, scratch_folder
 
 _LAYOUT_FILE = "layout.json"
 _READ_BYTES = 4 * 2**20
-# Each step's shuffle is read only by that step, so its files can go as soon as the step ends.
-_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -181,7 +178,7 @@ def write_token_shards(
     target = Folder(spark, folder)
     if target.has(_LAYOUT_FILE):
         raise FileExistsError(f"{folder} already holds token shards")
-    with default_settings(spark, _SETTINGS), scratch_folder(spark) as scratch:
+    with freeing_shuffles(spark), scratch_folder(spark) as scratch:
         staged, n_tokens = _stage(documents, encoder, posixpath.join(scratch, "tokens"))
         sizes = (sequence_length, shard_sequences, n_tokens)
         layout = Layout(encoder.name, encoder.id_type.str, encoder.end_id, key, *sizes)
