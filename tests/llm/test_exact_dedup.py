@@ -81,3 +81,11 @@ def test_only_files_with_a_hit_are_opened_and_a_changed_one_is_noticed(spark, tm
     deliver(tmp_path, "d", [(4, "second")])
     with pytest.raises(StreamingQueryException, match="has changed or gone"):
         run()
+
+
+def test_more_files_than_the_bitmap_has_bits_give_the_same_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_FILE_WORDS", 1)
+    for number in range(70):
+        deliver(tmp_path, str(number), [(number, f"text {number % 50}")])
+    found = jobs.exact_duplicates(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(found.select("doc_id", "keep_id"), [(number, number % 50) for number in range(70)])

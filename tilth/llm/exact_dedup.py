@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.folders import Folder
+from tilth.functions.columns import constant
 from tilth.llm.corpus import whole_text
 from tilth.llm.text import sha256_hex, without_white_space
 from tilth.operators.joins import join_on
@@ -30,6 +31,8 @@ _DECISIONS = (
     "digest binary, doc_id bigint, n_chars int, locator struct<file: string, row: bigint>,"
     " first_id bigint, is_copy boolean, colliding_text string"
 )
+# The files to open are marked in a bitmap of this many 64-bit words, however many they are.
+_FILE_WORDS = 2**14
 
 
 def _locator() -> Column:
@@ -54,16 +57,37 @@ def _arrivals_and_state(documents: DataFrame, digest: Callable[[Column], Column]
     return arrivals.unionByName(state, allowMissingColumns=True)
 
 
+def _bit(number: Column) -> Column:
+    """A 64-bit word with the one bit that the number's remainder names."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))
+
+
+def _may_hold(locators: DataFrame) -> Column:
+    """Whether a scan's file may hold one of the locators. Spark tests this on its listing.
+
+    A file without one passes only if its path hashes to the same bit as that of a file with one.
+    """
+
+    def place(path: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(path)
+        return F.pmod(F.shiftright(hashed, 6), _FILE_WORDS).cast("int"), _bit(hashed)
+
+    word_no, bit = place("locator.file")
+    words = dict(locators.groupBy(word_no).agg(F.bit_or(bit)).collect())
+    bitmap = constant([words.get(number, 0) for number in range(_FILE_WORDS)], "array<bigint>")
+    word_no, bit = place("_metadata.file_path")
+    return F.get(bitmap, word_no).bitwiseAND(bit) != 0
+
+
 def _fetch(locators: DataFrame, source: str, scratch: str) -> DataFrame:
-    """The normalised text at each locator. Only the files that hold one are opened."""
-    files = [row.file for row in locators.select("locator.file").distinct().collect()]
+    """The normalised text at each locator. Only the files that may hold one are opened."""
     block = F.xxhash64("locator.file", F.shiftright("locator.row", 6)).alias("block")
-    bit = F.expr("shiftleft(1L, int(locator.row % 64))")
+    bit = _bit(F.col("locator.row"))
     # As a mask for every 64 rows, the locators are usually few enough for Spark to broadcast.
     masks = locators.groupBy(block).agg(F.bit_or(bit).alias("mask"))
     masks = write_table(masks, posixpath.join(scratch, "masks"))
     scan = locators.sparkSession.read.schema(DOCUMENTS.ddl).parquet(source)
-    texts = scan.where(F.col("_metadata.file_path").isin(files)).select(_locator(), whole_text())
+    texts = scan.where(_may_hold(locators)).select(_locator(), whole_text())
     wanted = texts.join(masks, (block == masks.block) & (masks.mask.bitwiseAND(bit) != 0), "semi")
     contents = wanted.select("locator", without_white_space(F.col("text")).alias("content"))
     return write_table(contents, posixpath.join(scratch, "contents"))
