@@ -119,8 +119,38 @@ def test_no_records_give_an_empty_archive(spark, tmp_path):
     assert derive_records(warc.read_archives(spark, f"{tmp_path}/none")).isEmpty()
 
 
-@pytest.mark.parametrize("damage", [lambda data: data[:-9], lambda data: data + b"junk"])
+# Each of these corrupts the file on purpose.
+DAMAGES = [
+    lambda data: data[:-9],
+    lambda data: data + b"junk",
+    lambda data: gzip.compress(data)[:10] + b"\xff" * 40,
+]
+
+
+@pytest.mark.parametrize("damage", DAMAGES)
 def test_a_damaged_file_is_named(spark, tmp_path, damage):
     (tmp_path / "bad.warc").write_bytes(damage(serialised(*response(b"some words"))))
     with pytest.raises(PythonException, match="bad.warc is no sound archive"):
         warc.read_archives(spark, str(tmp_path)).collect()
+
+
+def test_archives_in_subfolders_are_read_and_a_hidden_one_is_named(spark, tmp_path):
+    names = ["top.warc", "segment 1/warc/same.warc", "day=2/same.warc", "é%41/a+b.warc"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(serialised(*response(name.encode())))
+    found = warc.read_archives(spark, f"{tmp_path}/").select("warc_file", "block")
+    assert_rows(found, [(name, response(name.encode())[1]) for name in names])
+    (tmp_path / "_late.warc").write_bytes(serialised(*response(b"late")))
+    with pytest.raises(ValueError, match="rename .*_late.warc"):
+        warc.read_archives(spark, str(tmp_path))
+
+
+def test_large_records_are_batched_by_size_and_none_is_lost(spark):
+    packed = gzip.compress(b"a" * 2**20)
+    record = response(packed, "Content-Type: text/plain", "Content-Encoding: gzip")
+    batches = list(warc.as_batches({"head": "", "block": bytes(2**20)} for _ in range(20)))
+    assert [len(batch) for batch in batches] == [8, 8, 4]
+    derived = derive_records(table(spark, *[record] * 20).coalesce(1))
+    lengths = derived.where("warc_type = 'conversion'").selectExpr("length(block)")
+    assert_rows(lengths, [(2**20,)] * 20)

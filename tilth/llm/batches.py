@@ -1,6 +1,6 @@
 """Small helpers for the Arrow batches that a task works on."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -44,6 +44,21 @@ def in_slices(batches: Batches, column: str, most_bytes: int) -> Batches:
             yield batch.slice(start, end - start)
 
 
+def in_lots[Item](
+    items: Iterable[Item], size_of: Callable[[Item], int], most_bytes: int
+) -> Iterator[list[Item]]:
+    """The items in lists that hold less than ``most_bytes``, plus one item."""
+    lot, size = [], 0
+    for item in items:
+        lot.append(item)
+        size += size_of(item)
+        if size >= most_bytes:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
+
+
 def runs_of(batches: Batches, key: str) -> Batches:
     """The same rows in batches that each hold a single value of a number column."""
     for batch in filter(len, batches):

@@ -10,7 +10,8 @@ import hashlib
 import io
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain
 
 import pyarrow as pa
@@ -19,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.folders import Folder
-from tilth.llm.batches import Batches
+from tilth.llm.batches import Batches, in_lots
 from tilth.sources.task_files import TaskFolder
 
 _RECORDS = "warc_file string, record_no bigint, head string, block binary"
+_ARCHIVE_NAMES = "*.{warc,warc.gz}"
 _BATCH_BYTES = 8 * 2**20
 _BLANK_LINE = b"\r\n\r\n"
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
@@ -65,6 +67,12 @@ def make_head(fields: Mapping[str, str | None], block: bytes) -> str:
     return "\r\n".join(["WARC/1.1", *safe_lines])
 
 
+def as_batches(records: Iterable[dict], schema: pa.Schema | None = None) -> Batches:
+    """Records in batches of a few megabytes, plus one record."""
+    for lot in in_lots(records, lambda each: len(each["head"]) + len(each["block"]), _BATCH_BYTES):
+        yield pa.RecordBatch.from_pylist(lot, schema)
+
+
 def _split_records(stream: io.BufferedIOBase) -> Iterator[tuple[str, bytes]]:
     for first_line in stream:
         if first_line.isspace():
@@ -87,33 +95,31 @@ def _read_file(folder: TaskFolder, name: str) -> Iterator[dict]:
         try:
             for number, (head, block) in enumerate(_split_records(content)):
                 yield {"warc_file": name, "record_no": number, "head": head, "block": block}
-        except (ValueError, EOFError, gzip.BadGzipFile) as error:
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
             raise ValueError(f"{name} is no sound archive: {error}") from error
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder's ``.warc`` and ``.warc.gz`` files, with their file and number.
+    """The records of the ``.warc`` and ``.warc.gz`` files in a folder and in its subfolders.
 
-    A task streams through whole files. A damaged file fails the job, with its name.
+    Each has its file's path within the folder, and its number there. A task streams through whole
+    files. A damaged file fails the job, with its name. Spark hides names that begin with "_" or
+    ".". Such an archive directly in the folder fails the job too; further down it is left out.
     """
-    source = TaskFolder.of(spark, folder)
+    root, source = Folder(spark, folder), TaskFolder.of(spark, folder)
+    if hidden := root.matching_files(f"[_.]{_ARCHIVE_NAMES}"):
+        raise ValueError(f"rename these archives in {folder}, as Spark cannot list them: {hidden}")
 
     def read(batches: Batches) -> Batches:
-        held, size = [], 0
-        for name in (name for batch in batches for name in batch["name"].to_pylist()):
-            for record in _read_file(source, name):
-                held.append(record)
-                size += len(record["head"]) + len(record["block"])
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(held)
-                    held, size = [], 0
-        if held:
-            yield pa.RecordBatch.from_pylist(held)
-
-    listing = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    return listing.select(F.substring_index("path", "/", -1).alias("name")).mapInArrow(
-        read, _RECORDS
+        names = (name for batch in batches for name in batch["name"].to_pylist())
+        return as_batches(record for name in names for record in _read_file(source, name))
+
+    listing = spark.read.load(
+        folder, format="binaryFile", pathGlobFilter=_ARCHIVE_NAMES, recursiveFileLookup=True
     )
+    depth = root.uri().rstrip("/").count("/") + 1
+    names = listing.select(F.split("path", "/", depth + 1)[depth].alias("name"))
+    return names.mapInArrow(read, _RECORDS)
 
 
 def write_archives(records: DataFrame, folder: str, compress: bool = True) -> None:

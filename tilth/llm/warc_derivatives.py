@@ -96,7 +96,7 @@ def _read_payload(payload: bytes, http: dict[str, str]) -> tuple[str | None, dic
     return text, {"title": page.title, "links": page.link_targets()}
 
 
-def _derive(head: str, block: bytes) -> Iterator[tuple]:
+def _derive(head: str, block: bytes) -> Iterator[dict]:
     """The rows that one record gives."""
     fields = warc.parse_fields(head)
     source = _by_name(fields)
@@ -105,7 +105,7 @@ def _derive(head: str, block: bytes) -> Iterator[tuple]:
     source_id = source.get("warc-record-id") or warc.record_id(head + warc.digest(block))
     address = source.get("warc-target-uri")
 
-    def derived(kind: str, content_type: str, content: bytes) -> tuple:
+    def derived(kind: str, content_type: str, content: bytes) -> dict:
         own_id = warc.record_id(f"{source_id} {kind}")
         own_fields = {
             "WARC-Type": kind,
@@ -118,7 +118,8 @@ def _derive(head: str, block: bytes) -> Iterator[tuple]:
             "Source-Payload-Digest": source.get("warc-payload-digest"),
             "Content-Type": content_type,
         }
-        return kind, own_id, source_id, address, warc.make_head(own_fields, content), content
+        values = kind, own_id, source_id, address, warc.make_head(own_fields, content), content
+        return dict(zip(_DERIVED.names, values, strict=True))
 
     end = _END_OF_HEAD.search(block) if block.startswith(b"HTTP/") else None
     http_head, body = (block[: end.start()], block[end.end() :]) if end else (b"", block)
@@ -137,7 +138,7 @@ def _derive(head: str, block: bytes) -> Iterator[tuple]:
         "block_digest_holds": _digest_holds(source.get("warc-block-digest"), block),
         "payload_digest_holds": _digest_holds(source.get("warc-payload-digest"), payload),
         "payload_bytes": len(payload),
-        "conversion_id": conversion and conversion[1],
+        "conversion_id": conversion and conversion["record_id"],
         **about_payload,
     }
     yield derived("metadata", "application/json", json.dumps(metadata).encode())
@@ -155,10 +156,10 @@ def derive_records(records: DataFrame) -> DataFrame:
     """
 
     def derive_all(batches: Batches) -> Batches:
-        for batch in batches:
-            pairs = zip(*batch.to_pydict().values(), strict=True)
-            if rows := [row for head, block in pairs for row in _derive(head or "", block or b"")]:
-                yield pa.record_batch(list(zip(*rows, strict=True)), schema=_DERIVED)
+        pairs = (pair for each in batches for pair in zip(*each.to_pydict().values(), strict=True))
+        rows = (row for head, block in pairs for row in _derive(head or "", block or b""))
+        # Compressed payloads can grow a thousandfold, so the result is batched by its own size.
+        return warc.as_batches(rows, _DERIVED)
 
     columns = ", ".join(f"{column.name} {column.type}" for column in _DERIVED)
     return records.select("head", "block").mapInArrow(derive_all, columns)
