@@ -21,7 +21,7 @@ from tilth.llm.components import connected_components
 from tilth.llm.corpus import keyed_rows, keyed_texts
 from tilth.llm.minhash import Similarity
 from tilth.operators.joins import join_on
-from tilth.workspace import cut_lineage
+from tilth.workspace import cut_lineage, freeing_shuffles
 
 _SLICE_BYTES = 16 * 2**20
 # A tile is two blocks. A node weighs its shingles plus a minimum, so that rows are bounded too.
@@ -198,6 +198,14 @@ def _classify(documents: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     return cut_lineage(_with_component(as_nodes, joined_later).drop("node"))
 
 
+def _sketch_and_classify(
+    documents: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    with freeing_shuffles(documents.sparkSession):
+        sketches = cut_lineage(_sketch(documents, similarity))
+        return sketches, _classify(documents, cut_lineage(_distinct_sets(sketches)), similarity)
+
+
 def _keepers(classified: DataFrame) -> DataFrame:
     return classified.groupBy("component").agg(F.min(_seniority())["document"].alias("keeper"))
 
@@ -208,8 +216,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity) -> Data
     A class is all that links can reach, so two of its members need not be alike themselves. A text
     without words is a class of its own. A class has a null id only if all its members have.
     """
-    sketches = cut_lineage(_sketch(documents, similarity))
-    classified = _classify(documents, cut_lineage(_distinct_sets(sketches)), similarity)
+    sketches, classified = _sketch_and_classify(documents, similarity)
     with_keeper = classified.join(cut_lineage(_keepers(classified)), "component")
     return sketches.join(with_keeper.select("set_digest", "keeper"), "set_digest", "left").select(
         "document.doc_id",
@@ -220,8 +227,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity) -> Data
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """The one row of each class that has the least id. Its repeats go too."""
-    sketches = cut_lineage(_sketch(documents, similarity))
-    classified = _classify(documents, cut_lineage(_distinct_sets(sketches)), similarity)
+    sketches, classified = _sketch_and_classify(documents, similarity)
     wordless = sketches.where(F.col("n_shingles") == 0).select("document")
     staying = wordless.union(_keepers(classified).select("keeper")).distinct()
     once = keyed_rows(documents).dropDuplicates(["document"])
