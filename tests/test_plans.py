@@ -35,6 +35,7 @@ BUDGETS = {
     "cover_share_outliers": (1, 2),
     "approx_share_quantiles": (1, 2),
     "practice_adoption_by_crop": (2, 2),
+    "watershed_state_benchmark": (4, 4),
     "dominant_tillage_transitions": (1, 4),
     "conservation_streaks": (1, 2),
     "high_residue_model_grid": (1, 2),

@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.plans.analysis import cost_share, cover, crops, tillage
+from tilth.plans.analysis import benchmarks, cost_share, cover, crops, tillage
 from tilth.plans.panels import cover_shares
-from tilth.sources.schemas import COST_SHARE, WATERSHED_COVER, WATERSHED_TILLAGE
+from tilth.sources.schemas import (
+    COST_SHARE,
+    STATE_COVER,
+    STATE_TILLAGE,
+    WATERSHED_COVER,
+    WATERSHED_TILLAGE,
+)
 from tilth.sources.tables import DataDir, read_table, read_tables
 
 
@@ -37,6 +43,12 @@ def practice_adoption_by_crop(spark: SparkSession, data_dir: DataDir) -> DataFra
     return crops.adoption_by_crop(*read_tables(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE))
 
 
+def watershed_state_benchmark(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Set each watershed's cover-crop and tillage shares beside the state's, year by year."""
+    tables = WATERSHED_COVER, WATERSHED_TILLAGE, STATE_COVER, STATE_TILLAGE
+    return benchmarks.lead_over_state(*read_tables(spark, data_dir, *tables))
+
+
 def dominant_tillage_transitions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count how watersheds move between leading tillage classes from one year to the next."""
     return tillage.class_transitions(read_table(spark, data_dir, WATERSHED_TILLAGE))

@@ -1,6 +1,7 @@
 """What each analysis with an exact result returns, stated in DuckDB's SQL."""
 
 from tilth.plans.sql_terms import (
+    BOTH_PRACTICES,
     CONSERVATION,
     CONVENTIONAL,
     COVER_SHARES,
@@ -10,6 +11,9 @@ from tilth.plans.sql_terms import (
     REPORT_CROP,
     RESIDUE_CLASS,
     USABLE_ROW,
+    number,
+    strict_mean,
+    strict_sum,
 )
 
 _CLASSIFIED_ROWS = f"""(
@@ -148,3 +152,33 @@ FROM shares LEFT JOIN (
 ) USING (year)
 WHERE start IS NOT NULL GROUP BY 1
 """
+
+_PRACTICE_CLASS = f"""CASE
+    WHEN practice = 'cover' THEN if(class_label = 'Cover Crop', 'cover_crop', NULL)
+    WHEN class_label = {CONVENTIONAL} THEN 'conventional'
+    WHEN class_label = {REDUCED} THEN 'reduced'
+    WHEN class_label = {CONSERVATION} OR contains(class_label, '50%') THEN 'conservation' END"""
+
+WATERSHED_STATE_BENCHMARK = f"""
+WITH classes(practice, practice_class) AS (
+    VALUES ('cover', 'cover_crop'), ('tillage', 'conventional'), ('tillage', 'reduced'),
+        ('tillage', 'conservation')
+), published(practice, year, class_label, share) AS (
+    SELECT 'cover', * FROM state_cover_published
+    UNION ALL
+    SELECT 'tillage', * FROM state_tillage_published
+), state AS (
+    SELECT year, {_PRACTICE_CLASS} AS practice_class, {strict_sum("mean")} AS state_percent
+    FROM (
+        SELECT practice, year, class_label, {strict_mean(number("share"))} AS mean
+        FROM published GROUP BY 1, 2, 3
+    ) GROUP BY 1, 2
+), watersheds AS (
+    SELECT huc8, year, practice_class,
+        sum(if({_PRACTICE_CLASS} = practice_class, area_acres, 0)) / sum(area_acres) * 100
+            AS watershed_percent
+    FROM {BOTH_PRACTICES} JOIN classes USING (practice) WHERE {USABLE_ROW} GROUP BY 1, 2, 3
+)
+SELECT *, watershed_percent - state_percent AS lead_points
+FROM watersheds LEFT JOIN state USING (year, practice_class)
+"""

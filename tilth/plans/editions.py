@@ -1,9 +1,13 @@
 """The exports that a watershed and year has had, and which of them is the newest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.operators.joins import join_on
+from tilth.operators.ordering import greatest_per_key
+from tilth.operators.reshape import stack
 from tilth.sources.schemas import EXPORT
 
 WATERSHED_YEAR = ("huc8", "year")
@@ -23,3 +27,11 @@ def mark_newest(totals: DataFrame, exports: DataFrame) -> DataFrame:
     newest = exports.groupBy(*WATERSHED_YEAR).agg(F.max(export).alias("newest"))
     marked = join_on(totals, newest, WATERSHED_YEAR, "inner")
     return marked.select(*totals.columns, (export == F.col("newest")).alias("is_newest"))
+
+
+def newer_than_held(offers: DataFrame, holders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest export offered for each key, unless the one that holds it is at least as new."""
+    contest = stack(
+        [offers.withColumn("held", F.lit(False)), holders.withColumn("held", F.lit(True))]
+    )
+    return greatest_per_key(contest, keys, [*EXPORT, "held"]).where(~F.col("held")).drop("held")

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth import __version__
-from tilth.operators.headers import require_columns
 from tilth.operators.reshape import stack
 from tilth.plans.reports import state, watershed, wide, writer
 from tilth.plans.reports.writer import Report, ReportWriter
 from tilth.sources import schemas
-from tilth.sources.tables import DataDir, read_tables, table_path
+from tilth.sources.tables import DataDir, read_complete_tables, table_path
 
 _INPUTS = (
     schemas.WATERSHED_COVER,
@@ -38,10 +37,7 @@ def build_reports(
     All inputs are checked before anything is written. A copy is stamped only once it is whole, so
     a restart skips what was finished from the same inputs and writes everything else afresh.
     """
-    inputs = read_tables(spark, data_dir, *_INPUTS)
-    for table, rows in zip(_INPUTS, inputs, strict=True):
-        needed = [name for name in table.columns if name not in _UNUSED_COLUMNS]
-        require_columns(rows, needed, table.name)
+    inputs = read_complete_tables(spark, data_dir, *_INPUTS, optional=_UNUSED_COLUMNS)
     cover, tillage, district_cover, district_tillage, state_cover, state_tillage = inputs
 
     output = ReportWriter(spark, out_dir, publish_dir, input_stamp(spark, data_dir))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth import domain
+from tilth.operators.joins import natural_join
 from tilth.operators.ordering import number_rows
 from tilth.plans.reports import basins, comparison, full_run, state, watershed, wide, writer
 from tilth.plans.reports.writer import ReportWriter
@@ -23,7 +24,14 @@ from tilth.sources.schemas import (
     WATERSHED_TILLAGE,
     Table,
 )
-from tilth.sources.tables import DataDir, as_inputs, find_table, read_table, read_tables
+from tilth.sources.tables import (
+    DataDir,
+    as_inputs,
+    find_table,
+    read_complete_tables,
+    read_table,
+    read_tables,
+)
 from tilth.workspace import output_path
 
 
@@ -73,6 +81,35 @@ def tillage_from_files(
     return output.store_all(reports)[writer.TILLAGE]
 
 
+def combined_reports_from_files(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    publish_dir: str | None = None,
+) -> DataFrame:
+    """Go from the delivered exports to the stored main report and the comparison with cost share.
+
+    The cover and tillage reports are stored first, and their stored copies are combined. One that
+    the inputs name by its own path is taken from there instead, so with both named no export is
+    opened. The result is the main report with each watershed-year's comparison on its rows.
+    """
+    cost_share, named = read_table(spark, data_dir, COST_SHARE), as_inputs(data_dir).paths
+    if COVER_REPORT.name in named:
+        cover = read_table(spark, data_dir, COVER_REPORT)
+    else:
+        cover = cover_crop_from_files(spark, data_dir, out_dir)
+    if TILLAGE_REPORT.name in named:
+        tillage = read_table(spark, data_dir, TILLAGE_REPORT)
+    else:
+        tillage = tillage_from_files(spark, data_dir, out_dir, publish_dir)
+    reports = {
+        writer.WATERSHED_WIDE: wide.watershed_wide_report(cover, tillage),
+        writer.COMPARISON: comparison.compare_with_cost_share(cover, cost_share),
+    }
+    stored = ReportWriter(spark, out_dir).store_all(reports)
+    return natural_join(stored[writer.WATERSHED_WIDE], stored[writer.COMPARISON], "left")
+
+
 def watershed_cover_crop(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
@@ -194,6 +231,34 @@ def state_practices_wide(
     return ReportWriter(spark, out_dir, publish_dir).store(writer.STATE_WIDE, report)
 
 
+def state_reports_from_files(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    publish_dir: str | None = None,
+) -> DataFrame:
+    """Turn the two district exports and the two published summaries into all the state reports.
+
+    All four are checked before anything is written. Both rollups and the wide state report are
+    stored, and the last is published. The result lists the rows of the rollups and summaries.
+    """
+    tables = DISTRICT_COVER, DISTRICT_TILLAGE, STATE_COVER, STATE_TILLAGE
+    cover, tillage, state_cover, state_tillage = read_complete_tables(
+        spark, data_dir, *tables, optional=["crop"]
+    )
+    summaries = {
+        "state_cover_crop_summary": state.cover_crop_summary(state_cover),
+        "state_tillage_summary": state.tillage_summary(state_tillage),
+    }
+    rollups = {
+        writer.COVER_ROLLUP: state.cover_crop_rollup(cover),
+        writer.TILLAGE_ROLLUP: state.tillage_rollup(tillage),
+    }
+    side_by_side = {writer.STATE_WIDE: wide.state_wide_report(*summaries.values())}
+    stored = ReportWriter(spark, out_dir, publish_dir).store_all(rollups | side_by_side)
+    return state.list_figures({report.name: stored[report] for report in rollups} | summaries)
+
+
 def reconcile_state_percent(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check that the percents rolled up from the districts agree with the published ones."""
     cover, tillage = read_tables(spark, data_dir, DISTRICT_COVER, DISTRICT_TILLAGE)

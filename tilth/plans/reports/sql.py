@@ -146,6 +146,20 @@ LEFT JOIN ({FUNDED_AMOUNTS}) AS funded ON {same("observed", "funded", "id_huc8",
 WHERE observed.year BETWEEN 2012 AND 2017
 """
 
+COMBINED_REPORTS_FROM_FILES = f"""
+SELECT wide.*, observed_acres AS cover_crop_huc8_observed, amount AS cover_crop_huc8_cost_share
+FROM ({wide_report(DELIVERED_COVER, DELIVERED_TILLAGE)}) AS wide
+LEFT JOIN (
+    SELECT observed.*, amount
+    FROM (
+        SELECT huc8 AS id_huc8, year, {strict_sum("area_acres")} AS observed_acres
+        FROM {DELIVERED_COVER}
+        WHERE winter_cover = 'Cover Crop' AND year BETWEEN 2012 AND 2017 GROUP BY 1, 2
+    ) AS observed
+    LEFT JOIN ({FUNDED_AMOUNTS}) AS funded ON {same("observed", "funded", "id_huc8", "year")}
+) AS compared ON {same("wide", "compared", "id_huc8", "year")}
+"""
+
 COST_SHARE_SCATTER = f"""
 SELECT if(round(observed, 6) < 1, 0, 2 ** floor(log2(round(observed, 6)))) AS observed_from,
     if(round(funded, 6) < 1, 0, 2 ** floor(log2(round(funded, 6)))) AS funded_from,
@@ -219,6 +233,23 @@ FULL JOIN (
 ) AS tillage ON {same("cover", "tillage", "year")}
 """
 
+STATE_REPORTS_FROM_FILES = f"""
+SELECT * FROM (
+    SELECT 'state_cover_crop_rollup', * EXCLUDE (state) FROM ({STATE_COVER_CROP_ROLLUP})
+    UNION ALL
+    SELECT 'state_tillage_rollup', * EXCLUDE (state) FROM ({STATE_TILLAGE_ROLLUP})
+    UNION ALL
+    SELECT 'state_cover_crop_summary', year, winter_cover, acres_cover_crop, NULL, NULL,
+        cover_crop_percent, NULL
+    FROM ({STATE_COVER_CROP_SUMMARY})
+    UNION ALL
+    SELECT 'state_tillage_summary', year, tillage_method, acres_tillage, NULL, NULL,
+        tillage_percent, NULL
+    FROM ({STATE_TILLAGE_SUMMARY})
+) AS figures(report, year, class_label, class_acres, class_acres_estimated, row_crop_acres,
+    class_percent, class_percent_estimated)
+"""
+
 RECONCILE_STATE_PERCENT = f"""
 WITH computed(kind, year, label, computed_percent) AS (
     SELECT 'cover', year, winter_cover, cover_crop_percent FROM ({STATE_COVER_CROP_ROLLUP})

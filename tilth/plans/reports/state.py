@@ -1,5 +1,7 @@
 """State figures: rolled up from the districts, taken from published percents, and compared."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,19 @@ from tilth.functions.labels import is_cover_crop, residue_class
 from tilth.functions.numbers import amount_from_percent, parse_percent, percent_of, round_half_even
 from tilth.operators.areas import roll_up
 from tilth.operators.joins import natural_join
+from tilth.operators.reshape import stack
 from tilth.plans.measures import both_practices, measure_district_rows
 
+# The columns of the list of all state figures, with what the single reports call each.
+_LISTED_COLUMNS = {
+    "class_label": ("winter_cover", "tillage_method"),
+    "class_acres": ("cover_crop_acres", "tillage_acres", "acres_cover_crop", "acres_tillage"),
+    "class_acres_estimated": ("cover_crop_acres_estimated", "tillage_acres_estimated"),
+    "row_crop_acres": ("row_crop_acres",),
+    "class_percent": ("cover_crop_percent", "tillage_percent"),
+    "class_percent_estimated": ("cover_crop_percent_estimated", "tillage_percent_estimated"),
+}
+
 
 def _percent_of_cropland(acres: str) -> Column:
     return round_half_even(percent_of(acres, "cropland_acres"))
@@ -64,6 +77,18 @@ def tillage_summary(
     )
 
 
+def list_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of rollups and summaries in one table, each under the name of its ``report``.
+
+    A summary has no cropland and no estimates; they are null.
+    """
+    common = {own: listed for listed, names in _LISTED_COLUMNS.items() for own in names}
+    return stack(
+        rows.withColumnsRenamed(common).withColumn("report", F.lit(name))
+        for name, rows in reports.items()
+    ).select("report", "year", *_LISTED_COLUMNS)
+
+
 def reconcile(
     rolled_cover: DataFrame,
     rolled_tillage: DataFrame,

@@ -20,6 +20,7 @@ from tilth.plans.reports import watershed
 COVER_COLUMN = {"acres_cover_crop": domain.COVER_CROP}
 RESIDUE_COLUMNS = {f"acres_{name}_tillage": label for name, label in domain.RESIDUE_CLASSES.items()}
 TILLAGE_COLUMNS = RESIDUE_COLUMNS | {"acres_na": None}
+WATERSHED_COLUMNS = COVER_COLUMN | dict(sorted(TILLAGE_COLUMNS.items()))
 
 
 def watershed_wide_report(cover_report: DataFrame, tillage_report: DataFrame) -> DataFrame:
@@ -31,8 +32,7 @@ def watershed_wide_report(cover_report: DataFrame, tillage_report: DataFrame) ->
     tillage = select_range(tillage_report, "id_huc8", "tillage_acres").withColumnsRenamed(
         {"tillage_method": "label", "tillage_acres": "acres"}
     )
-    columns = COVER_COLUMN | dict(sorted(TILLAGE_COLUMNS.items()))
-    return spread(stack([cover, tillage]), keys, "label", "acres", columns)
+    return spread(stack([cover, tillage]), keys, "label", "acres", WATERSHED_COLUMNS)
 
 
 def tillage_to_spread(tillage: DataFrame) -> DataFrame:

@@ -58,6 +58,7 @@ HIGH_RESIDUE = Report("high_residue_share", ("huc8", "year", "tillage_method"),
 WATERSHED_WIDE = Report(
     "watershed_practices_wide", ("id_huc8", "year", "crop"), "acres_conservation_tillage"
 )
+COMPARISON = Report("cost_share_comparison", ("id_huc8", "year"), "cover_crop_huc8_observed")
 COVER_ROLLUP = Report("state_cover_crop_rollup", ("year",), "cover_crop_acres")
 TILLAGE_ROLLUP = Report("state_tillage_rollup", ("year", "tillage_method"), "tillage_acres")
 STATE_WIDE = Report("state_practices_wide", ("year",), "acres_conservation_tillage", published=True)

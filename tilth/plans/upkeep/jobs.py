@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth import domain
-from tilth.plans.upkeep import cost_share, tillage_report, tillage_rows
+from tilth.plans.upkeep import cost_share, main_report, tillage_report, tillage_rows
 from tilth.session import run_together
 from tilth.sources.arrivals import catch_up
 from tilth.sources.deliveries import delivered_exports, export_times
 from tilth.sources.exports import export_rows
-from tilth.sources.schemas import COST_SHARE, WATERSHED_TILLAGE
+from tilth.sources.schemas import COST_SHARE, WATERSHED_COVER, WATERSHED_TILLAGE
 from tilth.sources.sinks import write_table
 from tilth.sources.store import Store
-from tilth.sources.tables import DataDir, read_table
+from tilth.sources.tables import DataDir, read_table, read_tables
 from tilth.workspace import output_path, scratch_folder
 
 
@@ -33,6 +33,31 @@ def merge_new_exports(
     return tillage_rows.describe_store(store)
 
 
+def publish_delivery_changes(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    publish_dir: str | None = None,
+) -> DataFrame:
+    """Bring the published main report up to date with a delivery, and list what changed.
+
+    The newest file for a watershed and year replaces all its cover or tillage figures. Only the
+    first run reads the stacked rows. The list is published beside the report.
+    """
+    folder = output_path(spark, out_dir, "main_report")
+    publish_dir = publish_dir or output_path(spark, out_dir, "published")
+    store = Store(spark, folder)
+    if store.version == 0:
+        stacked = read_tables(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE)
+        main_report.seed_store(store, *stacked)
+    # Changes are listed against what is published, so an edition that is still owed goes first.
+    main_report.publish_edition(store, folder, publish_dir)
+    with scratch_folder(spark) as scratch, delivered_exports(spark, data_dir) as exports:
+        records = write_table(export_rows(exports), f"{scratch}/records")
+        main_report.apply_delivery(store, records, export_times(spark, data_dir))
+    return main_report.publish_edition(store, folder, publish_dir)
+
+
 def cost_share_upsert(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,30 @@
 """What each upkeep job leaves in its store, stated in DuckDB's SQL."""
 
-from tilth.plans.reports.sql import WATERSHED_TILLAGE
-from tilth.plans.sql_terms import CURRENT_RECORDS, DELIVERED_TILLAGE
+from tilth.plans.reports.sql import WATERSHED_PRACTICES_WIDE, WATERSHED_TILLAGE, wide_report
+from tilth.plans.sql_terms import CURRENT_RECORDS, DELIVERED_COVER, DELIVERED_TILLAGE
+
+
+def _merged(stacked: str, delivered: str, label: str) -> str:
+    return f"""(
+WITH newest AS (
+    SELECT huc8, year, crop, {label}, area_acres FROM {delivered}
+    WHERE huc8 IS NOT NULL AND year IS NOT NULL
+    QUALIFY 1 = rank() OVER (PARTITION BY huc8, year ORDER BY modified_at DESC, file_path DESC)
+)
+SELECT * FROM newest
+UNION ALL
+SELECT huc8, year, crop, {label}, area_acres FROM {stacked} ANTI JOIN newest USING (huc8, year)
+)"""
+
+
+def _figures(report: str, name: str) -> str:
+    return f"FROM (UNPIVOT ({report}) ON COLUMNS('^acres_') INTO NAME column_name VALUE {name})"
+
+
+_MERGED_REPORT = wide_report(
+    _merged("watershed_cover_rows", DELIVERED_COVER, "winter_cover"),
+    _merged("watershed_tillage_rows", DELIVERED_TILLAGE, "tillage_method"),
+)
 
 MERGE_NEW_EXPORTS = f"""
 WITH delivered AS (
@@ -19,6 +42,21 @@ FROM (
 ) GROUP BY 1, 2, 3
 """
 
+PUBLISH_DELIVERY_CHANGES = f"""
+SELECT id_huc8, year, crop, column_name,
+    CASE WHEN old_acres IS NULL THEN 'filled' WHEN new_acres IS NULL THEN 'blanked'
+        ELSE 'revised' END AS change_kind,
+    old_acres, new_acres
+FROM (
+    SELECT id_huc8, year, crop, column_name, max(was) AS old_acres, max(now) AS new_acres
+    FROM (
+        {_figures(WATERSHED_PRACTICES_WIDE, "was")}
+        UNION ALL BY NAME
+        {_figures(_MERGED_REPORT, "now")}
+    ) GROUP BY ALL
+) WHERE coalesce(abs(new_acres - old_acres) > 1e-6, true)
+"""
+
 COST_SHARE_UPSERT = f"SELECT * FROM {CURRENT_RECORDS}"
 
 INCREMENTAL_TILLAGE_REFRESH = WATERSHED_TILLAGE

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.aggregates import known_sum
 from tilth.operators.joins import natural_join
-from tilth.operators.ordering import greatest_per_key
-from tilth.operators.reshape import stack
+from tilth.plans.editions import newer_than_held
 from tilth.sources.schemas import EXPORT, WATERSHED_TILLAGE
 from tilth.sources.store import KeyedTable, Store
 
@@ -47,11 +46,7 @@ def merge_records(store: Store, records: DataFrame, times: DataFrame) -> None:
     delivered = records.where(is_placed)
     offers = delivered.select(*_KEYS, "source_file").distinct().join(times, "source_file")
     holders = store.read(HOLDERS, matching=delivered.select(*_KEYS))
-    contest = stack(
-        [offers.withColumn("held", F.lit(False)), holders.withColumn("held", F.lit(True))]
-    )
-    newest = greatest_per_key(contest, _KEYS, [*EXPORT, "held"])
-    winners = store.write(HOLDERS, newest.where(~F.col("held")))
+    winners = store.write(HOLDERS, newer_than_held(offers, holders, _KEYS))
     replacements = natural_join(delivered, winners, "inner")
     store.write(TILLAGE_ROWS, replacements.withColumn("delivered", F.lit(True)))
     store.write(REJECTED_RECORDS, records.where(~is_placed).join(times, "source_file"))

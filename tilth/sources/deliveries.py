@@ -112,7 +112,7 @@ def delivered_files(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return stack([exports, others.withColumn("file_text", F.lit(""))])
 
 
-def export_times(spark: SparkSession, data_dir: DataDir, practice: str) -> DataFrame:
+def export_times(spark: SparkSession, data_dir: DataDir, practice: str | None = None) -> DataFrame:
     """The ``file_path`` and ``modified_at`` of the delivered exports. No export is opened."""
     path = _delivery_folder(spark, data_dir)
     files = read_exports(spark, path, practice) if path else delivered_files(spark, data_dir)

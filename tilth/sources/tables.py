@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilth.folders import Folder
 from tilth.functions.codes import id_as_text
+from tilth.operators.headers import require_columns
 from tilth.sources.csv_files import read_csv
 from tilth.sources.schemas import CODE_DIGITS, Table
 
@@ -99,6 +100,16 @@ def read_tables(spark: SparkSession, data_dir: DataDir, *tables: Table) -> list[
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def read_complete_tables(
+    spark: SparkSession, data_dir: DataDir, *tables: Table, optional: Collection[str] = ()
+) -> list[DataFrame]:
+    """The same, failing at once if a table lacks a declared column that is not ``optional``."""
+    found = read_tables(spark, data_dir, *tables)
+    for table, rows in zip(tables, found, strict=True):
+        require_columns(rows, [name for name in table.columns if name not in optional], table.name)
+    return found
+
+
 def stream_table(spark: SparkSession, data_dir: DataDir, table: Table) -> DataFrame:
     """The rows of a Parquet table as a stream: those it has now, then those of files added."""
     path = table_path(spark, data_dir, table)
