@@ -51,7 +51,7 @@ def records_in(table: Path) -> list[str]:
 
 
 def as_files(folder: Path, texts: dict[str, str]) -> Inputs:
-    names = {table: f"file {place}.txt" for place, table in enumerate(texts)}
+    names = {table: f"file [{place}] {{new}}.txt" for place, table in enumerate(texts)}
     write_files(folder, {names[table]: text for table, text in texts.items()})
     return Inputs(paths={table: str(folder / name) for table, name in names.items()})
 
@@ -143,6 +143,20 @@ def test_a_faulty_state_file_is_found_before_any_write(spark, tmp_path, table, t
     assert not (tmp_path / "out").exists()
 
 
+def test_files_named_by_a_wildcard_must_agree_in_their_headers(spark, tmp_path):
+    def roll_up():
+        inputs = Inputs(paths={"district_tillage_rows": f"{tmp_path}/*.csv"})
+        return JOBS["state_tillage_rollup"](spark, inputs).select("tillage_acres")
+
+    text = STATE_FILES["district_tillage_rows"]
+    write_files(tmp_path, {"a.csv": text, "b.csv": text})
+    assert_rows(roll_up(), [(2e6,)])
+    swapped = text.replace("Area Acres,LOD Map Acres", "LOD Map Acres,Area Acres")
+    write_files(tmp_path, {"c.csv": swapped})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        roll_up()
+
+
 def test_each_delivery_is_listed_once_however_often_it_comes(spark, tmp_path, apply_inbox):
     report = tmp_path / "shared/watershed_practices_wide.csv"
     write_files(tmp_path, {"shared/other.csv": "kept"})

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark is set up for."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,11 @@ from pyspark.sql import SparkSession
 REPLACED = ".replaced"
 
 
+def literal_path(path: str) -> str:
+    """The path as Spark must be given it, so that no character acts as a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A local, HDFS or object-store folder, for markers and listings. Spark moves the data."""
 
@@ -36,6 +42,10 @@ class Folder:
         """The same without the scheme and host."""
         return self._file_system.makeQualified(self._locate()).toUri().getPath()
 
+    def pattern(self) -> str:
+        """The path for Spark's readers. Its wildcards count only if nothing has that very name."""
+        return literal_path(self.path) if self.has("") else self.path
+
     def make(self) -> None:
         """Make the folder, and those above it, unless it exists."""
         self._file_system.mkdirs(self._locate())

@@ -49,9 +49,16 @@ def read_csv(
     """
     # With a tab as the null value, a quoted empty field stays text and does not look absent.
     reader = spark.read.options(multiLine=multi_line, nullValue="\t", **_DIALECT)
-    has_several = len(path) > 1 if isinstance(path, list) else Folder(spark, path).has_folder()
-    compare_headers = has_several and not table.by_position
-    text = _bind_columns(reader.csv(path, enforceSchema=not compare_headers), table)
+    if isinstance(path, list):
+        patterns, is_one_file = path, len(path) == 1
+    else:
+        place = Folder(spark, path)
+        patterns, is_one_file = [place.pattern()], place.has("") and not place.has_folder()
+    if any("\\" in pattern for pattern in patterns):
+        # Looking for a header that may span lines, Spark expands even escaped wildcards.
+        reader = reader.schema(spark.read.options(**_DIALECT).csv(patterns).schema)
+    skip_header_check = is_one_file or table.by_position
+    text = _bind_columns(reader.csv(patterns, enforceSchema=skip_header_check), table)
     return _without_blank_lines(text).select(
         *[
             missing_as_null(trim_padding(name)).try_cast(data_type).alias(name)

@@ -4,13 +4,12 @@ In a data folder, a table is ``NAME.parquet`` or, failing that, ``NAME.csv``. Ei
 or a folder. ``Inputs`` lets a table lie anywhere else, under any name.
 """
 
-import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.folders import Folder
+from tilth.folders import Folder, literal_path
 from tilth.functions.codes import id_as_text
 from tilth.operators.headers import require_columns
 from tilth.sources.csv_files import read_csv
@@ -43,11 +42,6 @@ def as_inputs(data_dir: DataDir) -> Inputs:
     return data_dir if isinstance(data_dir, Inputs) else Inputs(data_dir)
 
 
-def literal_path(path: str) -> str:
-    """The path as Spark must be given it, so that no character acts as a wildcard."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def find_table(spark: SparkSession, data_dir: DataDir, table: Table) -> str | None:
     """Where the table lies, or None if it is not among the inputs."""
     inputs = as_inputs(data_dir)
@@ -91,8 +85,9 @@ def read_table(
     if not path.endswith(".parquet"):
         multi_line = table.name not in as_inputs(data_dir).plain_csv
         return read_csv(spark, paths or path, table, multi_line)
-    in_folder = {"basePath": path} if paths and Folder(spark, path).has_folder() else {}
-    return conform(spark.read.options(**in_folder).parquet(*paths or [path]), table)
+    place = Folder(spark, path)
+    in_folder = {"basePath": path} if paths and place.has_folder() else {}
+    return conform(spark.read.options(**in_folder).parquet(*paths or [place.pattern()]), table)
 
 
 def read_tables(spark: SparkSession, data_dir: DataDir, *tables: Table) -> list[DataFrame]:
