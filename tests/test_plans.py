@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tilth.catalog import JOBS
 from tilth.operators.joins import join_on
-from tilth.plans.reports import state, watershed, wide
+from tilth.plans.reports import state, watershed, wide, writer
 from tilth.session import default_settings
 from tilth.sources import schemas
 from tilth.sources.exports import export_rows
@@ -84,6 +84,25 @@ def test_the_wide_report_takes_three_shuffles_and_reads_no_number_text(spark, sa
     assert not re.search("lod_map_acres|pct_of_row_crop_acres|Join", plan)
 
 
+@pytest.mark.parametrize("job", ["run_all_reports", "tillage_from_files", "watershed_tillage"])
+def test_no_copy_of_a_tillage_report_takes_a_shuffle_of_its_own(
+    spark, sample_dir, monkeypatch, job
+):
+    plans, publish = [], writer.publish
+
+    def note_plan(rows, folder, name, file_format):
+        if name in (writer.TILLAGE.name, writer.SOURCE_CLASSES.name):
+            rows.collect()
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return publish(rows, folder, name, file_format)
+
+    monkeypatch.setattr(writer, "publish", note_plan)
+    JOBS[job](spark, sample_dir)
+    assert plans
+    for plan in plans:
+        assert "Exchange" not in plan.partition("Scan")[0]
+
+
 def test_exports_are_read_by_compiled_code_without_a_shuffle(spark, sample_dir, capsys):
     rows = export_rows(read_table(spark, sample_dir, schemas.EXPORT_FILES))
     assert not re.search("Exchange|Python", plan_of(rows))

@@ -7,6 +7,7 @@ from tilth import __version__
 from tilth.operators.reshape import stack
 from tilth.plans.reports import state, watershed, wide, writer
 from tilth.plans.reports.writer import Report, ReportWriter
+from tilth.session import run_together
 from tilth.sources import schemas
 from tilth.sources.tables import DataDir, read_complete_tables, table_path
 
@@ -41,17 +42,23 @@ def build_reports(
     cover, tillage, district_cover, district_tillage, state_cover, state_tillage = inputs
 
     output = ReportWriter(spark, out_dir, publish_dir, input_stamp(spark, data_dir))
-    cells = output.store_table("watershed_tillage_cells", watershed.tillage_cells(tillage))
+    from_cells = {
+        writer.SOURCE_CLASSES: watershed.source_class_report,
+        writer.TILLAGE: watershed.tillage_report,
+    }
     summaries = state.cover_crop_summary(state_cover), state.tillage_summary(state_tillage)
     reports = {
         writer.COVER_CROP: watershed.cover_crop_report(cover),
-        writer.SOURCE_CLASSES: watershed.source_class_report(cells),
-        writer.TILLAGE: watershed.tillage_report(cells),
         writer.COVER_ROLLUP: state.cover_crop_rollup(district_cover),
         writer.TILLAGE_ROLLUP: state.tillage_rollup(district_tillage),
         writer.STATE_WIDE: wide.state_wide_report(*summaries),
     }
-    stored = output.store_all(reports)
+    tillage_reports, others = run_together(
+        spark,
+        lambda: output.store_from_cells(watershed.tillage_cells(tillage), from_cells),
+        lambda: output.store_all(reports),
+    )
+    stored = tillage_reports | others
     side_by_side = wide.watershed_wide_report(stored[writer.COVER_CROP], stored[writer.TILLAGE])
     stored[writer.WATERSHED_WIDE] = output.store(writer.WATERSHED_WIDE, side_by_side)
     return stored

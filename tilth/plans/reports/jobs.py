@@ -70,15 +70,14 @@ def tillage_from_files(
     the model input.
     """
     output = ReportWriter(spark, out_dir, publish_dir)
-    with delivered_exports(spark, data_dir, domain.TILLAGE) as exports:
-        rows = export_rows(exports)
-        cells = output.store_table("watershed_tillage_cells", watershed.tillage_cells(rows))
-    reports = {
-        writer.TILLAGE: watershed.tillage_report(cells),
-        writer.SOURCE_CLASSES: watershed.source_class_report(cells),
-        writer.HIGH_RESIDUE: watershed.high_residue_report(cells),
+    builders = {
+        writer.TILLAGE: watershed.tillage_report,
+        writer.SOURCE_CLASSES: watershed.source_class_report,
+        writer.HIGH_RESIDUE: watershed.high_residue_report,
     }
-    return output.store_all(reports)[writer.TILLAGE]
+    with delivered_exports(spark, data_dir, domain.TILLAGE) as exports:
+        cells = watershed.tillage_cells(export_rows(exports))
+        return output.store_from_cells(cells, builders)[writer.TILLAGE]
 
 
 def combined_reports_from_files(
@@ -135,7 +134,8 @@ def watershed_tillage(
 ) -> DataFrame:
     """Store tillage acres and percents in three residue classes by watershed, year and crop."""
     cells = watershed.tillage_cells(read_table(spark, data_dir, WATERSHED_TILLAGE))
-    return ReportWriter(spark, out_dir).store(writer.TILLAGE, watershed.tillage_report(cells))
+    builders = {writer.TILLAGE: watershed.tillage_report}
+    return ReportWriter(spark, out_dir).store_from_cells(cells, builders)[writer.TILLAGE]
 
 
 def sorted_tillage_report(

@@ -1,18 +1,19 @@
 """The stored reports: their names, their row order, and how they are written."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilth import domain
 from tilth.folders import Folder
 from tilth.operators.ordering import sort_rows
 from tilth.session import run_together
 from tilth.sources.sinks import publish, published_path, read_back
-from tilth.workspace import new_folder
+from tilth.workspace import cached, new_folder
 
 _log = logging.getLogger(__name__)
 
@@ -67,8 +68,8 @@ STATE_WIDE = Report("state_practices_wide", ("year",), "acres_conservation_tilla
 class ReportWriter:
     """Writes reports to an output folder and to a shared destination, replacing old copies.
 
-    A report is computed once, into ``NAME.parquet``. Later jobs read that copy, because CSV cannot
-    tell the text "NA" from a missing value. The sorted ``NAME.csv`` is made from it.
+    A report is stored as ``NAME.parquet`` and then as the sorted ``NAME.csv``. Later jobs read the
+    first copy, because CSV cannot tell the text "NA" from a missing value.
 
     With a ``stamp``, each finished copy is marked with it, and one so marked is not written again.
     """
@@ -92,11 +93,7 @@ class ReportWriter:
     def store(self, report: Report, rows: DataFrame) -> DataFrame:
         """Write every copy of a report, and return the stored rows."""
         stored = self.store_table(report.name, rows)
-        ordered = report.in_order(stored)
-        if report.kept:
-            self._write(ordered, self._out.path, report.name, "csv")
-        if report.published:
-            self._write(ordered, self._publish_dir, report.name, "csv")
+        self._write_sorted(report, stored)
         return stored
 
     def store_all(self, reports: Mapping[Report, DataFrame]) -> dict[Report, DataFrame]:
@@ -104,6 +101,32 @@ class ReportWriter:
         writes = (partial(self.store, report, rows) for report, rows in reports.items())
         return dict(zip(reports, run_together(self._spark, *writes), strict=True))
 
+    def store_from_cells(
+        self, cells: DataFrame, builders: Mapping[Report, Callable[[DataFrame], DataFrame]]
+    ) -> dict[Report, DataFrame]:
+        """Store reports that are built from the same totals by watershed, all at once.
+
+        The cells are shuffled once, into ranges of ``huc8``. The reports are grouped and sorted by
+        watershed first, so every copy is written from those ranges without another shuffle.
+        """
+
+        def store(report: Report, rows: DataFrame) -> DataFrame:
+            stored = self.store_table(report.name, rows)
+            self._write_sorted(report, rows)
+            return stored
+
+        code = F.col("huc8").asc_nulls_last()
+        with cached(cells.repartitionByRange(code).sortWithinPartitions(code, "year")) as ranged:
+            writes = (partial(store, report, build(ranged)) for report, build in builders.items())
+            return dict(zip(builders, run_together(self._spark, *writes), strict=True))
+
+    def _write_sorted(self, report: Report, rows: DataFrame) -> None:
+        ordered = report.in_order(rows)
+        if report.kept:
+            self._write(ordered, self._out.path, report.name, "csv")
+        if report.published:
+            self._write(ordered, self._publish_dir, report.name, "csv")
+
     def _write(self, rows: DataFrame, folder: str, name: str, file_format: str) -> str:
         copy = Folder(self._spark, published_path(folder, name, file_format))
         if self._stamp and copy.read_text(_STAMP_FILE) == self._stamp:

@@ -60,6 +60,7 @@ def publish(rows: DataFrame, destination: str, name: str, file_format: str = "cs
     if file_format == "csv":
         write_csv(rows, path)
     else:
+        options = {"compression": "zstd"} if file_format == "parquet" else {}
         with Folder(rows.sparkSession, path).replacement() as draft:
-            rows.write.save(draft, format=file_format)
+            rows.write.save(draft, format=file_format, **options)
     return path

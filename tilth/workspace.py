@@ -14,6 +14,8 @@ from tilth.session import default_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Without this, a cached table has all the shuffle partitions however few its rows are.
+_SIZED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,6 +68,20 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors from their first use until the block ends.
+
+    Unlike stored rows they stay partitioned, so several steps can share one shuffle.
+    """
+    with default_settings(rows.sparkSession, _SIZED_CACHE):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which Spark frees each step's shuffle files as soon as that step ends.
 
