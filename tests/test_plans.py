@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.building import add_file
+from tests.comparing import assert_rows
 from tilth.catalog import JOBS
 from tilth.operators.joins import join_on
 from tilth.plans.reports import state, watershed, wide, writer
@@ -71,6 +73,20 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert not re.search("huc8_name|pct_of_row_crop_acres|source_file", plan)
 
 
+def test_stacked_rows_are_totalled_in_small_tasks_without_changing_the_session(spark, tmp_path):
+    # Spark reckons 4 MB for opening a file, so these stand for 80 MB on a single core.
+    for _ in range(20):
+        add_file(tmp_path, schemas.WATERSHED_TILLAGE, [{}])
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        settings = spark.conf.getAll
+        rows = read_table(spark, str(tmp_path), schemas.WATERSHED_TILLAGE)
+        tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+        assert max(task["count"] for task in tasks) <= 4
+        assert_rows(watershed.tillage_cells(rows).select("acres", "cropland_acres"), [(2000, 1e6)])
+        assert rows.sparkSession is spark
+        assert spark.conf.getAll == settings
+
+
 def test_the_compared_years_reach_both_scans(spark, sample_dir):
     plan = plan_of(JOBS["cost_share_comparison"](spark, sample_dir))
     assert "GreaterThanOrEqual(year,2012)" in plan

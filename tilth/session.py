@@ -39,6 +39,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same executors that differs only in these SQL settings."""
+    options = {**spark.conf.getAll, **settings}
+    return SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), options)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones use the cores that are idle.
 

@@ -120,3 +120,5 @@ INPUTS = (
     COST_SHARE,
     EXPORT_FILES,
 )
+# The tables of stacked exports, which have only a few rows for each figure of a report.
+STACKED = (WATERSHED_COVER, WATERSHED_TILLAGE, DISTRICT_COVER, DISTRICT_TILLAGE)

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth.folders import Folder, literal_path
 from tilth.functions.codes import id_as_text
 from tilth.operators.headers import require_columns
+from tilth.session import session_with
 from tilth.sources.csv_files import read_csv
-from tilth.sources.schemas import CODE_DIGITS, Table
+from tilth.sources.schemas import CODE_DIGITS, STACKED, Table
 
 # How files are picked up as a stream. Spark would pass over a file that is a week older than the
 # newest one; here none is too late. The size of a batch bounds the work that a stop can lose.
 ARRIVAL_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": 256 * 2**30}
+# A stacked row takes about 10 bytes in Parquet, and its group about 250 in the task that totals it.
+# So the bytes that a task reads bound its memory, and Spark's usual 128 MB would come to gigabytes.
+_STACKED_BYTES_PER_TASK = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,16 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*columns)
 
 
+def _read_in_small_tasks(spark: SparkSession, pattern: str) -> DataFrame:
+    """A Parquet table of which no task reads much, though a row group is never divided."""
+    usual_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    limit = {"spark.sql.files.maxPartitionBytes": str(min(usual_bytes, _STACKED_BYTES_PER_TASK))}
+    rows = session_with(spark, limit).read.parquet(pattern)
+    # A scan is split by the settings of the session that opened it. The union brings the rows into
+    # the caller's session, whose settings hold for every later step.
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def read_table(
     spark: SparkSession, data_dir: DataDir, table: Table, files: Sequence[str] = ()
 ) -> DataFrame:
@@ -86,6 +100,8 @@ def read_table(
         multi_line = table.name not in as_inputs(data_dir).plain_csv
         return read_csv(spark, paths or path, table, multi_line)
     place = Folder(spark, path)
+    if table in STACKED and not paths:
+        return conform(_read_in_small_tasks(spark, place.pattern()), table)
     in_folder = {"basePath": path} if paths and place.has_folder() else {}
     return conform(spark.read.options(**in_folder).parquet(*paths or [place.pattern()]), table)
 
