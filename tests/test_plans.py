@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import add_file
 from tests.comparing import assert_rows
 from tilth.catalog import JOBS
-from tilth.operators.joins import join_on
+from tilth.operators.joins import join_on, sift
 from tilth.plans.reports import state, watershed, wide, writer
 from tilth.session import default_settings
 from tilth.sources import schemas
@@ -166,3 +166,12 @@ def test_a_hot_join_key_is_split_even_between_two_groupings_on_that_key(spark):
         result = joined.groupBy("key").agg(F.max("payload"), F.max("newest"))
         result.collect()
     assert "skew=true" in plan_of(result)
+
+
+def test_sifting_keeps_every_partner_and_spares_most_rows_the_join(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    keys = rows.where("key % 100 = 0 OR key IS NULL")
+    candidates, others = sift(rows, keys)
+    assert keys.exceptAll(candidates).isEmpty()
+    assert candidates.count() < 210
+    assert candidates.count() + others.count() == 20_000

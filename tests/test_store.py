@@ -72,6 +72,15 @@ def test_a_lookup_of_many_scattered_keys_finds_them_all(spark, tmp_path):
     assert_rows(found.select("key"), zip(range(0, 50_000, 7)))
 
 
+def test_a_large_lookup_tests_each_row_against_one_range(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    keys = spark.range(20_000).selectExpr("nullif(id, 10) AS key")
+    store.write(NOTES, keys.withColumn("note", F.lit("")))
+    found = store.read(NOTES, matching=keys.where("key % 5 = 0 OR key IS NULL"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count(" >= ") == 1
+    assert_rows(found.agg(F.count("*"), F.count("key")), [(4000, 3999)])
+
+
 def test_writes_to_several_tables_appear_together_or_not_at_all(spark, tmp_path, notes):
     stopped = Store(spark, str(tmp_path))
     stopped.write(NOTES, notes((1, "lost")))

@@ -30,6 +30,11 @@ def sum_where(value: ColumnOrName, condition: Column) -> Column:
     return F.sum(F.when(condition, as_column(value)))
 
 
+def strict_sum_where(value: ColumnOrName, condition: Column) -> Column:
+    """The same, and null too if any of those rows lacks the value."""
+    return F.when(~F.bool_or(condition & F.isnull(value)), sum_where(value, condition))
+
+
 def known_sum(value: ColumnOrName, condition: Column | None = None) -> Column:
     """The sum of the values that are there and meet the condition, if any; 0 without such."""
     total = F.sum(value) if condition is None else sum_where(value, condition)

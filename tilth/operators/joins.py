@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KINDS = ("inner", "left", "full", "semi", "anti")
+# The 64-bit words of the bitmap that stands for a set of keys. A million keys set 3% of its bits.
+_BITMAP_WORDS = 2**19
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -29,3 +31,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 def natural_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Join on every column name that the two tables share."""
     return join_on(left, right, [name for name in left.columns if name in right.columns], how)
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with a row of ``keys``, and those that surely do not.
+
+    Only the first need to be shuffled for a join with the keys. They are told apart by a broadcast
+    bitmap of bounded size. The columns of ``keys`` must have the same types in both tables.
+    """
+    place = F.xxhash64(*keys.columns)
+    word_no = F.pmod(F.shiftright(place, 6), _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bit).alias("_word"))
+    marked = rows.join(F.broadcast(bitmap), word_no == F.col("_word_no"), "left")
+    is_set = F.coalesce("_word", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)

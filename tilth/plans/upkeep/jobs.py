@@ -47,14 +47,23 @@ def publish_delivery_changes(
     folder = output_path(spark, out_dir, "main_report")
     publish_dir = publish_dir or output_path(spark, out_dir, "published")
     store = Store(spark, folder)
-    if store.version == 0:
-        stacked = read_tables(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE)
-        main_report.seed_store(store, *stacked)
-    # Changes are listed against what is published, so an edition that is still owed goes first.
-    main_report.publish_edition(store, folder, publish_dir)
-    with scratch_folder(spark) as scratch, delivered_exports(spark, data_dir) as exports:
-        records = write_table(export_rows(exports), f"{scratch}/records")
-        main_report.apply_delivery(store, records, export_times(spark, data_dir))
+
+    def publish_owed() -> None:
+        if store.version == 0:
+            stacked = read_tables(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE)
+            main_report.seed_store(store, *stacked)
+        main_report.publish_edition(store, folder, publish_dir)
+
+    def read_delivery(scratch: str) -> tuple[DataFrame, DataFrame]:
+        with delivered_exports(spark, data_dir) as exports:
+            records = write_table(export_rows(exports), f"{scratch}/records")
+            return records, write_table(export_times(spark, data_dir), f"{scratch}/times")
+
+    with scratch_folder(spark) as scratch:
+        # Changes are listed against what is published, so an edition that is still owed goes first.
+        # It keeps the executors busy while the delivery's many files are being listed.
+        _, delivery = run_together(spark, publish_owed, lambda: read_delivery(scratch))
+        main_report.apply_delivery(store, *delivery)
     return main_report.publish_edition(store, folder, publish_dir)
 
 

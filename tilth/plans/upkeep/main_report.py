@@ -7,11 +7,11 @@ together. So a cover file leaves the tillage columns alone, and no stacked row i
 import uuid
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth import domain
-from tilth.functions.aggregates import strict_sum
+from tilth.functions.aggregates import strict_sum_where
 from tilth.functions.labels import is_cover_crop, report_crop, residue_class
 from tilth.operators.joins import natural_join
 from tilth.operators.reshape import spread
@@ -58,15 +58,27 @@ _PUBLISHED_CHANGES = Report("delivery_changes", _CELL, "new_acres", kept=False,
 
 
 def _report_cells(rows: DataFrame, *apart: str) -> DataFrame:
-    """The acres of each cell, from rows of both practices; separately by the columns ``apart``."""
+    """The acres of each cell, from rows of both practices; separately by the columns ``apart``.
+
+    A crop's cells are totalled side by side, so that they share one row in the shuffle.
+    """
     is_cover = F.col("practice") == domain.COVER
     label = F.when(is_cover, domain.COVER_CROP).otherwise(residue_class("class_label"))
-    names = [F.when(label.eqNullSafe(held), name) for name, held in WATERSHED_COLUMNS.items()]
+    belongs = {name: F.col("label").eqNullSafe(held) for name, held in WATERSHED_COLUMNS.items()}
+    keys = [*_KEYS, "crop", *apart]
+
+    def cell(name: str) -> Column:
+        acres = strict_sum_where("area_acres", F.col(name)).alias("acres")
+        return F.when(F.bool_or(name), F.struct(F.lit(name).alias("column_name"), acres))
+
     return (
         rows.where(~is_cover | is_cover_crop("class_label"))
-        .withColumns({"crop": report_crop("crop"), "column_name": F.coalesce(*names)})
-        .groupBy(*_CELL, "practice", *apart)
-        .agg(strict_sum("area_acres").alias("acres"))
+        .withColumns({"crop": report_crop("crop"), "label": label})
+        .withColumns(belongs)
+        .groupBy(*keys)
+        .agg(F.array(*map(cell, WATERSHED_COLUMNS)).alias("cells"))
+        .select(*keys, F.inline("cells"))
+        .where(F.col("column_name").isNotNull())
     )
 
 

@@ -6,6 +6,8 @@ it is either the subfolder ``export_files`` or an archive table of that name wit
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ def _name_marks(practice: str | None) -> list[str]:
 def is_export(practice: str | None = None) -> Column:
     """Whether ``file_path`` is that of an export of this practice, or of either."""
     file_path = F.col("file_path")
-    return file_path.rlike("|".join(_name_marks(practice))) & ~file_path.contains("/")
+    return reduce(or_, map(file_path.contains, _name_marks(practice))) & ~file_path.contains("/")
 
 
 def _name_pattern(practice: str | None) -> str:
@@ -70,9 +72,15 @@ def read_exports(
     name begins with "_" or ".", which Spark would pass over without a word. With ``streaming``,
     each file comes once, as it arrives.
     """
-    folder, names = Folder(spark, path), _name_pattern(practice)
-    if hidden := folder.matching_files(f"[_.]{names}"):
+    if hidden := Folder(spark, path).matching_files(f"[_.]{_name_pattern(practice)}"):
         raise ValueError(f"rename these exports in {path}, as Spark cannot read them: {hidden}")
+    return _visible_exports(spark, path, practice, streaming)
+
+
+def _visible_exports(
+    spark: SparkSession, path: str, practice: str | None, streaming: bool
+) -> DataFrame:
+    folder, names = Folder(spark, path), _name_pattern(practice)
     depth = folder.uri().rstrip("/").count("/") + 1
     at_top = F.regexp_count("_metadata.file_path", F.lit("/")) == depth
     reader = spark.readStream.options(**ARRIVAL_OPTIONS) if streaming else spark.read
@@ -160,4 +168,7 @@ def delivered_exports(
                 return
             unpack = _unpack_new if streaming else unpack_archive
             unpack(read_table(spark, data_dir, EXPORT_FILES).where(wanted), folder)
-        yield read_exports(spark, folder, practice, streaming=streaming)
+            # Unpacking escapes hidden names, so the folder need not be searched for them.
+            yield _visible_exports(spark, folder, practice, streaming)
+        else:
+            yield read_exports(spark, folder, practice, streaming=streaming)

@@ -5,7 +5,8 @@ lists the parts in force and notes how far the job has come. Whatever a stopped
 committing is never read. A store has one writer at a time.
 
 A table that batches look rows up in is kept sorted, in small Parquet pages. A lookup hands the
-ranges of its keys to the scan, which skips every page that lies outside them.
+ranges of its keys to the scan, which skips every page that lies outside them. Rows are
+sifted before they are joined with keys, so few that a batch leaves alone are shuffled.
 """
 
 import json
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.folders import Folder
-from tilth.operators.joins import join_on, natural_join
+from tilth.operators.joins import join_on, natural_join, sift
 from tilth.operators.ordering import greatest_per_key
 from tilth.operators.reshape import stack
 from tilth.sources.schemas import Table
@@ -36,6 +37,8 @@ _FORMAT = 2
 _MOST_PARTS = 12
 _SMALL_PAGES = {"parquet.page.row.count.limit": 1024}
 _LOOKUP_RANGES = 64
+# With more values, nearly all the gaps between them lie inside the ranges and cannot be skipped.
+_MOST_HUGGED_VALUES = 16 * _LOOKUP_RANGES
 
 
 @dataclass(frozen=True)
@@ -63,10 +66,17 @@ def _within(column: Column, ranges: list[tuple]) -> Column:
 
 
 def _covering(keys: DataFrame, name: str) -> Column:
-    """A filter that every value of a column passes: a fixed number of ranges that hug them."""
+    """A filter that every value of a column passes: a fixed number of ranges that hug them.
+
+    Very many values get one range, since testing each row against more would cost far more time
+    than the few skipped pages save.
+    """
     ranged = keys.repartitionByRange(_LOOKUP_RANGES, name).groupBy(F.spark_partition_id())
-    found = ranged.agg(F.min(name), F.max(name), F.bool_or(F.isnull(name))).collect()
-    ranges = sorted((low, high) for _, low, high, _ in found if low is not None)
+    values = F.approx_count_distinct(name).alias("values")
+    found = ranged.agg(F.min(name), F.max(name), values, F.bool_or(F.isnull(name))).collect()
+    ranges = sorted((low, high) for _, low, high, *_ in found if low is not None)
+    if sum(row["values"] for row in found) > _MOST_HUGGED_VALUES:
+        ranges = [(ranges[0][0], ranges[-1][1])]
     has_null = any(row[-1] for row in found)
     return _within(F.col(name), ranges) | F.isnull(name) & has_null
 
@@ -163,11 +173,15 @@ class Store:
             if table.sorted_by in wanted.columns:
                 nearby = _covering(wanted, table.sorted_by)
                 layers = [layer.where(nearby) for layer in layers]
-            rows = natural_join(stack(layers), wanted, "semi")
+            candidates, _ = sift(stack(layers), wanted)
+            rows = natural_join(candidates, wanted, "semi")
         if table.keys and len(layers) > 1:
             rewritten = stack(layers[1:]).groupBy(*table.keys).agg(F.max("_layer").alias("_top"))
+            untouched = rows.limit(0)
+            if matching is None:
+                rows, untouched = sift(rows, stack(layers[1:]).select(*table.keys))
             rows = join_on(rows, rewritten, table.keys, "left")
-            rows = rows.where(F.col("_layer") == F.coalesce("_top", F.lit(0)))
+            rows = stack([untouched, rows.where(F.col("_layer") == F.coalesce("_top", F.lit(0)))])
         return rows.select(*table.columns, REMOVED)
 
     def _folded(self, table: KeyedTable, parts: list[str]) -> list[str]:
