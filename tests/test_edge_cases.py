@@ -31,6 +31,19 @@ def test_a_newer_export_without_cover_crop_leaves_none(spark):
     assert_rows(versions.newest_cover_crop(frame(spark, WATERSHED_COVER, rows)), [])
 
 
+def test_a_missing_area_blanks_only_the_side_of_its_own_export(spark):
+    exports = {"a": [1.0, 2.0], "b": [3.0, None], "c": [4.0, 4.0]}
+    rows = [
+        {"source_file": name, "area_acres": acres}
+        for name, areas in exports.items()
+        for acres in areas
+    ]
+    revisions = versions.find_revisions(frame(spark, WATERSHED_TILLAGE, rows))
+    assert_rows(
+        revisions.select("source_file", "old_acres", "new_acres"), [("b", 3, None), ("c", None, 8)]
+    )
+
+
 def test_each_export_is_compared_with_the_one_just_before_it(spark):
     exports = {
         1: {"Corn": 100.0, "Bean": None, None: 1.0},

@@ -146,6 +146,13 @@ def test_composing_reports_starts_no_spark_job(spark, sample_dir):
     assert tracker.getJobIdsForGroup("composing") == []
 
 
+def test_revisions_total_the_rows_once_and_join_them_unsorted(spark, sample_dir):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(JOBS["export_revisions"](spark, sample_dir))
+    assert plan.count("HashAggregate") == 2
+    assert not re.search(r"Sort \[huc8", plan)
+
+
 def test_top_watersheds_are_cut_down_before_the_shuffle(spark, sample_dir):
     plan = plan_of(JOBS["top_adopting_watersheds"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

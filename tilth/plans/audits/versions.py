@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.aggregates import known_sum, strict_mean, strict_sum
+from tilth.functions.aggregates import known_sum, strict_mean, strict_sum, strict_sum_where
 from tilth.functions.labels import is_cover_crop
 from tilth.operators.joins import natural_join
 from tilth.operators.ordering import with_predecessor
@@ -103,8 +103,9 @@ def _change_kind() -> Column:
 def find_revisions(tillage: DataFrame) -> DataFrame:
     """The cells (crop and class) that each export of a watershed-year added, removed or changed.
 
-    Each export is compared with the one before it. Its cells are sent to the at most two
-    comparisons that it takes part in, where old and new meet in one grouping.
+    Each export is compared with the one before it. Its rows are sent to the at most two
+    comparisons that it takes part in, where old and new are totalled in one grouping. So the only
+    export of a watershed-year is never totalled, and the rows are never sorted.
     """
     cell = ("crop", "tillage_method")
     exports = exports_of(tillage)
@@ -119,17 +120,16 @@ def find_revisions(tillage: DataFrame) -> DataFrame:
         F.col("previous.source_file").alias("previous_file"),
         F.inline(sides),
     )
-    cells = tillage.groupBy(*exports.columns, *cell).agg(strict_sum("area_acres").alias("acres"))
     keys = [*WATERSHED_YEAR, "new_file", "new_at", *cell, "previous_file"]
     is_new = F.col("is_new")
     return (
-        cells.join(comparisons, exports.columns)
+        tillage.join(comparisons.hint("shuffle_hash"), exports.columns)
         .groupBy(*keys)
         .agg(
             F.bool_or(~is_new).alias("in_old"),
             F.bool_or(is_new).alias("in_new"),
-            F.max(F.when(~is_new, F.col("acres"))).alias("old_acres"),
-            F.max(F.when(is_new, F.col("acres"))).alias("new_acres"),
+            strict_sum_where("area_acres", ~is_new).alias("old_acres"),
+            strict_sum_where("area_acres", is_new).alias("new_acres"),
         )
         .select(*keys, _change_kind().alias("change_kind"), "old_acres", "new_acres")
         .where(F.col("change_kind").isNotNull())
