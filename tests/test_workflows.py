@@ -204,6 +204,64 @@ def test_a_failed_publication_leaves_a_whole_report_and_is_made_up_for(
     assert len(records_in(tmp_path / "shared/delivery_changes.csv")) == len(CHANGES)
 
 
+def test_no_edition_of_a_first_run_reads_back_all_stored_cells(monkeypatch, apply_inbox):
+    scanned, publish = [], writer.publish
+
+    def note_files(rows, *place):
+        scanned.extend(rows.inputFiles())
+        return publish(rows, *place)
+
+    monkeypatch.setattr(writer, "publish", note_files)
+    assert_rows(apply_inbox(), CHANGES)
+    assert scanned
+    assert not [file for file in scanned if "/cells/000000000001-" in file]
+
+
+def test_holders_and_cells_come_from_one_totalling_of_the_records(monkeypatch, apply_inbox):
+    from_records, write = [], Store.write
+
+    def note_table(store, table, rows, **options):
+        if any("/records/" in file for file in rows.inputFiles()):
+            from_records.append(table)
+        return write(store, table, rows, **options)
+
+    monkeypatch.setattr(Store, "write", note_table)
+    assert_rows(apply_inbox(), CHANGES)
+    assert from_records == [main_report.REJECTED_RECORDS]
+
+
+def test_an_updated_report_keeps_blank_totals_null_keys_and_repeats(tmp_path, apply_inbox):
+    cover = [{"crop": "Bean", "area_acres": None}, {"crop": "Other", "area_acres": None}]
+    cover += [{"huc8": None}, {"huc8": None}, {"year": 2016, "winter_cover": None}]
+    tillage = [{"crop": "Bean", "area_acres": None}, {"crop": None}, {"year": None}]
+    tables = {"watershed_cover_rows": cover, "watershed_tillage_rows": tillage}
+    write_tables(tmp_path / "data", tables)
+    for name in ("a_Tillage_Full.csv", "b_Tillage_Full.csv"):
+        deliver(tmp_path / "inbox", name, 1)
+    assert apply_inbox().isEmpty()
+    assert records_in(tmp_path / "shared/watershed_practices_wide.csv") == [
+        "07080205,2015,Bean,NA,NA,NA,NA,NA",
+        "07080205,2015,NA,NA,100.0,NA,NA,NA",
+        "07080205,NA,Corn,NA,100.0,NA,NA,NA",
+        "NA,2015,Corn,200.0,NA,NA,NA,NA",
+    ]
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_each_published_edition_is_the_report_of_the_stored_cells(
+    spark, request, monkeypatch, tables
+):
+    publish_edition = main_report.publish_edition
+
+    def compare(store, *arguments):
+        report, changes = publish_edition(store, *arguments)
+        assert_rows(report, main_report.current_report(store).collect())
+        return report, changes
+
+    monkeypatch.setattr(main_report, "publish_edition", compare)
+    JOBS["publish_delivery_changes"](spark, request.getfixturevalue(tables))
+
+
 @pytest.mark.parametrize("copies", [1, 2])
 def test_a_watershed_is_set_beside_the_published_percents(spark, tmp_path, copies):
     published = [(NO_TILL, "10%"), (NO_TILL, "20%"), (MULCH_TILL, "5%"), (CONVENTIONAL, "n/a")]

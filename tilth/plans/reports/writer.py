Rebuild only delivered watershed-years in publish_delivery_changes

Symptom: publish_delivery_changes scanned all stored cells four times and the delivered records five times in one run.
Evidence: On 0.11 GB with 9.2 million stacked rows it read 35,606,666 rows in 35 file scans and 68 stages, shuffled 434 MB and took 1,027 CPU seconds a GB; the largest task held 72 MB.
Fix: Reuse results instead of reading them back: the first edition is written from the totals that seed the store, the delivery is totalled once, and a new edition carries over the rows of undelivered watershed-years.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1874 -> 1403 s, shuffle 4.47 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 4.75 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 369 -> 318 MB; at 6 GB of input CPU 7464 -> 5451 s, shuffle 29.02 -> 22.11 GB, spill 0.00 -> 0.00 GB, read 30.09 -> 28.38 GB, longest task 110 -> 74 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 1648 -> 1378 s, shuffle 4.47 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 4.76 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 369 -> 318 MB.

@@ -101,6 +101,15 @@ class ReportWriter:
         writes = (partial(self.store, report, rows) for report, rows in reports.items())
         return dict(zip(reports, run_together(self._spark, *writes), strict=True))
 
+    def store_ranged(self, report: Report, rows: DataFrame) -> DataFrame:
+        """Like ``store``, for rows that come from cached ranges of the report's order.
+
+        Every copy is written straight from those ranges, so none is read back and shuffled again.
+        """
+        stored = self.store_table(report.name, rows)
+        self._write_sorted(report, rows)
+        return stored
+
     def store_from_cells(
         self, cells: DataFrame, builders: Mapping[Report, Callable[[DataFrame], DataFrame]]
     ) -> dict[Report, DataFrame]:

@@ -48,11 +48,13 @@ def publish_delivery_changes(
     publish_dir = publish_dir or output_path(spark, out_dir, "published")
     store = Store(spark, folder)
 
-    def publish_owed() -> None:
+    def publish_owed() -> DataFrame:
         if store.version == 0:
             stacked = read_tables(spark, data_dir, WATERSHED_COVER, WATERSHED_TILLAGE)
-            main_report.seed_store(store, *stacked)
-        main_report.publish_edition(store, folder, publish_dir)
+            main_report.seed_store(store, *stacked, folder, publish_dir)
+        report = main_report.current_report(store)
+        published, _ = main_report.publish_edition(store, report, folder, publish_dir)
+        return published
 
     def read_delivery(scratch: str) -> tuple[DataFrame, DataFrame]:
         with delivered_exports(spark, data_dir) as exports:
@@ -62,9 +64,10 @@ def publish_delivery_changes(
     with scratch_folder(spark) as scratch:
         # Changes are listed against what is published, so an edition that is still owed goes first.
         # It keeps the executors busy while the delivery's many files are being listed.
-        _, delivery = run_together(spark, publish_owed, lambda: read_delivery(scratch))
-        main_report.apply_delivery(store, *delivery)
-    return main_report.publish_edition(store, folder, publish_dir)
+        old_report, delivery = run_together(spark, publish_owed, lambda: read_delivery(scratch))
+        new_report = main_report.apply_delivery(store, old_report, *delivery)
+    _, changes = main_report.publish_edition(store, new_report, folder, publish_dir)
+    return changes
 
 
 def cost_share_upsert(

@@ -14,14 +14,15 @@ from tilth import domain
 from tilth.functions.aggregates import strict_sum_where
 from tilth.functions.labels import is_cover_crop, report_crop, residue_class
 from tilth.operators.joins import natural_join
-from tilth.operators.reshape import spread
+from tilth.operators.reshape import spread, stack
 from tilth.plans.editions import newer_than_held
 from tilth.plans.measures import both_practices
-from tilth.plans.reports.wide import WATERSHED_COLUMNS
+from tilth.plans.reports.wide import COVER_COLUMN, WATERSHED_COLUMNS
 from tilth.plans.reports.writer import WATERSHED_WIDE, Report, ReportWriter
 from tilth.sources.deliveries import is_export
 from tilth.sources.exports import EXPORT_ROWS
 from tilth.sources.store import REMOVED, KeyedTable, Store
+from tilth.workspace import cached, cut_lineage
 
 _KEY_COLUMNS = {"id_huc8": "string", "year": "int", "practice": "string"}
 _KEYS = tuple(_KEY_COLUMNS)
@@ -57,31 +58,52 @@ _PUBLISHED_REPORT = replace(WATERSHED_WIDE, kept=False, published=True)
 _PUBLISHED_CHANGES = Report("delivery_changes", _CELL, "new_acres", kept=False, published=True)
 
 
-def _report_cells(rows: DataFrame, *apart: str) -> DataFrame:
-    """The acres of each cell, from rows of both practices; separately by the columns ``apart``.
+def _is_reported() -> Column:
+    return (F.col("practice") != domain.COVER) | is_cover_crop("class_label")
 
-    A crop's cells are totalled side by side, so that they share one row in the shuffle.
+
+def _report_totals(rows: DataFrame, *apart: str) -> DataFrame:
+    """The report's rows, from rows of both practices; separately by the columns ``apart``.
+
+    Beside each column of acres, ``has_COLUMN`` tells a cell with a blank total from an absent one.
     """
     is_cover = F.col("practice") == domain.COVER
     label = F.when(is_cover, domain.COVER_CROP).otherwise(residue_class("class_label"))
-    belongs = {name: F.col("label").eqNullSafe(held) for name, held in WATERSHED_COLUMNS.items()}
-    keys = [*_KEYS, "crop", *apart]
+    belongs = {
+        name: _is_reported() & F.col("label").eqNullSafe(held)
+        for name, held in WATERSHED_COLUMNS.items()
+    }
+    acres = [strict_sum_where("area_acres", F.col(name)).alias(name) for name in belongs]
+    present = [F.bool_or(name).alias(f"has_{name}") for name in belongs]
+    return (
+        rows.withColumns({"crop": report_crop("crop"), "label": label})
+        .withColumns(belongs)
+        .groupBy(*WATERSHED_WIDE.order, *apart)
+        .agg(*acres, *present)
+    )
+
+
+def _report_cells(totals: DataFrame, *apart: str) -> DataFrame:
+    """A row for each cell that the totals have, in their order and with their columns ``apart``."""
 
     def cell(name: str) -> Column:
-        acres = strict_sum_where("area_acres", F.col(name)).alias("acres")
-        return F.when(F.bool_or(name), F.struct(F.lit(name).alias("column_name"), acres))
+        figure = F.struct(F.lit(name).alias("column_name"), F.col(name).alias("acres"))
+        return F.when(F.col(f"has_{name}"), figure)
 
+    is_cover = F.col("column_name").isin(*COVER_COLUMN)
+    cells = F.inline(F.array(*map(cell, WATERSHED_COLUMNS)))
     return (
-        rows.where(~is_cover | is_cover_crop("class_label"))
-        .withColumns({"crop": report_crop("crop"), "label": label})
-        .withColumns(belongs)
-        .groupBy(*keys)
-        .agg(F.array(*map(cell, WATERSHED_COLUMNS)).alias("cells"))
-        .select(*keys, F.inline("cells"))
+        totals.select(*WATERSHED_WIDE.order, *apart, cells)
         .where(F.col("column_name").isNotNull())
+        .withColumn("practice", F.when(is_cover, domain.COVER).otherwise(domain.TILLAGE))
     )
 
 
+def _side_by_side(cells: DataFrame) -> DataFrame:
+    columns = {name: name for name in WATERSHED_COLUMNS}
+    return spread(cells, WATERSHED_WIDE.order, "column_name", "acres", columns)
+
+
 def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     """The cells that were 'filled', 'blanked' or 'revised'. An absent cell counts as a null one."""
     both = natural_join(
@@ -102,11 +124,20 @@ def _commit_edition(store: Store, delivery: int) -> None:
     store.commit({"edition": uuid.uuid4().hex, "delivery": delivery})
 
 
-def seed_store(store: Store, cover: DataFrame, tillage: DataFrame) -> None:
-    """Start a new store with the report of the rows stacked so far."""
+def seed_store(
+    store: Store, cover: DataFrame, tillage: DataFrame, copies_dir: str, publish_dir: str
+) -> None:
+    """Start a new store with the report of the rows stacked so far, and publish that report.
+
+    Its rows are sorted once, and the store's cells and both copies are written from that order.
+    """
     rows = both_practices(cover, tillage).withColumnRenamed("huc8", "id_huc8")
-    store.write(CELLS, _report_cells(rows))
-    _commit_edition(store, 0)
+    with cached(WATERSHED_WIDE.in_order(_report_totals(rows.where(_is_reported())))) as totals:
+        store.write(CELLS, _report_cells(totals), is_sorted=True)
+        _commit_edition(store, 0)
+        output = ReportWriter(rows.sparkSession, copies_dir, publish_dir, store.progress["edition"])
+        report = totals.select(*WATERSHED_WIDE.order, *WATERSHED_COLUMNS)
+        output.store_ranged(_PUBLISHED_REPORT, report)
 
 
 def _by_practice(records: DataFrame) -> DataFrame:
@@ -117,38 +148,46 @@ def _by_practice(records: DataFrame) -> DataFrame:
     ).withColumnsRenamed({"huc8": "id_huc8", "file_path": "source_file"})
 
 
-def apply_delivery(store: Store, records: DataFrame, times: DataFrame) -> None:
+def apply_delivery(
+    store: Store, report: DataFrame, records: DataFrame, times: DataFrame
+) -> DataFrame:
     """Replace the delivered watershed-years and list what that changes, in one commit.
 
     ``times`` gives each ``file_path`` its ``modified_at``. The newest file wins, among these and
     those applied before. Files that lose, or that come again under their old name with their old
     figures, leave the last list in force. The records are read several times; pass in stored ones.
+
+    ``report`` is a copy of the store's report so far. The result is that report with the delivered
+    watershed-years built anew, so the cells of all the others need not be spread again.
     """
     is_placed = F.col("huc8").isNotNull() & F.col("year").isNotNull()
     store.write(REJECTED_RECORDS, records.where(~is_placed).join(times, "file_path"))
     delivered = _by_practice(records.where(is_placed))
-    offers = delivered.select(*_KEYS, "source_file").distinct()
+    totals = cut_lineage(_report_totals(delivered, "practice", "source_file"))
+    offers = totals.select(*_KEYS, "source_file").distinct()
     holders = store.read(HOLDERS, matching=offers.select(*_KEYS))
     dated = offers.join(times.toDF("source_file", "exported_at"), "source_file")
     winners = store.write(HOLDERS, newer_than_held(dated, holders, _KEYS)).drop("exported_at")
     if winners.isEmpty():
         store.commit(store.progress)
-        return
+        return report
 
-    old = store.read(CELLS, matching=winners.select(*_KEYS))
-    cells = natural_join(winners, _report_cells(delivered, "source_file"), "left")
+    watershed_years = winners.select("id_huc8", "year")
+    held = cut_lineage(natural_join(store.read(CELLS, matching=watershed_years), winners, "left"))
+    old, kept = held.where(F.isnotnull("source_file")), held.where(F.isnull("source_file"))
+    cells = natural_join(winners, _report_cells(totals, "source_file"), "left")
     # A cover file without any cover crop has no cells, and still replaces those held so far.
     new = store.write(CELLS, cells.withColumn(REMOVED, F.isnull("column_name")))
     last = store.progress["delivery"]
     changes = store.write(CHANGES, changed_cells(old, new).withColumn("delivery", F.lit(last + 1)))
     is_resent = changes.isEmpty() and natural_join(winners, holders, "anti").isEmpty()
     _commit_edition(store, last if is_resent else last + 1)
+    return stack([natural_join(report, watershed_years, "anti"), _side_by_side(stack([kept, new]))])
 
 
 def current_report(store: Store) -> DataFrame:
     """The main report as the store holds it."""
-    columns = {name: name for name in WATERSHED_COLUMNS}
-    return spread(store.read(CELLS), WATERSHED_WIDE.order, "column_name", "acres", columns)
+    return _side_by_side(store.read(CELLS))
 
 
 def latest_changes(store: Store) -> DataFrame:
@@ -157,12 +196,13 @@ def latest_changes(store: Store) -> DataFrame:
     return changes.where(F.col("delivery") == store.progress["delivery"]).drop("delivery")
 
 
-def publish_edition(store: Store, copies_dir: str, publish_dir: str) -> DataFrame:
-    """Publish the store's report and then its last list of changes, and return that list.
+def publish_edition(
+    store: Store, report: DataFrame, copies_dir: str, publish_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Publish the store's ``report`` and then its last list of changes, and return both as stored.
 
     A copy that is already of this edition is left as it is.
     """
-    report = current_report(store)
     output = ReportWriter(report.sparkSession, copies_dir, publish_dir, store.progress["edition"])
-    output.store(_PUBLISHED_REPORT, report)
-    return output.store(_PUBLISHED_CHANGES, latest_changes(store))
+    published = output.store(_PUBLISHED_REPORT, report)
+    return published, output.store(_PUBLISHED_CHANGES, latest_changes(store))

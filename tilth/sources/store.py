@@ -114,9 +114,12 @@ class Store:
         per_part = rows.groupBy(*table.keys, "_layer", REMOVED, *shared).agg(*totals)
         return _live(greatest_per_key(per_part, table.keys, ["_layer"])).drop("_layer")
 
-    def write(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
-        """Write rows, which others see after ``commit``, and return them as stored."""
-        part = self._write_part(table, rows)
+    def write(self, table: KeyedTable, rows: DataFrame, is_sorted: bool = False) -> DataFrame:
+        """Write rows, which others see after ``commit``, and return them as stored.
+
+        ``is_sorted`` says that they come in the order of ``sorted_by``, which saves sorting them.
+        """
+        part = self._write_part(table, rows, is_sorted)
         parts = [*self._parts.get(table.name, []), part]
         self._parts[table.name] = self._folded(table, parts) if len(parts) > _MOST_PARTS else parts
         return _live(self._read_part(table, part))
@@ -135,15 +138,15 @@ class Store:
         in_force = self._parts.get(table.name, [])
         return [self._folder.child(part) for part in parts if part not in in_force]
 
-    def _write_part(self, table: KeyedTable, rows: DataFrame) -> str:
+    def _write_part(self, table: KeyedTable, rows: DataFrame, is_sorted: bool = False) -> str:
         part = f"{table.name}/{self.version + 1:012}-{uuid.uuid4().hex}"
         typed = [f"CAST({name} AS {data_type})" for name, data_type in table.columns.items()]
         removed = REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"
-        rows, options = rows.selectExpr(*typed, removed), {}
-        if table.sorted_by:
+        rows = rows.selectExpr(*typed, removed)
+        if table.sorted_by and not is_sorted:
             # The other columns spread a value with very many rows over the ranges of the sort.
             rows = rows.orderBy(table.sorted_by, *table.keys or table.columns)
-            options = _SMALL_PAGES
+        options = _SMALL_PAGES if table.sorted_by else {}
         rows.write.options(**options).parquet(self._folder.child(part))
         return part
 
