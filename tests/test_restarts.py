@@ -171,6 +171,65 @@ def test_monthly_loads_resume_and_need_no_older_rows(spark, awkward_dir, tmp_pat
     assert_matches_sql(report, sql.INCREMENTAL_TILLAGE_REFRESH, awkward_dir)
 
 
+def test_a_load_passes_over_its_rows_once_to_list_them_and_once_to_add_them(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    store = Store(spark, str(tmp_path))
+    for month in (1, 2):
+        rows = frame(spark, WATERSHED_TILLAGE, [{"exported_at": datetime(2020, month, 1)}])
+        watched = spark.createDataFrame(rows.coalesce(1).rdd.map(counted), rows.schema)
+        tillage_report.load_new_months(store, watched.withColumn("input_file", F.lit("a")))
+        assert seen.value == 2 * month
+    assert_rows(store.read(tillage_report.TILLAGE_REPORT).select("tillage_acres"), [(200,)])
+
+
+def test_a_load_builds_its_report_rows_without_another_scan_or_shuffle(
+    spark, sample_dir, monkeypatch
+):
+    plans, write = [], Store.write
+
+    def note_plan(store, table, rows, **options):
+        if table is tillage_report.TILLAGE_REPORT:
+            rows.collect()
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(store, table, rows, **options)
+
+    monkeypatch.setattr(Store, "write", note_plan)
+    jobs.incremental_tillage_refresh(spark, sample_dir)
+    assert plans
+    for plan in plans:
+        above_scan = plan.partition("Scan")[0]
+        assert above_scan.endswith("InMemoryTable") and "Exchange" not in above_scan
+
+
+def test_a_later_month_merges_with_null_keys_repeats_and_crops_that_it_lacks(spark, tmp_path):
+    both = [{"huc8": None}, {"year": None}, {"crop": None}, {}, {}]
+    first = [*both, {"crop": "Bean"}, {"crop": "Other", "area_acres": None}]
+    later = [{**row, "exported_at": datetime(2020, 2, 1)} for row in [*both, {"crop": "Other"}]]
+    tillage, store = frame(spark, WATERSHED_TILLAGE, first + later), Store(spark, str(tmp_path))
+    tillage_report.load_new_months(store, tillage.withColumn("input_file", F.lit("a")), 1)
+    report = store.read(tillage_report.TILLAGE_REPORT)
+    assert_rows(
+        report.select("id_huc8", "year", "crop", "tillage_acres", "row_crop_acres"),
+        [
+            (None, 2015, "Corn", 200, 1e6),
+            ("07080205", None, "Corn", 200, 1e6),
+            ("07080205", 2015, None, 200, 1e6),
+            ("07080205", 2015, "Corn", 400, 1e6),
+            ("07080205", 2015, "Bean", 100, 1e6),
+            ("07080205", 2015, "Other", None, 1e6),
+        ],
+    )
+    # A portion is known by all its rows, however they fall into watershed-years.
+    digest = F.sum(F.xxhash64(*tillage.columns).cast("decimal(20, 0)"))
+    stored = store.read(tillage_report.LOADED_PORTIONS).select("exported_at", "digest")
+    assert_rows(stored, tillage.groupBy("exported_at").agg(digest).collect())
+
+
 @pytest.fixture
 def refresh(spark, tmp_path):
     def refreshed_acres(folder, *rows):

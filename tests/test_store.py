@@ -65,6 +65,17 @@ def test_a_lookup_reads_a_few_pages_however_large_the_table_is(spark, tmp_path,
     assert rows_scanned(found) < 5000
 
 
+def test_the_last_part_is_handed_on_without_being_sifted(spark, tmp_path, notes):
+    store = Store(spark, str(tmp_path))
+    store.write(NOTES, notes((-1, "kept"), (-2, "old"), (1, "old"), (None, "old")))
+    store.write(NOTES, notes((-2, None), (2, "old"), (None, "kept"), (None, "kept")))
+    store.write(NOTES, spark.range(1000).selectExpr("id AS key", "'new' AS note"))
+    assert_rows(store.read(NOTES).groupBy("note").count(), [("kept", 3), ("new", 1000)])
+    # A sifted part has its whole rows scanned twice, and the last part once.
+    plan = store.read(NOTES)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<key:int,note:string") == 2 + 2 + 1
+
+
 def test_a_lookup_of_many_scattered_keys_finds_them_all(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.write(NOTES, spark.range(50_000).selectExpr("id AS key", "'' AS note"))

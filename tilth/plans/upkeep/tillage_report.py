@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tilth.functions.aggregates import strict_sum
 from tilth.operators.joins import join_on, natural_join
 from tilth.operators.reshape import stack
+from tilth.plans.editions import WATERSHED_YEAR
 from tilth.plans.measures import MEASURES
 from tilth.plans.reports.watershed import TILLAGE_CELL, report_rows, tillage_report
 from tilth.session import run_together
 from tilth.sources.schemas import EXPORT
 from tilth.sources.store import KeyedTable, Store
-from tilth.workspace import cut_lineage
+from tilth.workspace import cached, cut_lineage
 
 # The measures are plain sums here, the cropland too. All classes of a watershed, year and crop
 # are replaced together, because each of their report rows may draw on several.
@@ -70,14 +71,19 @@ def loaded_months(store: Store) -> list[date]:
     return [date.fromisoformat(month) for month in store.progress or []]
 
 
-def _add_rows(store: Store, tillage: DataFrame) -> None:
-    """Write the cell sums and report rows that these tillage rows change."""
+def _add_rows(store: Store, tillage: DataFrame, watershed_years: DataFrame) -> None:
+    """Write the cell sums and report rows of the watershed-years that these tillage rows are in.
+
+    The sums are sorted once, and both tables are written from those ranges without another shuffle.
+    """
     fresh = report_rows(tillage).withColumn("row_count", F.lit(1)).select(*CELL_SUMS.columns)
-    held = store.read(CELL_SUMS, matching=fresh.select(*CELL_SUMS.keys))
+    held = store.read(CELL_SUMS, matching=watershed_years)
     totals = [strict_sum(name).alias(name) for name in ("row_count", *MEASURES)]
-    sums = store.write(CELL_SUMS, stack([fresh, held]).groupBy(*TILLAGE_CELL).agg(*totals))
-    cells = sums.withColumn("cropland_acres", F.col("cropland_acres") / F.col("row_count"))
-    store.write(TILLAGE_REPORT, tillage_report(cells))
+    merged = stack([fresh, held]).groupBy(*TILLAGE_CELL).agg(*totals)
+    with cached(merged.orderBy(*CELL_SUMS.keys)) as sums:
+        store.write(CELL_SUMS, sums, is_sorted=True)
+        cells = sums.withColumn("cropland_acres", F.col("cropland_acres") / F.col("row_count"))
+        store.write(TILLAGE_REPORT, tillage_report(cells))
 
 
 def _month() -> Column:
@@ -85,11 +91,16 @@ def _month() -> Column:
     return F.trunc(F.coalesce(F.col("exported_at").cast("date"), F.lit(date(1970, 1, 1))), "month")
 
 
-def _portions(store: Store, tillage: DataFrame) -> DataFrame:
-    """The rows' portions. Each ``is_loaded`` already, ``has_changed`` since then, or is new."""
+def _contents(tillage: DataFrame) -> DataFrame:
+    """The watershed-years in each portion, each with its share of the portion's ``digest``."""
     row_hash = F.xxhash64(*tillage.drop("input_file").columns).cast("decimal(20, 0)")
-    by_portion = tillage.groupBy(_month().alias("month"), *_PORTION)
-    offered = cut_lineage(by_portion.agg(F.sum(row_hash).alias("digest")))
+    grouped = tillage.groupBy(_month().alias("month"), *_PORTION, *WATERSHED_YEAR)
+    return grouped.agg(F.sum(row_hash).alias("digest"))
+
+
+def _portions(store: Store, contents: DataFrame) -> DataFrame:
+    """The portions listed. Each ``is_loaded`` already, ``has_changed`` since then, or is new."""
+    offered = contents.groupBy("month", *_PORTION).agg(F.sum("digest").alias("digest"))
     loaded = store.read(LOADED_PORTIONS, matching=offered.select("month", *EXPORT)).select(
         *EXPORT, F.col("input_file").alias("loaded_file"), F.col("digest").alias("loaded_digest")
     )
@@ -111,19 +122,22 @@ def load_new_months(store: Store, tillage: DataFrame, months_per_commit: int = 1
 
     A backlog is worked off ``months_per_commit`` at a time, which is the most that a stop can lose.
     """
-    portions = cut_lineage(_portions(store, tillage))
+    contents = cut_lineage(_contents(tillage))
+    portions = cut_lineage(_portions(store, contents))
     changed_file = F.max(F.when(F.col("has_changed"), F.col("input_file"))).alias("changed_file")
     months = portions.groupBy("month", "is_loaded").agg(changed_file).collect()
     if changed := {each.changed_file for each in months} - {None}:
         raise ValueError(f"loaded exports have changed in {sorted(changed)}; start a new store")
     if any(each.is_loaded for each in months):
-        tillage = natural_join(tillage, portions.where("is_loaded").select(*_PORTION), "anti")
+        loaded = portions.where("is_loaded").select(*_PORTION)
+        tillage, contents = (natural_join(rows, loaded, "anti") for rows in (tillage, contents))
     pending = sorted(each.month for each in months if not each.is_loaded)
     for batch in batched(pending, months_per_commit):
         new_portions = portions.where(F.col("month").isin(*batch) & ~F.col("is_loaded"))
+        watershed_years = contents.where(F.col("month").isin(*batch)).select(*WATERSHED_YEAR)
         run_together(
             tillage.sparkSession,
-            partial(_add_rows, store, tillage.where(_month().isin(*batch))),
+            partial(_add_rows, store, tillage.where(_month().isin(*batch)), watershed_years),
             partial(store.write, LOADED_PORTIONS, new_portions),
         )
         store.commit(sorted({*(store.progress or []), *map(str, batch)}))

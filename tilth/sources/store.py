@@ -182,7 +182,9 @@ class Store:
             rewritten = stack(layers[1:]).groupBy(*table.keys).agg(F.max("_layer").alias("_top"))
             untouched = rows.limit(0)
             if matching is None:
-                rows, untouched = sift(rows, stack(layers[1:]).select(*table.keys))
+                rows, untouched = sift(stack(layers[:-1]), stack(layers[1:]).select(*table.keys))
+                # Nothing has replaced the rows of the last part, so they skip the join.
+                untouched = stack([untouched, layers[-1]])
             rows = join_on(rows, rewritten, table.keys, "left")
             rows = stack([untouched, rows.where(F.col("_layer") == F.coalesce("_top", F.lit(0)))])
         return rows.select(*table.columns, REMOVED)
