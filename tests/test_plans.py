@@ -119,6 +119,19 @@ def test_no_copy_of_a_tillage_report_takes_a_shuffle_of_its_own(
         assert "Exchange" not in plan.partition("Scan")[0]
 
 
+def test_a_state_report_is_sorted_without_a_sample_or_a_shuffle(spark, awkward_dir, monkeypatch):
+    copies, publish = {}, writer.publish
+
+    def note_rows(rows, folder, name, file_format):
+        copies[file_format] = rows
+        return publish(rows, folder, name, file_format)
+
+    monkeypatch.setattr(writer, "publish", note_rows)
+    stored = JOBS["state_tillage_rollup"](spark, awkward_dir)
+    assert "Exchange" not in plan_of(copies["csv"])
+    assert_rows(copies["csv"], writer.TILLAGE_ROLLUP.in_order(stored).collect(), ordered=True)
+
+
 def test_exports_are_read_by_compiled_code_without_a_shuffle(spark, sample_dir, capsys):
     rows = export_rows(read_table(spark, sample_dir, schemas.EXPORT_FILES))
     assert not re.search("Exchange|Python", plan_of(rows))

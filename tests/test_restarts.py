@@ -61,6 +61,16 @@ def test_a_stopped_full_run_finishes_only_what_is_missing(spark, awkward_dir, tm
     assert finished and finished <= data_files(tmp_path)
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_a_full_run_reads_back_only_older_reports_for_its_totals(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    written, skipped = (run_all_reports(spark, data_dir, str(tmp_path)) for _ in range(2))
+    assert not written.inputFiles()
+    assert_matches_sql(written, reports_sql.RUN_ALL_REPORTS, data_dir)
+    assert skipped.inputFiles()
+    assert_rows(skipped, written.collect())
+
+
 def test_a_full_run_replaces_reports_when_an_input_has_changed(spark, tmp_path):
     out_dir = str(tmp_path / "out")
     run_all_reports(spark, write_tables(tmp_path / "data", awkward_tables(seed=2)), out_dir)

@@ -32,16 +32,17 @@ def input_stamp(spark: SparkSession, data_dir: DataDir) -> str:
 
 def build_reports(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None, publish_dir: str | None
-) -> dict[Report, DataFrame]:
-    """Store and publish the seven reports, and return the stored copy of each.
+) -> tuple[dict[Report, DataFrame], dict[Report, dict]]:
+    """Store and publish the seven reports; return each stored copy, and the totals counted.
 
     All inputs are checked before anything is written. A copy is stamped only once it is whole, so
     a restart skips what was finished from the same inputs and writes everything else afresh.
+    Control totals are counted for the reports that this run writes.
     """
     inputs = read_complete_tables(spark, data_dir, *_INPUTS, optional=_UNUSED_COLUMNS)
     cover, tillage, district_cover, district_tillage, state_cover, state_tillage = inputs
 
-    output = ReportWriter(spark, out_dir, publish_dir, input_stamp(spark, data_dir))
+    output = ReportWriter(spark, out_dir, publish_dir, input_stamp(spark, data_dir), counting=True)
     from_cells = {
         writer.SOURCE_CLASSES: watershed.source_class_report,
         writer.TILLAGE: watershed.tillage_report,
@@ -61,16 +62,20 @@ def build_reports(
     stored = tillage_reports | others
     side_by_side = wide.watershed_wide_report(stored[writer.COVER_CROP], stored[writer.TILLAGE])
     stored[writer.WATERSHED_WIDE] = output.store(writer.WATERSHED_WIDE, side_by_side)
-    return stored
+    return stored, output.counted
 
 
-def describe_reports(stored: dict[Report, DataFrame]) -> DataFrame:
-    """A row per report, with its number of rows and its known acres as a control total."""
-    return stack(
-        rows.agg(
-            F.lit(report.name).alias("report"),
-            F.count("*").alias("row_count"),
-            F.sum(report.acres_column).alias("total_acres"),
-        )
-        for report, rows in stored.items()
-    )
+def describe_reports(stored: dict[Report, DataFrame], counted: dict[Report, dict]) -> DataFrame:
+    """A row per report, with its number of rows and its known acres as a control total.
+
+    A stored copy is read only if its totals were not ``counted`` while it was written.
+    """
+
+    def describe(report: Report, rows: DataFrame) -> DataFrame:
+        totals = rows.agg(*report.control_totals())
+        if report in counted:
+            known = [F.lit(counted[report][c]).cast(kind).alias(c) for c, kind in totals.dtypes]
+            totals = rows.sparkSession.range(1, numPartitions=1).select(known)
+        return totals.select(F.lit(report.name).alias("report"), "*")
+
+    return stack(describe(report, rows) for report, rows in stored.items())

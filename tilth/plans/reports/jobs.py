@@ -276,4 +276,5 @@ def run_all_reports(
 
     Run again with the same folders after a stop, it finishes what is missing.
     """
-    return full_run.describe_reports(full_run.build_reports(spark, data_dir, out_dir, publish_dir))
+    stored, counted = full_run.build_reports(spark, data_dir, out_dir, publish_dir)
+    return full_run.describe_reports(stored, counted)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tilth import domain
@@ -25,7 +25,8 @@ class Report:
     """A stored report, with the column that serves as its control total.
 
     With ``by_residue``, classes sort by residue level instead of alphabet. Its CSV copy is ``kept``
-    in the output folder, ``published`` in the shared destination, or both.
+    in the output folder, ``published`` in the shared destination, or both. A ``statewide`` report
+    has only a row for each year and class, so one task sorts it.
     """
 
     name: str
@@ -34,12 +35,17 @@ class Report:
     by_residue: bool = False
     kept: bool = True
     published: bool = False
+    statewide: bool = False
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """The rows in the report's publishing order."""
         levels = {"tillage_method": domain.RESIDUE_CLASSES.values()} if self.by_residue else None
         return sort_rows(rows, self.order, levels)
 
+    def control_totals(self) -> list[Column]:
+        """Aggregates for the report's number of rows and its known acres."""
+        return [F.count("*").alias("row_count"), F.sum(self.acres_column).alias("total_acres")]
+
 
 COVER_CROP = Report("watershed_cover_crop", ("id_huc8", "year", "crop"), "cover_crop_acres")
 SOURCE_CLASSES = Report(
@@ -60,9 +66,13 @@ WATERSHED_WIDE = Report(
     "watershed_practices_wide", ("id_huc8", "year", "crop"), "acres_conservation_tillage"
 )
 COMPARISON = Report("cost_share_comparison", ("id_huc8", "year"), "cover_crop_huc8_observed")
-COVER_ROLLUP = Report("state_cover_crop_rollup", ("year",), "cover_crop_acres")
-TILLAGE_ROLLUP = Report("state_tillage_rollup", ("year", "tillage_method"), "tillage_acres")
-STATE_WIDE = Report("state_practices_wide", ("year",), "acres_conservation_tillage", published=True)
+COVER_ROLLUP = Report("state_cover_crop_rollup", ("year",), "cover_crop_acres", statewide=True)
+TILLAGE_ROLLUP = Report(
+    "state_tillage_rollup", ("year", "tillage_method"), "tillage_acres", statewide=True
+)
+STATE_WIDE = Report(
+    "state_practices_wide", ("year",), "acres_conservation_tillage", published=True, statewide=True
+)
 
 
 class ReportWriter:
@@ -72,6 +82,7 @@ class ReportWriter:
     first copy, because CSV cannot tell the text "NA" from a missing value.
 
     With a ``stamp``, each finished copy is marked with it, and one so marked is not written again.
+    With ``counting``, each report's control totals are taken as it is written, into ``counted``.
     """
 
     def __init__(
@@ -80,11 +91,14 @@ class ReportWriter:
         out_dir: str | None = None,
         publish_dir: str | None = None,
         stamp: str | None = None,
+        counting: bool = False,
     ):
         self._spark = spark
         self._out = Folder(spark, out_dir or new_folder(spark))
         self._publish_dir = publish_dir or self._out.child("published")
         self._stamp = stamp
+        self._counting = counting
+        self.counted: dict[Report, dict] = {}
 
     def store_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as a typed table only, and return the stored rows."""
@@ -92,8 +106,8 @@ class ReportWriter:
 
     def store(self, report: Report, rows: DataFrame) -> DataFrame:
         """Write every copy of a report, and return the stored rows."""
-        stored = self.store_table(report.name, rows)
-        self._write_sorted(report, stored)
+        stored = self._store_typed(report, rows)
+        self._write_sorted(report, stored.coalesce(1) if report.statewide else stored)
         return stored
 
     def store_all(self, reports: Mapping[Report, DataFrame]) -> dict[Report, DataFrame]:
@@ -106,28 +120,34 @@ class ReportWriter:
 
         Every copy is written straight from those ranges, so none is read back and shuffled again.
         """
-        stored = self.store_table(report.name, rows)
+        stored = self._store_typed(report, rows)
         self._write_sorted(report, rows)
         return stored
 
     def store_from_cells(
         self, cells: DataFrame, builders: Mapping[Report, Callable[[DataFrame], DataFrame]]
     ) -> dict[Report, DataFrame]:
-        """Store reports that are built from the same totals by watershed, all at once.
+        """Store reports that are built from the same totals by watershed.
 
         The cells are shuffled once, into ranges of ``huc8``. The reports are grouped and sorted by
         watershed first, so every copy is written from those ranges without another shuffle.
+        They take turns, as writes that start together would each compute the ranges.
         """
-
-        def store(report: Report, rows: DataFrame) -> DataFrame:
-            stored = self.store_table(report.name, rows)
-            self._write_sorted(report, rows)
-            return stored
-
         code = F.col("huc8").asc_nulls_last()
         with cached(cells.repartitionByRange(code).sortWithinPartitions(code, "year")) as ranged:
-            writes = (partial(store, report, build(ranged)) for report, build in builders.items())
-            return dict(zip(builders, run_together(self._spark, *writes), strict=True))
+            return {
+                report: self.store_ranged(report, build(ranged))
+                for report, build in builders.items()
+            }
+
+    def _store_typed(self, report: Report, rows: DataFrame) -> DataFrame:
+        path = published_path(self._out.path, report.name, "parquet")
+        if not self._counting or self._is_current(Folder(self._spark, path)):
+            return self.store_table(report.name, rows)
+        written = Observation()
+        stored = self.store_table(report.name, rows.observe(written, *report.control_totals()))
+        self.counted[report] = written.get
+        return stored
 
     def _write_sorted(self, report: Report, rows: DataFrame) -> None:
         ordered = report.in_order(rows)
@@ -136,9 +156,12 @@ class ReportWriter:
         if report.published:
             self._write(ordered, self._publish_dir, report.name, "csv")
 
+    def _is_current(self, copy: Folder) -> bool:
+        return bool(self._stamp) and copy.read_text(_STAMP_FILE) == self._stamp
+
     def _write(self, rows: DataFrame, folder: str, name: str, file_format: str) -> str:
         copy = Folder(self._spark, published_path(folder, name, file_format))
-        if self._stamp and copy.read_text(_STAMP_FILE) == self._stamp:
+        if self._is_current(copy):
             _log.info("%s is up to date", copy.path)
             return copy.path
         publish(rows, folder, name, file_format)
